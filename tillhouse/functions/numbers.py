@@ -15,9 +15,8 @@ DISCOUNT = "decimal(7,4)"
 # Holds any quantity * price * (1 - discount) without rounding.
 AMOUNT = "decimal(36,11)"
 
-_MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
-_PLAIN = rf"\A\s*+{_MANTISSA}\s*+\z"
-_SCIENTIFIC = rf"\A\s*+{_MANTISSA}[eE][+-]?[0-9]++\s*+\z"
+_PLAIN = r"\A[0-9.]++\z"
+_ANY_NUMBER = r"\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
 
 
 def parse_number(text: Column | str, decimal_type: str) -> Column:
@@ -30,8 +29,8 @@ def parse_number(text: Column | str, decimal_type: str) -> Column:
     number = text.try_cast(decimal_type)
     # Rescaling a value such as 1e-999999999 exactly would exhaust the executor's memory.
     vanishes = F.abs(text.try_cast("double")) < 1e-30
-    scientific = F.when(vanishes, F.lit(0).cast(decimal_type)).otherwise(number)
-    return F.when(text.rlike(_PLAIN), number).when(text.rlike(_SCIENTIFIC), scientific)
+    guarded = F.when(vanishes, F.lit(0).cast(decimal_type)).otherwise(number)
+    return F.when(text.rlike(_PLAIN), number).when(text.rlike(_ANY_NUMBER), guarded)
 
 
 def difference(minuend: str, subtrahend: str) -> Column:

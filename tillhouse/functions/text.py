@@ -47,7 +47,7 @@ def strip(text: Column | str) -> Column:
 
 def is_blank(text: Column | str) -> Column:
     """True for null and for text that is only white space."""
-    return strip(text).isNull()
+    return ~F.coalesce(F.rlike(text, F.lit(r"\P{IsWhite_Space}")), F.lit(False))
 
 
 def lower_label(text: Column | str) -> Column:

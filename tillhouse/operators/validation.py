@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 REASON = "reject_reason"
@@ -16,7 +16,8 @@ def apply_rules(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     verdict = F.when(first_condition, first_reason)
     for reason, condition in others:
         verdict = verdict.when(condition, reason)
-    return rows.withColumn(REASON, verdict)
+    # A filter on a generated column is not pushed down, which would parse every value twice.
+    return rows.withColumn(REASON, F.explode(F.array(verdict)))
 
 
 def kept(checked: DataFrame) -> DataFrame:
@@ -41,6 +42,15 @@ def flag_repeats(rows: DataFrame, key: str, position: str, flag: str) -> DataFra
     return rows.join(marked, position, "left").withColumn(flag, F.col(flag).isNull())
 
 
+def first_per_key(rows: DataFrame, key: str, position: str) -> DataFrame:
+    """Only the first row of each key, null being a key, in a single shuffle.
+
+    Spark applies the limit before the shuffle too, so each task sends one copy of a hot key.
+    """
+    place = F.row_number().over(Window.partitionBy(key).orderBy(position))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+
+
 def latest_per_key(rows: DataFrame, key: str, position: str) -> DataFrame:
     """The row with the highest ``position`` of each non-null key, reduced before the shuffle."""
     others = F.struct(*(rows[name] for name in rows.columns if name != key))

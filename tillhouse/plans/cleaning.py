@@ -16,7 +16,7 @@ from tillhouse.functions.dates import parse_date, parse_free_form_date
 from tillhouse.functions.numbers import DISCOUNT, PRICE, QUANTITY, parse_number
 from tillhouse.functions.text import is_blank, lower_label, strip, title_label
 from tillhouse.operators.joins import flag_matches, lookup
-from tillhouse.operators.validation import REASON, apply_rules, flag_repeats, latest_per_key
+from tillhouse.operators.validation import REASON, apply_rules, first_per_key, flag_repeats, latest_per_key
 from tillhouse.sources.exports import LAYOUTS
 
 # The reject reasons as stored in the quarantine, per source in the order the rules apply.
@@ -56,6 +56,16 @@ DATE_COLUMNS = {
 DAY_FIRST_SOURCES = ("customers",)
 
 
+def without_repeats(source: str, raw: DataFrame) -> DataFrame:
+    """Drop the repeats that the cleaner would reject, which is cheaper than listing them.
+
+    For callers that want only the clean rows. The cleaner takes the result in place of ``raw``.
+    """
+    if source not in REPEAT_REASONS:
+        return raw
+    return first_per_key(raw, LAYOUTS[source].key, "src_row").withColumn("_repeat", F.lit(False))
+
+
 def _typed(raw: DataFrame, source: str, free_form_dates: bool = False) -> DataFrame:
     """Parse the labels, numbers and date of a source, and flag its repeats as ``_repeat``."""
     columns = {name: tidy(name) for name, tidy in LABEL_COLUMNS.get(source, {}).items()}
@@ -65,7 +75,7 @@ def _typed(raw: DataFrame, source: str, free_form_dates: bool = False) -> DataFr
         columns[name] = parse_date(name, day_first)
         if free_form_dates:
             columns[name] = F.coalesce(columns[name], parse_free_form_date(name, day_first))
-    if source in REPEAT_REASONS:
+    if source in REPEAT_REASONS and "_repeat" not in raw.columns:
         raw = flag_repeats(raw, LAYOUTS[source].key, "src_row", "_repeat")
     return raw.withColumns(columns)
 

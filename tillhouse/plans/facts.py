@@ -40,6 +40,10 @@ FACT_TYPES = {
 FACT_COLUMNS = tuple(FACT_TYPES)
 FACT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in FACT_TYPES.items())
 
+_LINE_COLUMNS = (
+    "order_item_id", "order_id", "product_id", "quantity", "unit_price", "discount_pct", "price_filled", "qty_claimed",
+)
+
 
 def with_customer_version(rows: DataFrame, dimension: DataFrame) -> DataFrame:
     """Add the key and segment that the row's customer had on its order date, or nulls."""
@@ -60,9 +64,7 @@ def sold_lines(
     headers = orders.where(COMPLETED).select("order_id", "customer_id", "order_date", "channel")
     if dimension is not None:
         headers = with_customer_version(headers, dimension)
-    lines = order_items.select(
-        "order_item_id", "order_id", "product_id", "quantity", "unit_price", "discount_pct", "price_filled"
-    )
+    lines = order_items.select(*(name for name in _LINE_COLUMNS if name in order_items.columns))
     costs = products.selectExpr(
         "product_id",
         f"coalesce(unit_cost, CAST(0 AS {PRICE})) AS unit_cost",
@@ -80,18 +82,22 @@ def returned_units(claimed: Column | str, quantity: Column | str = "quantity") -
     return F.least(F.coalesce(claimed.cast("bigint"), F.lit(0)), quantity.cast("bigint"))
 
 
-def with_returned_units(lines: DataFrame, returns: DataFrame | None, name: str = "qty_returned") -> DataFrame:
-    """Add the units returned of each line, whenever they came back. ``None`` means no returns."""
+def claims_per_line(returns: DataFrame) -> DataFrame:
+    """The total that the returns of each line claim, as ``qty_claimed``, whenever they came back."""
+    return returns.groupBy("order_item_id").agg(F.sum("qty_returned").alias("qty_claimed"))
+
+
+def with_claims(lines: DataFrame, returns: DataFrame | None) -> DataFrame:
+    """Add ``qty_claimed`` to rows in which a line may repeat. ``None`` means that there are no returns."""
     if returns is None:
-        return lines.withColumn(name, F.lit(0).cast("bigint"))
-    claims = returns.groupBy("order_item_id").agg(F.sum("qty_returned").alias("_claimed"))
-    return lookup(lines, claims, "order_item_id").withColumn(name, returned_units("_claimed")).drop("_claimed")
+        return lines.withColumn("qty_claimed", F.lit(0))
+    return lookup(lines, claims_per_line(returns), "order_item_id")
 
 
-def with_amounts(lines: DataFrame, returns: DataFrame | None) -> DataFrame:
-    """Add returned units and the six exact amounts to ``sold_lines``."""
+def with_amounts(lines: DataFrame) -> DataFrame:
+    """Add returned units and the six exact amounts to sold lines that have their ``qty_claimed``."""
     amounts = [f"CAST({formula} AS {AMOUNT}) AS {name}" for name, formula in AMOUNT_FORMULAS.items()]
-    return with_returned_units(lines, returns).selectExpr("*", *amounts)
+    return lines.withColumn("qty_returned", returned_units("qty_claimed")).selectExpr("*", *amounts)
 
 
 def sales_fact(
@@ -102,7 +108,8 @@ def sales_fact(
     returns: DataFrame | None = None,
 ) -> DataFrame:
     """The fact rows of the given clean tables. Filter ``orders`` to build only some days."""
-    return with_amounts(sold_lines(order_items, orders, products, dimension), returns).select(*FACT_COLUMNS)
+    lines = sold_lines(order_items.drop("qty_claimed"), orders, products, dimension)
+    return with_amounts(with_claims(lines, returns)).select(*FACT_COLUMNS)
 
 
 def order_activity(orders: DataFrame) -> DataFrame:

@@ -6,10 +6,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.frames import union_all
-from tillhouse.operators.validation import kept, rejected
+from tillhouse.operators.validation import kept
 from tillhouse.plans import cleaning, dimensions, facts
-from tillhouse.sources.exports import SOURCES, Exports
+from tillhouse.sources.exports import Exports
 
 
 class Star:
@@ -21,7 +20,7 @@ class Star:
 
     def __init__(self, exports: Exports):
         self.exports = exports
-        self._checked: dict[str, DataFrame] = {}
+        self._clean: dict[str, DataFrame] = {}
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> Star:
@@ -30,24 +29,18 @@ class Star:
 
     def checked(self, source: str) -> DataFrame:
         """Every row of a source, typed, with its reject reason if it has one."""
-        if source not in self._checked:
-            self._checked[source] = cleaning.check_source(source, self.exports[source], self.clean)
-        return self._checked[source]
+        return cleaning.check_source(source, self.exports[source], self.clean)
 
     def clean(self, source: str) -> DataFrame:
         """The rows of a source that pass its rules."""
-        return kept(self.checked(source))
-
-    def rejects(self, *sources: str) -> DataFrame:
-        """The quarantine of the given sources, or of all six."""
-        return union_all(
-            cleaning.quarantine_records(source, rejected(self.checked(source))) for source in sources or SOURCES
-        )
+        if source not in self._clean:
+            self._clean[source] = kept(cleaning.check_source(source, self._first_rows(source), self.clean))
+        return self._clean[source]
 
     @cached_property
     def valid_returns(self) -> DataFrame:
         """The clean returns plus those of unknown lines, for joining to lines that are clean."""
-        return kept(cleaning.check_returns(self.exports["returns"], None))
+        return kept(cleaning.check_returns(self._first_rows("returns"), None))
 
     @cached_property
     def dim_customer(self) -> DataFrame:
@@ -72,12 +65,22 @@ class Star:
     @cached_property
     def sold_lines(self) -> DataFrame:
         """The fact rows without returns, amounts or customer versions."""
-        return self._sold_lines(None)
+        return self._sold(self.clean("order_items"))
+
+    @cached_property
+    def segmented_lines(self) -> DataFrame:
+        """``sold_lines`` with segments and provisional customer keys, null where the real ones are."""
+        return self._sold(self.clean("order_items"), self.effective_versions)
 
     @cached_property
     def sales(self) -> DataFrame:
-        """The fact rows with returns and amounts, without customer versions."""
-        return facts.with_amounts(self.sold_lines, self.valid_returns)
+        """``sold_lines`` with returns and amounts."""
+        return facts.with_amounts(self._sold(self._claimed_lines))
+
+    @cached_property
+    def segmented_sales(self) -> DataFrame:
+        """``segmented_lines`` with returns and amounts."""
+        return facts.with_amounts(self._sold(self._claimed_lines, self.effective_versions))
 
     @cached_property
     def anonymous_fact(self) -> DataFrame:
@@ -86,21 +89,19 @@ class Star:
         return self.sales.selectExpr("*", *unknown).select(*facts.FACT_COLUMNS)
 
     @cached_property
-    def segmented_lines(self) -> DataFrame:
-        """``sold_lines`` with segments and provisional customer keys, null where the real ones are."""
-        return self._sold_lines(self.effective_versions)
+    def fact(self) -> DataFrame:
+        """The sales fact as the warehouse stores it."""
+        return facts.with_amounts(self._sold(self._claimed_lines, self.dim_customer)).select(*facts.FACT_COLUMNS)
 
     @cached_property
-    def segmented_sales(self) -> DataFrame:
-        """``segmented_lines`` with returns and amounts."""
-        return facts.with_amounts(self.segmented_lines, self.valid_returns)
+    def _claimed_lines(self) -> DataFrame:
+        # Dropping repeats leaves the lines unique and partitioned by id, so this join moves none.
+        lines = self._first_rows("order_items").drop("qty_claimed")
+        claimed = lines.join(facts.claims_per_line(self.valid_returns), "order_item_id", "left")
+        return kept(cleaning.check_order_items(claimed, self.dim_product))
 
-    @cached_property
-    def fact(self) -> DataFrame:
-        """The sales fact as the warehouse stores it."""
-        return facts.sales_fact(
-            self.clean("order_items"), self.clean("orders"), self.dim_product, self.dim_customer, self.valid_returns
-        )
+    def _first_rows(self, source: str) -> DataFrame:
+        return cleaning.without_repeats(source, self.exports[source])
 
-    def _sold_lines(self, versions: DataFrame | None) -> DataFrame:
-        return facts.sold_lines(self.clean("order_items"), self.clean("orders"), self.dim_product, versions)
+    def _sold(self, lines: DataFrame, versions: DataFrame | None = None) -> DataFrame:
+        return facts.sold_lines(lines, self.clean("orders"), self.dim_product, versions)

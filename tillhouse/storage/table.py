@@ -6,6 +6,7 @@ from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.storage.filesystem import matching_paths
 
@@ -27,6 +28,7 @@ class Table:
         self.path = path
         self.partitions = dict(partitions or {})
         self._levels = list(self.partitions) or [_SINGLE_PARTITION]
+        self._written_schema: StructType | None = None
 
     def exists(self) -> bool:
         """Whether a write has ever succeeded, even one without rows."""
@@ -34,10 +36,12 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows stored now. Read again after a write."""
-        rows = self.spark.read.parquet(self.path)
-        if not self.partitions:
-            return rows.drop(_SINGLE_PARTITION)
-        return rows.withColumns({name: F.col(name).cast(kind) for name, kind in self.partitions.items()})
+        if self._written_schema:
+            rows = self.spark.read.schema(self._written_schema).parquet(self.path)
+        else:
+            inferred = self.spark.read.parquet(self.path)
+            rows = inferred.withColumns({name: F.col(name).cast(kind) for name, kind in self.partitions.items()})
+        return rows if self.partitions else rows.drop(_SINGLE_PARTITION)
 
     def replace(self, rows: DataFrame, **scope: Collection[object]) -> None:
         """Replace the whole table, or only the partitions named as ``column=values``.
@@ -49,6 +53,7 @@ class Table:
         before = self._files(scope)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self._levels).parquet(self.path)
+        self._written_schema = rows.schema
         after = self._files(scope) if before else set()
         if (before and after <= before) or not self.exists():
             self._keep_schema(rows)

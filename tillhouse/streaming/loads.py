@@ -78,7 +78,7 @@ def prepare_returns_mart(warehouse: Warehouse) -> None:
     table = sold_lines_table(warehouse)
     table.replace(monthly.hint("rebalance", "year_month"))
     returns = warehouse.clean("returns") if warehouse.staging("returns").exists() else None
-    loading.refresh_mart(warehouse, fact=facts.with_amounts(table.read(), returns))
+    loading.refresh_mart(warehouse, fact=facts.with_amounts(facts.with_claims(table.read(), returns)))
 
 
 def start_returns_mart(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
@@ -92,7 +92,7 @@ def start_returns_mart(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
         affected = semi_join(warehouse.staging("returns").checked(), raw, "return_id", match_nulls=True)
         lines = sold_lines_table(warehouse).read()
         months = distinct_values(semi_join(lines, affected, "order_item_id"), "year_month")
-        sales = facts.with_amounts(lines.where(F.col("year_month").isin(months)), warehouse.clean("returns"))
-        loading.refresh_mart(warehouse, months, sales)
+        claimed = facts.with_claims(lines.where(F.col("year_month").isin(months)), warehouse.clean("returns"))
+        loading.refresh_mart(warehouse, months, facts.with_amounts(claimed))
 
     return start_batches(warehouse, inbox, "returns_mart", inbox.read(warehouse.spark, "returns"), restate)

@@ -11,6 +11,7 @@ from tillhouse.frames import local_frame
 from tillhouse.operators.validation import REASON
 from tillhouse.plans.dimensions import CUSTOMER_COLUMNS
 from tillhouse.plans.facts import FACT_COLUMNS, FACT_SCHEMA
+from tillhouse.sources.exports import LAYOUTS
 from tillhouse.storage.scratch import scratch_folder
 from tillhouse.storage.table import Table
 
@@ -70,6 +71,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._tables: dict[str, Table] = {}
+        self._staging = {source: StagingTable(spark, f"{self.root}/stg_{source}") for source in LAYOUTS}
         self.dim_customer_scd = self.table("dim_customer_scd")
         self.dim_product = self.table("dim_product")
         self.dim_date = self.table("dim_date")
@@ -86,7 +89,7 @@ class Warehouse:
 
     def table(self, name: str, partitions: Mapping[str, str] | None = None) -> Table:
         """A table under the root, whether or not it exists yet."""
-        return Table(self.spark, f"{self.root}/{name}", partitions)
+        return self._tables.setdefault(name, Table(self.spark, f"{self.root}/{name}", partitions))
 
     def raw(self, source: str) -> Table:
         """The extracted text of a source."""
@@ -94,7 +97,7 @@ class Warehouse:
 
     def staging(self, source: str) -> StagingTable:
         """The typed and checked rows of a source."""
-        return StagingTable(self.spark, f"{self.root}/stg_{source}")
+        return self._staging[source]
 
     def clean(self, source: str) -> DataFrame:
         """The staged rows of a source that passed its rules."""
