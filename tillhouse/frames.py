@@ -30,7 +30,7 @@ def local_frame(spark: SparkSession, rows: Sequence[Sequence[object]], schema: s
 
 
 def distinct_values(rows: DataFrame, column: Column | str) -> list:
-    """The sorted distinct values of a column of days or months, whose number the calendar bounds."""
+    """The sorted distinct values of a column that names partitions, such as days or months."""
     return sorted(row[0] for row in rows.select(column).distinct().collect())
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from calendar import monthrange
 from collections.abc import Collection
 from datetime import date, datetime, timedelta
 
@@ -101,6 +102,17 @@ def day_range(first: date | str, last: date | str) -> list[date]:
     return [first + timedelta(days=n) for n in range((last - first).days + 1)]
 
 
+def months_of(days: Collection[date]) -> list[str]:
+    """The months that the days fall in, like ``2024-07``."""
+    return sorted({f"{day:%Y-%m}" for day in days})
+
+
+def days_in_months(months: Collection[str]) -> list[date]:
+    """Every day of months given like ``2024-07``."""
+    firsts = [as_day(f"{month}-01") for month in sorted(months)]
+    return [first + timedelta(days=n) for first in firsts for n in range(monthrange(first.year, first.month)[1])]
+
+
 def on_days(column: str, days: Collection[date]) -> Column:
     """A filter for the given days that Parquet scans and partition pruning can use."""
     if not days:

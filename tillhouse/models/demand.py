@@ -12,8 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_range
-from tillhouse.operators.joins import lookup
-from tillhouse.plans.dimensions import product_categories
 from tillhouse.plans.kpis import totals
 from tillhouse.storage.scratch import materialize
 
@@ -23,15 +21,14 @@ _YEAR = timedelta(weeks=52)
 _OUTLIER_FACTOR = 2
 
 
-def forecast(fact: DataFrame, products: DataFrame, first: date | str, last: date | str) -> DataFrame:
+def forecast(fact: DataFrame, first: date | str, last: date | str) -> DataFrame:
     """Forecast the units of each category and day of a range from the days before it.
 
     ``qte_vendue`` holds the true units, for evaluation.
     """
     horizon = day_range(first, last)
     start = f"DATE '{horizon[0]}'"
-    rows = lookup(fact, product_categories(products), "product_id", "inner")
-    daily = materialize(rows.groupBy("category", "order_date").agg(*totals("qte_vendue")))
+    daily = materialize(fact.groupBy("category", "order_date").agg(*totals("qte_vendue")))
     history = daily.where(f"order_date < {start}").withColumn("units", F.col("qte_vendue").cast("double"))
 
     # One total per calendar day.

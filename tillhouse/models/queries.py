@@ -12,18 +12,15 @@ from tillhouse.functions.dates import as_day
 from tillhouse.functions.numbers import decimals_as_doubles
 from tillhouse.models import catalogue, customers, demand, recommendations, return_risk
 from tillhouse.operators.joins import semi_join
+from tillhouse.periods import LAST_QUARTER_START, YEAR_END
 from tillhouse.plans.star import Star
 from tillhouse.reports.customers import purchase_summary
-from tillhouse.reports.queries import YEAR_END
 from tillhouse.storage.scratch import materialize, scratch_folder
 
-LAST_QUARTER_START = "2025-04-01"
-
 
 def return_risk_model(spark: SparkSession, folder: str, scored_from: str = "2025-01-01") -> DataFrame:
     """The return probability of each line ordered from a day on, learned from the earlier ones."""
-    star = Star.from_parquet(spark, folder)
-    lines = materialize(return_risk.line_examples(star.sales, star.dim_product))
+    lines = materialize(return_risk.line_examples(Star.from_parquet(spark, folder).sales))
     is_past = F.col("order_date") < as_day(scored_from)
     path = f"{scratch_folder(spark, 'model')}/return_risk"
     return_risk.train(lines.where(is_past), path)
@@ -43,22 +40,28 @@ def unit_cost_estimates(spark: SparkSession, folder: str) -> DataFrame:
 def customer_clusters(spark: SparkSession, folder: str, as_of: str = YEAR_END) -> DataFrame:
     """Five groups of customers with similar recency, frequency and spend."""
     star = Star.from_parquet(spark, folder)
-    return decimals_as_doubles(customers.behaviour_clusters(purchase_summary(star.sales, star.clean("customers"), as_of)))
+    summary = purchase_summary(star.sales, star.clean("customers"), as_of)
+    return decimals_as_doubles(customers.behaviour_clusters(summary))
 
 
-def repurchase_model(spark: SparkSession, folder: str, first: str = LAST_QUARTER_START, last: str = YEAR_END) -> DataFrame:
+def repurchase_model(
+    spark: SparkSession, folder: str, first: str = LAST_QUARTER_START, last: str = YEAR_END
+) -> DataFrame:
     """The chance that each earlier customer buys again between two days."""
-    return customers.repurchase_probabilities(Star.from_parquet(spark, folder).segmented_lines, first, last)
+    return customers.repurchase_probabilities(_purchases_of_known_customers(spark, folder), first, last)
 
 
 def product_recommendations(spark: SparkSession, folder: str, before: str = LAST_QUARTER_START) -> DataFrame:
     """Ten products that each known customer has not bought, learned from the orders before a day."""
-    star = Star.from_parquet(spark, folder)
-    earlier = star.sold_lines.where(F.col("order_date") < as_day(before))
-    return recommendations.recommend(semi_join(earlier, star.clean("customers"), "customer_id"), star.dim_product)
+    purchases = _purchases_of_known_customers(spark, folder)
+    return recommendations.recommend(purchases.where(F.col("order_date") < as_day(before)))
 
 
 def demand_forecast(spark: SparkSession, folder: str, first: str = "2025-06-01", last: str = YEAR_END) -> DataFrame:
     """Forecast and true units of each category on each day of a range."""
+    return decimals_as_doubles(demand.forecast(Star.from_parquet(spark, folder).sold_lines, first, last))
+
+
+def _purchases_of_known_customers(spark: SparkSession, folder: str) -> DataFrame:
     star = Star.from_parquet(spark, folder)
-    return decimals_as_doubles(demand.forecast(star.sold_lines, star.dim_product, first, last))
+    return semi_join(star.sold_lines, star.clean("customers"), "customer_id")

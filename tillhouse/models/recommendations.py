@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import with_row_number
-from tillhouse.plans.dimensions import product_categories
 from tillhouse.storage.scratch import materialize
 
 # How many purchases' worth of the general taste is blended into a customer's own.
@@ -22,10 +21,9 @@ _ALL = ""
 _PLACES_PER_ROW = 1000
 
 
-def recommend(purchases: DataFrame, products: DataFrame, top: int = 10) -> DataFrame:
+def recommend(purchases: DataFrame, top: int = 10) -> DataFrame:
     """Rank for each customer of ``purchases`` the ``top`` products that only others have bought."""
-    pairs = purchases.select("customer_id", "product_id").distinct()
-    bought = materialize(lookup(pairs, product_categories(products), "product_id", "inner"))
+    bought = materialize(purchases.select("customer_id", "product_id", "category").distinct())
     charts = _charts(bought)
     extents = charts.groupBy("chart").agg(
         F.min("place").alias("first_place"), F.max("place").alias("last_place"), F.sum("buyers").alias("chart_purchases")

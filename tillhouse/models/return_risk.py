@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.models import logistic
-from tillhouse.operators.joins import lookup
-from tillhouse.plans.dimensions import product_categories
 
 # Prices and quantities are rounded on a log scale, so that training rows collapse into few groups.
 _FEATURES = {
@@ -20,14 +18,13 @@ _FEATURES = {
 }
 
 
-def line_examples(fact: DataFrame, products: DataFrame) -> DataFrame:
+def line_examples(fact: DataFrame) -> DataFrame:
     """One row per line id, as first ordered, with its features and whether it was ``returned``."""
-    lines = fact.where("order_item_id IS NOT NULL").groupBy(
-        "order_item_id", "product_id", "quantity", "unit_price", "discount_pct", F.expr("qty_returned > 0 AS returned")
-    ).agg(F.min(F.struct("order_date", "channel")).alias("ordered"))
-    described = lookup(lines.select("*", "ordered.*"), product_categories(products), "product_id")
+    details = ["order_item_id", "category", "quantity", "unit_price", "discount_pct", "qty_returned"]
+    first_order = F.min(F.struct("order_date", "channel")).alias("ordered")
+    lines = fact.where("order_item_id IS NOT NULL").groupBy(*details).agg(first_order).select(*details, "ordered.*")
     features = (f"{formula} AS {name}" for name, formula in _FEATURES.items())
-    return described.selectExpr("order_item_id", "order_date", "returned", *features)
+    return lines.selectExpr("order_item_id", "order_date", "qty_returned > 0 AS returned", *features)
 
 
 def train(examples: DataFrame, path: str) -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,11 @@ def _as_list(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
+def _hash_of(keys: Iterable[str]) -> str:
+    # As text, so that an int and a bigint of the same value hash alike.
+    return "xxhash64(" + ", ".join(f"string({key})" for key in keys) + ")"
+
+
 def _distinct_keys(rows: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     return rows.select(*_as_list(keys)).distinct()
 
@@ -29,16 +34,18 @@ def lookup(
 
     Spark splits a skewed join only if both sides come straight from a shuffle and nothing
     downstream counts on the join's partitioning. An aggregate on the same key, before or after,
-    breaks that without notice. Null-safe equality partitions on derived expressions, which no
-    aggregate shares, so the join always qualifies. Null keys match only with ``match_nulls``.
+    breaks that without notice. Here a hash of the keys leads the join condition. No aggregate shares
+    that partitioning, so the join always qualifies, and its sort compares numbers instead of ids
+    with a long common prefix. Null keys match only with ``match_nulls``.
     """
-    keys = _as_list(keys)
-    if not match_nulls:
-        table = table.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-    renamed = {key: f"_other_{key}" for key in keys}
-    terms = [f"{key} <=> {other}" for key, other in renamed.items()]
-    on = F.expr(" AND ".join([*terms, f"({condition})"] if condition else terms))
-    return rows.join(table.withColumnsRenamed(renamed), on, how).drop(*renamed.values())
+    renamed = {key: f"_other_{key}" for key in _as_list(keys)}
+    equals = "<=>" if match_nulls else "="
+    terms = [f"{_hash_of(renamed)} = {_hash_of(renamed.values())}"]
+    terms += [f"{key} {equals} {other}" for key, other in renamed.items()]
+    if condition:
+        terms.append(f"({condition})")
+    joined = rows.join(table.withColumnsRenamed(renamed), F.expr(" AND ".join(terms)), how)
+    return joined.drop(*renamed.values())
 
 
 def semi_join(

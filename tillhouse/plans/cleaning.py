@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import parse_date, parse_free_form_date
 from tillhouse.functions.numbers import DISCOUNT, PRICE, QUANTITY, parse_number
 from tillhouse.functions.text import is_blank, lower_label, strip, title_label
-from tillhouse.operators.joins import flag_matches, lookup
-from tillhouse.operators.validation import REASON, apply_rules, first_per_key, flag_repeats, latest_per_key
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.validation import REASON, apply_rules, first_per_key, flag_repeats
+from tillhouse.plans.dimensions import latest_products
 from tillhouse.sources.exports import LAYOUTS
 
 # The reject reasons as stored in the quarantine, per source in the order the rules apply.
@@ -111,14 +112,13 @@ def check_orders(raw: DataFrame, *, free_form_dates: bool = False) -> DataFrame:
     return _reject(rows, "orders", "_no_id", "order_date IS NULL").drop("_no_id")
 
 
-def check_order_items(raw: DataFrame, products: DataFrame) -> DataFrame:
-    """Keep the first row of each line if it sells a positive quantity of a clean product.
+def check_order_items(raw: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Keep the first row of each line if it sells a positive quantity of a product in ``catalogue``.
 
-    A missing price is taken from the product's latest row, which ``price_filled`` records.
-    A missing discount is 0.
+    A missing price is the catalogue's ``list_price``, which ``price_filled`` records. A missing
+    discount is 0. Any further column of the catalogue is added to the lines.
     """
-    catalogue = latest_per_key(products.select("product_id", "src_row", "list_price"), "product_id", "src_row")
-    prices = catalogue.selectExpr("product_id", "list_price AS _list_price")
+    prices = catalogue.withColumnRenamed("list_price", "_list_price")
     rows = lookup(_typed(raw, "order_items"), prices, "product_id").withColumns({
         "price_filled": F.expr("unit_price IS NULL"),
         "unit_price": F.expr("coalesce(unit_price, _list_price)"),
@@ -138,8 +138,10 @@ def check_returns(raw: DataFrame, order_items: DataFrame | None, *, free_form_da
     if order_items is None:
         rows = rows.withColumn("_has_line", F.expr("order_item_id IS NOT NULL"))
     else:
-        rows = flag_matches(rows, order_items, "order_item_id", "_has_line")
-    rules = ("_repeat", "qty_returned IS NULL", "NOT _has_line", "return_date IS NULL")
+        # Line ids compress so well that Spark would broadcast millions of them if left to choose.
+        lines = order_items.selectExpr("order_item_id", "true AS _has_line").hint("merge")
+        rows = lookup(rows, lines, "order_item_id")
+    rules = ("_repeat", "qty_returned IS NULL", "_has_line IS NOT true", "return_date IS NULL")
     return _reject(rows, "returns", *rules).drop("_has_line")
 
 
@@ -158,7 +160,7 @@ def check_source(
         case "orders" | "order_fixes":
             return check_orders(raw, **dates)
         case "order_items":
-            return check_order_items(raw, clean("products"))
+            return check_order_items(raw, latest_products(clean("products"), "list_price"))
         case "returns":
             return check_returns(raw, clean("order_items"), **dates)
     raise ValueError(f"unknown source {source!r}")

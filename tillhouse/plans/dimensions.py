@@ -51,7 +51,8 @@ def customer_dimension(customers: DataFrame, changes: DataFrame) -> DataFrame:
     Every change of a known customer opens a version and closes the one before it a day earlier.
     Of several changes on one day all stay, but only the last covers any day. Keys follow the file
     order of the customers, so the version after key n has key n + 1: validity comes from a join on
-    that unique number, and no task has to hold all the changes of one customer.
+    that unique number, and no task has to hold all the changes of one customer. ``version_no``
+    counts the versions of each customer from 1.
     """
     owners = customers.selectExpr("customer_id", *CUSTOMER_DETAILS, "src_row AS customer_row")
     versions = _first_versions(customers, "src_row AS customer_row").unionByName(
@@ -59,16 +60,14 @@ def customer_dimension(customers: DataFrame, changes: DataFrame) -> DataFrame:
     )
     order = ["customer_row", "is_change", "valid_from", "origin_row"]
     numbered = with_row_number(versions, order, "customer_sk")
+
     successors = numbered.where("is_change").selectExpr("customer_sk - 1 AS customer_sk", "valid_from AS next_start")
     closed = numbered.join(successors, "customer_sk", "left").withColumns(_validity(F.col("next_start")))
-    return closed.select(*CUSTOMER_COLUMNS, *VERSION_ORIGIN)
-
-
-def with_version_numbers(dimension: DataFrame) -> DataFrame:
-    """Add ``version_no``, counted from 1 per customer, to the result of ``customer_dimension``."""
-    firsts = dimension.groupBy("customer_id").agg(F.min("customer_sk").alias("first_sk"))
-    numbered = lookup(dimension, firsts, "customer_id", "inner", match_nulls=True)
-    return numbered.withColumn("version_no", F.expr("int(customer_sk - first_sk + 1)")).drop("first_sk")
+    # A left join to an aggregate, which Spark leaves out for readers that do not use version_no.
+    firsts = numbered.groupBy("customer_row").agg(F.min("customer_sk").alias("first_sk"))
+    return lookup(closed, firsts, "customer_row").selectExpr(
+        *CUSTOMER_COLUMNS, "int(customer_sk - first_sk + 1) AS version_no", *VERSION_ORIGIN
+    )
 
 
 def effective_versions(customers: DataFrame, changes: DataFrame) -> DataFrame:
@@ -103,7 +102,7 @@ def merge_history(stored: DataFrame, customers: DataFrame, changes: DataFrame, t
     )
     highest = stored.agg(F.max("customer_sk")).first()[0] or 0
     stored_keys = stored.selectExpr(*VERSION_ORIGIN, "customer_sk AS stored_sk")
-    keyed = with_version_numbers(rebuilt).join(stored_keys, list(VERSION_ORIGIN), "left")
+    keyed = rebuilt.join(stored_keys, list(VERSION_ORIGIN), "left")
     keyed = keyed.withColumn("customer_sk", F.coalesce("stored_sk", F.col("customer_sk") + highest))
     return replace_keys(stored, keyed.drop("stored_sk"), "customer_id", stale=touched)
 
@@ -118,9 +117,9 @@ def product_dimension(products: DataFrame) -> DataFrame:
     return products.drop("received_at")
 
 
-def product_categories(products: DataFrame) -> DataFrame:
-    """One category per product: that of its latest row."""
-    rows = products.select("product_id", "src_row", "category")
+def latest_products(products: DataFrame, *columns: str) -> DataFrame:
+    """One row per product id, with the given columns of its latest row."""
+    rows = products.select("product_id", "src_row", *columns)
     return latest_per_key(rows, "product_id", "src_row").drop("src_row")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import AMOUNT, DISCOUNT, PRICE, QUANTITY
 from tillhouse.operators.joins import lookup, point_in_time
-from tillhouse.plans.dimensions import calendar_dimension
+from tillhouse.plans.dimensions import calendar_dimension, latest_products
 
 COMPLETED = "status = 'completed'"
 
@@ -40,10 +40,6 @@ FACT_TYPES = {
 FACT_COLUMNS = tuple(FACT_TYPES)
 FACT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in FACT_TYPES.items())
 
-_LINE_COLUMNS = (
-    "order_item_id", "order_id", "product_id", "quantity", "unit_price", "discount_pct", "price_filled", "qty_claimed",
-)
-
 
 def with_customer_version(rows: DataFrame, dimension: DataFrame) -> DataFrame:
     """Add the key and segment that the row's customer had on its order date, or nulls."""
@@ -53,24 +49,36 @@ def with_customer_version(rows: DataFrame, dimension: DataFrame) -> DataFrame:
     return point_in_time(rows, versions, "customer_id", "order_date")
 
 
-def sold_lines(
-    order_items: DataFrame, orders: DataFrame, products: DataFrame, dimension: DataFrame | None = None
-) -> DataFrame:
-    """The lines of completed orders, with their cost and, given a dimension, their customer version.
+def with_category(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Add the ``category`` of each product's latest row, which the reports by category need."""
+    return lookup(fact, latest_products(products, "category"), "product_id")
+
 
-    Repeated orders and products multiply rows. Orders are joined first, because a load of a few
-    days has filtered them, and versions are resolved per order, before lines multiply the rows.
+def order_headers(orders: DataFrame, dimension: DataFrame | None = None) -> DataFrame:
+    """What the lines of each completed order inherit, with its customer version if there is a dimension.
+
+    Versions are resolved here, once per order, before lines multiply the rows.
     """
     headers = orders.where(COMPLETED).select("order_id", "customer_id", "order_date", "channel")
-    if dimension is not None:
-        headers = with_customer_version(headers, dimension)
-    lines = order_items.select(*(name for name in _LINE_COLUMNS if name in order_items.columns))
-    costs = products.selectExpr(
+    return headers if dimension is None else with_customer_version(headers, dimension)
+
+
+def product_costs(products: DataFrame) -> DataFrame:
+    """The cost of each product row. One that is missing counts as 0 and is marked ``cost_unknown``."""
+    return products.selectExpr(
         "product_id",
         f"coalesce(unit_cost, CAST(0 AS {PRICE})) AS unit_cost",
         "unit_cost IS NULL AS cost_unknown",
     )
-    return lookup(lookup(lines, headers, "order_id", "inner"), costs, "product_id", "inner")
+
+
+def sold_lines(order_items: DataFrame, headers: DataFrame, products: DataFrame) -> DataFrame:
+    """The lines of the given ``order_headers`` with their cost. Repeated orders and products multiply rows.
+
+    Orders are joined first, because a load of a few days has filtered them.
+    """
+    lines = order_items.select("order_item_id", "order_id", "product_id", "quantity", "unit_price", "discount_pct")
+    return lookup(lookup(lines, headers, "order_id", "inner"), product_costs(products), "product_id", "inner")
 
 
 def returned_units(claimed: Column | str, quantity: Column | str = "quantity") -> Column:
@@ -101,15 +109,10 @@ def with_amounts(lines: DataFrame) -> DataFrame:
 
 
 def sales_fact(
-    order_items: DataFrame,
-    orders: DataFrame,
-    products: DataFrame,
-    dimension: DataFrame,
-    returns: DataFrame | None = None,
+    order_items: DataFrame, headers: DataFrame, products: DataFrame, returns: DataFrame | None = None
 ) -> DataFrame:
-    """The fact rows of the given clean tables. Filter ``orders`` to build only some days."""
-    lines = sold_lines(order_items.drop("qty_claimed"), orders, products, dimension)
-    return with_amounts(with_claims(lines, returns)).select(*FACT_COLUMNS)
+    """The fact rows of the given ``order_headers``, which must have their customer versions."""
+    return with_amounts(with_claims(sold_lines(order_items, headers, products), returns)).select(*FACT_COLUMNS)
 
 
 def order_activity(orders: DataFrame) -> DataFrame:

@@ -6,16 +6,18 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.validation import kept
 from tillhouse.plans import cleaning, dimensions, facts
-from tillhouse.sources.exports import Exports
+from tillhouse.sources.exports import LAYOUTS, Exports
 
 
 class Star:
     """Plans for every table of the schema. A source is opened only if a requested table needs it.
 
     The fact comes in several forms, from ``sold_lines`` to the full ``fact``, so that a report pays
-    only for the joins it uses.
+    only for the joins it uses. In each, the order lines meet the catalogue once, for price, cost and
+    category together. They are shuffled three times at most: by line, by product and by order.
     """
 
     def __init__(self, exports: Exports):
@@ -34,13 +36,14 @@ class Star:
     def clean(self, source: str) -> DataFrame:
         """The rows of a source that pass its rules."""
         if source not in self._clean:
-            self._clean[source] = kept(cleaning.check_source(source, self._first_rows(source), self.clean))
+            first_rows = cleaning.without_repeats(source, self.exports[source])
+            self._clean[source] = kept(cleaning.check_source(source, first_rows, self.clean))
         return self._clean[source]
 
     @cached_property
     def valid_returns(self) -> DataFrame:
         """The clean returns plus those of unknown lines, for joining to lines that are clean."""
-        return kept(cleaning.check_returns(self._first_rows("returns"), None))
+        return kept(cleaning.check_returns(cleaning.without_repeats("returns", self.exports["returns"]), None))
 
     @cached_property
     def dim_customer(self) -> DataFrame:
@@ -64,44 +67,36 @@ class Star:
 
     @cached_property
     def sold_lines(self) -> DataFrame:
-        """The fact rows without returns, amounts or customer versions."""
-        return self._sold(self.clean("order_items"))
-
-    @cached_property
-    def segmented_lines(self) -> DataFrame:
-        """``sold_lines`` with segments and provisional customer keys, null where the real ones are."""
-        return self._sold(self.clean("order_items"), self.effective_versions)
+        """The fact rows with their ``category``, but without returns, amounts or customer versions."""
+        return self._sold(self._first_lines)
 
     @cached_property
     def sales(self) -> DataFrame:
         """``sold_lines`` with returns and amounts."""
-        return facts.with_amounts(self._sold(self._claimed_lines))
+        return facts.with_amounts(self._sold(self._lines_with_returns))
 
     @cached_property
     def segmented_sales(self) -> DataFrame:
-        """``segmented_lines`` with returns and amounts."""
-        return facts.with_amounts(self._sold(self._claimed_lines, self.effective_versions))
-
-    @cached_property
-    def anonymous_fact(self) -> DataFrame:
-        """``sales`` in the columns of the stored fact, with null customer keys and segments."""
-        unknown = ("bigint(NULL) AS customer_sk", "string(NULL) AS segment_at_order")
-        return self.sales.selectExpr("*", *unknown).select(*facts.FACT_COLUMNS)
+        """``sales`` with segments and provisional customer keys, null where the real ones are."""
+        return facts.with_amounts(self._sold(self._lines_with_returns, self.effective_versions))
 
     @cached_property
     def fact(self) -> DataFrame:
         """The sales fact as the warehouse stores it."""
-        return facts.with_amounts(self._sold(self._claimed_lines, self.dim_customer)).select(*facts.FACT_COLUMNS)
+        return facts.with_amounts(self._sold(self._lines_with_returns, self.dim_customer)).select(*facts.FACT_COLUMNS)
 
     @cached_property
-    def _claimed_lines(self) -> DataFrame:
-        # Dropping repeats leaves the lines unique and partitioned by id, so this join moves none.
-        lines = self._first_rows("order_items").drop("qty_claimed")
-        claimed = lines.join(facts.claims_per_line(self.valid_returns), "order_item_id", "left")
-        return kept(cleaning.check_order_items(claimed, self.dim_product))
+    def _first_lines(self) -> DataFrame:
+        lines = self.exports["order_items"].select(*LAYOUTS["order_items"].columns)
+        return cleaning.without_repeats("order_items", lines)
 
-    def _first_rows(self, source: str) -> DataFrame:
-        return cleaning.without_repeats(source, self.exports[source])
+    @cached_property
+    def _lines_with_returns(self) -> DataFrame:
+        # Dropping repeats leaves the lines unique and partitioned by id, so this join moves none.
+        return self._first_lines.join(facts.claims_per_line(self.valid_returns), "order_item_id", "left")
 
-    def _sold(self, lines: DataFrame, versions: DataFrame | None = None) -> DataFrame:
-        return facts.sold_lines(lines, self.clean("orders"), self.dim_product, versions)
+    def _sold(self, raw_lines: DataFrame, versions: DataFrame | None = None) -> DataFrame:
+        latest = dimensions.latest_products(self.dim_product, "list_price", "category")
+        catalogue = lookup(facts.product_costs(self.dim_product), latest, "product_id", "inner")
+        lines = kept(cleaning.check_order_items(raw_lines, catalogue)).drop("src_row")
+        return lookup(lines, facts.order_headers(self.clean("orders"), versions), "order_id", "inner")

@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import year_month, year_quarter
 from tillhouse.functions.numbers import ratio
-from tillhouse.operators.joins import lookup
-from tillhouse.plans.dimensions import product_categories
 from tillhouse.plans.kpis import totals
 from tillhouse.reports.sales import BASKET_KEYS
 
@@ -35,9 +33,9 @@ def average_basket(fact: DataFrame) -> DataFrame:
     return groups.withColumn("panier_moyen", ratio("ca_net_total", "nb_commandes"))
 
 
-def monthly_buyer_sketches(fact: DataFrame, products: DataFrame) -> DataFrame:
+def monthly_buyer_sketches(fact: DataFrame) -> DataFrame:
     """One small summary of the buyers of each category and month, to be stored and rolled up."""
-    rows = lookup(fact.where("customer_id IS NOT NULL"), product_categories(products), "product_id", "inner")
+    rows = fact.where("customer_id IS NOT NULL")
     return rows.groupBy("category", F.trunc("order_date", "month").alias("month")).agg(
         F.count("*").alias("fact_rows"), _distinct_sketch("customer_id").alias("buyers")
     )

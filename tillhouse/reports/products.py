@@ -12,17 +12,16 @@ from tillhouse.functions.numbers import difference, ratio
 from tillhouse.operators.cooccurrence import top_companions
 from tillhouse.operators.joins import lookup, semi_join
 from tillhouse.operators.ordering import with_running_totals
-from tillhouse.plans.dimensions import product_categories
 from tillhouse.plans.kpis import totals
 from tillhouse.storage.scratch import materialize
 
 
-def top_products(fact: DataFrame, products: DataFrame, top: int = 10) -> DataFrame:
+def top_products(fact: DataFrame, top: int = 10) -> DataFrame:
     """The best products of each quarter and category by net revenue."""
-    sold = fact.groupBy(year_quarter("order_date").alias("year_quarter"), "product_id").agg(*totals())
+    sold = fact.groupBy(year_quarter("order_date").alias("year_quarter"), "category", "product_id").agg(*totals())
     # Spark applies the limit before the shuffle too, so a large category does not flood a task.
     order = Window.partitionBy("year_quarter", "category").orderBy(F.desc("ca_net"), "product_id")
-    ranked = sold.join(product_categories(products), "product_id").withColumn("product_rank", F.row_number().over(order))
+    ranked = sold.withColumn("product_rank", F.row_number().over(order))
     return ranked.where(F.col("product_rank") <= top).select(
         "year_quarter", "category", "product_rank", "product_id", "ca_net", "marge", "qte_vendue", "qte_retournee"
     )

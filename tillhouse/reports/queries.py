@@ -6,15 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.frames import union_all
 from tillhouse.functions.numbers import decimals_as_doubles
-from tillhouse.plans.dimensions import with_version_numbers
+from tillhouse.periods import YEAR_END
 from tillhouse.plans.star import Star
 from tillhouse.reports import customers, data_quality, estimates, products, raw_values, returns, sales, segments
 from tillhouse.sources.exports import SOURCES, Exports
 from tillhouse.warehouse.store import Warehouse
 
-# The last day of the business year that the reports look back from.
-YEAR_END = "2025-06-30"
-
 
 def normalize_text(spark: SparkSession, folder: str) -> DataFrame:
     """Which raw spellings of names and labels become which clean value."""
@@ -67,7 +64,7 @@ def gate_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_history_checks(spark: SparkSession, folder: str) -> DataFrame:
     """The size of the customer dimension and the number of its suspicious versions."""
-    return data_quality.history_checks(with_version_numbers(Star.from_parquet(spark, folder).dim_customer))
+    return data_quality.history_checks(Star.from_parquet(spark, folder).dim_customer)
 
 
 def line_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,8 +81,7 @@ def imputation_impact(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, margin and orders by quarter, category, channel and segment, with every subtotal."""
-    star = Star.from_parquet(spark, folder)
-    return decimals_as_doubles(sales.sales_cube(star.segmented_sales, star.dim_product))
+    return decimals_as_doubles(sales.sales_cube(Star.from_parquet(spark, folder).segmented_sales))
 
 
 def country_quarter_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,8 +108,7 @@ def discount_band_margins(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_products_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """The ten products with the most net revenue in each category and quarter."""
-    star = Star.from_parquet(spark, folder)
-    return decimals_as_doubles(products.top_products(star.sales, star.dim_product))
+    return decimals_as_doubles(products.top_products(Star.from_parquet(spark, folder).sales))
 
 
 def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,7 +136,7 @@ def returns_per_line(spark: SparkSession, folder: str) -> DataFrame:
 def return_delays(spark: SparkSession, folder: str) -> DataFrame:
     """How long after the order returns come, by category."""
     star = Star.from_parquet(spark, folder)
-    return returns.return_delays(star.sold_lines, star.valid_returns, star.dim_product)
+    return returns.return_delays(star.sold_lines, star.valid_returns)
 
 
 def refunds_by_return_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,7 +148,8 @@ def refunds_by_return_month(spark: SparkSession, folder: str) -> DataFrame:
 def customer_rfm(spark: SparkSession, folder: str, as_of: str = YEAR_END) -> DataFrame:
     """Every buying customer scored by recency, frequency and net spend."""
     star = Star.from_parquet(spark, folder)
-    return decimals_as_doubles(customers.rfm_scores(customers.purchase_summary(star.sales, star.clean("customers"), as_of)))
+    summary = customers.purchase_summary(star.sales, star.clean("customers"), as_of)
+    return decimals_as_doubles(customers.rfm_scores(summary))
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,9 +198,8 @@ def approx_average_basket(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_buyers_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated buyers per category and period, answered from stored monthly summaries."""
-    star = Star.from_parquet(spark, folder)
-    summaries = Warehouse.temporary(spark).table("buyer_sketches")
-    summaries.replace(estimates.monthly_buyer_sketches(star.sold_lines, star.dim_product))
+    summaries = Warehouse.temporary(spark, folder).table("buyer_sketches")
+    summaries.replace(estimates.monthly_buyer_sketches(Star.from_parquet(spark, folder).sold_lines))
     return estimates.buyers_rollup(summaries.read())
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import year_month
 from tillhouse.operators.joins import lookup
-from tillhouse.plans.dimensions import product_categories
 from tillhouse.plans.facts import returned_units
 
 
@@ -27,14 +26,13 @@ def returns_per_line(order_items: DataFrame, returns: DataFrame) -> DataFrame:
     )
 
 
-def return_delays(fact: DataFrame, returns: DataFrame, products: DataFrame) -> DataFrame:
+def return_delays(fact: DataFrame, returns: DataFrame) -> DataFrame:
     """Days from order to return by category, which says how far back loaded days keep changing.
 
     The percentiles are exact. They come from a count per delay, which the calendar bounds.
     """
-    lines = fact.groupBy("order_item_id", "product_id").agg(F.min("order_date").alias("order_date"))
-    returned = lookup(returns.select("order_item_id", "return_date"), lines, "order_item_id", "inner")
-    delays = lookup(returned, product_categories(products), "product_id", "inner")
+    lines = fact.groupBy("order_item_id", "category").agg(F.min("order_date").alias("order_date"))
+    delays = lookup(returns.select("order_item_id", "return_date"), lines, "order_item_id", "inner")
     histogram = delays.groupBy("category", F.datediff("return_date", "order_date").alias("days")).count()
     category = Window.partitionBy("category")
     timely = F.expr("IF(days >= 0, count, 0)")

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import year_quarter
 from tillhouse.functions.numbers import difference, ratio
-from tillhouse.operators.joins import lookup, point_in_time
-from tillhouse.plans.dimensions import product_categories
+from tillhouse.operators.joins import point_in_time
 from tillhouse.plans.kpis import totals
 
 CUBE_DIMENSIONS = ("year_quarter", "category", "channel", "segment_at_order")
@@ -17,7 +16,7 @@ BASKET_KEYS = ("order_id", "order_date", "customer_id", "segment_at_order")
 _DISCOUNT_AMOUNT = "sum(montant_brut - montant_net) AS discount_amount"
 
 
-def sales_cube(fact: DataFrame, products: DataFrame) -> DataFrame:
+def sales_cube(fact: DataFrame) -> DataFrame:
     """Revenue, margin and exact order counts by quarter, category, channel and segment, with subtotals.
 
     A distinct count inside ``cube`` would shuffle sixteen copies of every row. Nearly every order has
@@ -25,7 +24,7 @@ def sales_cube(fact: DataFrame, products: DataFrame) -> DataFrame:
     those counts add up. Only orders whose repeats disagree need the distinct count.
     """
     context = [name for name in CUBE_DIMENSIONS if name != "category"]
-    rows = lookup(fact, product_categories(products), "product_id").withColumn("year_quarter", year_quarter("order_date"))
+    rows = fact.withColumn("year_quarter", year_quarter("order_date"))
     cells = rows.groupBy("order_id", *CUBE_DIMENSIONS).agg(F.count("*").alias("fact_rows"), *totals("ca_net", "marge"))
     # After this aggregate an order has at most one row per cell of the cube.
     order = Window.partitionBy("order_id").orderBy(*context)

@@ -6,7 +6,7 @@ and an optional delivery time ``received_at``. Missing values are null.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -25,8 +25,14 @@ class Layout:
 
     @property
     def key(self) -> str:
+        """The business key."""
         return self.required[0]
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """The position and the required columns."""
+        return "src_row", *self.required
+
     @property
     def schema(self) -> str:
         """The schema of a delivered Parquet file."""
@@ -48,6 +54,7 @@ LAYOUTS = {
 
 # The exports that every curation run needs. Order fixes come separately.
 SOURCES = ("customers", "customer_changes", "products", "orders", "order_items", "returns")
+CUSTOMER_SOURCES = ("customers", "customer_changes")
 
 
 def require_columns(source: str, rows: DataFrame) -> DataFrame:
@@ -79,9 +86,10 @@ class Exports:
             self._opened[source] = self._open_source(source)
         return self._opened[source]
 
-    def received_before(self, day: date | str) -> Exports:
-        """The exports as they stood when ``day`` began."""
-        return Exports(lambda source: self[source].where(f"received_at < {_midnight(day)}"))
+    def received_before(self, day: date | str, sources: Collection[str] = tuple(LAYOUTS)) -> Exports:
+        """The exports with the given sources, by default all, as they stood when ``day`` began."""
+        is_early = f"received_at < {_midnight(day)}"
+        return Exports(lambda source: self[source].where(is_early) if source in sources else self[source])
 
     def received_since(self, day: date | str) -> Exports:
         """The rows delivered on ``day`` or later."""

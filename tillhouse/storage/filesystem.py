@@ -17,6 +17,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def stored_bytes(spark: SparkSession, pattern: str) -> int:
+    """The total size of the files and folders that match a glob pattern."""
+    filesystem, location = hadoop_path(spark, pattern)
+    found = filesystem.globStatus(location) or []
+    return sum(filesystem.getContentSummary(status.getPath()).getLength() for status in found)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> set[str]:
     """The files and folders that match a glob pattern."""
     filesystem, location = hadoop_path(spark, pattern)

@@ -53,13 +53,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             filesystem.delete(location, True)
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once and return them as a scan, in ``spark`` or in their own session.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and return them as a scan of the stored result.
 
     Parquet is used instead of ``checkpoint()`` because later steps then read only the columns they
     need, and the planner knows the true size.
     """
-    spark = spark or rows.sparkSession
+    spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'rows')}/data"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

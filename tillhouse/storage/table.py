@@ -1,17 +1,21 @@
-"""A Parquet folder whose rows are replaced only after their successors are fully written."""
+"""Parquet folders whose rows are replaced only after their successors are fully written."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection, Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.dates import days_in_months, months_of, on_days, year_month
 from tillhouse.storage.filesystem import matching_paths
 
 _SINGLE_PARTITION = "table_edition"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_MONTH = "year_month"
 
 
 class Table:
@@ -39,14 +43,14 @@ class Table:
         if self._written_schema:
             rows = self.spark.read.schema(self._written_schema).parquet(self.path)
         else:
-            inferred = self.spark.read.parquet(self.path)
-            rows = inferred.withColumns({name: F.col(name).cast(kind) for name, kind in self.partitions.items()})
+            typed_partitions = {name: F.col(name).cast(kind) for name, kind in self.partitions.items()}
+            rows = self.spark.read.parquet(self.path).withColumns(typed_partitions)
         return rows if self.partitions else rows.drop(_SINGLE_PARTITION)
 
     def replace(self, rows: DataFrame, **scope: Collection[object]) -> None:
         """Replace the whole table, or only the partitions named as ``column=values``.
 
-        ``rows`` must lie inside the scope. Partitions in scope that receive no row are cleared.
+        ``rows`` must lie inside the scope. Partitions in scope that receive no row are emptied.
         """
         if not self.partitions:
             rows = rows.withColumn(_SINGLE_PARTITION, F.lit("current"))
@@ -54,21 +58,23 @@ class Table:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self._levels).parquet(self.path)
         self._written_schema = rows.schema
+
         after = self._files(scope) if before else set()
-        if (before and after <= before) or not self.exists():
+        outdated = before & after
+        wrote_nothing = after == outdated if before else not self.exists()
+        self._empty_partitions(outdated)
+        if wrote_nothing:
             self._keep_schema(rows)
-        self._clear_files(after & before)
 
     def clear(self, **scope: Collection[object]) -> None:
         """Leave no rows in the table, or in the partitions named as ``column=values``."""
-        if files := self._files(scope):
-            self._keep_schema(self.read())
-            self._clear_files(files)
+        if self._files(scope):
+            self.replace(self.read().limit(0), **scope)
 
     def _files(self, scope: Mapping[str, Collection[object]]) -> set[str]:
         if any(not values for values in scope.values()):
             return set()
-        choices = {name: "{" + ",".join(map(str, values)) + "}" for name, values in scope.items()}
+        choices = {name: "{" + ",".join(map(_folder_name, values)) + "}" for name, values in scope.items()}
         folders = "/".join(f"{name}={choices.get(name, '*')}" for name in self._levels)
         return matching_paths(self.spark, f"{self.path}/{folders}/part-*")
 
@@ -77,10 +83,49 @@ class Table:
         folders = "/".join(f"{name}={_NULL_PARTITION}" for name in self._levels)
         rows.drop(*self._levels).limit(0).write.mode("overwrite").parquet(f"{self.path}/{folders}")
 
-    def _clear_files(self, files: set[str]) -> None:
-        """Overwrite the partitions that hold ``files`` with nothing."""
-        nothing = self.spark.range(0).withColumn("unused", F.lit(0))
-        writer = nothing.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    def _empty_partitions(self, files: set[str]) -> None:
+        """Overwrite the partitions of ``files`` with no rows, which a dynamic overwrite never does."""
         for folder in {path.rsplit("/", 1)[0] for path in files}:
-            if not folder.endswith(_NULL_PARTITION):
-                writer.partitionBy("unused").parquet(folder)
+            writer = self.spark.range(0).withColumn("unused", F.lit(0)).write.mode("overwrite")
+            writer.option("partitionOverwriteMode", "static").partitionBy("unused").parquet(folder)
+
+
+class DailyTable(Table):
+    """A table that is read and replaced by the date column ``day``.
+
+    With ``daily_folders`` each day is a partition inside its month, so replacing a day touches no
+    other. A table whose days would not fill a file is better off with one folder per month, where a
+    day is rewritten together with the rest of its month. An existing table keeps its layout.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, day: str, *, daily_folders: bool):
+        if matching_paths(spark, f"{path}/{_MONTH}=*"):
+            daily_folders = bool(matching_paths(spark, f"{path}/{_MONTH}=*/{day}=*"))
+        super().__init__(spark, path, {_MONTH: "string", day: "date"} if daily_folders else {_MONTH: "string"})
+        self.day = day
+        self.daily_folders = daily_folders
+
+    def read_days(self, days: Collection[date]) -> DataFrame:
+        """The rows of the given days. No other partition is scanned."""
+        return self.read().where(F.col(_MONTH).isin(months_of(days)) & on_days(self.day, days))
+
+    def replace_days(self, rows: DataFrame, days: Collection[date] | None = None) -> None:
+        """Replace the given days, or all, by their part of ``rows``. A day without rows is emptied."""
+        scope: dict[str, Collection[object]] = {}
+        if days is not None:
+            rows = rows.where(on_days(self.day, days))
+            scope[_MONTH] = months_of(days)
+            other_days = set(days_in_months(months_of(days))) - set(days)
+            if self.daily_folders:
+                scope[self.day] = days
+            elif other_days and self.exists():
+                rows = rows.unionByName(self.read_days(other_days).drop(_MONTH))
+        # Rebalancing gives a quiet partition one file and spreads a peak over as many tasks as it needs.
+        self.replace(rows.withColumn(_MONTH, year_month(self.day)).hint("rebalance", *self.partitions), **scope)
+
+
+def _folder_name(value: object) -> str:
+    """A partition value that reads the same in a folder name and in a glob pattern."""
+    if not re.fullmatch(r"[A-Za-z0-9_.-]+", str(value)):
+        raise ValueError(f"a partition name may hold only letters, digits, '_', '.' and '-', got {value!r}")
+    return str(value)

@@ -53,8 +53,7 @@ def start_batches(
 
     def run(batch: DataFrame, number: int) -> None:
         with scratch_scope(warehouse.spark):
-            # Stored first, so that the handler can read it often without rerunning stateful steps.
-            handle(materialize(batch, warehouse.spark), f"{job}-{number}")
+            handle(batch, f"{job}-{number}")
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(run)
     trigger = {"processingTime": inbox.poll_interval} if inbox.poll_interval else {"availableNow": True}
@@ -67,6 +66,9 @@ def start_upserts(
     """Keep ``table`` equal to a streaming aggregate, by upserting the groups each batch changes."""
 
     def upsert(changed: DataFrame, batch_name: str) -> None:
-        table.replace(replace_keys(table.read(), changed, keys) if table.exists() else changed)
+        if table.exists():
+            # Stored first, because reading the batch twice would update the state twice.
+            changed = replace_keys(table.read(), materialize(changed), keys)
+        table.replace(changed)
 
     return start_batches(warehouse, inbox, job, aggregate, upsert, output_mode="update")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.frames import concurrently, distinct_values, local_frame
-from tillhouse.functions.dates import year_month
+from tillhouse.functions.dates import months_of, year_month
 from tillhouse.operators.joins import semi_join
 from tillhouse.plans import dimensions, facts
 from tillhouse.storage.table import Table
@@ -31,7 +31,7 @@ def start_fact_load(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
             lambda: curation.publish_calendar(warehouse),
             lambda: loading.load_days(warehouse, days, run_id=batch),
         )
-        loading.refresh_mart(warehouse, loading.months_of(days))
+        loading.refresh_mart(warehouse, months_of(days))
 
     return start_batches(warehouse, inbox, "fact_load", inbox.read(warehouse.spark, "orders"), load)
 
@@ -57,7 +57,7 @@ def start_customer_history(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery
     if not warehouse.has("dim_customer_scd"):
         schema = "src_row bigint, customer_id string, change_date date, new_segment string"
         first = dimensions.customer_dimension(warehouse.clean("customers"), local_frame(warehouse.spark, [], schema))
-        warehouse.dim_customer_scd.replace(dimensions.with_version_numbers(first))
+        warehouse.dim_customer_scd.replace(first)
 
     def merge(raw: DataFrame, batch: str) -> None:
         deliveries.merge_customer_history(warehouse, batch, changes=raw)
@@ -72,13 +72,13 @@ def sold_lines_table(warehouse: Warehouse) -> Table:
 
 def prepare_returns_mart(warehouse: Warehouse) -> None:
     """Store the sold lines and a mart of them. Run it again when orders, lines or products change."""
-    lines = facts.sold_lines(warehouse.clean("order_items"), warehouse.clean("orders"), warehouse.clean("products"))
+    headers = facts.order_headers(warehouse.clean("orders"))
+    lines = facts.sold_lines(warehouse.clean("order_items"), headers, warehouse.clean("products"))
     columns = ("order_item_id", "order_date", "quantity", "unit_price", "discount_pct", "unit_cost")
     monthly = lines.select(*columns, year_month("order_date").alias("year_month"))
     table = sold_lines_table(warehouse)
     table.replace(monthly.hint("rebalance", "year_month"))
-    returns = warehouse.clean("returns") if warehouse.staging("returns").exists() else None
-    loading.refresh_mart(warehouse, fact=facts.with_amounts(facts.with_claims(table.read(), returns)))
+    loading.store_mart(warehouse, facts.with_amounts(facts.with_claims(table.read(), warehouse.returns())))
 
 
 def start_returns_mart(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
@@ -89,10 +89,10 @@ def start_returns_mart(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     def restate(raw: DataFrame, batch: str) -> None:
         deliveries.stage_delivery(warehouse, "returns", raw, batch)
         # A return that this batch displaced may have been booked on another line.
-        affected = semi_join(warehouse.staging("returns").checked(), raw, "return_id", match_nulls=True)
+        affected = semi_join(warehouse.staging("returns").as_delivered(), raw, "return_id", match_nulls=True)
         lines = sold_lines_table(warehouse).read()
         months = distinct_values(semi_join(lines, affected, "order_item_id"), "year_month")
         claimed = facts.with_claims(lines.where(F.col("year_month").isin(months)), warehouse.clean("returns"))
-        loading.refresh_mart(warehouse, months, facts.with_amounts(claimed))
+        loading.store_mart(warehouse, facts.with_amounts(claimed), months)
 
     return start_batches(warehouse, inbox, "returns_mart", inbox.read(warehouse.spark, "returns"), restate)

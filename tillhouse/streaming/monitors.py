@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.frames import concurrently, distinct_values, union_all
-from tillhouse.functions.dates import on_days, year_month
+from tillhouse.frames import distinct_values, union_all
+from tillhouse.functions.dates import on_days
 from tillhouse.operators.ordering import count_nearby
 from tillhouse.operators.validation import REASON, kept
 from tillhouse.plans import cleaning
 from tillhouse.plans.facts import COMPLETED
-from tillhouse.storage.table import Table
+from tillhouse.storage.table import DailyTable, Table
 from tillhouse.streaming.batches import Inbox, start_batches, start_upserts
 from tillhouse.warehouse.store import Warehouse
 
@@ -76,9 +76,9 @@ def start_reject_monitor(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     return start_upserts(warehouse, inbox, "reject_monitor", rates, reject_rates_table(warehouse), keys)
 
 
-def line_match_table(warehouse: Warehouse) -> Table:
+def line_match_table(warehouse: Warehouse) -> DailyTable:
     """The result of ``start_line_match``, partitioned by the day on which the order arrived."""
-    return warehouse.table("order_line_match", {"arrival_month": "string", "arrival_day": "date"})
+    return warehouse.daily_table("order_line_match", "arrival_day")
 
 
 def start_line_match(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
@@ -99,18 +99,14 @@ def start_line_match(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     def restate(rows: DataFrame, batch: str) -> None:
         # Lines have no src_row here, so those that arrive together become one counted row.
         entries = rows.groupBy(*rows.columns).count().withColumn("batch", F.lit(batch))
-        _, arrival_days = concurrently(
-            spark, lambda: log.replace(entries, batch=[batch]), lambda: distinct_values(rows, "arrival_day")
-        )
-        days = _with_neighbours(arrival_days)
+        log.replace(entries.sortWithinPartitions("batch", "arrival_day"), batch=[batch])
         logged = log.read()
+        days = _with_neighbours(distinct_values(logged.where(F.col("batch") == batch), "arrival_day"))
         open_orders = logged.where(on_days("arrival_day", days)).where("src_row IS NOT NULL").drop("count", "batch")
         lines = logged.where(on_days("arrival_day", _with_neighbours(days))).where("src_row IS NULL")
         matched = count_nearby(open_orders, lines, "order_id", "received_at", MATCH_HOURS, "lines_on_time")
-        result = matched.drop("received_at").withColumns(
-            {"lines_missing": F.expr("lines_on_time = 0"), "arrival_month": year_month("arrival_day")}
-        )
-        line_match_table(warehouse).replace(result.hint("rebalance", "arrival_day"), arrival_day=days)
+        result = matched.drop("received_at").withColumn("lines_missing", F.expr("lines_on_time = 0"))
+        line_match_table(warehouse).replace_days(result, days)
 
     return start_batches(warehouse, inbox, "line_match", arrivals, restate)
 

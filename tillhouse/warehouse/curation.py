@@ -9,13 +9,16 @@ import logging
 from collections.abc import Collection
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.frames import concurrently, local_frame, union_all
 from tillhouse.plans import cleaning, dimensions
 from tillhouse.sources.csv_exports import open_csv_exports
-from tillhouse.sources.exports import SOURCES, Exports
-from tillhouse.warehouse.store import AUDIT_SCHEMA, DELIVERY, FULL_EXPORT, OUTCOME, Warehouse
+from tillhouse.sources.exports import CUSTOMER_SOURCES, SOURCES, Exports
+from tillhouse.storage.scratch import scratch_scope
+from tillhouse.warehouse.staging import DELIVERY
+from tillhouse.warehouse.store import AUDIT_SCHEMA, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +34,7 @@ def extract(warehouse: Warehouse, source_folder: str, *, multiline: bool = True)
     exports = open_csv_exports(warehouse.spark, source_folder, multiline=multiline)
 
     def copy(source: str) -> None:
-        warehouse.staging(source).clear(**{OUTCOME: ["rejected"]})
+        warehouse.staging(source).clear_rejects()
         warehouse.raw(source).replace(exports[source])
 
     concurrently(warehouse.spark, *(partial(copy, source) for source in SOURCES))
@@ -46,16 +49,20 @@ def stage(
     def stage_chain(chain: list[str]) -> None:
         for source in chain:
             checked = cleaning.check_source(source, exports[source], warehouse.clean, free_form_dates=free_form_dates)
-            warehouse.staging(source).store(checked.withColumn(DELIVERY, F.lit(FULL_EXPORT)))
+            warehouse.staging(source).store_export(checked)
 
     chains = ([source for source in chain if source in sources] for chain in _CHAINS)
     concurrently(warehouse.spark, *(partial(stage_chain, chain) for chain in chains))
 
 
-def publish_customers(warehouse: Warehouse) -> tuple[int, int]:
-    """Replace the customer dimension, renumbering its keys. Returns its versions and customers."""
-    dimension = dimensions.customer_dimension(warehouse.clean("customers"), warehouse.clean("customer_changes"))
-    warehouse.dim_customer_scd.replace(dimensions.with_version_numbers(dimension))
+def build_customers(warehouse: Warehouse) -> DataFrame:
+    """The customer dimension of the staged customers and changes, with keys numbered afresh."""
+    return dimensions.customer_dimension(warehouse.clean("customers"), warehouse.clean("customer_changes"))
+
+
+def publish_customers(warehouse: Warehouse, dimension: DataFrame | None = None) -> tuple[int, int]:
+    """Replace the customer dimension, by default by a new build. Returns its versions and customers."""
+    warehouse.dim_customer_scd.replace(build_customers(warehouse) if dimension is None else dimension)
     counts = ("count(*)", "count_if(version_no = 1 AND customer_id IS NOT NULL)")
     versions, customers = warehouse.dim_customer_scd.read().selectExpr(*counts).first()
     log.info("dim_customer_scd: %d versions of %d customers", versions, customers)
@@ -76,10 +83,7 @@ def publish_rejects(
     warehouse: Warehouse, sources: Collection[str] | None = None, deliveries: Collection[str] | None = None
 ) -> None:
     """Replace the quarantine by the staged rejects: all of it, or some sources and deliveries."""
-    records = union_all(
-        cleaning.quarantine_records(source, warehouse.staging(source).rejected(deliveries), DELIVERY)
-        for source in sources or SOURCES
-    )
+    records = union_all(warehouse.staging(source).quarantined(deliveries) for source in sources or SOURCES)
     stamped = records.withColumn("rejected_at", F.date_trunc("second", F.current_timestamp()))
     scope = {name: values for name, values in (("source", sources), (DELIVERY, deliveries)) if values}
     warehouse.rejects.replace(stamped.hint("rebalance", "source"), **scope)
@@ -91,16 +95,33 @@ def create_audit_log(warehouse: Warehouse) -> None:
         warehouse.audit_runs.replace(local_frame(warehouse.spark, [], f"{AUDIT_SCHEMA}, run_id string"))
 
 
-def publish(warehouse: Warehouse) -> None:
+def publish(warehouse: Warehouse, customers: DataFrame | None = None) -> None:
     """Replace the three dimensions and the quarantine. Facts and audit rows are left alone."""
-    steps = (publish_customers, publish_products, publish_calendar, publish_rejects, create_audit_log)
-    concurrently(warehouse.spark, *(partial(step, warehouse) for step in steps))
+    concurrently(
+        warehouse.spark,
+        partial(publish_customers, warehouse, customers),
+        partial(publish_products, warehouse),
+        partial(publish_calendar, warehouse),
+        partial(publish_rejects, warehouse),
+        partial(create_audit_log, warehouse),
+    )
 
 
 def curate(warehouse: Warehouse, exports: Exports, *, free_form_dates: bool = False) -> None:
-    """Stage all six sources and then publish. Nothing is published if any source fails."""
-    stage(warehouse, exports, free_form_dates=free_form_dates)
-    publish(warehouse)
+    """Stage all six sources and then publish. Nothing is published if any source fails.
+
+    The customer versions are numbered while the much larger sales sources are still being staged.
+    """
+    stage_some = partial(stage, warehouse, exports, free_form_dates=free_form_dates)
+    sales_sources = [source for source in SOURCES if source not in CUSTOMER_SOURCES]
+
+    def prepare_customers() -> DataFrame:
+        stage_some(CUSTOMER_SOURCES)
+        return build_customers(warehouse)
+
+    with scratch_scope(warehouse.spark):
+        _, customers = concurrently(warehouse.spark, partial(stage_some, sales_sources), prepare_customers)
+        publish(warehouse, customers)
 
 
 def curate_csv(

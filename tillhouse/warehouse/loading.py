@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.frames import distinct_values, local_frame
-from tillhouse.functions.dates import as_day, day_range, on_days, year_month
+from tillhouse.functions.dates import as_day, day_range, days_in_months, on_days
 from tillhouse.plans import facts, kpis
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import materialize, scratch_scope
 from tillhouse.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
 
+_FEW_DAYS = 31
 _TOTALS_SCHEMA = "order_date date, rows bigint, qty_returned bigint, ca_net decimal(38,11)"
 
 
@@ -35,22 +36,14 @@ def build_fact(warehouse: Warehouse, days: Collection[date] | None = None) -> Da
     """The fact rows of the given days, or of all, from the staged tables. Returns are optional."""
     orders, dimension = warehouse.clean("orders"), warehouse.read("dim_customer_scd")
     if days is not None:
-        # Stored first, so that the planner sees how few they are and need not shuffle every line.
-        wanted = orders.where(on_days("order_date", days)).where(facts.COMPLETED)
-        orders = materialize(wanted.select("order_id", "customer_id", "order_date", "status", "channel"))
+        orders = orders.where(on_days("order_date", days))
     if days:
         dimension = dimension.where(f"valid_from <= DATE '{max(days)}' AND valid_to >= DATE '{min(days)}'")
-    returns = warehouse.clean("returns") if warehouse.staging("returns").exists() else None
-    return facts.sales_fact(warehouse.clean("order_items"), orders, warehouse.clean("products"), dimension, returns)
-
-
-def store_fact(warehouse: Warehouse, fact: DataFrame, days: Collection[date] | None = None) -> None:
-    """Replace the given days of the stored fact, or all of it. A day without rows is cleared."""
-    if days is not None:
-        fact = fact.where(on_days("order_date", days))
-    # Rebalancing gives a quiet day one file and spreads a peak day over as many tasks as it needs.
-    rows = fact.withColumn("year_month", year_month("order_date")).hint("rebalance", "order_date")
-    warehouse.fct_sales.replace(rows, **({} if days is None else {"order_date": days}))
+    headers = facts.order_headers(orders, dimension)
+    if days and len(days) <= _FEW_DAYS:
+        # Stored first, so that the planner sees how few they are and need not shuffle every line.
+        headers = materialize(headers)
+    return facts.sales_fact(warehouse.clean("order_items"), headers, warehouse.clean("products"), warehouse.returns())
 
 
 def stored_totals(warehouse: Warehouse, days: Collection[date]) -> DataFrame:
@@ -58,7 +51,7 @@ def stored_totals(warehouse: Warehouse, days: Collection[date]) -> DataFrame:
 
     The result has one row per day and is held in memory, so later writes do not change it.
     """
-    stored = warehouse.fact().where(on_days("order_date", days)).groupBy("order_date")
+    stored = warehouse.fact(days).groupBy("order_date")
     found = {row[0]: row for row in stored.agg(F.count("*"), *kpis.totals("qte_retournee", "ca_net")).collect()}
     return local_frame(warehouse.spark, [found.get(day, (day, 0, 0, 0)) for day in days], _TOTALS_SCHEMA)
 
@@ -72,9 +65,14 @@ def load_days(
     instead of adding more, which is what a retried stream batch needs.
     """
     days = sorted(set(days))
-    store_fact(warehouse, build_fact(warehouse, days) if fact is None else fact, days)
+    with scratch_scope(warehouse.spark):
+        warehouse.fct_sales.replace_days(build_fact(warehouse, days) if fact is None else fact, days)
+    return audit_days(warehouse, days, run_id or _new_run_id())
+
+
+def audit_days(warehouse: Warehouse, days: Collection[date], run_id: str) -> DataFrame:
+    """Log each day as loaded, with the number of rows found in storage. Returns their ``stored_totals``."""
     totals = stored_totals(warehouse, days)
-    run_id = run_id or _new_run_id()
     audit = totals.select(
         F.col("order_date").alias("run_ds"),
         F.lit("fct_sales").alias("table_name"),
@@ -118,24 +116,23 @@ def backfill(
     return days
 
 
-def refresh_mart(warehouse: Warehouse, months: Collection[str] | None = None, fact: DataFrame | None = None) -> None:
-    """Rebuild the mart from the stored fact, or from ``fact``. Without either it is empty.
+def refresh_mart(warehouse: Warehouse, months: Collection[str] | None = None) -> None:
+    """Rebuild the mart from the stored fact; without a fact it is empty.
 
     Given ``months`` such as ``2024-07``, only these are recomputed and only their days are read.
     """
-    fact = warehouse.fact() if fact is None else fact
-    calendar = warehouse.read("dim_date") if warehouse.has("dim_date") else None
     if months is None or not warehouse.has("sales_monthly"):
-        mart = kpis.monthly_sales(fact, calendar)
+        store_mart(warehouse, warehouse.fact())
     else:
-        fresh = kpis.monthly_sales(fact.where(year_month("order_date").isin(list(months))), calendar)
-        mart = warehouse.read("sales_monthly").where(~F.col("year_month").isin(list(months))).unionByName(fresh)
-    warehouse.sales_monthly.replace(mart)
+        store_mart(warehouse, warehouse.fact(days_in_months(months)), months)
 
 
-def months_of(days: Collection[date]) -> list[str]:
-    """The months that the days fall in, as the mart names them."""
-    return sorted({f"{day:%Y-%m}" for day in days})
+def store_mart(warehouse: Warehouse, fact: DataFrame, months: Collection[str] | None = None) -> None:
+    """Replace the mart by the totals of ``fact``, or only the ``months`` that ``fact`` covers."""
+    mart = kpis.monthly_sales(fact, warehouse.read("dim_date") if warehouse.has("dim_date") else None)
+    if months is not None:
+        mart = warehouse.read("sales_monthly").where(~F.col("year_month").isin(list(months))).unionByName(mart)
+    warehouse.sales_monthly.replace(mart)
 
 
 def _new_run_id() -> str:

@@ -8,69 +8,62 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.frames import distinct_values, local_frame, union_all
-from tillhouse.functions.dates import as_day, day_range
+from tillhouse.frames import concurrently, distinct_values, local_frame, union_all
+from tillhouse.functions.dates import as_day, day_range, months_of
 from tillhouse.functions.numbers import decimals_as_doubles
 from tillhouse.operators.joins import lookup
+from tillhouse.periods import LAST_QUARTER_START, YEAR_END, YEAR_START
 from tillhouse.plans.dimensions import VERSION_ORIGIN
 from tillhouse.plans.quality import QualityGateError
 from tillhouse.plans.star import Star
 from tillhouse.sources import order_files
-from tillhouse.sources.exports import LAYOUTS, SOURCES, Exports
+from tillhouse.sources.exports import CUSTOMER_SOURCES, LAYOUTS, Exports
 from tillhouse.storage.scratch import materialize
 from tillhouse.warehouse import ad_hoc, curation, deliveries, loading, repairs, runs, supervision
 from tillhouse.warehouse.store import Warehouse
 
-# The business year that a backfill covers, and the cut-off from which deliveries count as late.
-FIRST_DAY, LAST_DAY = "2024-07-01", "2025-06-30"
-CUTOFF = "2025-04-01"
+_DAILY_RUN_SCHEMA = (
+    "run_no int, ds date, outcome string, failed_check string, fact_rows bigint, audit_rows bigint, mart_ca_net double"
+)
 
-_CUSTOMER_SOURCES = ("customers", "customer_changes")
 
-
-def _staged(spark: SparkSession, exports: Exports, sources: Sequence[str] = SOURCES) -> Warehouse:
-    warehouse = Warehouse.temporary(spark)
-    curation.stage(warehouse, exports, sources)
-    return warehouse
+def _open(spark: SparkSession, folder: str) -> tuple[Warehouse, Exports]:
+    """An empty warehouse and the exports to fill it from."""
+    return Warehouse.temporary(spark, folder), Exports.from_parquet(spark, folder)
 
 
-def _curated(spark: SparkSession, exports: Exports) -> Warehouse:
-    warehouse = Warehouse.temporary(spark)
+def _curated(spark: SparkSession, folder: str) -> Warehouse:
+    warehouse, exports = _open(spark, folder)
     curation.curate(warehouse, exports)
     return warehouse
 
 
-def _loaded(spark: SparkSession, exports: Exports) -> Warehouse:
-    warehouse = _curated(spark, exports)
-    loading.store_fact(warehouse, loading.build_fact(warehouse))
-    return warehouse
-
-
-def _late_in(exports: Exports, sources: Sequence[str], cutoff: str) -> Exports:
-    """The exports with only the given sources as they stood at the cut-off."""
-    earlier = exports.received_before(cutoff)
-    return Exports(lambda source: (earlier if source in sources else exports)[source])
+def _curate_and_load(warehouse: Warehouse, exports: Exports) -> None:
+    curation.curate(warehouse, exports)
+    warehouse.fct_sales.replace_days(loading.build_fact(warehouse))
 
 
-def _cleaned(spark: SparkSession, folder: str, *chain: str) -> DataFrame:
-    """Stage the last source of a chain after its parents, quarantine its rejects and read it back."""
-    warehouse = _staged(spark, Exports.from_parquet(spark, folder), chain)
-    curation.publish_rejects(warehouse, chain)
-    return decimals_as_doubles(warehouse.clean(chain[-1]))
+def _cleaned(spark: SparkSession, folder: str, source: str) -> DataFrame:
+    """Stage one source, quarantine its rejects and read it back. Its parents are cleaned on the fly."""
+    warehouse, exports = _open(spark, folder)
+    warehouse.staging(source).store_export(Star(exports).checked(source))
+    curation.publish_rejects(warehouse, [source])
+    return decimals_as_doubles(warehouse.clean(source))
 
 
 def clean_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Customers without repeats or invalid signup dates, with tidy text and missing emails flagged."""
-    return _cleaned(spark, folder, "customers").select("src_row", *LAYOUTS["customers"].required, "email_manquant")
+    return _cleaned(spark, folder, "customers").select(*LAYOUTS["customers"].columns, "email_manquant")
 
 
 def clean_customer_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Segment changes that have a valid date, with a tidy segment."""
-    return _cleaned(spark, folder, "customer_changes").select("src_row", *LAYOUTS["customer_changes"].required)
+    return _cleaned(spark, folder, "customer_changes").select(*LAYOUTS["customer_changes"].columns)
 
 
 def clean_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,60 +73,65 @@ def clean_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Orders that have an id and a valid date, with status and channel in lower case."""
-    return _cleaned(spark, folder, "orders").select("src_row", *LAYOUTS["orders"].required)
+    return _cleaned(spark, folder, "orders").select(*LAYOUTS["orders"].columns)
 
 
 def clean_order_items(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines without repeats, bad quantities or unknown products, with missing prices filled."""
-    return _cleaned(spark, folder, "products", "order_items").select("src_row", *LAYOUTS["order_items"].required)
+    return _cleaned(spark, folder, "order_items").select(*LAYOUTS["order_items"].columns)
 
 
 def clean_returns(spark: SparkSession, folder: str) -> DataFrame:
     """Returns without repeats, non-numeric quantities, unknown lines or invalid dates."""
-    return _cleaned(spark, folder, "products", "order_items", "returns").drop("received_at")
+    return _cleaned(spark, folder, "returns").drop("received_at")
 
 
 def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Every row that a cleaning rule rejects, with its key and reason."""
-    warehouse = _staged(spark, Exports.from_parquet(spark, folder))
+    warehouse, exports = _open(spark, folder)
+    curation.stage(warehouse, exports)
     curation.publish_rejects(warehouse)
     return warehouse.read("rejects").drop("rejected_at")
 
 
 def dim_customer_scd(spark: SparkSession, folder: str) -> DataFrame:
     """The Type 2 customer dimension: one version per segment period, with a dense key."""
-    warehouse = _staged(spark, Exports.from_parquet(spark, folder), _CUSTOMER_SOURCES)
-    curation.publish_customers(warehouse)
+    warehouse, exports = _open(spark, folder)
+    curation.publish_customers(warehouse, Star(exports).dim_customer)
     return warehouse.read("dim_customer_scd")
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
     """The daily calendar that spans all orders."""
-    warehouse = Warehouse.temporary(spark)
-    warehouse.dim_date.replace(Star.from_parquet(spark, folder).dim_date)
+    warehouse, exports = _open(spark, folder)
+    warehouse.dim_date.replace(Star(exports).dim_date)
     return warehouse.read("dim_date")
 
 
-def publish_reference_tables(spark: SparkSession, folder: str, cutoff: str = CUTOFF) -> DataFrame:
+def publish_reference_tables(spark: SparkSession, folder: str, cutoff: str = LAST_QUARTER_START) -> DataFrame:
     """The product dimension after a publication at the cut-off has been replaced by a full one."""
-    exports = Exports.from_parquet(spark, folder)
-    warehouse = _curated(spark, exports.received_before(cutoff))
+    warehouse, exports = _open(spark, folder)
+    curation.curate(warehouse, exports.received_before(cutoff))
     curation.curate(warehouse, exports)
     return decimals_as_doubles(warehouse.read("dim_product").drop("src_row"))
 
 
 def sales_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly mart of net revenue, margin and units."""
-    warehouse = Warehouse.temporary(spark)
-    loading.refresh_mart(warehouse, fact=Star.from_parquet(spark, folder).sales)
+    warehouse, exports = _open(spark, folder)
+    loading.store_mart(warehouse, Star(exports).sales)
     return decimals_as_doubles(warehouse.read("sales_monthly"))
 
 
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     """The five checks of the gate on the whole stored fact."""
-    star, warehouse = Star.from_parquet(spark, folder), Warehouse.temporary(spark)
-    warehouse.dim_product.replace(star.dim_product)
-    loading.store_fact(warehouse, star.fact)
+    warehouse, exports = _open(spark, folder)
+    star = Star(exports)
+    concurrently(
+        spark,
+        partial(warehouse.dim_product.replace, star.dim_product),
+        lambda: warehouse.fct_sales.replace_days(star.fact),
+    )
     return supervision.gate_report(warehouse)
 
 
@@ -141,32 +139,34 @@ def load_fact_day(
     spark: SparkSession, folder: str, days: Sequence[str] = ("2024-11-28", "2024-11-29", "2024-11-29")
 ) -> DataFrame:
     """The stored fact after loading days one by one; a day loaded twice is stored once."""
-    warehouse = _curated(spark, Exports.from_parquet(spark, folder))
+    warehouse = _curated(spark, folder)
     for day in days:
         loading.load_day(warehouse, day)
     return decimals_as_doubles(warehouse.fact())
 
 
-def backfill_fact_range(spark: SparkSession, folder: str, first: str = FIRST_DAY, last: str = LAST_DAY) -> DataFrame:
+def backfill_fact_range(spark: SparkSession, folder: str, first: str = YEAR_START, last: str = YEAR_END) -> DataFrame:
     """The audit row of every day of a backfill, beside the net revenue stored for that day."""
-    warehouse = _curated(spark, Exports.from_parquet(spark, folder))
+    warehouse = _curated(spark, folder)
     days = loading.backfill(warehouse, first, last)
     stored = loading.stored_totals(warehouse, days).selectExpr("order_date AS run_ds", "ca_net AS stored_ca_net")
     return decimals_as_doubles(warehouse.read("audit_runs").drop("logged_at").join(stored, "run_ds"))
 
 
 def backfill_resume(
-    spark: SparkSession, folder: str, first: str = FIRST_DAY, stopped_on: str = "2024-11-29", last: str = LAST_DAY
+    spark: SparkSession, folder: str, first: str = YEAR_START, stopped_on: str = "2024-11-29", last: str = YEAR_END
 ) -> DataFrame:
     """A recovery drill: resume a backfill that had stored a day but not yet audited it."""
-    warehouse = _curated(spark, Exports.from_parquet(spark, folder))
-    unaudited = [as_day(stopped_on)]
-    loading.backfill(warehouse, first, unaudited[0] - timedelta(days=1), run_id="attempt-1")
-    loading.store_fact(warehouse, loading.build_fact(warehouse, unaudited), unaudited)
+    warehouse = _curated(spark, folder)
+    stored_days = day_range(first, stopped_on)
+    warehouse.fct_sales.replace_days(loading.build_fact(warehouse, stored_days), stored_days)
+    loading.audit_days(warehouse, day_range(first, as_day(stopped_on) - timedelta(days=1)), "attempt-1")
     loading.backfill(warehouse, first, last, resume=True, run_id="attempt-2")
 
     attempt = F.regexp_extract("run_id", r"attempt-(\d+)", 1).cast("int")
-    audited = warehouse.audit_runs.read().groupBy("run_ds").agg(F.max(attempt).alias("attempt"), F.count("*").alias("audit_rows"))
+    audited = warehouse.audit_runs.read().groupBy("run_ds").agg(
+        F.max(attempt).alias("attempt"), F.count("*").alias("audit_rows")
+    )
     stored = loading.stored_totals(warehouse, day_range(first, last)).selectExpr(
         "order_date AS run_ds", "rows AS stored_rows", "ca_net AS stored_ca_net"
     )
@@ -177,34 +177,39 @@ def daily_warehouse_run(
     spark: SparkSession, folder: str, days: Sequence[str] = ("2024-12-25", "2024-11-29", "2024-11-29")
 ) -> DataFrame:
     """The outcome of a series of daily runs, and the state of the warehouse after each."""
-    warehouse = _curated(spark, Exports.from_parquet(spark, folder))
-    outcomes = []
-    for run_no, day in enumerate(days, start=1):
+    warehouse = _curated(spark, folder)
+
+    def run(day: str) -> tuple[str, str | None]:
         try:
-            outcome, failed_check = "passed" if runs.run_daily(warehouse, day).loaded else "no_new_data", None
+            return "passed" if runs.run_daily(warehouse, day).loaded else "no_new_data", None
         except QualityGateError as failure:
-            outcome, failed_check = "gate_failed", failure.check_name
-        state = [
-            warehouse.read(name).selectExpr(measure).first()[0] if warehouse.has(name) else None
-            for name, measure in (
-                ("fct_sales", "count(*)"), ("audit_runs", "count(*)"), ("sales_monthly", "double(sum(ca_net))"),
-            )
-        ]
-        outcomes.append((run_no, as_day(day), outcome, failed_check, *state))
-    schema = "run_no int, ds date, outcome string, failed_check string, fact_rows bigint, audit_rows bigint, mart_ca_net double"
-    return local_frame(spark, outcomes, schema)
-
-
-def warehouse_row_counts(spark: SparkSession, folder: str, first: str = FIRST_DAY, last: str = LAST_DAY) -> DataFrame:
+            return "gate_failed", failure.check_name
+
+    def measure(table: str, aggregate: str) -> object:
+        return warehouse.read(table).selectExpr(aggregate).first()[0] if warehouse.has(table) else None
+
+    def state() -> list[object]:
+        return concurrently(
+            spark,
+            partial(measure, "fct_sales", "count(*)"),
+            partial(measure, "audit_runs", "count(*)"),
+            partial(measure, "sales_monthly", "double(sum(ca_net))"),
+        )
+
+    outcomes = [(run_no, as_day(day), *run(day), *state()) for run_no, day in enumerate(days, start=1)]
+    return local_frame(spark, outcomes, _DAILY_RUN_SCHEMA)
+
+
+def warehouse_row_counts(spark: SparkSession, folder: str, first: str = YEAR_START, last: str = YEAR_END) -> DataFrame:
     """The row count of each table after a curation and a backfill, before there is a mart."""
-    warehouse = _curated(spark, Exports.from_parquet(spark, folder))
+    warehouse = _curated(spark, folder)
     loading.backfill(warehouse, first, last)
     return supervision.row_counts(warehouse)
 
 
 def warehouse_ad_hoc_sql(spark: SparkSession, folder: str, script: str = str(ad_hoc.EXAMPLE_SCRIPT)) -> DataFrame:
     """Every row that the statements of a SQL file return on a fully loaded warehouse, as JSON."""
-    warehouse = _curated(spark, Exports.from_parquet(spark, folder))
+    warehouse = _curated(spark, folder)
     loading.load_days(warehouse, distinct_values(warehouse.read("dim_date"), "order_date"))
     loading.refresh_mart(warehouse)
     return union_all(
@@ -216,19 +221,19 @@ def warehouse_ad_hoc_sql(spark: SparkSession, folder: str, script: str = str(ad_
 def order_file_checks(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict on each delivered CSV file of partner orders."""
     records = order_files.split_records(spark.read.parquet(f"{folder}/order_files.parquet"))
-    return deliveries.check_order_files(Warehouse.temporary(spark), records).drop("header")
+    return deliveries.check_order_files(Warehouse.temporary(spark, folder), records).drop("header")
 
 
 def read_order_files(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the accepted partner files, whatever their column order and quoting."""
     files = spark.read.parquet(f"{folder}/order_files.parquet")
-    return deliveries.stage_order_files(Warehouse.temporary(spark), files).read()
+    return deliveries.stage_order_files(Warehouse.temporary(spark, folder), files).read()
 
 
 def upsert_order_fixes(spark: SparkSession, folder: str) -> DataFrame:
     """The staged orders after corrected orders have been merged in, with what happened to each."""
-    exports = Exports.from_parquet(spark, folder)
-    warehouse = _staged(spark, exports, ["orders"])
+    warehouse, exports = _open(spark, folder)
+    curation.stage(warehouse, exports, ["orders"])
     applied = deliveries.merge_order_fixes(warehouse, exports["order_fixes"])
     return lookup(warehouse.clean("orders"), applied, "order_id").selectExpr(
         *LAYOUTS["orders"].required, "coalesce(merge_action, 'kept') AS merge_action"
@@ -237,38 +242,48 @@ def upsert_order_fixes(spark: SparkSession, folder: str) -> DataFrame:
 
 def reload_fixed_days(spark: SparkSession, folder: str) -> DataFrame:
     """The days that corrected orders touch, with their rows and revenue before and after a reload."""
-    exports = Exports.from_parquet(spark, folder)
-    return decimals_as_doubles(repairs.apply_order_fixes(_loaded(spark, exports), exports["order_fixes"]))
+    warehouse, exports = _open(spark, folder)
+    _curate_and_load(warehouse, exports)
+    return decimals_as_doubles(repairs.apply_order_fixes(warehouse, exports["order_fixes"]))
 
 
-def reload_late_returns(spark: SparkSession, folder: str, cutoff: str = CUTOFF) -> DataFrame:
+def reload_late_returns(spark: SparkSession, folder: str, cutoff: str = LAST_QUARTER_START) -> DataFrame:
     """The order days that returns delivered since the cut-off restate."""
-    exports = Exports.from_parquet(spark, folder)
-    warehouse = _loaded(spark, _late_in(exports, ["returns"], cutoff))
+    warehouse, exports = _open(spark, folder)
+    _curate_and_load(warehouse, exports.received_before(cutoff, ["returns"]))
     late = exports.received_since(cutoff)["returns"]
     return decimals_as_doubles(repairs.apply_late_returns(warehouse, late, f"since-{cutoff}"))
 
 
-def catch_up_load(spark: SparkSession, folder: str, cutoff: str = CUTOFF) -> DataFrame:
+def catch_up_load(spark: SparkSession, folder: str, cutoff: str = LAST_QUARTER_START) -> DataFrame:
     """The days that rows of any source delivered since the cut-off made stale, and their restatement."""
-    exports = Exports.from_parquet(spark, folder)
-    return decimals_as_doubles(repairs.catch_up(_loaded(spark, exports.received_before(cutoff)), exports))
+    warehouse, exports = _open(spark, folder)
+    warehouse.fct_sales.replace_days(Star(exports.received_before(cutoff)).fact)
+    return decimals_as_doubles(repairs.catch_up(warehouse, exports))
 
 
-def rekey_stale_facts(spark: SparkSession, folder: str, cutoff: str = CUTOFF) -> DataFrame:
+def rekey_stale_facts(spark: SparkSession, folder: str, cutoff: str = LAST_QUARTER_START) -> DataFrame:
     """Per month, the fact rows repaired after customers delivered since the cut-off shifted the keys."""
-    exports = Exports.from_parquet(spark, folder)
-    return repairs.republish_customers(_loaded(spark, _late_in(exports, _CUSTOMER_SOURCES, cutoff)), exports)
+    warehouse, exports = _open(spark, folder)
+    earlier = Star(exports.received_before(cutoff, CUSTOMER_SOURCES))
+    concurrently(
+        spark,
+        partial(curation.publish_customers, warehouse, earlier.dim_customer),
+        partial(warehouse.fct_sales.replace_days, earlier.fact),
+    )
+    return repairs.republish_customers(warehouse, exports)
 
 
-def merge_customer_history(spark: SparkSession, folder: str, cutoff: str = CUTOFF) -> DataFrame:
+def merge_customer_history(spark: SparkSession, folder: str, cutoff: str = LAST_QUARTER_START) -> DataFrame:
     """The customer dimension after merging what was delivered since the cut-off, with the earlier keys."""
-    exports = Exports.from_parquet(spark, folder)
-    warehouse = _staged(spark, exports.received_before(cutoff), _CUSTOMER_SOURCES)
-    curation.publish_customers(warehouse)
-    previous = materialize(warehouse.dim_customer_scd.read().selectExpr(*VERSION_ORIGIN, "customer_sk AS previous_sk"))
+    warehouse, exports = _open(spark, folder)
+    curation.stage(warehouse, exports.received_before(cutoff), CUSTOMER_SOURCES)
+    first_dimension = curation.build_customers(warehouse)
+    curation.publish_customers(warehouse, first_dimension)
+
     late = exports.received_since(cutoff)
     deliveries.merge_customer_history(warehouse, f"since-{cutoff}", late["customers"], late["customer_changes"])
+    previous = first_dimension.selectExpr(*VERSION_ORIGIN, "customer_sk AS previous_sk")
     return warehouse.dim_customer_scd.read().join(previous, list(VERSION_ORIGIN), "left").select(
         "customer_id", "version_no", "customer_sk", "previous_sk", "segment", "valid_from", "valid_to", "is_current"
     )
@@ -276,25 +291,25 @@ def merge_customer_history(spark: SparkSession, folder: str, cutoff: str = CUTOF
 
 def refresh_mart_months(spark: SparkSession, folder: str, first_new_day: str = "2025-05-20") -> DataFrame:
     """The mart after loading the days from ``first_new_day`` on and recomputing only their months."""
-    warehouse = Warehouse.temporary(spark)
-    fact = materialize(Star.from_parquet(spark, folder).anonymous_fact)
+    warehouse, exports = _open(spark, folder)
+    fact = materialize(Star(exports).fact)
     is_new = F.col("order_date") >= as_day(first_new_day)
-    loading.store_fact(warehouse, fact.where(~is_new))
+    warehouse.fct_sales.replace_days(fact.where(~is_new))
     loading.refresh_mart(warehouse)
     earlier = distinct_values(warehouse.read("sales_monthly"), "year_month")
 
     new_days = distinct_values(fact.where(is_new), "order_date")
     loading.load_days(warehouse, new_days, fact=fact)
-    touched = loading.months_of(new_days)
+    touched = months_of(new_days)
     loading.refresh_mart(warehouse, touched)
     month = F.col("year_month")
     action = F.when(~month.isin(touched), "kept").when(month.isin(earlier), "updated").otherwise("inserted")
     return decimals_as_doubles(warehouse.read("sales_monthly").withColumn("merge_action", action))
 
 
-def quarantine_replay(spark: SparkSession, folder: str, cutoff: str = CUTOFF) -> DataFrame:
+def quarantine_replay(spark: SparkSession, folder: str, cutoff: str = LAST_QUARTER_START) -> DataFrame:
     """What became of the quarantine of the cut-off day once all later rows had arrived."""
-    exports = Exports.from_parquet(spark, folder)
-    warehouse = _staged(spark, exports.received_before(cutoff))
+    warehouse, exports = _open(spark, folder)
+    curation.stage(warehouse, exports.received_before(cutoff))
     curation.publish_rejects(warehouse)
     return repairs.replay_quarantine(warehouse, exports)

@@ -3,22 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.frames import local_frame
-from tillhouse.operators.validation import REASON
 from tillhouse.plans.dimensions import CUSTOMER_COLUMNS
 from tillhouse.plans.facts import FACT_COLUMNS, FACT_SCHEMA
 from tillhouse.sources.exports import LAYOUTS
+from tillhouse.storage.filesystem import stored_bytes
 from tillhouse.storage.scratch import scratch_folder
-from tillhouse.storage.table import Table
-
-OUTCOME = "stage_outcome"
-DELIVERY = "stage_delivery"
-# The delivery that holds a full export, as opposed to a later increment.
-FULL_EXPORT = "export"
+from tillhouse.storage.table import DailyTable, Table
+from tillhouse.warehouse.staging import DELIVERY, StagingTable
 
 AUDIT_SCHEMA = "run_ds date, table_name string, rows_loaded bigint, status string, logged_at timestamp"
 
@@ -33,63 +29,49 @@ PUBLISHED_TABLES = {
     "audit_runs": ("run_ds", "table_name", "rows_loaded", "status", "logged_at"),
 }
 
-
-class StagingTable(Table):
-    """The checked rows of one source, partitioned by outcome and by the delivery that brought them.
-
-    Clean and rejected rows are written in one pass, and reading either does not scan the other.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, {OUTCOME: "string", DELIVERY: "string"})
-
-    def store(self, checked: DataFrame, deliveries: Collection[str] | None = None) -> None:
-        """Replace the given deliveries, or everything, by rows that each name their delivery."""
-        rows = checked.withColumn(OUTCOME, F.expr(f"IF({REASON} IS NULL, 'kept', 'rejected')"))
-        self.replace(rows, **({} if deliveries is None else {DELIVERY: deliveries}))
-
-    def checked(self, deliveries: Collection[str] | None = None) -> DataFrame:
-        """Every row with its reject reason and delivery."""
-        return self._read(deliveries).drop(OUTCOME)
-
-    def clean(self, deliveries: Collection[str] | None = None) -> DataFrame:
-        """The rows that passed."""
-        return self._read(deliveries).where(f"{OUTCOME} = 'kept'").drop(OUTCOME, DELIVERY, REASON)
-
-    def rejected(self, deliveries: Collection[str] | None = None) -> DataFrame:
-        """The rows that failed, with their reason and delivery."""
-        return self._read(deliveries).where(f"{OUTCOME} = 'rejected'").drop(OUTCOME)
-
-    def _read(self, deliveries: Collection[str] | None) -> DataFrame:
-        rows = self.read()
-        return rows if deliveries is None else rows.where(F.col(DELIVERY).isin(list(deliveries)))
+# From this size of the exported order lines on, a day of a two-year history fills a file.
+DAILY_FOLDERS_FROM_BYTES = 8 * 2**30
 
 
 class Warehouse:
-    """The tables under one root folder, on any file system that all executors share."""
+    """The tables under one root folder, on any file system that all executors share.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``daily_folders`` chooses the layout of tables that are loaded by day; see ``DailyTable``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, *, daily_folders: bool = True):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._daily_folders = daily_folders
         self._tables: dict[str, Table] = {}
-        self._staging = {source: StagingTable(spark, f"{self.root}/stg_{source}") for source in LAYOUTS}
+        self._daily_tables: dict[str, DailyTable] = {}
+        self._staging = {source: StagingTable(spark, self.root, source) for source in LAYOUTS}
         self.dim_customer_scd = self.table("dim_customer_scd")
         self.dim_product = self.table("dim_product")
         self.dim_date = self.table("dim_date")
-        # A load replaces single days. The month level keeps each folder listing short.
-        self.fct_sales = self.table("fct_sales", {"year_month": "string", "order_date": "date"})
+        self.fct_sales = self.daily_table("fct_sales", "order_date")
         self.sales_monthly = self.table("sales_monthly")
         self.rejects = self.table("rejects", {"source": "string", DELIVERY: "string"})
         self.audit_runs = self.table("audit_runs", {"run_id": "string"})
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse in the session's shared scratch space."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
+    def temporary(cls, spark: SparkSession, export_folder: str) -> Warehouse:
+        """An empty warehouse in the shared scratch space, laid out for exports of this folder's size."""
+        is_large = stored_bytes(spark, f"{export_folder}/order_items_raw.*") >= DAILY_FOLDERS_FROM_BYTES
+        return cls(spark, scratch_folder(spark, "warehouse"), daily_folders=is_large)
 
     def table(self, name: str, partitions: Mapping[str, str] | None = None) -> Table:
         """A table under the root, whether or not it exists yet."""
-        return self._tables.setdefault(name, Table(self.spark, f"{self.root}/{name}", partitions))
+        if name not in self._tables:
+            self._tables[name] = Table(self.spark, f"{self.root}/{name}", partitions)
+        return self._tables[name]
+
+    def daily_table(self, name: str, day: str) -> DailyTable:
+        """A table under the root that is replaced by the date column ``day``."""
+        if name not in self._daily_tables:
+            path = f"{self.root}/{name}"
+            self._daily_tables[name] = DailyTable(self.spark, path, day, daily_folders=self._daily_folders)
+        return self._daily_tables[name]
 
     def raw(self, source: str) -> Table:
         """The extracted text of a source."""
@@ -103,6 +85,10 @@ class Warehouse:
         """The staged rows of a source that passed its rules."""
         return self.staging(source).clean()
 
+    def returns(self) -> DataFrame | None:
+        """The clean returns, or ``None`` if none were ever staged."""
+        return self.clean("returns") if self.staging("returns").exists() else None
+
     def has(self, name: str) -> bool:
         """Whether a published table exists."""
         return getattr(self, name).exists()
@@ -113,9 +99,11 @@ class Warehouse:
         rows = getattr(self, name).read()
         return rows.select(*columns) if columns else rows
 
-    def fact(self) -> DataFrame:
-        """The stored fact, which is empty before the first load."""
-        return self.read("fct_sales") if self.has("fct_sales") else local_frame(self.spark, [], FACT_SCHEMA)
+    def fact(self, days: Collection[date] | None = None) -> DataFrame:
+        """The stored fact, or some days of it. It is empty before the first load."""
+        if not self.has("fct_sales"):
+            return local_frame(self.spark, [], FACT_SCHEMA)
+        return self.read("fct_sales") if days is None else self.fct_sales.read_days(days).select(*FACT_COLUMNS)
 
     def register_views(self) -> list[str]:
         """Make the published tables that exist available to ``spark.sql``, and return their names."""
