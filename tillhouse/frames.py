@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+_MOST_JOBS_AT_ONCE = 16
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null there."""
@@ -36,8 +38,6 @@ def distinct_values(rows: DataFrame, column: Column | str) -> list:
 
 def concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps at once, so that the tail of one does not leave the cluster idle."""
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        futures = [
-            pool.submit(inheritable_thread_target(spark)(copy_context().run), step) for step in steps
-        ]
+    with ThreadPoolExecutor(_MOST_JOBS_AT_ONCE) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(copy_context().run), step) for step in steps]
         return [future.result() for future in futures]

@@ -4,75 +4,73 @@ from __future__ import annotations
 
 import re
 from calendar import monthrange
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import strip
+from tillhouse.functions.text import quoted, strip
 
-# Years 1678 to 2261. Anything outside is a placeholder such as 0000-00-00 or 9999-12-31.
-_YEAR = r"(?<year>167[89]|16[89]\d|1[789]\d\d|2[01]\d\d|22[0-5]\d|226[01])"
-_MONTH = r"(?<month>0?[1-9]|1[0-2])"
-_DAY = r"(?<day>\d\d?)"
-_SHORT_YEAR = r"(?<year>\d\d)"
-_TIME = r"(?:[ T]\d\d:.*+)?"
-_SPACE = r"\p{IsWhite_Space}*+"
+# The parts of a date. Years run from 1678 to 2261; others are placeholders such as 9999-12-31.
+_PARTS = {
+    "Y": r"(167[89]|16[89]\d|1[789]\d\d|2[01]\d\d|22[0-5]\d|226[01])",
+    "y": r"(\d\d)",
+    "m": r"(0?[1-9]|1[0-2])",
+    "d": r"(\d\d?)",
+}
+_START = r"(?s)\A\p{IsWhite_Space}*+"
+_TIME_AND_END = r"(?:[ T]\d\d:.*+)?\p{IsWhite_Space}*+\z"
 
 # Formats with a month name, after commas, points and ordinal suffixes are gone.
 _NAMED_MONTH_FORMATS = ("d MMM yyyy", "MMM d yyyy", "yyyy MMM d", "d MMMM yyyy", "MMMM d yyyy")
 
 
-def _layout(first: str, second: str, third: str) -> str:
-    return rf"(?s)\A{_SPACE}{first}(?<mark>[-/.]){second}\k<mark>{third}{_TIME}{_SPACE}\z"
+def _numeric_date(text: str, orders: Sequence[str]) -> str:
+    """SQL that reads three numbers with one separator in the first order that fits, such as ``dmY``."""
 
+    def case(order: str) -> str:
+        first, second, third = (_PARTS[part] for part in order)
+        pattern = rf"r'{_START}{first}([-/.]){second}\2{third}{_TIME_AND_END}'"
+        groups = dict(zip(order, ("$1", "$3", "$4"), strict=True))
+        iso = ("{Y}-{m}-{d}" if "Y" in order else "20{y}-{m}-{d}").format(**groups)
+        return f"WHEN {text} RLIKE {pattern} THEN regexp_replace({text}, {pattern}, '{iso}')"
 
-def _year_last_layouts(year: str, day_first: bool) -> list[str]:
-    layouts = [_layout(_MONTH, _DAY, year), _layout(_DAY, _MONTH, year)]
-    return layouts[::-1] if day_first else layouts
+    return f"try_cast(CASE {' '.join(map(case, orders))} END AS date)"
 
 
-def _first_fitting(text: Column, layouts: list[str], century: str = "") -> Column:
-    iso = century + "${year}-${month}-${day}"
-    rewritten = [F.when(text.rlike(layout), F.regexp_replace(text, layout, iso)) for layout in layouts]
-    return F.coalesce(*rewritten).try_cast("date")
-
-
-def parse_date(text: Column | str, day_first: bool = False) -> Column:
+def parse_date(column: str, day_first: bool = False) -> Column:
     """Read a numeric date with ``-``, ``/`` or ``.``, ignoring a trailing time; null if invalid.
 
     A leading year means year, month, day. With the year last, ``day_first`` decides only what is
     ambiguous: ``25/12/2024`` is Christmas either way.
     """
-    text = F.col(text) if isinstance(text, str) else text
-    layouts = [_layout(_YEAR, _MONTH, _DAY), *_year_last_layouts(_YEAR, day_first)]
-    is_iso = text.rlike(r"\A20\d\d-\d\d-\d\d\z")
-    return F.when(is_iso, text.try_cast("date")).otherwise(_first_fitting(text, layouts))
+    text = quoted(column)
+    any_order = _numeric_date(text, ("Ymd", "dmY", "mdY") if day_first else ("Ymd", "mdY", "dmY"))
+    return F.expr(rf"IF({text} RLIKE r'\A20\d\d-\d\d-\d\d\z', try_cast({text} AS date), {any_order})")
 
 
-def parse_free_form_date(text: Column | str, day_first: bool = False) -> Column:
+def parse_free_form_date(column: str, day_first: bool = False) -> Column:
     """Read the dates that ``parse_date`` refuses but a person would not.
 
     These are ``20240705``, ``05/07/24`` (years 2000 to 2099) and English month names as in
     ``5 Jul 2024`` or ``July 5th, 2024``, each with an optional time.
     """
-    text = F.col(text) if isinstance(text, str) else text
-    compact = rf"(?s)\A{_SPACE}{_YEAR}(?<month>\d\d)(?<day>\d\d){_TIME}{_SPACE}\z"
-    words = F.regexp_replace(strip(text), r"(?s)[ T]\d\d:.*|(?<=\d)(?:st|nd|rd|th)\b", "")
+    text = quoted(column)
+    compact = F.regexp_extract(text, rf"{_START}({_PARTS['Y']}\d\d\d\d){_TIME_AND_END}", 1)
+    words = F.regexp_replace(strip(column), r"(?s)[ T]\d\d:.*|(?<=\d)(?:st|nd|rd|th)\b", "")
     words = F.regexp_replace(words, r"[-/.,\s]+", " ")
-    named = F.coalesce(*(F.try_to_date(words, form) for form in _NAMED_MONTH_FORMATS))
+    is_named = words.rlike(rf"\A(?=.*\b{_PARTS['Y']}\b)(?=.*[A-Za-z]{{3}})\w+ \w+ \d+\z")
     return F.coalesce(
-        _first_fitting(text, [compact]),
-        _first_fitting(text, _year_last_layouts(_SHORT_YEAR, day_first), century="20"),
-        F.when(text.rlike(rf"(?<!\d){_YEAR}(?!\d)") & text.rlike("[A-Za-z]{3}"), named),
+        F.when(compact != "", F.try_to_date(compact, "yyyyMMdd")),
+        F.expr(_numeric_date(text, ("dmy", "mdy") if day_first else ("mdy", "dmy"))),
+        F.when(is_named, F.coalesce(*(F.try_to_date(words, form) for form in _NAMED_MONTH_FORMATS))),
     )
 
 
-def year_month(day: Column | str) -> Column:
+def year_month(column: str) -> Column:
     """The month of a date, like ``2024-07``."""
-    day = F.col(day) if isinstance(day, str) else day
-    return F.substring(day.cast("string"), 1, 7)
+    return F.expr(f"substr(string({quoted(column)}), 1, 7)")
 
 
 def year_quarter(day: Column | str) -> Column:

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from tillhouse.functions.text import quoted
+
 QUANTITY = "decimal(12,3)"
 PRICE = "decimal(14,4)"
 DISCOUNT = "decimal(7,4)"
@@ -19,18 +21,21 @@ _PLAIN = r"\A[0-9.]++\z"
 _ANY_NUMBER = r"\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
 
 
-def parse_number(text: Column | str, decimal_type: str) -> Column:
+def parse_number(column: str, decimal_type: str) -> Column:
     """Read text as a decimal, rounding halves away from zero; null if it is no number or too large.
 
     Only ASCII digits with an optional sign, point and exponent count, so ``12,5``, ``2d`` and
     ``inf`` are null.
     """
-    text = F.col(text) if isinstance(text, str) else text
-    number = text.try_cast(decimal_type)
-    # Rescaling a value such as 1e-999999999 exactly would exhaust the executor's memory.
-    vanishes = F.abs(text.try_cast("double")) < 1e-30
-    guarded = F.when(vanishes, F.lit(0).cast(decimal_type)).otherwise(number)
-    return F.when(text.rlike(_PLAIN), number).when(text.rlike(_ANY_NUMBER), guarded)
+    text = quoted(column)
+    number = f"try_cast({text} AS {decimal_type})"
+    # The third case spares the exact rescaling of a value such as 1e-999999999, which exhausts memory.
+    return F.expr(
+        f"""CASE WHEN {text} RLIKE r'{_PLAIN}' THEN {number}
+                 WHEN {text} NOT RLIKE r'{_ANY_NUMBER}' THEN NULL
+                 WHEN abs(try_cast({text} AS double)) < 1e-30 THEN CAST(0 AS {decimal_type})
+                 ELSE {number} END"""
+    )
 
 
 def difference(minuend: str, subtrahend: str) -> Column:

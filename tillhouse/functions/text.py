@@ -40,26 +40,36 @@ def missing_as_null(rows: DataFrame, tokens: Sequence[str] = MISSING_TOKENS) ->
     })
 
 
-def strip(text: Column | str) -> Column:
+def _stripped(column: str) -> str:
+    return f"nullif(btrim({quoted(column)}, '{WHITE_SPACE}'), '')"
+
+
+def _capitalised(word: str) -> str:
+    return f"upper(substr({word}, 1, 1)) || lower(substr({word}, 2))"
+
+
+def strip(column: str) -> Column:
     """Remove outer white space of any kind; a blank value becomes null."""
-    return F.nullif(F.btrim(text, F.lit(WHITE_SPACE)), F.lit(""))
+    return F.expr(_stripped(column))
 
 
-def is_blank(text: Column | str) -> Column:
+def is_blank(column: str) -> Column:
     """True for null and for text that is only white space."""
-    return ~F.coalesce(F.rlike(text, F.lit(r"\P{IsWhite_Space}")), F.lit(False))
+    return F.expr(rf"({quoted(column)} RLIKE r'\P{{IsWhite_Space}}') IS NOT true")
 
 
-def lower_label(text: Column | str) -> Column:
-    """Strip and lower-case a label."""
-    return F.lower(strip(text))
+def lower_label(column: str) -> Column:
+    """Strip and lower-case a label. Most are clean already, which is quicker to see than to ensure."""
+    text = quoted(column)
+    return F.expr(rf"IF({text} RLIKE r'\A[a-z_]++\z', {text}, lower({_stripped(column)}))")
 
 
-def title_label(text: Column | str) -> Column:
+def title_label(column: str) -> Column:
     """Strip a name and capitalise each run of letters: ``éva-LOU d'arn`` is ``Éva-Lou D'Arn``.
 
-    ``initcap`` alone would restart only after spaces.
+    ``initcap`` would restart only after spaces. A single word needs no splitting.
     """
-    runs = F.regexp_extract_all(strip(text), F.lit(r"\p{L}+|\P{L}+"), 0)
-    cased = F.transform(runs, lambda run: F.when(run.rlike(r"^\p{L}"), F.initcap(run)).otherwise(run))
-    return F.array_join(cased, "")
+    text = quoted(column)
+    runs = rf"regexp_extract_all({_stripped(column)}, r'\pL++|\PL++', 0)"
+    cased = rf"transform({runs}, run -> IF(run RLIKE r'\A\pL', {_capitalised('run')}, run))"
+    return F.expr(rf"IF({text} RLIKE r'\A\pL++\z', {_capitalised(text)}, array_join({cased}, ''))")

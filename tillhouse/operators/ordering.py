@@ -17,26 +17,20 @@ from tillhouse.storage.scratch import materialize
 _RANGE = "_range"
 
 
-def _sum_of_earlier_ranges(column: str) -> Column:
-    earlier = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(column).over(earlier), F.lit(0))
-
-
-def _join_offsets(ranged: DataFrame, offsets: DataFrame) -> DataFrame:
-    # One row per shuffle partition, whatever the size of the data.
-    return ranged.join(F.broadcast(offsets), _RANGE).drop(_RANGE)
-
-
 def with_row_number(rows: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
     """Number the rows from 1, without gaps. ``order_by`` must have no ties."""
     ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
     ranged = materialize(
         ordered.withColumns({_RANGE: F.spark_partition_id(), name: F.monotonically_increasing_id()})
     )
-    sizes = ranged.groupBy(_RANGE).agg(F.count("*").alias("size"), F.min(name).alias("first"))
-    offset = _sum_of_earlier_ranges("size") + 1 - F.col("first")
-    numbered = _join_offsets(ranged, sizes.select(_RANGE, offset.alias("_offset")))
-    return numbered.withColumn(name, F.col(name) + F.col("_offset")).drop("_offset")
+    # One row per shuffle partition, whatever the size of the data.
+    ranges = sorted(ranged.groupBy(_RANGE).agg(F.min(name), F.count("*")).collect())
+    shifts, next_number = [0] * (ranges[-1][0] + 1 if ranges else 1), 1
+    for index, first, size in ranges:
+        shifts[index] = next_number - first
+        next_number += size
+    listed = ", ".join(f"{shift}L" for shift in shifts)
+    return ranged.withColumn(name, F.expr(f"{name} + array({listed})[{_RANGE}]")).drop(_RANGE)
 
 
 def with_running_totals(
@@ -48,20 +42,21 @@ def with_running_totals(
     """
     ranged = materialize(rows.repartitionByRange(*order_by).withColumn(_RANGE, F.spark_partition_id()))
     sums = ranged.groupBy(_RANGE).agg(*(F.sum(column).alias(name) for name, column in totals.items()))
-    all_ranges = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    earlier_ranges = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    all_ranges = earlier_ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = sums.select(
         _RANGE,
-        *(_sum_of_earlier_ranges(name).alias(f"_{name}") for name in totals),
+        *(F.coalesce(F.sum(name).over(earlier_ranges), F.lit(0)).alias(f"_{name}") for name in totals),
         *(F.sum(name).over(all_ranges).alias(f"{name}_overall") for name in totals),
     )
     so_far = Window.partitionBy(_RANGE).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumns({name: F.sum(column).over(so_far) for name, column in totals.items()})
     # The cast leaves room for the carry; otherwise Spark would shorten the scale of wide decimals.
     kinds = {name: kind.replace("decimal(38", "decimal(37") for name, kind in local.dtypes}
-    shifted = {
-        name: F.col(name).cast(kinds[name]) + F.col(f"_{name}").cast(kinds[name]) for name in totals
-    }
-    return _join_offsets(local, offsets).withColumns(shifted).drop(*(f"_{name}" for name in totals))
+    shifted = {name: F.col(name).cast(kinds[name]) + F.col(f"_{name}").cast(kinds[name]) for name in totals}
+    # The offsets have one row per shuffle partition, whatever the size of the data.
+    joined = local.join(F.broadcast(offsets), _RANGE)
+    return joined.withColumns(shifted).drop(_RANGE, *(f"_{name}" for name in totals))
 
 
 def count_nearby(rows: DataFrame, events: DataFrame, key: str, time: str, hours: int, name: str) -> DataFrame:

@@ -7,6 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.text import quoted
+from tillhouse.operators.joins import lookup
+from tillhouse.storage.scratch import materialize
+
 REASON = "reject_reason"
 
 
@@ -33,13 +37,14 @@ def rejected(checked: DataFrame) -> DataFrame:
 def flag_repeats(rows: DataFrame, key: str, position: str, flag: str) -> DataFrame:
     """Add a boolean column that is true for all but the first row of each key, null being a key.
 
-    The first positions are found by a partial aggregate and joined back on ``position``, which is
-    unique. The copies of a hot key therefore never meet in one task, as they would in a window.
-    There are nearly as many first positions as rows, so they are never broadcast.
+    A window would bring all copies of a hot key into one task. Here a partial aggregate over two
+    columns finds the keys that repeat at all, and they are stored so that the planner knows their
+    size. If they are few the rows are not shuffled; otherwise the join can split a hot key.
     """
-    firsts = rows.groupBy(key).agg(F.min(position).alias(position))
-    marked = firsts.select(position, F.lit(False).alias(flag)).hint("merge")
-    return rows.join(marked, position, "left").withColumn(flag, F.col(flag).isNull())
+    spans = rows.groupBy(key).agg(F.min(position).alias("_first"), F.max(position).alias("_last"))
+    repeated = materialize(spans.where("_first < _last").drop("_last"))
+    marked = lookup(rows, repeated, key, match_nulls=True)
+    return marked.withColumn(flag, F.expr(f"({position} > _first) IS true")).drop("_first")
 
 
 def first_per_key(rows: DataFrame, key: str, position: str) -> DataFrame:
@@ -53,6 +58,6 @@ def first_per_key(rows: DataFrame, key: str, position: str) -> DataFrame:
 
 def latest_per_key(rows: DataFrame, key: str, position: str) -> DataFrame:
     """The row with the highest ``position`` of each non-null key, reduced before the shuffle."""
-    others = F.struct(*(rows[name] for name in rows.columns if name != key))
+    others = F.struct(*(quoted(name) for name in rows.columns if name != key))
     latest = rows.where(f"{key} IS NOT NULL").groupBy(key).agg(F.max_by(others, position).alias("row"))
     return latest.select(key, "row.*")

@@ -57,11 +57,18 @@ DATE_COLUMNS = {
 DAY_FIRST_SOURCES = ("customers",)
 
 
-def without_repeats(source: str, raw: DataFrame) -> DataFrame:
-    """Drop the repeats that the cleaner would reject, which is cheaper than listing them.
+def with_repeats_flagged(source: str, raw: DataFrame) -> DataFrame:
+    """Find the repeats that the cleaner will reject, which needs no parent table.
 
-    For callers that want only the clean rows. The cleaner takes the result in place of ``raw``.
+    The cleaner takes the result in place of ``raw``, and otherwise does this step itself.
     """
+    if source not in REPEAT_REASONS or "_repeat" in raw.columns:
+        return raw
+    return flag_repeats(raw, LAYOUTS[source].key, "src_row", "_repeat")
+
+
+def without_repeats(source: str, raw: DataFrame) -> DataFrame:
+    """Drop the repeats instead of flagging them, for callers that want only the clean rows."""
     if source not in REPEAT_REASONS:
         return raw
     return first_per_key(raw, LAYOUTS[source].key, "src_row").withColumn("_repeat", F.lit(False))
@@ -76,9 +83,7 @@ def _typed(raw: DataFrame, source: str, free_form_dates: bool = False) -> DataFr
         columns[name] = parse_date(name, day_first)
         if free_form_dates:
             columns[name] = F.coalesce(columns[name], parse_free_form_date(name, day_first))
-    if source in REPEAT_REASONS and "_repeat" not in raw.columns:
-        raw = flag_repeats(raw, LAYOUTS[source].key, "src_row", "_repeat")
-    return raw.withColumns(columns)
+    return with_repeats_flagged(source, raw).withColumns(columns)
 
 
 def _reject(rows: DataFrame, source: str, *conditions: str) -> DataFrame:

@@ -26,7 +26,7 @@ VERSION_ORIGIN = ("is_change", "origin_row")
 
 def _first_versions(customers: DataFrame, *also: str) -> DataFrame:
     return customers.selectExpr(
-        "customer_id", *CUSTOMER_DETAILS, "segment", f"{BEGINNING_OF_TIME} AS valid_from",
+        "customer_id", "segment", f"{BEGINNING_OF_TIME} AS valid_from",
         "false AS is_change", "src_row AS origin_row", *also,
     )
 
@@ -45,31 +45,41 @@ def _validity(next_start: Column) -> dict[str, Column]:
     }
 
 
-def customer_dimension(customers: DataFrame, changes: DataFrame) -> DataFrame:
+def keyed_versions(customers: DataFrame, changes: DataFrame) -> DataFrame:
     """The Type 2 history of each customer's segment, with keys numbered 1 to N.
 
     Every change of a known customer opens a version and closes the one before it a day earlier.
     Of several changes on one day all stay, but only the last covers any day. Keys follow the file
     order of the customers, so the version after key n has key n + 1: validity comes from a join on
-    that unique number, and no task has to hold all the changes of one customer. ``version_no``
-    counts the versions of each customer from 1.
+    that unique number, and no task has to hold all the changes of one customer.
     """
-    owners = customers.selectExpr("customer_id", *CUSTOMER_DETAILS, "src_row AS customer_row")
+    owners = customers.selectExpr("customer_id", "src_row AS customer_row")
     versions = _first_versions(customers, "src_row AS customer_row").unionByName(
         lookup(_later_versions(changes), owners, "customer_id", "inner")
     )
-    order = ["customer_row", "is_change", "valid_from", "origin_row"]
-    numbered = with_row_number(versions, order, "customer_sk")
-
+    numbered = with_row_number(versions, ["customer_row", "is_change", "valid_from", "origin_row"], "customer_sk")
     successors = numbered.where("is_change").selectExpr("customer_sk - 1 AS customer_sk", "valid_from AS next_start")
     closed = numbered.join(successors, "customer_sk", "left").withColumns(_validity(F.col("next_start")))
-    # A left join to an aggregate, which Spark leaves out for readers that do not use version_no.
-    firsts = numbered.groupBy("customer_row").agg(F.min("customer_sk").alias("first_sk"))
-    return lookup(closed, firsts, "customer_row").selectExpr(
+    return closed.drop("next_start")
+
+
+def with_customer_details(versions: DataFrame, customers: DataFrame) -> DataFrame:
+    """Complete ``keyed_versions`` with each customer's details and a ``version_no`` counted from 1.
+
+    The details are added last, so that the sort of the numbering moves only narrow rows.
+    """
+    firsts = versions.groupBy("customer_row").agg(F.min("customer_sk").alias("first_sk"))
+    owners = customers.selectExpr("src_row AS customer_row", *CUSTOMER_DETAILS).join(firsts, "customer_row")
+    return lookup(versions, owners, "customer_row", "inner").selectExpr(
         *CUSTOMER_COLUMNS, "int(customer_sk - first_sk + 1) AS version_no", *VERSION_ORIGIN
     )
 
 
+def customer_dimension(customers: DataFrame, changes: DataFrame) -> DataFrame:
+    """The whole Type 2 dimension of clean customers and their clean segment changes."""
+    return with_customer_details(keyed_versions(customers, changes), customers)
+
+
 def effective_versions(customers: DataFrame, changes: DataFrame) -> DataFrame:
     """The versions of ``customer_dimension`` that cover at least one day, without its global sort.
 
@@ -80,7 +90,8 @@ def effective_versions(customers: DataFrame, changes: DataFrame) -> DataFrame:
         F.max_by("segment", "origin_row").alias("segment"), F.max("origin_row").alias("origin_row")
     )
     history = Window.partitionBy("customer_id").orderBy("is_change", "valid_from")
-    versions = _first_versions(customers).unionByName(last_of_day, allowMissingColumns=True).withColumns({
+    starts = _first_versions(customers, *CUSTOMER_DETAILS).unionByName(last_of_day, allowMissingColumns=True)
+    versions = starts.withColumns({
         **{name: F.first(name).over(history) for name in CUSTOMER_DETAILS},
         "is_orphan": F.first("is_change").over(history),
         "next_start": F.lead("valid_from").over(history),

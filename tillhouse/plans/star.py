@@ -22,6 +22,7 @@ class Star:
 
     def __init__(self, exports: Exports):
         self.exports = exports
+        self._checked: dict[str, DataFrame] = {}
         self._clean: dict[str, DataFrame] = {}
 
     @classmethod
@@ -31,7 +32,10 @@ class Star:
 
     def checked(self, source: str) -> DataFrame:
         """Every row of a source, typed, with its reject reason if it has one."""
-        return cleaning.check_source(source, self.exports[source], self.clean)
+        if source not in self._checked:
+            raw = self.exports[source]
+            self._checked[source] = cleaning.check_source(source, raw, lambda parent: kept(self.checked(parent)))
+        return self._checked[source]
 
     def clean(self, source: str) -> DataFrame:
         """The rows of a source that pass its rules."""
@@ -45,10 +49,15 @@ class Star:
         """The clean returns plus those of unknown lines, for joining to lines that are clean."""
         return kept(cleaning.check_returns(cleaning.without_repeats("returns", self.exports["returns"]), None))
 
+    @cached_property
+    def keyed_versions(self) -> DataFrame:
+        """The segment and validity of every customer version. Asking for it runs the numbering."""
+        return dimensions.keyed_versions(self.clean("customers"), self.clean("customer_changes"))
+
     @cached_property
     def dim_customer(self) -> DataFrame:
-        """Every customer version with its dense key. Asking for it runs the numbering."""
-        return dimensions.customer_dimension(self.clean("customers"), self.clean("customer_changes"))
+        """``keyed_versions`` with the details of each customer."""
+        return dimensions.with_customer_details(self.keyed_versions, self.clean("customers"))
 
     @cached_property
     def effective_versions(self) -> DataFrame:
@@ -83,7 +92,8 @@ class Star:
     @cached_property
     def fact(self) -> DataFrame:
         """The sales fact as the warehouse stores it."""
-        return facts.with_amounts(self._sold(self._lines_with_returns, self.dim_customer)).select(*facts.FACT_COLUMNS)
+        lines = self._sold(self._lines_with_returns, self.keyed_versions)
+        return facts.with_amounts(lines).select(*facts.FACT_COLUMNS)
 
     @cached_property
     def _first_lines(self) -> DataFrame:

@@ -166,7 +166,7 @@ def customer_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
 def orders_point_in_time(spark: SparkSession, folder: str) -> DataFrame:
     """Every order with the customer version valid on its date and the customer's current segment."""
     star = Star.from_parquet(spark, folder)
-    return segments.orders_with_segments(star.clean("orders"), star.dim_customer)
+    return segments.orders_with_segments(star.clean("orders"), star.keyed_versions)
 
 
 def segment_attribution_shift(spark: SparkSession, folder: str) -> DataFrame:

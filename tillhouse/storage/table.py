@@ -5,15 +5,18 @@ from __future__ import annotations
 import re
 from collections.abc import Collection, Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.frames import concurrently
 from tillhouse.functions.dates import days_in_months, months_of, on_days, year_month
 from tillhouse.storage.filesystem import matching_paths
 
-_SINGLE_PARTITION = "table_edition"
+# The constant partition of a table that has no partition columns of its own.
+_EDITION, _CURRENT = "table_edition", "current"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _MONTH = "year_month"
 
@@ -31,46 +34,50 @@ class Table:
         self.spark = spark
         self.path = path
         self.partitions = dict(partitions or {})
-        self._levels = list(self.partitions) or [_SINGLE_PARTITION]
-        self._written_schema: StructType | None = None
+        self._levels = self.partitions or {_EDITION: "string"}
+        self._schema: StructType | None = None
 
     def exists(self) -> bool:
         """Whether a write has ever succeeded, even one without rows."""
-        return bool(matching_paths(self.spark, f"{self.path}/{self._levels[0]}=*"))
+        return bool(matching_paths(self.spark, f"{self.path}/{next(iter(self._levels))}=*"))
 
     def read(self) -> DataFrame:
         """The rows stored now. Read again after a write."""
-        if self._written_schema:
-            rows = self.spark.read.schema(self._written_schema).parquet(self.path)
-        else:
-            typed_partitions = {name: F.col(name).cast(kind) for name, kind in self.partitions.items()}
-            rows = self.spark.read.parquet(self.path).withColumns(typed_partitions)
-        return rows if self.partitions else rows.drop(_SINGLE_PARTITION)
+        self._schema = self._schema or self._stored_schema()
+        rows = self.spark.read.schema(self._schema).parquet(self.path)
+        return rows if self.partitions else rows.drop(_EDITION)
 
     def replace(self, rows: DataFrame, **scope: Collection[object]) -> None:
         """Replace the whole table, or only the partitions named as ``column=values``.
 
-        ``rows`` must lie inside the scope. Partitions in scope that receive no row are emptied.
+        ``rows`` must lie inside the scope. Partitions in scope that receive no row become empty.
         """
         if not self.partitions:
-            rows = rows.withColumn(_SINGLE_PARTITION, F.lit("current"))
+            rows = rows.withColumn(_EDITION, F.lit(_CURRENT))
         before = self._files(scope)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self._levels).parquet(self.path)
-        self._written_schema = rows.schema
+        self._schema = rows.schema
 
-        after = self._files(scope) if before else set()
-        outdated = before & after
-        wrote_nothing = after == outdated if before else not self.exists()
-        self._empty_partitions(outdated)
-        if wrote_nothing:
-            self._keep_schema(rows)
+        # A dynamic overwrite passes over partitions without new rows, and creates no empty table.
+        passed_over = before & self._files(scope) if before else set()
+        folders = {file.rsplit("/", 1)[0] for file in passed_over}
+        if not before and not self.exists():
+            value = _NULL_PARTITION if self.partitions else _CURRENT
+            folders = {"/".join([self.path, *(f"{name}={value}" for name in self._levels)])}
+        concurrently(self.spark, *(partial(self._write_empty_partition, rows, folder) for folder in folders))
 
     def clear(self, **scope: Collection[object]) -> None:
         """Leave no rows in the table, or in the partitions named as ``column=values``."""
         if self._files(scope):
             self.replace(self.read().limit(0), **scope)
 
+    def _stored_schema(self) -> StructType:
+        # The declared types replace those guessed from folder names, which would read 007 as 7.
+        columns = self.spark.read.parquet(self.path).drop(*self._levels).schema
+        declared = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in self._levels.items()))
+        return StructType([*columns, *declared])
+
     def _files(self, scope: Mapping[str, Collection[object]]) -> set[str]:
         if any(not values for values in scope.values()):
             return set()
@@ -78,16 +85,9 @@ class Table:
         folders = "/".join(f"{name}={choices.get(name, '*')}" for name in self._levels)
         return matching_paths(self.spark, f"{self.path}/{folders}/part-*")
 
-    def _keep_schema(self, rows: DataFrame) -> None:
-        """Store a file without rows, so that the table stays readable and typed when empty."""
-        folders = "/".join(f"{name}={_NULL_PARTITION}" for name in self._levels)
-        rows.drop(*self._levels).limit(0).write.mode("overwrite").parquet(f"{self.path}/{folders}")
-
-    def _empty_partitions(self, files: set[str]) -> None:
-        """Overwrite the partitions of ``files`` with no rows, which a dynamic overwrite never does."""
-        for folder in {path.rsplit("/", 1)[0] for path in files}:
-            writer = self.spark.range(0).withColumn("unused", F.lit(0)).write.mode("overwrite")
-            writer.option("partitionOverwriteMode", "static").partitionBy("unused").parquet(folder)
+    def _write_empty_partition(self, rows: DataFrame, folder: str) -> None:
+        """Store a file with the columns of ``rows`` and no row, so that the table stays typed."""
+        rows.drop(*self._levels).limit(0).write.mode("overwrite").parquet(folder)
 
 
 class DailyTable(Table):

@@ -46,13 +46,18 @@ def stage(
 ) -> None:
     """Check the given sources against their staged parents and replace their staging tables."""
 
+    def open_source(source: str) -> DataFrame:
+        return cleaning.with_repeats_flagged(source, exports[source])
+
     def stage_chain(chain: list[str]) -> None:
-        for source in chain:
-            checked = cleaning.check_source(source, exports[source], warehouse.clean, free_form_dates=free_form_dates)
+        opened = concurrently(warehouse.spark, *(partial(open_source, source) for source in chain))
+        for source, raw in zip(chain, opened, strict=True):
+            checked = cleaning.check_source(source, raw, warehouse.clean, free_form_dates=free_form_dates)
             warehouse.staging(source).store_export(checked)
 
     chains = ([source for source in chain if source in sources] for chain in _CHAINS)
-    concurrently(warehouse.spark, *(partial(stage_chain, chain) for chain in chains))
+    with scratch_scope(warehouse.spark):
+        concurrently(warehouse.spark, *(partial(stage_chain, chain) for chain in chains))
 
 
 def build_customers(warehouse: Warehouse) -> DataFrame:
