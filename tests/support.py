@@ -4,24 +4,80 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
-from pyspark.sql import DataFrame
+import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, Row, SparkSession
 
+from tillhouse.definitions import expand
 from tillhouse.sources.exports import LAYOUTS
+from tillhouse.storage.scratch import scratch_scope
 
 _SPARK_TYPES = {
     "BIGINT": "bigint", "INTEGER": "int", "VARCHAR": "string", "DOUBLE": "double", "DATE": "date", "BOOLEAN": "boolean",
 }
 
+# Settings under which a few rows are spread over many tasks and joined by shuffle, as large tables are.
+AS_IF_LARGE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+class Result(NamedTuple):
+    """The column types and rows that a query returned."""
+
+    dtypes: list[tuple[str, str]]
+    rows: list[Row]
+
+    def as_pandas(self) -> pd.DataFrame:
+        return pd.DataFrame(self.rows, columns=[name for name, _ in self.dtypes])
+
+
+def run_query(spark: SparkSession, query: Callable[[SparkSession, str], DataFrame], folder: str) -> Result:
+    """Run a query to its end and release its scratch space."""
+    with scratch_scope(spark):
+        frame = query(spark, folder)
+        return Result(frame.dtypes, frame.collect())
+
 
 def sample_folder(scale: str) -> str:
     """The folder of the sample exports at a scale such as ``sf0.01``."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def write_raw_file(path: Path, source: str, rows: Iterable[Mapping[str, object]]) -> None:
+    """Store raw rows of a source as a Parquet file. A column that a row lacks is null."""
+    layout = LAYOUTS[source]
+    text = [(name, pa.string()) for name in layout.required + layout.usual_extras]
+    schema = pa.schema([("src_row", pa.int64()), *text, ("received_at", pa.timestamp("us"))])
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), path)
+
+
+def write_exports(folder: Path, tables: Mapping[str, Iterable[Mapping[str, object]]]) -> str:
+    """Store a full set of Parquet exports. A source that is not given is empty."""
+    for source in LAYOUTS:
+        write_raw_file(folder / f"{source}_raw.parquet", source, tables.get(source, []))
+    return str(folder)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings for the length of a block."""
+    earlier = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
+
+
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB in which the raw tables of a folder are views."""
     connection = duckdb.connect()
@@ -30,9 +86,14 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def star_rows(folder: str, select: str) -> list[tuple]:
+    """The rows of a statement over the SQL definition of the star schema."""
+    return duckdb_over(folder).sql(expand("WITH {{star}} " + select)).fetchall()
+
+
 def _sort_key(row: Sequence[object]) -> tuple:
     exact = [(value is None, value) for value in row if not isinstance(value, float)]
-    return repr(exact), [value for value in row if isinstance(value, float)]
+    return repr(exact), [float(f"{value:.10e}") for value in row if isinstance(value, float)]
 
 
 def _same(a: object, b: object) -> bool:
@@ -49,14 +110,36 @@ def assert_same_rows(actual: Iterable[Sequence[object]], expected: Iterable[Sequ
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
+def assert_matches_sql(result: Result, statement: str, folder: str) -> None:
     """Compare the names, types and rows of a result with those of a statement over the raw tables."""
     expected = duckdb_over(folder).sql(statement)
     assert result.dtypes == [(name, _SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)]
-    assert_same_rows(result.collect(), expected.fetchall())
+    assert_same_rows(result.rows, expected.fetchall())
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows of some or all columns as sorted tuples, nulls last."""
     rows = (frame.select(*columns) if columns else frame).collect()
     return sorted(map(tuple, rows), key=lambda row: [(value is None, 0 if value is None else value) for value in row])
+
+
+def data_files(folder: Path | str) -> set[Path]:
+    """The Parquet files under a folder. Spark names every file it writes anew."""
+    return set(Path(folder).rglob("part-*.parquet"))
+
+
+def final_plan(frame: DataFrame) -> str:
+    """Run a frame and return the physical plan that adaptive execution ended with."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def fail_once(monkeypatch, owner: object, name: str) -> None:
+    """Make the next call of a function raise, as if the job had been stopped at that point."""
+    original = getattr(owner, name)
+
+    def stop(*args, **kwargs):
+        monkeypatch.setattr(owner, name, original)
+        raise InterruptedError(f"stopped before {name}")
+
+    monkeypatch.setattr(owner, name, stop)

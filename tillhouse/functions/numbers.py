@@ -28,13 +28,13 @@ def parse_number(column: str, decimal_type: str) -> Column:
     ``inf`` are null.
     """
     text = quoted(column)
-    number = f"try_cast({text} AS {decimal_type})"
-    # The third case spares the exact rescaling of a value such as 1e-999999999, which exhausts memory.
+    number, size = f"try_cast({text} AS {decimal_type})", f"abs(try_cast({text} AS double))"
+    # Extreme exponents are settled by size, because even try_cast fails on rescaling them exactly.
     return F.expr(
         f"""CASE WHEN {text} RLIKE r'{_PLAIN}' THEN {number}
                  WHEN {text} NOT RLIKE r'{_ANY_NUMBER}' THEN NULL
-                 WHEN abs(try_cast({text} AS double)) < 1e-30 THEN CAST(0 AS {decimal_type})
-                 ELSE {number} END"""
+                 WHEN {size} < 1e-38 THEN CAST(0 AS {decimal_type})
+                 WHEN {size} < 1e38 THEN {number} END"""
     )
 
 

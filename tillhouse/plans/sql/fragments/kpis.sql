@@ -1,4 +1,5 @@
 -- The three KPIs over a table named `sales`. Quotients are rounded by integer division, hence only once.
+-- Amounts have eleven decimals, so without the point they are exact integers of one scale.
 months AS (
     SELECT year_month, sum(montant_net_de_retours) AS ca, sum(marge) AS margin,
         lag(sum(montant_net_de_retours)) OVER (ORDER BY year_month) AS previous
@@ -9,8 +10,8 @@ monthly_revenue AS (
         sign(m) * sign(c) * ((abs(m) * 2000 + abs(c)) // nullif(abs(c) * 2, 0)) / 10 AS taux_marge_pct,
         sign(c - p) * sign(p) * ((abs(c - p) * 2000 + abs(p)) // nullif(abs(p) * 2, 0)) / 10 AS variation_pct
     FROM (
-        SELECT *, (ca * 100000000000)::HUGEINT AS c, (margin * 100000000000)::HUGEINT AS m,
-            (previous * 100000000000)::HUGEINT AS p
+        SELECT *, replace(ca::VARCHAR, '.', '')::HUGEINT AS c, replace(margin::VARCHAR, '.', '')::HUGEINT AS m,
+            replace(previous::VARCHAR, '.', '')::HUGEINT AS p
         FROM months
     )
 ),
@@ -24,6 +25,7 @@ return_rate AS (
 ),
 average_basket AS (
     SELECT segment_at_order, n AS nb_commandes, round(ca, 2)::DOUBLE AS ca_net_total,
-        sign(ca) * (((abs(ca) * 100000000000)::HUGEINT + n * 500000000) // (n::HUGEINT * 1000000000)) / 100 AS panier_moyen
+        sign(ca) * ((replace(abs(ca)::VARCHAR, '.', '')::HUGEINT + n * 500000000) // (n::HUGEINT * 1000000000)) / 100
+            AS panier_moyen
     FROM (SELECT segment_at_order, count(DISTINCT order_id) AS n, sum(montant_net_de_retours) AS ca FROM sales GROUP BY ALL)
 )

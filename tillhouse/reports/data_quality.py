@@ -16,6 +16,15 @@ from tillhouse.plans.facts import COMPLETED
 from tillhouse.plans.kpis import totals
 from tillhouse.plans.quality import NEGATIVE_AMOUNT, NULL_CUSTOMER_KEY
 
+# What cleaning lets through, because it checks no ranges, but a controller would question.
+IMPLAUSIBLE = {
+    "price_not_positive": "unit_price <= 0",
+    "discount_out_of_range": "discount_pct NOT BETWEEN 0 AND 1",
+    "fractional_quantity": "quantity <> floor(quantity)",
+    "negative_return": "qty_returned < 0",
+    "sold_below_cost": "NOT cost_unknown AND montant_net < cout_total",
+}
+
 
 def reject_summary(checked: Mapping[str, DataFrame]) -> DataFrame:
     """For every rule of the given checked sources, its rejects beside the rows read and kept."""
@@ -136,3 +145,12 @@ def imputation_impact(sales: DataFrame) -> DataFrame:
         F.expr("count_if(cost_unknown) AS unknown_cost_rows"),
         F.expr("sum(IF(cost_unknown, marge, 0)) AS unknown_cost_marge"),
     )
+
+
+def implausible_sales(sales: DataFrame) -> DataFrame:
+    """Rows, revenue and margin by month for each ``IMPLAUSIBLE`` finding. A row can have several."""
+    findings = ", ".join(f"IF({condition}, '{name}', NULL)" for name, condition in IMPLAUSIBLE.items())
+    flagged = sales.withColumn("finding", F.expr(f"explode(array({findings}))")).where("finding IS NOT NULL")
+    return flagged.groupBy(year_month("order_date").alias("year_month"), "finding").agg(
+        F.expr("count(*) AS fact_rows"), *totals("ca_net", "marge")
+    )

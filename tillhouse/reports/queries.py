@@ -38,6 +38,11 @@ def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     return raw_values.repeated_keys(Exports.from_parquet(spark, folder))
 
 
+def delivery_lags(spark: SparkSession, folder: str) -> DataFrame:
+    """How many days after their own date segment changes, orders and returns are delivered."""
+    return raw_values.delivery_lags(Exports.from_parquet(spark, folder))
+
+
 def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rows rejected by each of the thirteen rules, beside rows read and kept."""
     star = Star.from_parquet(spark, folder)
@@ -79,6 +84,11 @@ def imputation_impact(spark: SparkSession, folder: str) -> DataFrame:
     return decimals_as_doubles(data_quality.imputation_impact(Star.from_parquet(spark, folder).sales))
 
 
+def implausible_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue that rests on prices, discounts or quantities which pass cleaning but look wrong."""
+    return decimals_as_doubles(data_quality.implausible_sales(Star.from_parquet(spark, folder).sales))
+
+
 def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, margin and orders by quarter, category, channel and segment, with every subtotal."""
     return decimals_as_doubles(sales.sales_cube(Star.from_parquet(spark, folder).segmented_sales))
@@ -145,6 +155,11 @@ def refunds_by_return_month(spark: SparkSession, folder: str) -> DataFrame:
     return decimals_as_doubles(returns.refunds_by_return_month(star.sold_lines, star.valid_returns))
 
 
+def refund_excess(spark: SparkSession, folder: str) -> DataFrame:
+    """The revenue lost each month because refunds ignore the discount of the line."""
+    return decimals_as_doubles(returns.refund_excess(Star.from_parquet(spark, folder).sales))
+
+
 def customer_rfm(spark: SparkSession, folder: str, as_of: str = YEAR_END) -> DataFrame:
     """Every buying customer scored by recency, frequency and net spend."""
     star = Star.from_parquet(spark, folder)

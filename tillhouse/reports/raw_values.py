@@ -12,6 +12,7 @@ from tillhouse.frames import local_frame, union_all
 from tillhouse.functions.dates import parse_date, parse_free_form_date
 from tillhouse.functions.numbers import parse_number
 from tillhouse.functions.text import quoted, text_columns
+from tillhouse.operators.distribution import delay_distribution
 from tillhouse.plans.cleaning import DATE_COLUMNS, DAY_FIRST_SOURCES, LABEL_COLUMNS, NUMBER_COLUMNS
 from tillhouse.sources.exports import LAYOUTS, SOURCES, Exports
 
@@ -120,3 +121,16 @@ def repeated_keys(exports: Exports) -> DataFrame:
         return keys.where("row_count > 1")
 
     return union_all(map(repeats, SOURCES))
+
+
+def delivery_lags(exports: Exports) -> DataFrame:
+    """Days from the date of a change, order or return to its delivery, over the rows with a valid date.
+
+    These sources restate loaded days, so the lags tell how far back a regular reload must reach.
+    """
+    events = union_all(
+        exports[source].select(F.lit(source).alias("source"), parse_date(DATE_COLUMNS[source]).alias("day"), "received_at")
+        for source in ("customer_changes", "orders", "returns")
+    )
+    percentiles = {"median_days": 50, "p95_days": 95, "p99_days": 99}
+    return delay_distribution(events, "source", F.datediff("received_at", "day"), percentiles)

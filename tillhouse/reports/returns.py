@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import year_month
+from tillhouse.functions.numbers import AMOUNT
+from tillhouse.operators.distribution import delay_distribution
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.facts import returned_units
+from tillhouse.plans.kpis import totals
 
 
 def returns_per_line(order_items: DataFrame, returns: DataFrame) -> DataFrame:
@@ -27,26 +30,12 @@ def returns_per_line(order_items: DataFrame, returns: DataFrame) -> DataFrame:
 
 
 def return_delays(fact: DataFrame, returns: DataFrame) -> DataFrame:
-    """Days from order to return by category, which says how far back loaded days keep changing.
-
-    The percentiles are exact. They come from a count per delay, which the calendar bounds.
-    """
+    """Days from order to return by category, which says how far back loaded days keep changing."""
     lines = fact.groupBy("order_item_id", "category").agg(F.min("order_date").alias("order_date"))
-    delays = lookup(returns.select("order_item_id", "return_date"), lines, "order_item_id", "inner")
-    histogram = delays.groupBy("category", F.datediff("return_date", "order_date").alias("days")).count()
-    category = Window.partitionBy("category")
-    timely = F.expr("IF(days >= 0, count, 0)")
-    placed = histogram.withColumns(
-        {"timely": timely, "reached": F.sum(timely).over(category.orderBy("days")), "n": F.sum(timely).over(category)}
-    )
-    return placed.groupBy("category").agg(
-        F.expr("sum(count) AS return_count"),
-        F.expr("sum(count - timely) AS early_returns"),
-        F.expr("try_divide(sum(days * timely), sum(timely)) AS mean_days"),
-        F.expr("min(days) FILTER (WHERE days >= 0 AND 2 * reached >= n) AS median_days"),
-        F.expr("min(days) FILTER (WHERE days >= 0 AND 100 * reached >= 95 * n) AS p95_days"),
-        F.expr("max(days) FILTER (WHERE days >= 0) AS max_days"),
-    )
+    returned = lookup(returns.select("order_item_id", "return_date"), lines, "order_item_id", "inner")
+    days = F.datediff("return_date", "order_date")
+    delays = delay_distribution(returned, "category", days, {"median_days": 50, "p95_days": 95})
+    return delays.withColumnsRenamed({"row_count": "return_count", "early_rows": "early_returns"})
 
 
 def refunds_by_return_month(fact: DataFrame, returns: DataFrame) -> DataFrame:
@@ -63,3 +52,19 @@ def refunds_by_return_month(fact: DataFrame, returns: DataFrame) -> DataFrame:
     return rows.withColumn("units", units).groupBy(year_month("order_date").alias("order_month"), "return_month").agg(
         F.expr("sum(units) AS qte_retournee"), F.expr("sum(units * unit_price) AS montant_retourne")
     )
+
+
+def refund_excess(fact: DataFrame) -> DataFrame:
+    """Per month, how much the booked refunds exceed what the customers had paid.
+
+    The fact refunds a unit at its price before discount. ``ca_net_at_paid_price`` is the revenue
+    that would remain if it refunded the discounted price.
+    """
+    excess = f"CAST(CAST(montant_retourne AS decimal(29,4)) * discount_pct AS {AMOUNT})"
+    return fact.withColumn("excess", F.expr(excess)).groupBy(year_month("order_date").alias("year_month")).agg(
+        F.expr("count_if(excess <> 0) AS affected_rows"),
+        F.expr("sum(montant_retourne) AS montant_retourne"),
+        F.expr("sum(excess) AS refund_excess"),
+        *totals("ca_net"),
+        F.expr("sum(montant_net_de_retours + excess) AS ca_net_at_paid_price"),
+    )

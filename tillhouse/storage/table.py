@@ -60,17 +60,16 @@ class Table:
         self._schema = rows.schema
 
         # A dynamic overwrite passes over partitions without new rows, and creates no empty table.
-        passed_over = before & self._files(scope) if before else set()
-        folders = {file.rsplit("/", 1)[0] for file in passed_over}
-        if not before and not self.exists():
+        if before:
+            self._write_empty_partitions(rows, _folders_of(before & self._files(scope)))
+        elif not self.exists():
             value = _NULL_PARTITION if self.partitions else _CURRENT
-            folders = {"/".join([self.path, *(f"{name}={value}" for name in self._levels)])}
-        concurrently(self.spark, *(partial(self._write_empty_partition, rows, folder) for folder in folders))
+            self._write_empty_partitions(rows, {"/".join([self.path, *(f"{name}={value}" for name in self._levels)])})
 
     def clear(self, **scope: Collection[object]) -> None:
         """Leave no rows in the table, or in the partitions named as ``column=values``."""
-        if self._files(scope):
-            self.replace(self.read().limit(0), **scope)
+        if files := self._files(scope):
+            self._write_empty_partitions(self.read(), _folders_of(files))
 
     def _stored_schema(self) -> StructType:
         # The declared types replace those guessed from folder names, which would read 007 as 7.
@@ -85,9 +84,10 @@ class Table:
         folders = "/".join(f"{name}={choices.get(name, '*')}" for name in self._levels)
         return matching_paths(self.spark, f"{self.path}/{folders}/part-*")
 
-    def _write_empty_partition(self, rows: DataFrame, folder: str) -> None:
-        """Store a file with the columns of ``rows`` and no row, so that the table stays typed."""
-        rows.drop(*self._levels).limit(0).write.mode("overwrite").parquet(folder)
+    def _write_empty_partitions(self, rows: DataFrame, folders: set[str]) -> None:
+        """Give each partition a file with the columns of ``rows`` and no row, so that the table stays typed."""
+        no_rows = rows.drop(*self._levels).limit(0)
+        concurrently(self.spark, *(partial(no_rows.write.mode("overwrite").parquet, folder) for folder in folders))
 
 
 class DailyTable(Table):
@@ -124,6 +124,10 @@ class DailyTable(Table):
         self.replace(rows.withColumn(_MONTH, year_month(self.day)).hint("rebalance", *self.partitions), **scope)
 
 
+def _folders_of(files: set[str]) -> set[str]:
+    return {file.rsplit("/", 1)[0] for file in files}
+
+
 def _folder_name(value: object) -> str:
     """A partition value that reads the same in a folder name and in a glob pattern."""
     if not re.fullmatch(r"[A-Za-z0-9_.-]+", str(value)):

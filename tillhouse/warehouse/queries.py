@@ -27,6 +27,7 @@ from tillhouse.storage.scratch import materialize
 from tillhouse.warehouse import ad_hoc, curation, deliveries, loading, repairs, runs, supervision
 from tillhouse.warehouse.store import Warehouse
 
+_PRODUCT_COLUMNS = ("product_id", "product_name", "category", "unit_cost", "list_price", "description")
 _DAILY_RUN_SCHEMA = (
     "run_no int, ds date, outcome string, failed_check string, fact_rows bigint, audit_rows bigint, mart_ca_net double"
 )
@@ -68,7 +69,7 @@ def clean_customer_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_products(spark: SparkSession, folder: str) -> DataFrame:
     """Products that have a price, with typed prices and costs and a category each."""
-    return _cleaned(spark, folder, "products").drop("received_at")
+    return _cleaned(spark, folder, "products").select("src_row", *_PRODUCT_COLUMNS)
 
 
 def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,7 +84,7 @@ def clean_order_items(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_returns(spark: SparkSession, folder: str) -> DataFrame:
     """Returns without repeats, non-numeric quantities, unknown lines or invalid dates."""
-    return _cleaned(spark, folder, "returns").drop("received_at")
+    return _cleaned(spark, folder, "returns").select(*LAYOUTS["returns"].columns, "return_note")
 
 
 def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,7 +114,7 @@ def publish_reference_tables(spark: SparkSession, folder: str, cutoff: str = LAS
     warehouse, exports = _open(spark, folder)
     curation.curate(warehouse, exports.received_before(cutoff))
     curation.curate(warehouse, exports)
-    return decimals_as_doubles(warehouse.read("dim_product").drop("src_row"))
+    return decimals_as_doubles(warehouse.read("dim_product").select(*_PRODUCT_COLUMNS))
 
 
 def sales_monthly(spark: SparkSession, folder: str) -> DataFrame:
@@ -215,6 +216,7 @@ def warehouse_ad_hoc_sql(spark: SparkSession, folder: str, script: str = str(ad_
     return union_all(
         result.select(F.lit(number).alias("statement_no"), F.to_json(F.struct("*")).alias("result_row"))
         for number, result in enumerate(ad_hoc.run_script(warehouse, script), start=1)
+        if result.columns
     )
 
 
@@ -240,6 +242,15 @@ def upsert_order_fixes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def load_status(spark: SparkSession, folder: str, first: str = YEAR_START, last: str = YEAR_END) -> DataFrame:
+    """Which days still need loading after a backfill and a later merge of corrected orders."""
+    warehouse, exports = _open(spark, folder)
+    curation.curate(warehouse, exports)
+    loading.backfill(warehouse, first, last)
+    deliveries.merge_order_fixes(warehouse, exports["order_fixes"])
+    return supervision.load_status(warehouse)
+
+
 def reload_fixed_days(spark: SparkSession, folder: str) -> DataFrame:
     """The days that corrected orders touch, with their rows and revenue before and after a reload."""
     warehouse, exports = _open(spark, folder)
