@@ -109,6 +109,12 @@ def test_free_form_dates(spark):
     assert readings(spark, parse_free_form_date("raw.text", True), ["07/05/24"]) == {"07/05/24": date(2024, 5, 7)}
 
 
+def test_two_digit_years_reach_back_to_1969_and_september_has_three_spellings(spark):
+    expected = {"12/31/68": date(2068, 12, 31), "1/1/69": date(1969, 1, 1), "2/29/96": date(1996, 2, 29)}
+    expected |= dict.fromkeys(["5 Sep 2024", "Sept. 5, 2024", "2024 September 5"], date(2024, 9, 5))
+    assert readings(spark, parse_free_form_date("raw.text"), expected) == expected
+
+
 @pytest.mark.parametrize("value", [None, "", "20240705", "2024-7-5", "2024-02-30", datetime(2024, 7, 5)])
 def test_a_malformed_day_is_refused(value):
     with pytest.raises(ValueError):

@@ -14,6 +14,7 @@ from tillhouse.operators import joins, ordering, validation
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.cooccurrence import top_companions
 from tillhouse.operators.distribution import delay_distribution
+from tillhouse.operators.skipping import covering_ranges, rows_with_keys
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -58,7 +59,8 @@ def test_an_upsert_replaces_every_stored_row_of_a_key(spark):
 
 
 def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark):
-    rows = spark.range(0, 60_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "sha1(string(id)) AS text")
+    numbers = spark.range(0, 60_000, numPartitions=8)
+    rows = numbers.selectExpr("IF(id % 3 = 0, 0, id) AS key", "sha1(string(id)) AS text")
     table = spark.range(60_000).groupBy(F.col("id").alias("key")).count()
     tiny_thresholds = {
         "spark.sql.shuffle.partitions": "40",
@@ -80,6 +82,40 @@ def test_point_in_time_includes_both_bounds_and_skips_empty_versions(spark):
     assert names == [None, "old", "old", "new", "new", None, None]
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_point_in_time_finds_every_day_of_a_busy_history_with_gaps(spark, how):
+    random = Random(3)
+    days = [date(1969, 6, 1) + timedelta(days=step) for step in range(700)]
+    versions, start = [], 5
+    while start < 600:
+        end = start + random.choice([0] * 20 + [1, 2, 70])
+        versions.append(("busy", start, days[start], days[end]))
+        start = end + random.choice([1, 1, 1, 3])
+    valid = {day: name for _, name, first, last in versions for day in days if first <= day <= last}
+
+    rows = local_frame(spark, [("busy", day) for day in days], "key string, day date")
+    history = local_frame(spark, versions, "key string, name int, valid_from date, valid_to date")
+    found = rows_of(joins.point_in_time(rows, history, "key", "day", how), "day", "name")
+    assert found == [(day, valid.get(day)) for day in days if how == "left" or day in valid]
+
+
+def test_key_ranges_cover_the_wanted_keys_and_stay_narrow_despite_stray_ones(spark):
+    strays = ["", " K00007", "k09000", "é", "it's"]
+    wanted = [f"K{number:05}" for number in range(4000, 4300, 2)] + strays
+    table = local_frame(spark, [(key,) for key in [*(f"K{n:05}" for n in range(10_000)), *strays, None]], "key string")
+    keys = local_frame(spark, [(key,) for key in [*wanted, *strays, None]], "key string")
+
+    assert rows_of(rows_with_keys(table, keys, "key")) == [(key,) for key in sorted(wanted)]
+    assert table.where(covering_ranges(keys, "key")).count() <= 2 * len(wanted)
+    assert rows_with_keys(table, keys.limit(0), "key").collect() == []
+
+
+def test_keys_that_are_scattered_or_no_valid_text_are_still_all_found(spark):
+    table = spark.range(3000).selectExpr("id", "string(unhex(md5(string(id)))) AS key")
+    found = rows_with_keys(table, table.where("id % 100 < 3"), "key")
+    assert rows_of(found, "id") == [(number,) for number in range(3000) if number % 100 < 3]
+
+
 def test_row_numbers_and_running_totals_continue_across_tasks(spark, keyed):
     rows = local_frame(spark, keyed, "position bigint, key string")
     positions = sorted((position for position, _ in keyed), reverse=True)
@@ -104,8 +140,9 @@ def test_nearby_events_are_counted_up_to_and_including_the_limit(spark):
         local_frame(spark, events, "key string, at timestamp_ntz, count bigint"),
         "key", "at", 3, "nearby",
     )
+    reach = timedelta(hours=3)
     expected = [
-        (row, sum(count for other, when, count in events if key and key == other and abs(at - when) <= timedelta(hours=3)))
+        (row, sum(count for other, when, count in events if key and key == other and abs(at - when) <= reach))
         for row, key, at in rows
     ]
     assert rows_of(counted, "row", "nearby") == expected

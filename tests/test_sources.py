@@ -9,6 +9,7 @@ from tests import shop
 from tests.support import assert_same_rows, rows_of, sample_folder, session_settings
 from tillhouse.frames import local_frame
 from tillhouse.functions.text import MISSING_TOKENS
+from tillhouse.sources import csv_exports
 from tillhouse.sources.csv_exports import open_csv_exports
 from tillhouse.sources.order_files import ORDER_COLUMNS, REQUIRED_COLUMNS
 from tillhouse.warehouse import curation, deliveries, queries
@@ -31,7 +32,8 @@ def read_in_order(spark, folder, **options):
 
 def test_csv_values_and_their_order_survive_a_round_trip(spark, tmp_path):
     random = Random(6)
-    rows = [["".join(random.choices('a0 ,"\\\n\t#é🙂', k=random.randint(1, 6))) for _ in range(4)] for _ in range(300)]
+    letters = 'a0 ,"\\\n\t#é🙂'
+    rows = [["".join(random.choices(letters, k=random.randint(1, 6))) for _ in range(4)] for _ in range(300)]
     write_part(tmp_path, "1.csv", rows[:20], lineterminator="\n")
     write_part(tmp_path, "2.csv", rows[20:], lineterminator="\r\n")
     assert read_in_order(spark, tmp_path) == rows
@@ -45,6 +47,39 @@ def test_file_order_holds_when_files_are_split_into_blocks(spark, tmp_path):
         assert read_in_order(spark, tmp_path, multiline=False) == rows
 
 
+@pytest.fixture
+def small_blocks(spark, monkeypatch):
+    """Treat every file as large, and cut it into blocks of a few lines."""
+    monkeypatch.setattr(csv_exports, "WHOLE_FILE_BYTES", 0)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "512"}):
+        yield
+
+
+@pytest.mark.parametrize("letters", ['a0 ,"\\\n\r\t#é🙂', 'a0 ,"\\#'], ids=["line_breaks", "no_line_breaks"])
+def test_large_files_survive_a_round_trip_wherever_their_blocks_begin(spark, tmp_path, small_blocks, letters):
+    random = Random(7)
+    rows = [["".join(random.choices(letters, k=random.randint(1, 6))) for _ in range(4)] for _ in range(300)]
+    rows[100][1] = "".join(random.choices(letters, k=3000))
+    write_part(tmp_path, "1.csv", rows[:20], lineterminator="\n")
+    write_part(tmp_path, "2.csv", rows[20:], lineterminator="\r\n")
+    assert read_in_order(spark, tmp_path) == rows
+
+
+def test_a_quote_inside_a_plain_field_opens_nothing(spark, tmp_path, small_blocks, monkeypatch):
+    monkeypatch.setattr(csv_exports, "BROADCAST_BLOCKS", 0)
+    lines = "".join(f'27" screen,"two\n\nlines",{number},x\n\n' for number in range(100))
+    content = f"\ufeffnew_segment,note,customer_id,change_date\n{lines}"
+    (tmp_path / "customer_changes_raw.csv").write_text(content, encoding="utf-8")
+    assert read_in_order(spark, tmp_path) == [['27" screen', "two\n\nlines", str(number), "x"] for number in range(100)]
+
+
+def test_a_large_file_with_another_header_is_refused(spark, tmp_path, small_blocks):
+    write_part(tmp_path, "1.csv", [["pro", "two\nlines", "C1", "2024-07-01"]])
+    (tmp_path / "customer_changes_raw.csv" / "2.csv").write_text("customer_id,change_date,new_segment,my.note\n")
+    with pytest.raises(ValueError, match="the header of"):
+        read_in_order(spark, tmp_path)
+
+
 def test_nothing_is_written_if_a_source_is_absent(empty_warehouse, tmp_path):
     write_part(tmp_path, "1.csv", [])
     with pytest.raises(FileNotFoundError, match="returns_raw.csv"):
@@ -100,7 +135,9 @@ def judge_by_hand(content):
 @pytest.fixture(scope="module")
 def odd_files(spark, tmp_path_factory):
     random = Random(9)
-    headers = [HEADER, f"\ufeff\r\n{HEADER},note", f'"status",note,{HEADER},till', HEADER.replace(",", ";"), "", "status"]
+    headers = [
+        HEADER, f"\ufeff\r\n{HEADER},note", f'"status",note,{HEADER},till', HEADER.replace(",", ";"), "", "status",
+    ]
     pieces = ["a", " 07", "N/A", ",", ",", '"', '""', '"x,\r\ny"', "\\", "\n", "\r\n", "\r", "é", "\u2028"]
     contents = ["", "\ufeff", "\n\r\n", HEADER, f'{HEADER}\n"', f'{HEADER}\n""', f"{HEADER}\n,,,,,", f"{HEADER}\n,,,,"]
     contents += [f'{HEADER},note\nO1,,,,,"' + 'long "" text\n' * 20_000 + '"']

@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,7 +22,8 @@ def failed_checks(warehouse):
 
 
 def test_every_raw_row_is_either_staged_or_quarantined(curated):
-    assert rows_of(curated.read("rejects").dropna(subset="rejected_at"), "source", "business_key", "reason") == shop.REJECTS
+    stamped = curated.read("rejects").dropna(subset="rejected_at")
+    assert rows_of(stamped, "source", "business_key", "reason") == shop.REJECTS
     rejected = Counter(source for source, _, _ in shop.REJECTS)
     for source in SOURCES:
         assert curated.clean(source).count() + rejected[source] == len(shop.LINES[source])
@@ -108,6 +110,22 @@ def test_the_daily_run_loads_refreshes_checks_and_reports(curated):
         runs.run_daily(curated, "01/08/2024")
 
 
+def test_a_daily_run_can_leave_the_other_months_unread(loaded):
+    loaded.fct_sales.replace_days(loaded.fact().withColumn("customer_sk", F.expr("nullif(customer_sk, 3)")))
+    assert runs.run_daily(loaded, AUGUST_DAY, month_only=True).loaded
+    assert rows_of(loaded.read("sales_monthly")) == shop.MART
+    with pytest.raises(QualityGateError, match="customer_sk nul"):
+        runs.run_daily(loaded, AUGUST_DAY)
+
+
+@pytest.mark.parametrize(("source", "column"), [("orders", "order_date"), ("order_items", "order_id")])
+def test_staged_files_are_sorted_by_what_a_load_looks_up(spark, empty_warehouse, folders, source, column):
+    curation.stage(empty_warehouse, Exports.from_parquet(spark, folders["odd"]), ["products", source])
+    files = data_files(f"{empty_warehouse.root}/stg_{source}/stage_outcome=kept")
+    values = [pq.read_table(file, columns=[column])[column].to_pylist() for file in files]
+    assert values and values == [sorted(in_file, key=lambda value: (value is not None, value)) for in_file in values]
+
+
 def test_a_failed_gate_fails_the_run_and_undoes_nothing(spark, curated):
     deliveries.stage_delivery(curated, "returns", shop.raw(spark, "returns", ["R7,I4,5,2024-08-09"], 100), "late")
     with pytest.raises(QualityGateError, match="montant_net_de_retours negatif"):
@@ -143,7 +161,9 @@ def test_the_stored_fact_can_be_given_categories_for_the_reports(loaded):
 
 def test_a_script_is_cut_only_at_semicolons_outside_quotes_and_comments(loaded, tmp_path):
     script = tmp_path / "review.sql"
-    script.write_text("SELECT ';', count(*) FROM fct_sales; -- it's; done\n/* ; */ SELECT max(ca_net) FROM sales_monthly;\n-- end")
+    script.write_text(
+        "SELECT ';', count(*) FROM fct_sales; -- it's; done\n/* ; */ SELECT max(ca_net) FROM sales_monthly;\n-- end"
+    )
     assert [result.collect() for result in ad_hoc.run_script(loaded, script)] == [[(";", 5)], [(270,)]]
 
 

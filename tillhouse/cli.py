@@ -6,11 +6,14 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Mapping, Sequence
+from inspect import getmembers, isfunction
 
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.dates import as_day
+from tillhouse.models import queries as models
 from tillhouse.plans.quality import QualityGateError, enforce
+from tillhouse.reports import queries as reports
 from tillhouse.session import build_session
 from tillhouse.sources.csv_exports import open_csv_exports
 from tillhouse.storage.scratch import materialize, scratch_scope
@@ -33,6 +36,12 @@ _STREAMS = {
     "line-match": monitors.start_line_match,
     "reject-monitor": monitors.start_reject_monitor,
 }
+_ANALYSES = {
+    name: query
+    for module in (reports, models)
+    for name, query in getmembers(module, isfunction)
+    if query.__module__ == module.__name__ and not name.startswith("_")
+}
 
 
 def _report(args: Namespace, results: Mapping[str, DataFrame]) -> None:
@@ -57,7 +66,7 @@ def _curate(warehouse: Warehouse, args: Namespace) -> None:
 
 def _daily(warehouse: Warehouse, args: Namespace) -> None:
     """Load a day that has completed orders, rebuild the mart and apply the quality gate."""
-    runs.run_daily(warehouse, args.day)
+    runs.run_daily(warehouse, args.day, month_only=args.month_only)
 
 
 def _load(warehouse: Warehouse, args: Namespace) -> None:
@@ -114,6 +123,12 @@ def _kpis(warehouse: Warehouse, args: Namespace) -> None:
     _report(args, supervision.stored_kpis(warehouse))
 
 
+def _analyse(warehouse: Warehouse, args: Namespace) -> None:
+    """Compute reports and models from the stored tables."""
+    for name in args.names:
+        _report(args, {name: _ANALYSES[name](warehouse.spark, warehouse.root)})
+
+
 def _sql(warehouse: Warehouse, args: Namespace) -> None:
     """Run a file of SQL statements over the published tables."""
     results = ad_hoc.run_script(warehouse, args.script)
@@ -133,7 +148,7 @@ def _parser() -> argparse.ArgumentParser:
 
     csv = argparse.ArgumentParser(add_help=False)
     csv.add_argument("sources", help="the folder that holds <source>_raw.csv")
-    csv.add_argument("--single-line", action="store_true", help="no value has a line break, so files can be split")
+    csv.add_argument("--single-line", action="store_true", help="promise that no value holds a line break")
     csv.add_argument("--free-form-dates", action="store_true", help="also accept dates such as 5 Jul 2024")
 
     day = argparse.ArgumentParser(add_help=False)
@@ -152,7 +167,8 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("curate", _curate, csv)
-    command("daily", _daily, day)
+    daily = command("daily", _daily, day)
+    daily.add_argument("--month-only", action="store_true", help="refresh and check only the month of the day")
     command("load", _load, day)
     backfill = command("backfill", _backfill, period)
     backfill.add_argument("--resume", action="store_true", help="skip the days that have an audit row")
@@ -164,6 +180,8 @@ def _parser() -> argparse.ArgumentParser:
     command("gate", _gate)
     command("status", _status)
     command("kpis", _kpis)
+    report = command("report", _analyse)
+    report.add_argument("names", nargs="+", choices=_ANALYSES, metavar="name", help="any of: %(choices)s")
     command("sql", _sql).add_argument("script", help="a file of statements separated by semicolons")
     stream = command("stream", _stream)
     stream.add_argument("job", choices=_STREAMS)

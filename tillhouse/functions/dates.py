@@ -23,7 +23,9 @@ _START = r"(?s)\A\p{IsWhite_Space}*+"
 _TIME_AND_END = r"(?:[ T]\d\d:.*+)?\p{IsWhite_Space}*+\z"
 
 # Formats with a month name, after commas, points and ordinal suffixes are gone.
-_NAMED_MONTH_FORMATS = ("d MMM yyyy", "MMM d yyyy", "yyyy MMM d", "d MMMM yyyy", "MMMM d yyyy")
+_NAMED_MONTH_FORMATS = ("d MMM yyyy", "MMM d yyyy", "yyyy MMM d", "d MMMM yyyy", "MMMM d yyyy", "yyyy MMMM d")
+# The last year that two digits can mean, as in POSIX. Higher ones lie a century earlier.
+_LAST_TWO_DIGIT_YEAR = 2068
 
 
 def _numeric_date(text: str, orders: Sequence[str]) -> str:
@@ -53,17 +55,18 @@ def parse_date(column: str, day_first: bool = False) -> Column:
 def parse_free_form_date(column: str, day_first: bool = False) -> Column:
     """Read the dates that ``parse_date`` refuses but a person would not.
 
-    These are ``20240705``, ``05/07/24`` (years 2000 to 2099) and English month names as in
+    These are ``20240705``, ``05/07/24`` (years 1969 to 2068) and English month names as in
     ``5 Jul 2024`` or ``July 5th, 2024``, each with an optional time.
     """
     text = quoted(column)
     compact = F.regexp_extract(text, rf"{_START}({_PARTS['Y']}\d\d\d\d){_TIME_AND_END}", 1)
-    words = F.regexp_replace(strip(column), r"(?s)[ T]\d\d:.*|(?<=\d)(?:st|nd|rd|th)\b", "")
+    words = F.regexp_replace(strip(column), r"(?s)[ T]\d\d:.*|(?<=\d)(?:st|nd|rd|th)\b|(?i)(?<=sep)t\b", "")
     words = F.regexp_replace(words, r"[-/.,\s]+", " ")
     is_named = words.rlike(rf"\A(?=.*\b{_PARTS['Y']}\b)(?=.*[A-Za-z]{{3}})\w+ \w+ \d+\z")
+    short = F.expr(_numeric_date(text, ("dmy", "mdy") if day_first else ("mdy", "dmy")))
     return F.coalesce(
         F.when(compact != "", F.try_to_date(compact, "yyyyMMdd")),
-        F.expr(_numeric_date(text, ("dmy", "mdy") if day_first else ("mdy", "dmy"))),
+        F.when(F.year(short) > _LAST_TWO_DIGIT_YEAR, F.add_months(short, -100 * 12)).otherwise(short),
         F.when(is_named, F.coalesce(*(F.try_to_date(words, form) for form in _NAMED_MONTH_FORMATS))),
     )
 

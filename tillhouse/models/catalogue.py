@@ -74,7 +74,8 @@ def estimate_costs(products: DataFrame) -> DataFrame:
 
     A category with fewer than three known costs uses the median of the whole catalogue.
     """
-    latest = _latest_with_split(products, ["category", "list_price", "unit_cost"], F.expr("coalesce(unit_cost, 0) <= 0"))
+    lacks_cost = F.expr("coalesce(unit_cost, 0) <= 0")
+    latest = _latest_with_split(products, ["category", "list_price", "unit_cost"], lacks_cost)
     catalogue = materialize(latest.where("list_price > 0").withColumn("category", F.lower("category")))
     training = catalogue.where("data_split = 'train'")
     median = F.expr("percentile_approx(double(unit_cost) / double(list_price), 0.5) AS cost_ratio")

@@ -1,4 +1,4 @@
-"""The models, trained and applied on a folder of Parquet exports.
+"""The models, trained and applied on the root of a warehouse or on a folder of Parquet exports.
 
 Each learns only from the past or from its training rows, and shows the truth beside its prediction.
 """
@@ -13,14 +13,14 @@ from tillhouse.functions.numbers import decimals_as_doubles
 from tillhouse.models import catalogue, customers, demand, recommendations, return_risk
 from tillhouse.operators.joins import semi_join
 from tillhouse.periods import LAST_QUARTER_START, YEAR_END
-from tillhouse.plans.star import Star
 from tillhouse.reports.customers import purchase_summary
 from tillhouse.storage.scratch import materialize, scratch_folder
+from tillhouse.warehouse.star import open_star
 
 
 def return_risk_model(spark: SparkSession, folder: str, scored_from: str = "2025-01-01") -> DataFrame:
     """The return probability of each line ordered from a day on, learned from the earlier ones."""
-    lines = materialize(return_risk.line_examples(Star.from_parquet(spark, folder).sales))
+    lines = materialize(return_risk.line_examples(open_star(spark, folder).sales))
     is_past = F.col("order_date") < as_day(scored_from)
     path = f"{scratch_folder(spark, 'model')}/return_risk"
     return_risk.train(lines.where(is_past), path)
@@ -29,17 +29,17 @@ def return_risk_model(spark: SparkSession, folder: str, scored_from: str = "2025
 
 def category_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     """A category for every product, learned from the names and descriptions of categorised ones."""
-    return catalogue.suggest_categories(Star.from_parquet(spark, folder).dim_product)
+    return catalogue.suggest_categories(open_star(spark, folder).dim_product)
 
 
 def unit_cost_estimates(spark: SparkSession, folder: str) -> DataFrame:
     """An estimate of each product's unit cost, which the fact counts as zero where it is missing."""
-    return decimals_as_doubles(catalogue.estimate_costs(Star.from_parquet(spark, folder).dim_product))
+    return decimals_as_doubles(catalogue.estimate_costs(open_star(spark, folder).dim_product))
 
 
 def customer_clusters(spark: SparkSession, folder: str, as_of: str = YEAR_END) -> DataFrame:
     """Five groups of customers with similar recency, frequency and spend."""
-    star = Star.from_parquet(spark, folder)
+    star = open_star(spark, folder)
     summary = purchase_summary(star.sales, star.clean("customers"), as_of)
     return decimals_as_doubles(customers.behaviour_clusters(summary))
 
@@ -59,9 +59,9 @@ def product_recommendations(spark: SparkSession, folder: str, before: str = LAST
 
 def demand_forecast(spark: SparkSession, folder: str, first: str = "2025-06-01", last: str = YEAR_END) -> DataFrame:
     """Forecast and true units of each category on each day of a range."""
-    return decimals_as_doubles(demand.forecast(Star.from_parquet(spark, folder).sold_lines, first, last))
+    return decimals_as_doubles(demand.forecast(open_star(spark, folder).sold_lines, first, last))
 
 
 def _purchases_of_known_customers(spark: SparkSession, folder: str) -> DataFrame:
-    star = Star.from_parquet(spark, folder)
-    return semi_join(star.sold_lines, star.clean("customers"), "customer_id")
+    star = open_star(spark, folder)
+    return semi_join(star.purchases, star.clean("customers"), "customer_id")

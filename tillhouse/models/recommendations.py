@@ -26,14 +26,16 @@ def recommend(purchases: DataFrame, top: int = 10) -> DataFrame:
     bought = materialize(purchases.select("customer_id", "product_id", "category").distinct())
     charts = _charts(bought)
     extents = charts.groupBy("chart").agg(
-        F.min("place").alias("first_place"), F.max("place").alias("last_place"), F.sum("buyers").alias("chart_purchases")
+        F.min("place").alias("first_place"),
+        F.max("place").alias("last_place"),
+        F.sum("buyers").alias("chart_purchases"),
     )
-    counts = bought.selectExpr("customer_id", f"explode(array(category, '{_ALL}')) AS chart").groupBy("customer_id", "chart").count()
-    tastes = materialize(lookup(counts, extents, "chart", "inner"))
+    charted = bought.selectExpr("customer_id", f"explode(array(category, '{_ALL}')) AS chart")
+    tastes = materialize(lookup(charted.groupBy("customer_id", "chart").count(), extents, "chart", "inner"))
 
     # A customer with n purchases in a chart finds `top` new products among its first n + top.
     reach = tastes.withColumn("last_place", F.expr(f"least(last_place, first_place + count + {top} - 1)"))
-    offered = lookup(_each_place(reach), charts, "place", "inner").select("customer_id", "product_id", "category", "buyers")
+    offered = lookup(_each_place(reach), charts, "place", "inner").drop("place", "chart")
     candidates = offered.distinct().join(bought, ["customer_id", "product_id"], "left_anti")
 
     in_category = tastes.selectExpr("customer_id", "chart AS category", "count / chart_purchases AS own_share")
@@ -54,5 +56,6 @@ def _charts(bought: DataFrame) -> DataFrame:
 
 def _each_place(spans: DataFrame) -> DataFrame:
     """One row per customer and place in their span, in two steps so that no array grows large."""
-    starts = spans.selectExpr("customer_id", "last_place", f"explode(sequence(first_place, last_place, {_PLACES_PER_ROW})) AS start")
-    return starts.selectExpr("customer_id", f"explode(sequence(start, least(start + {_PLACES_PER_ROW - 1}, last_place))) AS place")
+    starts = f"explode(sequence(first_place, last_place, {_PLACES_PER_ROW})) AS start"
+    places = f"explode(sequence(start, least(start + {_PLACES_PER_ROW - 1}, last_place))) AS place"
+    return spans.selectExpr("customer_id", "last_place", starts).selectExpr("customer_id", places)

@@ -7,6 +7,11 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.text import quoted
+
+# As many days as a bigint has bits.
+_DAYS_PER_PACK = 64
+
 
 def _as_list(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
@@ -79,9 +84,24 @@ def replace_keys(
 def point_in_time(rows: DataFrame, versions: DataFrame, key: str, day: str, how: str = "left") -> DataFrame:
     """Add to each row the columns of the version of its key that is valid on its ``day``.
 
-    ``versions`` has inclusive ``valid_from`` and ``valid_to`` bounds. Versions that cover no day
-    are dropped first, which leaves a key at most one per calendar day however often it changed.
+    ``versions`` has inclusive ``valid_from`` and ``valid_to`` bounds that do not overlap. A plain
+    range join would compare every row of a busy key with every one of its versions. Here the
+    versions that begin within the same 64 days are packed into one row, with a bit for each day on
+    which one begins. A row is compared with the few packs, and counts bits to find its version.
     """
-    usable = versions.where("valid_from <= valid_to")
-    joined = lookup(rows, usable, key, how, condition=f"{day} BETWEEN valid_from AND valid_to")
-    return joined.drop("valid_from", "valid_to")
+    details = [name for name in versions.columns if name not in (key, "valid_from", "valid_to")]
+    place = f"pmod(unix_date(valid_from), {_DAYS_PER_PACK})"
+    packs = versions.where("valid_from <= valid_to").groupBy(key, F.expr(f"valid_from - {place} AS _pack")).agg(
+        F.min("valid_from").alias("_from"),
+        F.max("valid_to").alias("_to"),
+        F.expr(f"bit_or(shiftleft(1L, {place})) AS _beginnings"),
+        F.sort_array(F.collect_list(F.struct("valid_to", *details))).alias("_versions"),
+    )
+    joined = lookup(rows, packs, key, how, condition=f"{day} BETWEEN _from AND _to")
+    days_after = f"greatest({_DAYS_PER_PACK - 1} - datediff({day}, _pack), 0)"
+    last_begun = f"get(_versions, bit_count(shiftleft(_beginnings, {days_after})) - 1)"
+    begun = joined.withColumn("_version", F.expr(last_begun))
+    is_valid = F.col(day) <= F.col("_version.valid_to")
+    found = begun.where(is_valid) if how == "inner" else begun
+    values = (F.when(is_valid, F.col("_version")[name]).alias(name) for name in details)
+    return found.select(*map(quoted, rows.columns), *values)

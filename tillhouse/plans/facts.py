@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import AMOUNT, DISCOUNT, PRICE, QUANTITY
 from tillhouse.operators.joins import lookup, point_in_time
 from tillhouse.plans.dimensions import calendar_dimension, latest_products
+from tillhouse.sources.exports import LAYOUTS
 
 COMPLETED = "status = 'completed'"
 
@@ -20,6 +21,7 @@ AMOUNT_FORMULAS = {
     "cout_total": "quantity * unit_cost",
     "marge": "montant_net_de_retours - cout_total",
 }
+AMOUNT_COLUMNS = {name: f"CAST({formula} AS {AMOUNT})" for name, formula in AMOUNT_FORMULAS.items()}
 
 FACT_TYPES = {
     "order_item_id": "string",
@@ -77,7 +79,7 @@ def sold_lines(order_items: DataFrame, headers: DataFrame, products: DataFrame)
 
     Orders are joined first, because a load of a few days has filtered them.
     """
-    lines = order_items.select("order_item_id", "order_id", "product_id", "quantity", "unit_price", "discount_pct")
+    lines = order_items.select(*LAYOUTS["order_items"].required, "price_filled")
     return lookup(lookup(lines, headers, "order_id", "inner"), product_costs(products), "product_id", "inner")
 
 
@@ -104,7 +106,7 @@ def with_claims(lines: DataFrame, returns: DataFrame | None) -> DataFrame:
 
 def with_amounts(lines: DataFrame) -> DataFrame:
     """Add returned units and the six exact amounts to sold lines that have their ``qty_claimed``."""
-    amounts = [f"CAST({formula} AS {AMOUNT}) AS {name}" for name, formula in AMOUNT_FORMULAS.items()]
+    amounts = [f"{formula} AS {name}" for name, formula in AMOUNT_COLUMNS.items()]
     return lines.withColumn("qty_returned", returned_units("qty_claimed")).selectExpr("*", *amounts)
 
 

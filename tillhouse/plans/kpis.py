@@ -63,7 +63,9 @@ def return_rate(fact: DataFrame, products: DataFrame) -> DataFrame:
 
 def average_basket(fact: DataFrame) -> DataFrame:
     """Net revenue per order by the segment the customer had when ordering, highest first."""
-    segments = fact.groupBy("segment_at_order").agg(F.count_distinct("order_id").alias("nb_commandes"), *totals("ca_net"))
+    segments = fact.groupBy("segment_at_order").agg(
+        F.count_distinct("order_id").alias("nb_commandes"), *totals("ca_net")
+    )
     return segments.select(
         "segment_at_order",
         "nb_commandes",

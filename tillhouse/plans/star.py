@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Callable
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.frames import concurrently
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.validation import kept
 from tillhouse.plans import cleaning, dimensions, facts
@@ -74,39 +76,63 @@ class Star:
         """The calendar that spans the clean orders."""
         return dimensions.calendar_dimension(self.clean("orders"))
 
+    @cached_property
+    def purchases(self) -> DataFrame:
+        """What each completed order holds, for uses that ignore repeats: a repeated product multiplies no line."""
+        return self._sold(with_costs=False)
+
     @cached_property
     def sold_lines(self) -> DataFrame:
         """The fact rows with their ``category``, but without returns, amounts or customer versions."""
-        return self._sold(self._first_lines)
+        return self._sold()
 
     @cached_property
     def sales(self) -> DataFrame:
         """``sold_lines`` with returns and amounts."""
-        return facts.with_amounts(self._sold(self._lines_with_returns))
+        return facts.with_amounts(self._sold(with_returns=True))
+
+    @cached_property
+    def flagged_sales(self) -> DataFrame:
+        """The sales with ``price_filled`` and ``cost_unknown``, which mark the values that were filled in."""
+        return self.sales
 
     @cached_property
     def segmented_sales(self) -> DataFrame:
         """``sales`` with segments and provisional customer keys, null where the real ones are."""
-        return facts.with_amounts(self._sold(self._lines_with_returns, self.effective_versions))
+        return facts.with_amounts(self._sold(lambda: self.effective_versions, with_returns=True))
 
     @cached_property
     def fact(self) -> DataFrame:
         """The sales fact as the warehouse stores it."""
-        lines = self._sold(self._lines_with_returns, self.keyed_versions)
+        lines = self._sold(lambda: self.keyed_versions, with_returns=True)
         return facts.with_amounts(lines).select(*facts.FACT_COLUMNS)
 
-    @cached_property
+    def _sold(
+        self,
+        versions: Callable[[], DataFrame | None] = lambda: None,
+        *,
+        with_returns: bool = False,
+        with_costs: bool = True,
+    ) -> DataFrame:
+        # Opening a source lists its files and reads a footer, so the branches are prepared side by side.
+        lines, claims, catalogue, orders, dimension = concurrently(
+            SparkSession.active(),
+            self._first_lines,
+            lambda: facts.claims_per_line(self.valid_returns) if with_returns else None,
+            partial(self._catalogue, with_costs),
+            partial(self.clean, "orders"),
+            versions,
+        )
+        if with_returns:
+            # Dropping repeats leaves the lines unique and partitioned by id, so this join moves none.
+            lines = lines.join(claims, "order_item_id", "left")
+        clean_lines = kept(cleaning.check_order_items(lines, catalogue)).drop("src_row")
+        return lookup(clean_lines, facts.order_headers(orders, dimension), "order_id", "inner")
+
     def _first_lines(self) -> DataFrame:
         lines = self.exports["order_items"].select(*LAYOUTS["order_items"].columns)
         return cleaning.without_repeats("order_items", lines)
 
-    @cached_property
-    def _lines_with_returns(self) -> DataFrame:
-        # Dropping repeats leaves the lines unique and partitioned by id, so this join moves none.
-        return self._first_lines.join(facts.claims_per_line(self.valid_returns), "order_item_id", "left")
-
-    def _sold(self, raw_lines: DataFrame, versions: DataFrame | None = None) -> DataFrame:
+    def _catalogue(self, with_costs: bool) -> DataFrame:
         latest = dimensions.latest_products(self.dim_product, "list_price", "category")
-        catalogue = lookup(facts.product_costs(self.dim_product), latest, "product_id", "inner")
-        lines = kept(cleaning.check_order_items(raw_lines, catalogue)).drop("src_row")
-        return lookup(lines, facts.order_headers(self.clean("orders"), versions), "order_id", "inner")
+        return lookup(facts.product_costs(self.dim_product), latest, "product_id", "inner") if with_costs else latest

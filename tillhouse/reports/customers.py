@@ -39,7 +39,8 @@ def rfm_scores(summary: DataFrame) -> DataFrame:
     summary = materialize(summary)
     merits = {"recency_score": "-recency_days", "frequency_score": "nb_commandes", "monetary_score": "ca_net"}
     values = ", ".join(f"CAST({merit} AS decimal(38,11))" for merit in merits.values())
-    histogram = summary.selectExpr(f"posexplode(array({values})) AS (measure, value)").groupBy("measure", "value").count()
+    measured = summary.selectExpr(f"posexplode(array({values})) AS (measure, value)")
+    histogram = measured.groupBy("measure", "value").count()
     scored = with_running_totals(histogram, ["measure", "value"], {"so_far": "count"}).selectExpr(
         "measure",
         "value",

@@ -1,4 +1,7 @@
-"""The reports, computed straight from a folder of Parquet exports."""
+"""The reports by name. Each takes the root of a warehouse, or a folder of Parquet exports to clean first.
+
+Those about raw values read the extracted text, which a warehouse has if it was curated from CSV.
+"""
 
 from __future__ import annotations
 
@@ -7,225 +10,225 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.frames import union_all
 from tillhouse.functions.numbers import decimals_as_doubles
 from tillhouse.periods import YEAR_END
-from tillhouse.plans.star import Star
 from tillhouse.reports import customers, data_quality, estimates, products, raw_values, returns, sales, segments
-from tillhouse.sources.exports import SOURCES, Exports
+from tillhouse.sources.exports import SOURCES
+from tillhouse.warehouse.star import open_star
 from tillhouse.warehouse.store import Warehouse
 
 
 def normalize_text(spark: SparkSession, folder: str) -> DataFrame:
     """Which raw spellings of names and labels become which clean value."""
-    return raw_values.label_readings(Exports.from_parquet(spark, folder))
+    return raw_values.label_readings(open_star(spark, folder).exports)
 
 
 def coerce_numbers(spark: SparkSession, folder: str) -> DataFrame:
     """Which raw quantities, prices, costs and discounts are numbers, and which are not."""
-    return decimals_as_doubles(raw_values.number_readings(Exports.from_parquet(spark, folder)))
+    return decimals_as_doubles(raw_values.number_readings(open_star(spark, folder).exports))
 
 
 def normalize_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Which raw dates mean which day, and which are invalid."""
-    return raw_values.date_readings(Exports.from_parquet(spark, folder))
+    return raw_values.date_readings(open_star(spark, folder).exports)
 
 
 def recover_free_form_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Rows with a month name, a two-digit year or no separators in their date, and the day meant."""
-    return raw_values.recoverable_dates(Exports.from_parquet(spark, folder))
+    return raw_values.recoverable_dates(open_star(spark, folder).exports)
 
 
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated business keys, telling plain resends from conflicting versions."""
-    return raw_values.repeated_keys(Exports.from_parquet(spark, folder))
+    return raw_values.repeated_keys(open_star(spark, folder).exports)
 
 
 def delivery_lags(spark: SparkSession, folder: str) -> DataFrame:
     """How many days after their own date segment changes, orders and returns are delivered."""
-    return raw_values.delivery_lags(Exports.from_parquet(spark, folder))
+    return raw_values.delivery_lags(open_star(spark, folder).exports)
 
 
 def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rows rejected by each of the thirteen rules, beside rows read and kept."""
-    star = Star.from_parquet(spark, folder)
+    star = open_star(spark, folder)
     return data_quality.reject_summary({source: star.checked(source) for source in SOURCES})
 
 
 def silent_drops(spark: SparkSession, folder: str) -> DataFrame:
     """Clean rows that the warehouse loses or leaves unlinked without a reject."""
-    star = Star.from_parquet(spark, folder)
+    star = open_star(spark, folder)
     return data_quality.silent_drops(*map(star.clean, ("customers", "customer_changes", "orders", "order_items")))
 
 
 def reject_root_causes(spark: SparkSession, folder: str) -> DataFrame:
     """The rejected product or line behind each orphan line and return."""
-    star = Star.from_parquet(spark, folder)
+    star = open_star(spark, folder)
     return data_quality.reject_root_causes(*map(star.checked, ("products", "order_items", "returns")))
 
 
 def gate_violations(spark: SparkSession, folder: str) -> DataFrame:
     """The fact rows that fail the quality gate, with the cause of each failure."""
-    star = Star.from_parquet(spark, folder)
+    star = open_star(spark, folder)
     return decimals_as_doubles(data_quality.gate_violations(star.segmented_sales, star.checked("customers")))
 
 
 def customer_history_checks(spark: SparkSession, folder: str) -> DataFrame:
     """The size of the customer dimension and the number of its suspicious versions."""
-    return data_quality.history_checks(Star.from_parquet(spark, folder).dim_customer)
+    return data_quality.history_checks(open_star(spark, folder).dim_customer)
 
 
 def line_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """What becomes of every raw order line, and how much revenue is counted twice."""
-    star = Star.from_parquet(spark, folder)
+    star = open_star(spark, folder)
     fates = data_quality.line_reconciliation(star.checked("order_items"), star.clean("orders"), star.dim_product)
     return decimals_as_doubles(fates)
 
 
 def imputation_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly revenue that rests on filled-in prices, and margin that rests on unknown costs."""
-    return decimals_as_doubles(data_quality.imputation_impact(Star.from_parquet(spark, folder).sales))
+    return decimals_as_doubles(data_quality.imputation_impact(open_star(spark, folder).flagged_sales))
 
 
 def implausible_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly revenue that rests on prices, discounts or quantities which pass cleaning but look wrong."""
-    return decimals_as_doubles(data_quality.implausible_sales(Star.from_parquet(spark, folder).sales))
+    return decimals_as_doubles(data_quality.implausible_sales(open_star(spark, folder).flagged_sales))
 
 
 def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, margin and orders by quarter, category, channel and segment, with every subtotal."""
-    return decimals_as_doubles(sales.sales_cube(Star.from_parquet(spark, folder).segmented_sales))
+    return decimals_as_doubles(sales.sales_cube(open_star(spark, folder).segmented_sales))
 
 
 def country_quarter_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, buyers and orders by country and quarter, with year-over-year growth."""
-    star = Star.from_parquet(spark, folder)
+    star = open_star(spark, folder)
     return decimals_as_doubles(sales.country_quarter_sales(star.sales, star.effective_versions))
 
 
 def daily_sales_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Daily revenue without gaps, with a seven-day mean, year to date and the figure a year ago."""
-    star = Star.from_parquet(spark, folder)
+    star = open_star(spark, folder)
     return decimals_as_doubles(sales.daily_trend(star.sales, star.dim_date))
 
 
 def order_baskets(spark: SparkSession, folder: str) -> DataFrame:
     """Size, discount, refund, net revenue and margin of each order."""
-    return decimals_as_doubles(sales.order_baskets(Star.from_parquet(spark, folder).segmented_sales))
+    return decimals_as_doubles(sales.order_baskets(open_star(spark, folder).segmented_sales))
 
 
 def discount_band_margins(spark: SparkSession, folder: str) -> DataFrame:
     """Margin rate and return rate by channel and level of discount."""
-    return decimals_as_doubles(sales.discount_band_margins(Star.from_parquet(spark, folder).sales))
+    return decimals_as_doubles(sales.discount_band_margins(open_star(spark, folder).sales))
 
 
 def top_products_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """The ten products with the most net revenue in each category and quarter."""
-    return decimals_as_doubles(products.top_products(Star.from_parquet(spark, folder).sales))
+    return decimals_as_doubles(products.top_products(open_star(spark, folder).sales))
 
 
 def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The whole catalogue ranked by net revenue and classed by cumulative share."""
-    star = Star.from_parquet(spark, folder)
+    star = open_star(spark, folder)
     return decimals_as_doubles(products.abc_classes(star.sales, star.dim_product))
 
 
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """For each product, the five most often in the same order, with confidence and lift."""
-    return products.bought_together(Star.from_parquet(spark, folder).sold_lines)
+    return products.bought_together(open_star(spark, folder).purchases)
 
 
 def frequent_product_sets(spark: SparkSession, folder: str) -> DataFrame:
     """All sets of products, of any size, that are often ordered together."""
-    return products.frequent_sets(Star.from_parquet(spark, folder).sold_lines)
+    return products.frequent_sets(open_star(spark, folder).purchases)
 
 
 def returns_per_line(spark: SparkSession, folder: str) -> DataFrame:
     """The returns of each order line, marking lines with more returned than ordered."""
-    star = Star.from_parquet(spark, folder)
+    star = open_star(spark, folder)
     return decimals_as_doubles(returns.returns_per_line(star.clean("order_items"), star.valid_returns))
 
 
 def return_delays(spark: SparkSession, folder: str) -> DataFrame:
     """How long after the order returns come, by category."""
-    star = Star.from_parquet(spark, folder)
-    return returns.return_delays(star.sold_lines, star.valid_returns)
+    star = open_star(spark, folder)
+    return returns.return_delays(star.purchases, star.valid_returns)
 
 
 def refunds_by_return_month(spark: SparkSession, folder: str) -> DataFrame:
     """The refunds of each order month, split by the month in which the goods came back."""
-    star = Star.from_parquet(spark, folder)
+    star = open_star(spark, folder)
     return decimals_as_doubles(returns.refunds_by_return_month(star.sold_lines, star.valid_returns))
 
 
 def refund_excess(spark: SparkSession, folder: str) -> DataFrame:
     """The revenue lost each month because refunds ignore the discount of the line."""
-    return decimals_as_doubles(returns.refund_excess(Star.from_parquet(spark, folder).sales))
+    return decimals_as_doubles(returns.refund_excess(open_star(spark, folder).sales))
 
 
 def customer_rfm(spark: SparkSession, folder: str, as_of: str = YEAR_END) -> DataFrame:
     """Every buying customer scored by recency, frequency and net spend."""
-    star = Star.from_parquet(spark, folder)
+    star = open_star(spark, folder)
     summary = customers.purchase_summary(star.sales, star.clean("customers"), as_of)
     return decimals_as_doubles(customers.rfm_scores(summary))
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """How many customers of each signup month buy in each later month, and for how much."""
-    star = Star.from_parquet(spark, folder)
+    star = open_star(spark, folder)
     return decimals_as_doubles(customers.cohort_retention(star.sales, star.clean("customers")))
 
 
 def customer_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts of the same person, found through chains of shared emails or identity details."""
-    return customers.identity_groups(Star.from_parquet(spark, folder).clean("customers"))
+    return customers.identity_groups(open_star(spark, folder).clean("customers"))
 
 
 def orders_point_in_time(spark: SparkSession, folder: str) -> DataFrame:
     """Every order with the customer version valid on its date and the customer's current segment."""
-    star = Star.from_parquet(spark, folder)
+    star = open_star(spark, folder)
     return segments.orders_with_segments(star.clean("orders"), star.keyed_versions)
 
 
 def segment_attribution_shift(spark: SparkSession, folder: str) -> DataFrame:
     """The revenue that would change segment if the current one replaced the one at order time."""
-    star = Star.from_parquet(spark, folder)
+    star = open_star(spark, folder)
     return decimals_as_doubles(segments.attribution_shift(star.sales, star.effective_versions))
 
 
 def segment_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly moves between segments, and how long customers had stayed before."""
-    return segments.transitions(Star.from_parquet(spark, folder).effective_versions)
+    return segments.transitions(open_star(spark, folder).effective_versions)
 
 
 def segment_headcount_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Customers per segment at each month end."""
-    star = Star.from_parquet(spark, folder)
+    star = open_star(spark, folder)
     return segments.monthly_headcount(star.effective_versions, star.dim_date)
 
 
 def segment_mix_projection(spark: SparkSession, folder: str, as_of: str = YEAR_END) -> DataFrame:
     """Customers per segment for the next two years, if they move as they did in the last one."""
-    return segments.mix_projection(Star.from_parquet(spark, folder).effective_versions, as_of)
+    return segments.mix_projection(open_star(spark, folder).effective_versions, as_of)
 
 
 def approx_average_basket(spark: SparkSession, folder: str) -> DataFrame:
     """The average basket by month and segment, with estimated order counts."""
-    return decimals_as_doubles(estimates.average_basket(Star.from_parquet(spark, folder).segmented_sales))
+    return decimals_as_doubles(estimates.average_basket(open_star(spark, folder).segmented_sales))
 
 
 def approx_buyers_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated buyers per category and period, answered from stored monthly summaries."""
     summaries = Warehouse.temporary(spark, folder).table("buyer_sketches")
-    summaries.replace(estimates.monthly_buyer_sketches(Star.from_parquet(spark, folder).sold_lines))
+    summaries.replace(estimates.monthly_buyer_sketches(open_star(spark, folder).sold_lines))
     return estimates.buyers_rollup(summaries.read())
 
 
 def approx_basket_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated quantiles of the basket value in each segment."""
-    return estimates.basket_quantiles(Star.from_parquet(spark, folder).segmented_sales)
+    return estimates.basket_quantiles(open_star(spark, folder).segmented_sales)
 
 
 def approx_dominant_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The products and customer accounts that hold at least 1% of the raw lines and orders."""
-    exports = Exports.from_parquet(spark, folder)
+    exports = open_star(spark, folder).exports
     return union_all(
         estimates.dominant_keys(exports[source], key).selectExpr(f"'{source}' AS source", "*")
         for source, key in (("order_items", "product_id"), ("orders", "customer_id"))

@@ -129,7 +129,9 @@ def delivery_lags(exports: Exports) -> DataFrame:
     These sources restate loaded days, so the lags tell how far back a regular reload must reach.
     """
     events = union_all(
-        exports[source].select(F.lit(source).alias("source"), parse_date(DATE_COLUMNS[source]).alias("day"), "received_at")
+        exports[source].select(
+            F.lit(source).alias("source"), parse_date(DATE_COLUMNS[source]).alias("day"), "received_at"
+        )
         for source in ("customer_changes", "orders", "returns")
     )
     percentiles = {"median_days": 50, "p95_days": 95, "p99_days": 99}

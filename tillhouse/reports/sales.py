@@ -98,7 +98,9 @@ def discount_band_margins(fact: DataFrame) -> DataFrame:
                    WHEN discount_pct <= 0.1 THEN 'low'
                    WHEN discount_pct <= 0.25 THEN 'medium'
                    ELSE 'high' END AS band"""
-    bands = fact.groupBy("channel", F.expr(band)).agg(F.expr("count(*) AS fact_rows"), F.expr(_DISCOUNT_AMOUNT), *totals())
+    bands = fact.groupBy("channel", F.expr(band)).agg(
+        F.expr("count(*) AS fact_rows"), F.expr(_DISCOUNT_AMOUNT), *totals()
+    )
     return bands.select(
         "channel", "band", "fact_rows", "discount_amount", "ca_net",
         (100 * ratio("marge", "ca_net")).alias("taux_marge_pct"),

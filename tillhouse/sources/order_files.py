@@ -11,25 +11,20 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import missing_as_null
 from tillhouse.operators.joins import lookup
+from tillhouse.sources.csv_syntax import ENDS_INSIDE_QUOTES, FIELD, INSIDE_QUOTES, RECORD
 from tillhouse.sources.exports import LAYOUTS
 
 REQUIRED_COLUMNS = LAYOUTS["orders"].required
 ORDER_COLUMNS = (*REQUIRED_COLUMNS, "note")
 
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_PLAIN_TEXT = r"(?:[^,\r\n]++|\r(?!\n))*+"
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+{_PLAIN_TEXT}'
-_RECORD = rf"(?!\r?\n|\z)({_FIELD}(?:,{_FIELD})*+)(?:\r?\n)?"
-_ENDS_INSIDE_QUOTES = rf'\A(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z'
-
 
 def _fields(record: Column) -> Column:
     """The fields of a record, still quoted."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD})(?:,|\z(?<=[^,]))"), 1)
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({FIELD})(?:,|\z(?<=[^,]))"), 1)
 
 
 def _unquote(field: Column) -> Column:
-    parts = rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)'
+    parts = rf'(?s)\A"({INSIDE_QUOTES})"?(.*)'
     inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, parts, 2))).otherwise(field)
 
@@ -44,14 +39,14 @@ def split_records(files: DataFrame) -> DataFrame:
     records = files.dropDuplicates(["file_id"]).select(
         "file_id",
         "file_name",
-        F.posexplode_outer(F.regexp_extract_all(text, F.lit(_RECORD), 1)).alias("record_no", "record"),
+        F.posexplode_outer(F.regexp_extract_all(text, F.lit(RECORD), 1)).alias("record_no", "record"),
     )
     return records.hint("rebalance").select(
         "file_id",
         "file_name",
         F.col("record_no").cast("bigint"),
         _fields(F.col("record")).alias("fields"),
-        F.col("record").rlike(_ENDS_INSIDE_QUOTES).alias("cut_off"),
+        F.col("record").rlike(ENDS_INSIDE_QUOTES).alias("cut_off"),
     )
 
 

@@ -20,6 +20,10 @@ _EDITION, _CURRENT = "table_edition", "current"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _MONTH = "year_month"
 
+# Writer options for tables of ids that count upwards, which delta encoding stores in half the space.
+# They are not meant for decimals of more than 18 digits.
+DELTA_ENCODED = {"parquet.writer.version": "v2", "parquet.enable.dictionary#src_row": "false"}
+
 
 class Table:
     """A table at ``path``, partitioned by the given columns (name to SQL type).
@@ -28,12 +32,25 @@ class Table:
     commits. A failed job therefore leaves the old rows, and a job may read the table it replaces.
     A table without partition columns gets one constant partition to have the same guarantee.
     One writer at a time is assumed.
+
+    Each file is in the order of the column ``sorted_by``, so that a filter on it skips most pages.
+    ``options`` go to Spark's Parquet writer.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partitions: Mapping[str, str] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partitions: Mapping[str, str] | None = None,
+        *,
+        sorted_by: str | None = None,
+        options: Mapping[str, str] | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.partitions = dict(partitions or {})
+        self._sorted_by = sorted_by
+        self._options = dict(options or {})
         self._levels = self.partitions or {_EDITION: "string"}
         self._schema: StructType | None = None
 
@@ -54,8 +71,10 @@ class Table:
         """
         if not self.partitions:
             rows = rows.withColumn(_EDITION, F.lit(_CURRENT))
+        if self._sorted_by:
+            rows = rows.sortWithinPartitions(*self._levels, self._sorted_by)
         before = self._files(scope)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer = rows.write.mode("overwrite").options(partitionOverwriteMode="dynamic", **self._options)
         writer.partitionBy(*self._levels).parquet(self.path)
         self._schema = rows.schema
 
@@ -96,14 +115,20 @@ class DailyTable(Table):
     With ``daily_folders`` each day is a partition inside its month, so replacing a day touches no
     other. A table whose days would not fill a file is better off with one folder per month, where a
     day is rewritten together with the rest of its month. An existing table keeps its layout.
+
+    ``derived`` names columns that follow from the others, with their SQL. They are computed as the
+    files are written, which keeps them out of the shuffle, and rows may come without them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, day: str, *, daily_folders: bool):
+    def __init__(
+        self, spark: SparkSession, path: str, day: str, *, daily_folders: bool, derived: Mapping[str, str] | None = None
+    ):
         if matching_paths(spark, f"{path}/{_MONTH}=*"):
             daily_folders = bool(matching_paths(spark, f"{path}/{_MONTH}=*/{day}=*"))
         super().__init__(spark, path, {_MONTH: "string", day: "date"} if daily_folders else {_MONTH: "string"})
         self.day = day
         self.daily_folders = daily_folders
+        self._derived = dict(derived or {})
 
     def read_days(self, days: Collection[date]) -> DataFrame:
         """The rows of the given days. No other partition is scanned."""
@@ -111,6 +136,7 @@ class DailyTable(Table):
 
     def replace_days(self, rows: DataFrame, days: Collection[date] | None = None) -> None:
         """Replace the given days, or all, by their part of ``rows``. A day without rows is emptied."""
+        rows = rows.drop(*self._derived)
         scope: dict[str, Collection[object]] = {}
         if days is not None:
             rows = rows.where(on_days(self.day, days))
@@ -119,9 +145,11 @@ class DailyTable(Table):
             if self.daily_folders:
                 scope[self.day] = days
             elif other_days and self.exists():
-                rows = rows.unionByName(self.read_days(other_days).drop(_MONTH))
+                rows = rows.unionByName(self.read_days(other_days).drop(_MONTH, *self._derived))
         # Rebalancing gives a quiet partition one file and spreads a peak over as many tasks as it needs.
-        self.replace(rows.withColumn(_MONTH, year_month(self.day)).hint("rebalance", *self.partitions), **scope)
+        placed = rows.withColumn(_MONTH, year_month(self.day)).hint("rebalance", *self.partitions)
+        derived = (f"{formula} AS {name}" for name, formula in self._derived.items())
+        self.replace(placed.sortWithinPartitions(*self.partitions).selectExpr("*", *derived), **scope)
 
 
 def _folders_of(files: set[str]) -> set[str]:

@@ -25,10 +25,11 @@ def start_fact_load(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
 
     def load(raw: DataFrame, batch: str) -> None:
         deliveries.stage_delivery(warehouse, "orders", raw, batch)
-        days = distinct_values(warehouse.staging("orders").clean([batch]).where(facts.COMPLETED), "order_date")
+        orders = warehouse.staging("orders").clean([batch])
+        days = distinct_values(orders.where(facts.COMPLETED), "order_date")
         concurrently(
             warehouse.spark,
-            lambda: curation.publish_calendar(warehouse),
+            lambda: curation.extend_calendar(warehouse, orders),
             lambda: loading.load_days(warehouse, days, run_id=batch),
         )
         loading.refresh_mart(warehouse, months_of(days))

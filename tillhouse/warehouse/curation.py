@@ -37,7 +37,8 @@ def extract(warehouse: Warehouse, source_folder: str, *, multiline: bool = True)
         warehouse.staging(source).clear_rejects()
         warehouse.raw(source).replace(exports[source])
 
-    concurrently(warehouse.spark, *(partial(copy, source) for source in SOURCES))
+    with scratch_scope(warehouse.spark):
+        concurrently(warehouse.spark, *(partial(copy, source) for source in SOURCES))
     return Exports(lambda source: warehouse.raw(source).read())
 
 
@@ -49,15 +50,21 @@ def stage(
     def open_source(source: str) -> DataFrame:
         return cleaning.with_repeats_flagged(source, exports[source])
 
-    def stage_chain(chain: list[str]) -> None:
-        opened = concurrently(warehouse.spark, *(partial(open_source, source) for source in chain))
-        for source, raw in zip(chain, opened, strict=True):
-            checked = cleaning.check_source(source, raw, warehouse.clean, free_form_dates=free_form_dates)
-            warehouse.staging(source).store_export(checked)
+    def store(source: str, raw: DataFrame) -> None:
+        checked = cleaning.check_source(source, raw, warehouse.clean, free_form_dates=free_form_dates)
+        warehouse.staging(source).store_export(checked)
+
+    def stage_chain(first: str, *later: str) -> None:
+        # Finding repeats needs no parent, so the later sources do that while they wait.
+        _, *opened = concurrently(
+            warehouse.spark, lambda: store(first, exports[first]), *(partial(open_source, source) for source in later)
+        )
+        for source, raw in zip(later, opened, strict=True):
+            store(source, raw)
 
     chains = ([source for source in chain if source in sources] for chain in _CHAINS)
     with scratch_scope(warehouse.spark):
-        concurrently(warehouse.spark, *(partial(stage_chain, chain) for chain in chains))
+        concurrently(warehouse.spark, *(partial(stage_chain, *chain) for chain in chains if chain))
 
 
 def build_customers(warehouse: Warehouse) -> DataFrame:
@@ -84,6 +91,13 @@ def publish_calendar(warehouse: Warehouse) -> None:
     warehouse.dim_date.replace(dimensions.calendar_dimension(warehouse.clean("orders")))
 
 
+def extend_calendar(warehouse: Warehouse, orders: DataFrame) -> None:
+    """Widen the calendar to newly staged ``orders``, without reading the earlier ones again."""
+    known = warehouse.read("dim_date") if warehouse.has("dim_date") else warehouse.clean("orders")
+    days = known.select("order_date").union(orders.select("order_date"))
+    warehouse.dim_date.replace(dimensions.calendar_dimension(days))
+
+
 def publish_rejects(
     warehouse: Warehouse, sources: Collection[str] | None = None, deliveries: Collection[str] | None = None
 ) -> None:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.frames import distinct_values, local_frame
 from tillhouse.functions.dates import as_day, day_range, days_in_months, on_days
+from tillhouse.operators.skipping import rows_with_keys
 from tillhouse.plans import facts, kpis
 from tillhouse.storage.scratch import materialize, scratch_scope
 from tillhouse.warehouse.store import Warehouse
@@ -33,17 +34,25 @@ def has_new_data(warehouse: Warehouse, day: date | str) -> bool:
 
 
 def build_fact(warehouse: Warehouse, days: Collection[date] | None = None) -> DataFrame:
-    """The fact rows of the given days, or of all, from the staged tables. Returns are optional."""
+    """The fact rows of the given days, or of all, from the staged tables. Returns are optional.
+
+    For a few days of a large warehouse, the lines and returns are fetched by key before any join,
+    so that the cost follows the size of those days and not that of the history.
+    """
     orders, dimension = warehouse.clean("orders"), warehouse.read("dim_customer_scd")
     if days is not None:
         orders = orders.where(on_days("order_date", days))
     if days:
         dimension = dimension.where(f"valid_from <= DATE '{max(days)}' AND valid_to >= DATE '{min(days)}'")
     headers = facts.order_headers(orders, dimension)
+    lines, returns = warehouse.clean("order_items"), warehouse.returns()
     if days and len(days) <= _FEW_DAYS:
         # Stored first, so that the planner sees how few they are and need not shuffle every line.
         headers = materialize(headers)
-    return facts.sales_fact(warehouse.clean("order_items"), headers, warehouse.clean("products"), warehouse.returns())
+        if warehouse.fct_sales.daily_folders:
+            lines = materialize(rows_with_keys(lines, headers, "order_id"))
+            returns = None if returns is None else rows_with_keys(returns, lines, "order_item_id")
+    return facts.sales_fact(lines, headers, warehouse.clean("products"), returns)
 
 
 def stored_totals(warehouse: Warehouse, days: Collection[date]) -> DataFrame:

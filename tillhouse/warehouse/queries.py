@@ -19,6 +19,7 @@ from tillhouse.functions.numbers import decimals_as_doubles
 from tillhouse.operators.joins import lookup
 from tillhouse.periods import LAST_QUARTER_START, YEAR_END, YEAR_START
 from tillhouse.plans.dimensions import VERSION_ORIGIN
+from tillhouse.plans.facts import AMOUNT_COLUMNS
 from tillhouse.plans.quality import QualityGateError
 from tillhouse.plans.star import Star
 from tillhouse.sources import order_files
@@ -303,7 +304,7 @@ def merge_customer_history(spark: SparkSession, folder: str, cutoff: str = LAST_
 def refresh_mart_months(spark: SparkSession, folder: str, first_new_day: str = "2025-05-20") -> DataFrame:
     """The mart after loading the days from ``first_new_day`` on and recomputing only their months."""
     warehouse, exports = _open(spark, folder)
-    fact = materialize(Star(exports).fact)
+    fact = materialize(Star(exports).fact.drop(*AMOUNT_COLUMNS))
     is_new = F.col("order_date") >= as_day(first_new_day)
     warehouse.fct_sales.replace_days(fact.where(~is_new))
     loading.refresh_mart(warehouse)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.frames import distinct_values
 from tillhouse.operators.validation import REASON
 from tillhouse.plans.cleaning import REPEAT_REASONS, quarantine_records
-from tillhouse.storage.table import Table
+from tillhouse.storage.table import DELTA_ENCODED, Table
 
 # The column that names the delivery in which a row came.
 DELIVERY = "stage_delivery"
@@ -19,6 +19,8 @@ FULL_EXPORT = "export"
 
 _OUTCOME = "stage_outcome"
 _ROW_IDENTITY = [DELIVERY, "src_row"]
+# The column by which the load of a few days finds its rows in each of the large sources.
+_LOOKED_UP_BY = {"orders": "order_date", "order_items": "order_id", "returns": "order_item_id"}
 
 
 class StagingTable:
@@ -31,7 +33,13 @@ class StagingTable:
 
     def __init__(self, spark: SparkSession, root: str, source: str):
         self.source = source
-        self._rows = Table(spark, f"{root}/stg_{source}", {_OUTCOME: "string", DELIVERY: "string"})
+        self._rows = Table(
+            spark,
+            f"{root}/stg_{source}",
+            {_OUTCOME: "string", DELIVERY: "string"},
+            sorted_by=_LOOKED_UP_BY.get(source),
+            options=DELTA_ENCODED,
+        )
         self._displaced = Table(spark, f"{root}/stg_{source}_displaced", {"displaced_by": "string"})
 
     def exists(self) -> bool:

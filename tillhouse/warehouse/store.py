@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.frames import local_frame
 from tillhouse.plans.dimensions import CUSTOMER_COLUMNS
-from tillhouse.plans.facts import FACT_COLUMNS, FACT_SCHEMA
+from tillhouse.plans.facts import AMOUNT_COLUMNS, FACT_COLUMNS, FACT_SCHEMA
 from tillhouse.sources.exports import LAYOUTS
 from tillhouse.storage.filesystem import stored_bytes
 from tillhouse.storage.scratch import scratch_folder
@@ -49,7 +49,7 @@ class Warehouse:
         self.dim_customer_scd = self.table("dim_customer_scd")
         self.dim_product = self.table("dim_product")
         self.dim_date = self.table("dim_date")
-        self.fct_sales = self.daily_table("fct_sales", "order_date")
+        self.fct_sales = self.daily_table("fct_sales", "order_date", AMOUNT_COLUMNS)
         self.sales_monthly = self.table("sales_monthly")
         self.rejects = self.table("rejects", {"source": "string", DELIVERY: "string"})
         self.audit_runs = self.table("audit_runs", {"run_id": "string"})
@@ -66,11 +66,12 @@ class Warehouse:
             self._tables[name] = Table(self.spark, f"{self.root}/{name}", partitions)
         return self._tables[name]
 
-    def daily_table(self, name: str, day: str) -> DailyTable:
+    def daily_table(self, name: str, day: str, derived: Mapping[str, str] | None = None) -> DailyTable:
         """A table under the root that is replaced by the date column ``day``."""
         if name not in self._daily_tables:
-            path = f"{self.root}/{name}"
-            self._daily_tables[name] = DailyTable(self.spark, path, day, daily_folders=self._daily_folders)
+            self._daily_tables[name] = DailyTable(
+                self.spark, f"{self.root}/{name}", day, daily_folders=self._daily_folders, derived=derived
+            )
         return self._daily_tables[name]
 
     def raw(self, source: str) -> Table:
