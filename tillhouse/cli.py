@@ -16,10 +16,11 @@ from tillhouse.plans.quality import QualityGateError, enforce
 from tillhouse.reports import queries as reports
 from tillhouse.session import build_session
 from tillhouse.sources.csv_exports import open_csv_exports
+from tillhouse.sources.exports import Exports
 from tillhouse.storage.scratch import materialize, scratch_scope
 from tillhouse.streaming import loads, monitors
 from tillhouse.streaming.batches import Inbox
-from tillhouse.warehouse import ad_hoc, curation, loading, repairs, runs, supervision
+from tillhouse.warehouse import ad_hoc, curation, deliveries, loading, repairs, runs, supervision
 from tillhouse.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
@@ -54,13 +55,16 @@ def _report(args: Namespace, results: Mapping[str, DataFrame]) -> None:
             rows.show(_PREVIEW_ROWS, truncate=False)
 
 
-def _csv_options(args: Namespace) -> dict[str, bool]:
-    return {"multiline": not args.single_line, "free_form_dates": args.free_form_dates}
+def _exports(warehouse: Warehouse, args: Namespace) -> Exports:
+    """The six sources. CSV is first extracted into raw tables, while Parquet is read where it lies."""
+    if args.parquet:
+        return Exports.from_parquet(warehouse.spark, args.sources)
+    return curation.extract(warehouse, args.sources, multiline=not args.single_line)
 
 
 def _curate(warehouse: Warehouse, args: Namespace) -> None:
-    """Clean the six CSV sources and publish the dimensions and the quarantine."""
-    curation.curate_csv(warehouse, args.sources, **_csv_options(args))
+    """Clean the six sources and publish the dimensions and the quarantine."""
+    curation.curate(warehouse, _exports(warehouse, args), free_form_dates=args.free_form_dates)
     _report(args, {"rejects": supervision.reject_report(warehouse)})
 
 
@@ -86,13 +90,14 @@ def _mart(warehouse: Warehouse, args: Namespace) -> None:
 
 def _rebuild(warehouse: Warehouse, args: Namespace) -> None:
     """Curate, load a range of days, build the mart, check the fact and report the KPIs."""
-    runs.rebuild(warehouse, args.sources, args.first, args.last, **_csv_options(args))
+    options = {"multiline": not args.single_line, "free_form_dates": args.free_form_dates}
+    runs.rebuild(warehouse, args.sources, args.first, args.last, **options)
     _kpis(warehouse, args)
 
 
 def _catch_up(warehouse: Warehouse, args: Namespace) -> None:
-    """Curate newer CSV sources, reload the days that they change and repair shifted customer keys."""
-    exports = curation.extract(warehouse, args.sources, multiline=not args.single_line)
+    """Curate newer sources, reload the days that they change and repair shifted customer keys."""
+    exports = _exports(warehouse, args)
     _report(args, {"reloaded_days": repairs.catch_up(warehouse, exports, free_form_dates=args.free_form_dates)})
     _report(args, {"rekeyed_months": repairs.rekey_fact(warehouse)})
 
@@ -104,6 +109,12 @@ def _fix_orders(warehouse: Warehouse, args: Namespace) -> None:
     _report(args, {"reloaded_days": reloaded})
 
 
+def _order_files(warehouse: Warehouse, args: Namespace) -> None:
+    """Stage the partner files of orders that pass the check, and report the refused ones."""
+    deliveries.stage_order_files(warehouse, warehouse.spark.read.parquet(args.files))
+    _report(args, {"refused_files": deliveries.refused_order_files(warehouse).read()})
+
+
 def _gate(warehouse: Warehouse, args: Namespace) -> None:
     """Check the stored fact, and fail if any check does."""
     checks = materialize(supervision.gate_report(warehouse))
@@ -151,6 +162,9 @@ def _parser() -> argparse.ArgumentParser:
     csv.add_argument("--single-line", action="store_true", help="promise that no value holds a line break")
     csv.add_argument("--free-form-dates", action="store_true", help="also accept dates such as 5 Jul 2024")
 
+    parquet = argparse.ArgumentParser(add_help=False)
+    parquet.add_argument("--parquet", action="store_true", help="read <source>_raw.parquet, which has a src_row")
+
     day = argparse.ArgumentParser(add_help=False)
     day.add_argument("day", type=as_day, help="YYYY-MM-DD")
 
@@ -166,7 +180,7 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command("curate", _curate, csv)
+    command("curate", _curate, csv, parquet)
     daily = command("daily", _daily, day)
     daily.add_argument("--month-only", action="store_true", help="refresh and check only the month of the day")
     command("load", _load, day)
@@ -175,8 +189,9 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--days-per-step", type=int, help="store and audit this many days at a time")
     command("mart", _mart).add_argument("months", nargs="*", help="YYYY-MM")
     command("rebuild", _rebuild, csv, period)
-    command("catch-up", _catch_up, csv)
+    command("catch-up", _catch_up, csv, parquet)
     command("fix-orders", _fix_orders, csv)
+    command("order-files", _order_files).add_argument("files", help="Parquet with file_id, file_name and content")
     command("gate", _gate)
     command("status", _status)
     command("kpis", _kpis)

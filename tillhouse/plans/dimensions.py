@@ -112,7 +112,8 @@ def merge_history(stored: DataFrame, customers: DataFrame, changes: DataFrame, t
         semi_join(changes, touched, "customer_id"),
     )
     highest = stored.agg(F.max("customer_sk")).first()[0] or 0
-    stored_keys = stored.selectExpr(*VERSION_ORIGIN, "customer_sk AS stored_sk")
+    stale = semi_join(stored, touched, "customer_id", match_nulls=True)
+    stored_keys = stale.selectExpr(*VERSION_ORIGIN, "customer_sk AS stored_sk")
     keyed = rebuilt.join(stored_keys, list(VERSION_ORIGIN), "left")
     keyed = keyed.withColumn("customer_sk", F.coalesce("stored_sk", F.col("customer_sk") + highest))
     return replace_keys(stored, keyed.drop("stored_sk"), "customer_id", stale=touched)

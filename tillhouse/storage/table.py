@@ -20,10 +20,6 @@ _EDITION, _CURRENT = "table_edition", "current"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _MONTH = "year_month"
 
-# Writer options for tables of ids that count upwards, which delta encoding stores in half the space.
-# They are not meant for decimals of more than 18 digits.
-DELTA_ENCODED = {"parquet.writer.version": "v2", "parquet.enable.dictionary#src_row": "false"}
-
 
 class Table:
     """A table at ``path``, partitioned by the given columns (name to SQL type).

@@ -7,19 +7,21 @@ has a watermark, because no row is ever too late to count.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.text import missing_as_null
-from tillhouse.operators.joins import replace_keys
 from tillhouse.sources.exports import LAYOUTS
-from tillhouse.storage.scratch import materialize, scratch_scope
+from tillhouse.storage.scratch import scratch_scope
 from tillhouse.storage.table import Table
 from tillhouse.warehouse.store import Warehouse
 
+_FEWEST_STATE_PARTITIONS = 4
+_CORES_PER_STATE_PARTITION = 32
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -60,15 +62,18 @@ def start_batches(
     return writer.trigger(**trigger).option("checkpointLocation", f"{warehouse.root}/_checkpoints/{job}").start()
 
 
-def start_upserts(
-    warehouse: Warehouse, inbox: Inbox, job: str, aggregate: DataFrame, table: Table, keys: Sequence[str]
-) -> StreamingQuery:
-    """Keep ``table`` equal to a streaming aggregate, by upserting the groups each batch changes."""
+def small_state_session(spark: SparkSession) -> SparkSession:
+    """A sibling session for a streaming aggregate with few groups.
+
+    Every shuffle partition commits a state file in every batch, and their number is fixed when a
+    stream first starts. The thousands that suit the batch jobs would nearly all be empty here.
+    """
+    session = spark.newSession()
+    partitions = max(_FEWEST_STATE_PARTITIONS, spark.sparkContext.defaultParallelism // _CORES_PER_STATE_PARTITION)
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    return session
 
-    def upsert(changed: DataFrame, batch_name: str) -> None:
-        if table.exists():
-            # Stored first, because reading the batch twice would update the state twice.
-            changed = replace_keys(table.read(), materialize(changed), keys)
-        table.replace(changed)
 
-    return start_batches(warehouse, inbox, job, aggregate, upsert, output_mode="update")
+def start_aggregate(warehouse: Warehouse, inbox: Inbox, job: str, aggregate: DataFrame, table: Table) -> StreamingQuery:
+    """Keep ``table`` equal to a streaming aggregate whose groups grow with the calendar, not with the rows."""
+    return start_batches(warehouse, inbox, job, aggregate, lambda rows, _: table.replace(rows), output_mode="complete")

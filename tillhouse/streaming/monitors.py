@@ -16,7 +16,7 @@ from tillhouse.operators.validation import REASON, kept
 from tillhouse.plans import cleaning
 from tillhouse.plans.facts import COMPLETED
 from tillhouse.storage.table import DailyTable, Table
-from tillhouse.streaming.batches import Inbox, start_batches, start_upserts
+from tillhouse.streaming.batches import Inbox, small_state_session, start_aggregate, start_batches
 from tillhouse.warehouse.store import Warehouse
 
 LATE_AFTER_DAYS = 2
@@ -40,15 +40,14 @@ def start_daily_orders(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
 
     The state holds one entry per day and channel, however many orders arrive.
     """
-    orders = kept(cleaning.check_orders(inbox.read(warehouse.spark, "orders")))
-    keys = ("order_date", "channel")
-    counts = orders.groupBy(*keys).agg(
+    orders = kept(cleaning.check_orders(inbox.read(small_state_session(warehouse.spark), "orders")))
+    counts = orders.groupBy("order_date", "channel").agg(
         F.expr("count(*) AS order_rows"),
         F.expr(f"count_if({COMPLETED}) AS completed_rows"),
         F.expr(f"count_if(datediff(date(received_at), order_date) >= {LATE_AFTER_DAYS}) AS late_rows"),
     )
     rates = counts.withColumn("completion_rate", F.expr("completed_rows / order_rows"))
-    return start_upserts(warehouse, inbox, "daily_orders", rates, daily_orders_table(warehouse), keys)
+    return start_aggregate(warehouse, inbox, "daily_orders", rates, daily_orders_table(warehouse))
 
 
 def reject_rates_table(warehouse: Warehouse) -> Table:
@@ -58,8 +57,9 @@ def reject_rates_table(warehouse: Warehouse) -> Table:
 
 def start_reject_monitor(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     """Track the share of rejected changes, products and orders over seven-day sliding windows."""
+    spark = small_state_session(warehouse.spark)
     verdicts = union_all(
-        check(inbox.read(warehouse.spark, source)).select(F.lit(source).alias("source"), "received_at", REASON)
+        check(inbox.read(spark, source)).select(F.lit(source).alias("source"), "received_at", REASON)
         for source, check in _ROW_CHECKS.items()
     )
     counts = verdicts.groupBy("source", F.window("received_at", "7 days", "1 day")).agg(
@@ -72,8 +72,7 @@ def start_reject_monitor(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
         "rejected_rows",
         "rejected_rows / received_rows AS rejected_share",
     )
-    keys = ("source", "period_start")
-    return start_upserts(warehouse, inbox, "reject_monitor", rates, reject_rates_table(warehouse), keys)
+    return start_aggregate(warehouse, inbox, "reject_monitor", rates, reject_rates_table(warehouse))
 
 
 def line_match_table(warehouse: Warehouse) -> DailyTable:

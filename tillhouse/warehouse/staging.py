@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.frames import distinct_values
 from tillhouse.operators.validation import REASON
 from tillhouse.plans.cleaning import REPEAT_REASONS, quarantine_records
-from tillhouse.storage.table import DELTA_ENCODED, Table
+from tillhouse.storage.table import Table
 
 # The column that names the delivery in which a row came.
 DELIVERY = "stage_delivery"
@@ -21,6 +21,11 @@ _OUTCOME = "stage_outcome"
 _ROW_IDENTITY = [DELIVERY, "src_row"]
 # The column by which the load of a few days finds its rows in each of the large sources.
 _LOOKED_UP_BY = {"orders": "order_date", "order_items": "order_id", "returns": "order_item_id"}
+# Positions and ids count upwards. Storing their differences halves the files, and a dictionary would only overflow.
+_DELTA_ENCODED = {
+    "parquet.writer.version": "v2",
+    **{f"parquet.enable.dictionary#{name}": "false" for name in ("src_row", "order_id", "order_item_id", "return_id")},
+}
 
 
 class StagingTable:
@@ -29,16 +34,18 @@ class StagingTable:
     Clean and rejected rows are written in one pass, and reading either does not scan the other.
     A row that turns out to repeat a row of another delivery is not rewritten. It is listed in a
     small side table of displaced rows, which every read applies.
+
+    ``sorted_files`` spends a sort on each write, so that the load of a few days can skip most pages.
     """
 
-    def __init__(self, spark: SparkSession, root: str, source: str):
+    def __init__(self, spark: SparkSession, root: str, source: str, *, sorted_files: bool):
         self.source = source
         self._rows = Table(
             spark,
             f"{root}/stg_{source}",
             {_OUTCOME: "string", DELIVERY: "string"},
-            sorted_by=_LOOKED_UP_BY.get(source),
-            options=DELTA_ENCODED,
+            sorted_by=_LOOKED_UP_BY.get(source) if sorted_files else None,
+            options=_DELTA_ENCODED,
         )
         self._displaced = Table(spark, f"{root}/stg_{source}_displaced", {"displaced_by": "string"})
 

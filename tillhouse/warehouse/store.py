@@ -36,7 +36,8 @@ DAILY_FOLDERS_FROM_BYTES = 8 * 2**30
 class Warehouse:
     """The tables under one root folder, on any file system that all executors share.
 
-    ``daily_folders`` chooses the layout of tables that are loaded by day; see ``DailyTable``.
+    ``daily_folders`` is the layout for large data: one partition per day (see ``DailyTable``) and
+    staged files sorted for the loads. A small warehouse is faster without either.
     """
 
     def __init__(self, spark: SparkSession, root: str, *, daily_folders: bool = True):
@@ -45,7 +46,6 @@ class Warehouse:
         self._daily_folders = daily_folders
         self._tables: dict[str, Table] = {}
         self._daily_tables: dict[str, DailyTable] = {}
-        self._staging = {source: StagingTable(spark, self.root, source) for source in LAYOUTS}
         self.dim_customer_scd = self.table("dim_customer_scd")
         self.dim_product = self.table("dim_product")
         self.dim_date = self.table("dim_date")
@@ -53,6 +53,10 @@ class Warehouse:
         self.sales_monthly = self.table("sales_monthly")
         self.rejects = self.table("rejects", {"source": "string", DELIVERY: "string"})
         self.audit_runs = self.table("audit_runs", {"run_id": "string"})
+        self._staging = {
+            source: StagingTable(spark, self.root, source, sorted_files=self.fct_sales.daily_folders)
+            for source in LAYOUTS
+        }
 
     @classmethod
     def temporary(cls, spark: SparkSession, export_folder: str) -> Warehouse:
