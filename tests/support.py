@@ -25,6 +25,13 @@ _SPARK_TYPES = {
 
 # Settings under which a few rows are spread over many tasks and joined by shuffle, as large tables are.
 AS_IF_LARGE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+# Settings under which adaptive execution splits a hot key of a few thousand rows, if the plan allows it.
+SPLIT_SMALL_HOT_KEYS = {
+    "spark.sql.shuffle.partitions": "40",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
 
 
 class Result(NamedTuple):

@@ -8,7 +8,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import final_plan, rows_of, session_settings
+from tests.support import SPLIT_SMALL_HOT_KEYS, final_plan, rows_of, session_settings
 from tillhouse.frames import local_frame
 from tillhouse.operators import joins, ordering, validation
 from tillhouse.operators.components import connected_components
@@ -62,13 +62,7 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark):
     numbers = spark.range(0, 60_000, numPartitions=8)
     rows = numbers.selectExpr("IF(id % 3 = 0, 0, id) AS key", "sha1(string(id)) AS text")
     table = spark.range(60_000).groupBy(F.col("id").alias("key")).count()
-    tiny_thresholds = {
-        "spark.sql.shuffle.partitions": "40",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    with session_settings(spark, tiny_thresholds):
+    with session_settings(spark, SPLIT_SMALL_HOT_KEYS):
         totals = joins.lookup(rows, table, "key").groupBy("key").agg(F.max("text").alias("text"), F.sum("count"))
         assert "skew=true" in final_plan(totals.where("text < '001'"))
 

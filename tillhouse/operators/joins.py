@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from zlib import crc32
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +18,9 @@ def _as_list(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
-def _hash_of(keys: Iterable[str]) -> str:
+def _hash_of(keys: Iterable[str], seed: int) -> str:
     # As text, so that an int and a bigint of the same value hash alike.
-    return "xxhash64(" + ", ".join(f"string({key})" for key in keys) + ")"
+    return f"xxhash64({seed}, " + ", ".join(f"string({key})" for key in keys) + ")"
 
 
 def _distinct_keys(rows: DataFrame, keys: str | Sequence[str]) -> DataFrame:
@@ -38,14 +39,16 @@ def lookup(
     """Join ``table`` to ``rows`` on equally named keys and an optional SQL ``condition``.
 
     Spark splits a skewed join only if both sides come straight from a shuffle and nothing
-    downstream counts on the join's partitioning. An aggregate on the same key, before or after,
-    breaks that without notice. Here a hash of the keys leads the join condition. No aggregate shares
-    that partitioning, so the join always qualifies, and its sort compares numbers instead of ids
-    with a long common prefix. Null keys match only with ``match_nulls``.
+    downstream counts on the join's partitioning. An aggregate or another join on the same key,
+    before or after, breaks that without notice. Here a hash of the keys leads the join condition,
+    seeded by the column names of both sides. No neighbouring step shares that partitioning, so the
+    join qualifies, and its sort compares numbers instead of ids with a long common prefix.
+    Null keys match only with ``match_nulls``.
     """
     renamed = {key: f"_other_{key}" for key in _as_list(keys)}
     equals = "<=>" if match_nulls else "="
-    terms = [f"{_hash_of(renamed)} = {_hash_of(renamed.values())}"]
+    seed = crc32(repr((rows.columns, table.columns, how)).encode())
+    terms = [f"{_hash_of(renamed, seed)} = {_hash_of(renamed.values(), seed)}"]
     terms += [f"{key} {equals} {other}" for key, other in renamed.items()]
     if condition:
         terms.append(f"({condition})")
