@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import SPLIT_SMALL_HOT_KEYS, final_plan, rows_of, session_settings
 from tillhouse.frames import local_frame
-from tillhouse.operators import joins, ordering, validation
+from tillhouse.operators import cooccurrence, joins, ordering, validation
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.cooccurrence import top_companions
 from tillhouse.operators.distribution import delay_distribution
@@ -149,8 +149,13 @@ def test_components_follow_long_chains_and_hubs(spark):
     assert rows_of(connected_components(local_frame(spark, edges, "a bigint, b bigint"))) == sorted(expected.items())
 
 
-@pytest.mark.parametrize(("large_basket", "min_shared"), [(1000, 2), (5, 2), (1, 1), (5, 3)])
-def test_top_companions_are_exact_whichever_baskets_count_as_large(spark, large_basket, min_shared):
+@pytest.mark.parametrize(
+    ("large_basket", "most_large", "min_shared"), [(1000, 100, 2), (5, 100, 2), (1, 100, 1), (5, 100, 3), (3, 2, 2)]
+)
+def test_top_companions_are_exact_whichever_baskets_count_as_large(
+    spark, monkeypatch, large_basket, most_large, min_shared
+):
+    monkeypatch.setattr(cooccurrence, "MOST_LARGE_BASKETS", most_large)
     random = Random(4)
     items = [f"p{number:02}" for number in range(40)]
     baskets = [random.sample(items, size) for size in [1, 2, 2, 3, 4, 5] * 10 + [8, 12, 25, 40]]

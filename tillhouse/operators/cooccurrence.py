@@ -1,12 +1,15 @@
 """Exact top companions of each item across baskets, even if some baskets hold most of the items.
 
-Listing the pairs of a basket is quadratic in its size, so only baskets up to a fixed size are
-expanded. The larger ones are still counted exactly, by three facts:
+Listing the pairs of a basket is quadratic in its size, so the largest baskets are not expanded.
+They are still counted exactly, by three facts:
 
 * A pair's count from large baskets is the overlap of its items' lists of large baskets.
 * Items with the same list are interchangeable, so only the first few of them can reach a top list.
 * Two lists that overlap in n baskets meet before the last n - 1 of either (prefix filtering), so
   the very largest basket of an item is never searched.
+
+Only a fixed number of baskets counts as large, which bounds the list of a best-seller. Any other
+basket is either small or holds a tiny share of the rows. The result never depends on either limit.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from tillhouse.operators.joins import anti_join, lookup
 from tillhouse.storage.scratch import materialize
 
 LARGE_BASKET = 500
+MOST_LARGE_BASKETS = 1000
 
 
 def top_companions(members: DataFrame, top: int, min_shared: int, large_basket: int = LARGE_BASKET) -> DataFrame:
@@ -27,7 +31,8 @@ def top_companions(members: DataFrame, top: int, min_shared: int, large_basket:
     ``item``, ``companion``, ``shared`` and ``rank``; ties go to the lower companion.
     """
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    large = materialize(sizes.where(F.col("size") > large_basket))
+    largest_first = sizes.where(F.col("size") > large_basket).orderBy(F.desc("size"), "basket")
+    large = materialize(largest_first.limit(MOST_LARGE_BASKETS))
     if large.isEmpty():
         pairs = _both_ways(_small_basket_pairs(members).where(F.col("shared") >= min_shared))
     else:
@@ -51,10 +56,8 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
 
 
 def _small_basket_pairs(members: DataFrame) -> DataFrame:
-    baskets = members.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
-    pairs = baskets.selectExpr("items", "posexplode(items) AS (place, item)").selectExpr(
-        "item", "explode(slice(items, place + 2, size(items))) AS companion"
-    )
+    companions = members.withColumnRenamed("item", "companion")
+    pairs = lookup(members, companions, "basket", "inner", condition="item < companion")
     return pairs.groupBy("item", "companion").agg(F.count("*").alias("shared"))
 
 
