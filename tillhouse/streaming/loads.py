@@ -74,7 +74,7 @@ def sold_lines_table(warehouse: Warehouse) -> Table:
 def prepare_returns_mart(warehouse: Warehouse) -> None:
     """Store the sold lines and a mart of them. Run it again when orders, lines or products change."""
     headers = facts.order_headers(warehouse.clean("orders"))
-    lines = facts.sold_lines(warehouse.clean("order_items"), headers, warehouse.clean("products"))
+    lines = facts.sold_lines(warehouse.clean("order_items").hint("merge"), headers, warehouse.clean("products"))
     columns = ("order_item_id", "order_date", "quantity", "unit_price", "discount_pct", "unit_cost")
     monthly = lines.select(*columns, year_month("order_date").alias("year_month"))
     table = sold_lines_table(warehouse)

@@ -52,6 +52,9 @@ def build_fact(warehouse: Warehouse, days: Collection[date] | None = None) -> Da
         if warehouse.fct_sales.daily_folders:
             lines = materialize(rows_with_keys(lines, headers, "order_id"))
             returns = None if returns is None else rows_with_keys(returns, lines, "order_item_id")
+    else:
+        # Staged lines compress so well that Spark would broadcast millions of them if left to choose.
+        lines = lines.hint("merge")
     return facts.sales_fact(lines, headers, warehouse.clean("products"), returns)
 
 

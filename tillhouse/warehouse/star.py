@@ -74,7 +74,7 @@ class StoredStar(Star):
     def flagged_sales(self) -> DataFrame:
         """The stored fact lacks the flags, so these rows come from the staged tables, for all days."""
         headers = facts.order_headers(self.clean("orders"))
-        lines = facts.sold_lines(self.clean("order_items"), headers, self.clean("products"))
+        lines = facts.sold_lines(self.clean("order_items").hint("merge"), headers, self.clean("products"))
         return facts.with_amounts(facts.with_claims(lines, self._warehouse.returns()))
 
 
