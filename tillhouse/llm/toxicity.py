@@ -33,9 +33,14 @@ _SENTENCE_MARKS = list(b".!?")
 _FILTER_BITS = 20
 # A cue must be this many times as common among toxic examples as among clean ones.
 _LEAST_LIFT = 3
-_STEPS, _STEP_SIZE, _MOMENTUM, _SCALE_MEMORY = 500, 0.2, 0.9, 0.99
-# The log odds of a sentence before anything is learned.
-_UNTRAINED_BIAS = -20.0
+_STEPS, _STEP_SIZE, _MOMENTUM, _SCALE_MEMORY = 500, 0.3, 0.9, 0.99
+# The log odds of a sentence without cues. It takes 100,000 of them to make a document suspect.
+_BIAS = -12.0
+# The chance of a toxic label that no sentence explains, so that the fit need not invent a cause.
+_LEAK = 0.02
+# The share of a toxic example's sentences that each step hides. Otherwise the first few insults
+# would explain every example, and the others would never be learned.
+_DROPOUT = 0.65
 
 
 class ToxicityModel(NamedTuple):
@@ -53,7 +58,7 @@ def fit_toxicity(
     examples_per_class: int = 20_000,
     longest_example: int = 250_000,
     most_cues: int = 20_000,
-    sparsity: float = 0.2,
+    sparsity: float = 0.05,
 ) -> ToxicityModel:
     """Learn a sentence model from ``labels``, which has a ``doc_id`` and a ``label``, 1 being toxic.
 
@@ -182,33 +187,34 @@ def _fit_noisy_or(cues: np.ndarray, bags: pa.Table, sparsity: float) -> Toxicity
     """Maximise the likelihood of the documents' labels by Adam steps, keeping weights at 0 or above."""
     toxic, weight, sentences = (bags[name].to_numpy() for name in ("label", "weight", "bag.sentences"))
     if not toxic.any():
-        return ToxicityModel(cues[:0], np.zeros(0), _UNTRAINED_BIAS)
+        return ToxicityModel(cues[:0], np.zeros(0), _BIAS)
     hit_cue = pc.list_flatten(bags["bag.cue"]).to_numpy().astype(np.int64)
     hit_bag = np.repeat(np.arange(len(bags)), pc.list_value_length(bags["bag.cue"]).to_numpy())
     opens = changes(hit_bag) | changes(pc.list_flatten(bags["bag.sentence"]).to_numpy())
     hit_sentence, bag_of = np.cumsum(opens) - 1, hit_bag[opens]
     # Sentences without a cue all have the same chance, so a bag needs only their number.
     plain = sentences - np.bincount(bag_of, minlength=len(bags))
+    chance_shown = np.where(toxic[bag_of], 1 - _DROPOUT, 1)
+    random = np.random.default_rng(0)
 
     def gradient(weights: np.ndarray, bias: float) -> np.ndarray:
-        logits = bias + np.bincount(hit_sentence, weights[hit_cue], len(bag_of))
-        hazard = np.bincount(bag_of, softplus(logits), len(bags)) + plain * softplus(bias)
+        shown = random.random(len(bag_of)) < chance_shown
+        hazards = softplus(bias + shown * np.bincount(hit_sentence, weights[hit_cue], len(bag_of)))
+        hazard = np.bincount(bag_of, hazards, len(bags)) + plain * softplus(bias) + _LEAK
         pull = weight * np.where(toxic, np.exp(-hazard) / np.expm1(-hazard), 1)
-        by_sentence = pull[bag_of] * sigmoid(logits)
-        by_cue = np.bincount(hit_cue, by_sentence[hit_sentence], len(cues)) + sparsity
-        return np.append(by_cue, by_sentence.sum() + (pull * plain).sum() * sigmoid(bias))
+        by_sentence = shown * pull[bag_of] * -np.expm1(-hazards)
+        return np.bincount(hit_cue, by_sentence[hit_sentence], len(cues)) + sparsity
 
-    values = np.append(np.zeros(len(cues)), np.log((weight * toxic).sum() / (weight * sentences).sum()))
-    velocity, scale = np.zeros_like(values), np.zeros_like(values)
+    # The bias starts at the base rate, where cues get a gradient, and falls as they take over.
+    base_rate = np.log((weight * toxic).sum() / (weight * sentences).sum())
+    weights, velocity, scale = np.zeros((3, len(cues)))
     for step in range(1, _STEPS + 1):
-        slope = gradient(values[:-1], values[-1])
+        slope = gradient(weights, np.interp(step, [0, _STEPS / 2], [base_rate, _BIAS]))
         velocity += (1 - _MOMENTUM) * (slope - velocity)
         scale += (1 - _SCALE_MEMORY) * (slope**2 - scale)
         # The 1 slows cues with little evidence, so that common ones get to explain a document first.
-        values -= _STEP_SIZE * velocity / (np.sqrt(scale / (1 - _SCALE_MEMORY**step)) + 1)
-        values[:-1] = values[:-1].clip(min=0)
-    used = values[:-1] > 0
-    return ToxicityModel(cues[used], values[:-1][used], float(values[-1]))
+        weights = (weights - _STEP_SIZE * velocity / (np.sqrt(scale / (1 - _SCALE_MEMORY**step)) + 1)).clip(min=0)
+    return ToxicityModel(cues[weights > 0], weights[weights > 0], _BIAS)
 
 
 def _verdict(model: ToxicityModel, threshold: float) -> Column:
