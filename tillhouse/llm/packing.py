@@ -8,7 +8,7 @@ number of pieces of each length, of which there are no more than a sequence has
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -60,14 +60,18 @@ def cut_pieces(docs: DataFrame, tokenizer: Path | str, *, end_id: int, capacity:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, schema)
 
 
-def pack_pieces(pieces: DataFrame, *, capacity: int = 1024, groups: int = 200, small_share: float = 1 / 16) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, *, capacity: int = 1024, groups: int = 200, small_shares: Sequence[float] = (0.25, 0.4)
+) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces, using few sequences of ``capacity`` tokens.
 
     ``pieces`` needs ``doc_id``, ``piece`` and a ``length`` from 1 to the capacity. Its other columns
-    pass through, apart from the two that are added. Pieces above ``small_share`` of the capacity are
-    rounded up within ``groups`` groups, which wastes about one part in twice that many before the small
-    ones fill the gaps. Sequences and offsets count from 0 without gaps. Equal lengths go by id and
-    piece, and a repeated piece gets a place for each of its rows.
+    pass through, apart from the two that are added. Pieces above a small share of the capacity are
+    rounded up within ``groups`` groups, and the others fill the gaps. Which share packs best depends on
+    the lengths, so a plan is made for each of ``small_shares`` and the one with the fewest sequences runs.
+
+    Sequences and offsets count from 0 without gaps. Equal lengths go by id and piece, and a repeated
+    piece gets a place for each of its rows.
     """
     row = F.struct(*map(quoted, pieces.drop("sequence_id", "offset").columns))
     # The last column tells repeated rows apart, so that they too can be spread over tasks.
@@ -76,8 +80,8 @@ def pack_pieces(pieces: DataFrame, *, capacity: int = 1024, groups: int = 200, s
     sizes = histogram(items.select(F.when(F.col("size").between(1, capacity), F.col("size")).otherwise(0).alias("size")))
     if sizes and not sizes[-1][0]:
         raise ValueError(f"{sizes[-1][1]} pieces have no length from 1 to {capacity}")
-    packing = plan_packing(sizes, capacity, groups, int(capacity * small_share))
-    placed = carry_out(packing, items, "row.doc_id", "row.piece", "tie")
+    plans = (plan_packing(sizes, capacity, groups, int(capacity * share)) for share in small_shares)
+    placed = carry_out(min(plans, key=lambda plan: plan.bins), items, "row.doc_id", "row.piece", "tie")
     return placed.select("row.*", F.col("bin").alias("sequence_id"), "offset")
 
 
