@@ -28,7 +28,7 @@ from tillhouse.llm.words import LETTERS_AND_DIGITS, Words, changes, mix
 # A word's cues are the word itself and its first bytes, which it shares with its inflections.
 _STEM_BYTES = (5, 7)
 # Punctuation and spaces outside ASCII: Latin-1, the general block, and CJK.
-_WIDE_PUNCTUATION = re.compile("[ -¿ -⁯　-〿]")
+_WIDE_PUNCTUATION = re.compile("[\xa0-\xbf\u2000-\u206f\u3000-\u303f]")
 _SENTENCE_MARKS = list(b".!?")
 _FILTER_BITS = 20
 # A cue must be this many times as common among toxic examples as among clean ones.
