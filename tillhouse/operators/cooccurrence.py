@@ -1,15 +1,12 @@
 """Exact top companions of each item across baskets, even if some baskets hold most of the items.
 
-Listing the pairs of a basket is quadratic in its size, so the largest baskets are not expanded.
-They are still counted exactly, by three facts:
+The pairs of a basket grow with the square of its size. Three things keep that in hand, and none
+changes a count:
 
-* A pair's count from large baskets is the overlap of its items' lists of large baskets.
-* Items with the same list are interchangeable, so only the first few of them can reach a top list.
-* Two lists that overlap in n baskets meet before the last n - 1 of either (prefix filtering), so
-  the very largest basket of an item is never searched.
-
-Only a fixed number of baskets counts as large, which bounds the list of a best-seller. Any other
-basket is either small or holds a tiny share of the rows. The result never depends on either limit.
+* An item in fewer baskets than a pair needs is dropped first.
+* A pair that needs n baskets also meets outside the n - 1 largest. These are not expanded; each
+  item carries a bit for being in them, and a pair found elsewhere adds the bits that it shares.
+* Every other basket is cut into blocks, and each pair of blocks is expanded in a task of its own.
 """
 
 from __future__ import annotations
@@ -17,78 +14,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import anti_join, lookup
+from tillhouse.operators.joins import lookup
 from tillhouse.storage.scratch import materialize
 
-LARGE_BASKET = 500
-MOST_LARGE_BASKETS = 1000
+# As many baskets as a positive bigint has bits.
+_MOST_SET_ASIDE = 63
 
 
-def top_companions(members: DataFrame, top: int, min_shared: int, large_basket: int = LARGE_BASKET) -> DataFrame:
+def top_companions(members: DataFrame, top: int, min_shared: int, block_items: int = 250) -> DataFrame:
     """Rank for each ``item`` the ``top`` companions that share at least ``min_shared`` baskets.
 
-    ``members`` holds distinct (``basket``, ``item``) rows and is read several times. The result has
-    ``item``, ``companion``, ``shared`` and ``rank``; ties go to the lower companion.
+    ``members`` holds distinct (``basket``, ``item``) rows without nulls and is read several times. The
+    result has ``item``, ``companion``, ``shared`` and ``rank``; ties go to the lower companion.
     """
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    largest_first = sizes.where(F.col("size") > large_basket).orderBy(F.desc("size"), "basket")
-    large = materialize(largest_first.limit(MOST_LARGE_BASKETS))
-    if large.isEmpty():
-        pairs = _both_ways(_small_basket_pairs(members).where(F.col("shared") >= min_shared))
-    else:
-        lists = _large_basket_lists(members, large)
-        met = _add_overlap(_small_basket_pairs(anti_join(members, large, "basket")), lists)
-        candidates = _both_ways(met.where(F.col("shared") >= min_shared)).unionByName(
-            _large_basket_companions(lists, top, min_shared)
-        )
-        pairs = candidates.groupBy("item", "companion").agg(F.max("shared").alias("shared"))
-    return _best(pairs, "item", top)
-
-
-def _best(pairs: DataFrame, owner: str, top: int) -> DataFrame:
-    # Spark applies this limit before the shuffle too, so a popular owner does not flood a task.
-    order = Window.partitionBy(owner).orderBy(F.desc("shared"), "companion")
-    return pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
-
-
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    return pairs.selectExpr("stack(2, item, companion, companion, item) AS (item, companion)", "shared")
-
-
-def _small_basket_pairs(members: DataFrame) -> DataFrame:
-    companions = members.withColumnRenamed("item", "companion")
-    pairs = lookup(members, companions, "basket", "inner", condition="item < companion")
-    return pairs.groupBy("item", "companion").agg(F.count("*").alias("shared"))
-
-
-def _large_basket_lists(members: DataFrame, large: DataFrame) -> DataFrame:
-    """For each item, the large baskets that hold it, smallest first."""
-    listed = lookup(members, large, "basket", "inner").groupBy("item")
-    return materialize(listed.agg(F.expr("sort_array(collect_list((size, basket))).basket AS baskets")))
-
-
-def _add_overlap(pairs: DataFrame, lists: DataFrame) -> DataFrame:
-    both = lookup(lookup(pairs, lists, "item"), lists.toDF("companion", "other_baskets"), "companion")
-    overlap = "coalesce(array_size(array_intersect(baskets, other_baskets)), 0)"
-    return both.selectExpr("item", "companion", f"shared + {overlap} AS shared")
-
-
-def _large_basket_companions(lists: DataFrame, top: int, min_shared: int) -> DataFrame:
-    """The best companions of each item if only large baskets counted."""
-    eligible = lists.where(F.size("baskets") >= min_shared)
-    # One more than the top, because an item is a member of its own class.
-    in_class = F.row_number().over(Window.partitionBy("baskets").orderBy("item"))
-    leaders = eligible.withColumn("place", in_class).where(F.col("place") <= top + 1)
-    classes = leaders.groupBy("baskets").agg(F.sort_array(F.collect_list("item")).alias("leaders"))
-    prefix = f"explode(slice(baskets, 1, size(baskets) - {min_shared} + 1)) AS basket"
-    meetings = lookup(
-        classes.selectExpr("baskets", prefix),
-        classes.selectExpr("baskets AS other_baskets", "leaders", prefix),
+    sizes = members.groupBy("basket").count().orderBy(F.desc("count"), "basket")
+    largest = [row.basket for row in sizes.take(min(min_shared - 1, _MOST_SET_ASIDE))]
+    bit = sum(((F.col("basket") == basket).cast("long") * (1 << place) for place, basket in enumerate(largest)), F.lit(0))
+    items = members.groupBy("item").agg(F.count("*").alias("baskets"), F.bit_or(bit).alias("in_largest"))
+    common = items.where(F.col("baskets") >= min_shared).drop("baskets")
+    expanded = materialize(lookup(members.where(bit == 0), common, "item", "inner"))
+
+    met = basket_pairs(expanded, block_items).groupBy("a.item", F.col("b.item").alias("companion"))
+    pairs = met.agg(F.expr("count(*) + max(bit_count(a.in_largest & b.in_largest)) AS shared"))
+    both_ways = pairs.where(F.col("shared") >= min_shared).selectExpr(
+        "stack(2, item, companion, companion, item) AS (item, companion)", "shared"
+    )
+    # Spark applies this limit before the shuffle too, so a popular item does not flood a task.
+    order = Window.partitionBy("item").orderBy(F.desc("shared"), "companion")
+    return both_ways.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+
+
+def basket_pairs(members: DataFrame, block_items: int) -> DataFrame:
+    """Every two rows of a ``basket`` as the structs ``a`` and ``b``, the lower ``item`` first."""
+    sizes = members.groupBy("basket").agg(F.ceil(F.count("*") / block_items).cast("int").alias("blocks"))
+    sized = lookup(members, materialize(sizes.where("blocks > 1")), "basket").fillna({"blocks": 1})
+    sent = sized.withColumn("block", F.pmod(F.hash("item"), "blocks")).select(
         "basket",
-        "inner",
-    ).withColumn("common", F.array_intersect("baskets", "other_baskets"))
-    # Two classes can meet in several baskets; the first common one stands for them all.
-    once = meetings.where(f"size(common) >= {min_shared} AND basket = get(common, 0)")
-    offers = once.selectExpr("baskets", "explode(leaders) AS companion", "bigint(size(common)) AS shared")
-    companions = lookup(eligible, _best(offers, "baskets", top + 1), "baskets", "inner")
-    return companions.where("item <> companion").select("item", "companion", "shared")
+        F.struct(*(name for name in members.columns if name != "basket"), "block").alias("row"),
+        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),
+    )
+    placed = sent.selectExpr("basket", "least(row.block, other) AS low", "greatest(row.block, other) AS high", "row")
+    # With a fixed number of partitions, the few bytes of a giant basket are not merged into one task again.
+    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cell = ("basket", "low", "high")
+    cells = placed.repartition(partitions, *cell).groupBy(*cell).agg(F.collect_list("row").alias("rows"))
+    both = cells.withColumn("a", F.explode("rows")).withColumn("b", F.explode("rows"))
+    return both.where("a.item < b.item AND (low = high OR a.block <> b.block)").select("a", "b")
