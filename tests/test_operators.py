@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from tests.support import SPLIT_SMALL_HOT_KEYS, final_plan, rows_of, session_settings
 from tillhouse.frames import local_frame
-from tillhouse.operators import cooccurrence, joins, ordering, validation
+from tillhouse.operators import joins, ordering, validation
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.cooccurrence import top_companions
+from tillhouse.operators.cooccurrence import basket_pairs, top_companions
 from tillhouse.operators.distribution import delay_distribution
-from tillhouse.operators.skipping import covering_ranges, rows_with_keys
+from tillhouse.operators.skipping import covering_ranges, key_filter
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -99,14 +99,15 @@ def test_key_ranges_cover_the_wanted_keys_and_stay_narrow_despite_stray_ones(spa
     table = local_frame(spark, [(key,) for key in [*(f"K{n:05}" for n in range(10_000)), *strays, None]], "key string")
     keys = local_frame(spark, [(key,) for key in [*wanted, *strays, None]], "key string")
 
-    assert rows_of(rows_with_keys(table, keys, "key")) == [(key,) for key in sorted(wanted)]
+    assert rows_of(key_filter(keys, "key")(table)) == [(key,) for key in sorted(wanted)]
     assert table.where(covering_ranges(keys, "key")).count() <= 2 * len(wanted)
-    assert rows_with_keys(table, keys.limit(0), "key").collect() == []
+    assert key_filter(keys.limit(0), "key")(table).collect() == []
+    assert key_filter(keys, "key", match_nulls=True)(table).count() == len(wanted) + 1
 
 
 def test_keys_that_are_scattered_or_no_valid_text_are_still_all_found(spark):
     table = spark.range(3000).selectExpr("id", "string(unhex(md5(string(id)))) AS key")
-    found = rows_with_keys(table, table.where("id % 100 < 3"), "key")
+    found = key_filter(table.where("id % 100 < 3"), "key")(table)
     assert rows_of(found, "id") == [(number,) for number in range(3000) if number % 100 < 3]
 
 
@@ -149,13 +150,8 @@ def test_components_follow_long_chains_and_hubs(spark):
     assert rows_of(connected_components(local_frame(spark, edges, "a bigint, b bigint"))) == sorted(expected.items())
 
 
-@pytest.mark.parametrize(
-    ("large_basket", "most_large", "min_shared"), [(1000, 100, 2), (5, 100, 2), (1, 100, 1), (5, 100, 3), (3, 2, 2)]
-)
-def test_top_companions_are_exact_whichever_baskets_count_as_large(
-    spark, monkeypatch, large_basket, most_large, min_shared
-):
-    monkeypatch.setattr(cooccurrence, "MOST_LARGE_BASKETS", most_large)
+@pytest.mark.parametrize(("block_items", "min_shared"), [(1000, 2), (5, 2), (1, 1), (5, 3), (3, 2)])
+def test_top_companions_are_exact_however_baskets_are_cut(spark, block_items, min_shared):
     random = Random(4)
     items = [f"p{number:02}" for number in range(40)]
     baskets = [random.sample(items, size) for size in [1, 2, 2, 3, 4, 5] * 10 + [8, 12, 25, 40]]
@@ -166,10 +162,17 @@ def test_top_companions_are_exact_whichever_baskets_count_as_large(
         expected += [(item, rank, other, -count) for rank, (count, other) in enumerate(ranking[:3], start=1)]
 
     members = [(f"b{number}", item) for number, basket in enumerate(baskets) for item in basket]
-    found = top_companions(local_frame(spark, members, "basket string, item string"), 3, min_shared, large_basket)
+    found = top_companions(local_frame(spark, members, "basket string, item string"), 3, min_shared, block_items)
     assert rows_of(found, "item", "rank", "companion", "shared") == expected
 
 
+def test_the_pairs_of_a_giant_basket_are_spread_over_all_tasks(spark):
+    pairs = basket_pairs(spark.range(600).selectExpr("'giant' AS basket", "id AS item"), block_items=30)
+    per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 600 * 599 // 2
+    assert len(per_task) == 8 and max(per_task) < sum(per_task) / 4
+
+
 def test_delay_percentiles_are_nearest_ranks_of_the_delays_that_are_not_negative(spark):
     delays = [("a", days) for days in (-2, 0, 1, 1, 10, None)] + [("b", -1)]
     rows = local_frame(spark, delays, "name string, delay int")

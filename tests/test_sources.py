@@ -1,16 +1,18 @@
 """Reading CSV exports and partner files. The broken files here are made up for the tests."""
 
 import csv
+import gzip
+import io
 from random import Random
 
 import pytest
 
 from tests import shop
-from tests.support import assert_same_rows, rows_of, sample_folder, session_settings
+from tests.support import assert_same_rows, data_files, final_plan, rows_of, sample_folder, session_settings
 from tillhouse.frames import local_frame
 from tillhouse.functions.text import MISSING_TOKENS
-from tillhouse.sources import csv_exports
-from tillhouse.sources.csv_exports import open_csv_exports
+from tillhouse.sources import csv_blocks, order_files
+from tillhouse.sources.csv_exports import MalformedExportError, open_csv_exports
 from tillhouse.sources.order_files import ORDER_COLUMNS, REQUIRED_COLUMNS
 from tillhouse.warehouse import curation, deliveries, queries
 
@@ -32,7 +34,7 @@ def read_in_order(spark, folder, **options):
 
 def test_csv_values_and_their_order_survive_a_round_trip(spark, tmp_path):
     random = Random(6)
-    letters = 'a0 ,"\\\n\t#é🙂'
+    letters = 'a0 ,"\\\n\r\t#é🙂'
     rows = [["".join(random.choices(letters, k=random.randint(1, 6))) for _ in range(4)] for _ in range(300)]
     write_part(tmp_path, "1.csv", rows[:20], lineterminator="\n")
     write_part(tmp_path, "2.csv", rows[20:], lineterminator="\r\n")
@@ -44,13 +46,12 @@ def test_file_order_holds_when_files_are_split_into_blocks(spark, tmp_path):
     write_part(tmp_path, "1.csv", rows[:700])
     write_part(tmp_path, "2.csv", rows[700:])
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        assert read_in_order(spark, tmp_path, multiline=False) == rows
+        assert read_in_order(spark, tmp_path) == rows
 
 
 @pytest.fixture
-def small_blocks(spark, monkeypatch):
-    """Treat every file as large, and cut it into blocks of a few lines."""
-    monkeypatch.setattr(csv_exports, "WHOLE_FILE_BYTES", 0)
+def small_blocks(spark):
+    """Cut every file into blocks of a few lines."""
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "512"}):
         yield
 
@@ -66,7 +67,7 @@ def test_large_files_survive_a_round_trip_wherever_their_blocks_begin(spark, tmp
 
 
 def test_a_quote_inside_a_plain_field_opens_nothing(spark, tmp_path, small_blocks, monkeypatch):
-    monkeypatch.setattr(csv_exports, "BROADCAST_BLOCKS", 0)
+    monkeypatch.setattr(csv_blocks, "BROADCAST_BLOCKS", 0)
     lines = "".join(f'27" screen,"two\n\nlines",{number},x\n\n' for number in range(100))
     content = f"\ufeffnew_segment,note,customer_id,change_date\n{lines}"
     (tmp_path / "customer_changes_raw.csv").write_text(content, encoding="utf-8")
@@ -80,6 +81,68 @@ def test_a_large_file_with_another_header_is_refused(spark, tmp_path, small_bloc
         read_in_order(spark, tmp_path)
 
 
+def write_files(folder, contents):
+    (folder / "customer_changes_raw.csv").mkdir()
+    for number, content in enumerate(contents):
+        (folder / "customer_changes_raw.csv" / f"{number:03}.csv").write_bytes(content.encode())
+
+
+def read_by_python(content):
+    records = [record for record in csv.reader(io.StringIO(content, newline="")) if record][1:]
+    return [[value or None for value in record] + [None] * (3 - len(record)) for record in records]
+
+
+@pytest.mark.parametrize("first_line_end", ["\n", "\r"])
+@pytest.mark.parametrize("block_bytes", ["128m", "300"])
+def test_any_mix_of_line_ends_is_read_as_python_reads_it(spark, tmp_path, first_line_end, block_bytes):
+    random, header = Random(8), "customer_id,change_date,new_segment"
+    values = ["", "a", " ", '5"', '""', '"x"y', '"a,b"', '"a\r\nb"', '"\r"', '"\n\n"', '"a""\n""b"', '"\n,"', "\\"]
+    lines = (",".join(random.choices(values, k=random.randint(1, 3))) for _ in range(500))
+    contents = [
+        header + first_line_end + "".join(line + random.choice(["\n", "\r\n", "\r"]) for line in lines),
+        f"{header}\r\n1,a,b\n2,a,b\n3,a,b\n",
+        f"{header}\n1,a,b\r\n2,a,b\r\n",
+        f'{header}\r\n1,"a\r\nb",c\r\n',
+        f"\n{header}\n   \n\n{header}\n1,a,b",
+        f'{header}\r1,"a\nb",c\r2,a,b\r',
+        "",
+    ]
+    write_files(tmp_path, contents)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+        assert read_in_order(spark, tmp_path) == [row for content in contents for row in read_by_python(content)]
+
+
+def test_a_compressed_file_is_read_like_any_other(spark, tmp_path):
+    content = 'customer_id,change_date,new_segment\r\n1,"a\r\nb",c\n2\n'
+    (tmp_path / "customer_changes_raw.csv").mkdir()
+    (tmp_path / "customer_changes_raw.csv" / "first part.csv.gz").write_bytes(gzip.compress(content.encode()))
+    assert read_in_order(spark, tmp_path) == read_by_python(content)
+
+
+@pytest.mark.parametrize("block_bytes", ["128m", "300"])
+def test_every_damaged_file_is_named_with_its_first_bad_record(spark, tmp_path, block_bytes):
+    start, plain = "customer_id,change_date,new_segment\n" + '1,"two\nlines",x\r\n\n' * 40, "2,a,b\n" * 200
+    endings = [plain, f'3,"open\n{plain}', f"3,a,b,\n{plain}4,a,b,c", f'3,"stray\n{plain}stray",b\n', '3,a,b\r4,a,b,"']
+    write_files(tmp_path, [start + ending for ending in endings])
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+        with pytest.raises(MalformedExportError, match="record 41 of .*001.csv: unclosed_quote") as failure:
+            read_in_order(spark, tmp_path, longest_record=500)
+    assert [(damage.file[-7:], damage.record, damage.verdict) for damage in failure.value.damages] == [
+        ("001.csv", 41, "unclosed_quote"),
+        ("002.csv", 41, "surplus_field"),
+        ("003.csv", 41, "record_too_long"),
+        ("004.csv", 42, "unclosed_quote"),
+    ]
+
+
+def test_a_malformed_source_changes_no_stored_table(loaded, tmp_path):
+    files = data_files(loaded.root)
+    with pytest.raises(MalformedExportError) as failure:
+        curation.curate_csv(loaded, shop.write_csv(tmp_path / "csv", returns=["R9,I1,1,2024-09-15,x"], orders=['O9,"C1']))
+    assert [(damage.source, damage.record) for damage in failure.value.damages] == [("orders", 8), ("returns", 8)]
+    assert data_files(loaded.root) == files
+
+
 def test_nothing_is_written_if_a_source_is_absent(empty_warehouse, tmp_path):
     write_part(tmp_path, "1.csv", [])
     with pytest.raises(FileNotFoundError, match="returns_raw.csv"):
@@ -161,6 +224,12 @@ def test_partner_files_are_judged_and_read_as_by_hand(spark, odd_files, data):
     assert_same_rows(queries.read_order_files(spark, folder).collect(), orders)
 
 
+def test_judging_partner_files_shuffles_their_verdicts_but_no_content(spark, odd_files):
+    plan = final_plan(order_files.check_files(spark.read.parquet(f"{odd_files}/order_files.parquet")))
+    [shuffle] = [line for line in plan.splitlines() if "Exchange" in line]
+    assert "content#" not in plan[: plan.index(shuffle)] + shuffle
+
+
 def test_a_refused_file_is_quarantined_and_stops_no_other(spark, empty_warehouse):
     files = [(1, "good.csv", f"{HEADER}\nO1,C1"), (2, "cut.csv", f'{HEADER}\nO2,C1\nO3,"C')]
     rows = local_frame(spark, files, "file_id bigint, file_name string, content string")

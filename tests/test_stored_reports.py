@@ -17,7 +17,7 @@ REPORTS = defined_queries("reports")
 
 @pytest.fixture(scope="module")
 def results(spark, folders, tmp_path_factory):
-    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("stored")), daily_folders=False)
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("stored")))
     exports = Exports.from_parquet(spark, folders["odd"])
     concurrently(spark, *(partial(warehouse.raw(source).replace, exports[source]) for source in SOURCES))
     curation.curate(warehouse, exports)

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from tests import shop
 from tests.shop import AUGUST_DAY, FIRST_DAY, LAST_DAY, OCTOBER_DAY
-from tests.support import data_files, fail_once, final_plan, rows_of, star_rows
+from tests.support import assert_same_rows, data_files, fail_once, final_plan, rows_of, star_rows
 from tillhouse.plans import facts
 from tillhouse.plans.quality import QualityGateError
-from tillhouse.sources.exports import SOURCES, Exports
+from tillhouse.sources.exports import LAYOUTS, SOURCES, Exports
 from tillhouse.warehouse import ad_hoc, curation, deliveries, loading, queries, runs, supervision
+from tillhouse.warehouse.staging import FILED_DAY, FILED_SOURCES
 
 
 def failed_checks(warehouse):
@@ -118,12 +119,59 @@ def test_a_daily_run_can_leave_the_other_months_unread(loaded):
         runs.run_daily(loaded, AUGUST_DAY)
 
 
-@pytest.mark.parametrize(("source", "column"), [("orders", "order_date"), ("order_items", "order_id")])
-def test_staged_files_are_sorted_by_what_a_load_looks_up(spark, empty_warehouse, folders, source, column):
-    curation.stage(empty_warehouse, Exports.from_parquet(spark, folders["odd"]), ["products", source])
-    files = data_files(f"{empty_warehouse.root}/stg_{source}/stage_outcome=kept")
-    values = [pq.read_table(file, columns=[column])[column].to_pylist() for file in files]
-    assert values and values == [sorted(in_file, key=lambda value: (value is not None, value)) for in_file in values]
+def test_sales_are_filed_under_the_day_of_their_order_and_sorted_by_day_and_key(spark, empty_warehouse, folders):
+    curation.stage(empty_warehouse, Exports.from_parquet(spark, folders["odd"]), ["products", *FILED_SOURCES])
+    only_day = "(SELECT min(order_date) FROM clean_orders o WHERE o.order_id = l.order_id HAVING count(DISTINCT order_date) = 1)"
+    expected = {
+        "orders": "SELECT order_date, order_id FROM clean_orders",
+        "order_items": f"SELECT {only_day}, order_item_id FROM clean_lines l",
+        "returns": f"SELECT {only_day}, return_id FROM clean_returns JOIN clean_lines l USING (order_item_id)",
+    }
+    for source, statement in expected.items():
+        found = []
+        for file in data_files(f"{empty_warehouse.root}/stg_{source}/stage_outcome=kept"):
+            rows = [tuple(row.values()) for row in pq.read_table(file, columns=[FILED_DAY, LAYOUTS[source].key]).to_pylist()]
+            assert rows == sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+            assert all(file.parent.name.endswith(f"{day:%Y-%m}" if day else "PARTITION__") for day, _ in rows)
+            found += rows
+        assert_same_rows(found, star_rows(folders["odd"], statement))
+
+
+def test_resuming_a_backfill_leaves_the_files_of_audited_days_in_the_same_month(spark, empty_warehouse):
+    exports = shop.exports(spark, orders=["O7,C1,2024-08-02,completed,web"], order_items=["I10,O7,P1,1,10,0"])
+    curation.curate(empty_warehouse, exports)
+    loading.backfill(empty_warehouse, AUGUST_DAY, AUGUST_DAY)
+    audited_files = data_files(empty_warehouse.fct_sales.path)
+    loading.backfill(empty_warehouse, AUGUST_DAY, "2024-08-31", resume=True)
+    assert audited_files < data_files(empty_warehouse.fct_sales.path)
+    assert rows_of(empty_warehouse.fact(), "order_item_id") == [("I10",), ("I3",), ("I4",)]
+
+
+def test_a_night_curates_and_reports_before_it_loads_and_spares_earlier_days(loaded, tmp_path, caplog):
+    more = {"orders": ["O7,C4,2024-10-03,completed,web"], "order_items": ["I10,O7,P1,1,10,0", "I11,O6,P1,1,10,0"]}
+    with caplog.at_level("INFO", "tillhouse"):
+        counts, run = runs.run_night(loaded, shop.write_csv(tmp_path / "csv", **more), "2024-10-03")
+    assert counts["orders"] == (6, {"order_date invalide": 1, "order_id nul": 1})
+    assert caplog.text.index("orders: 6 rows kept") < caplog.text.index("loaded 1 days")
+    assert run.row_counts["fct_sales"] == 6
+    assert rows_of(loaded.read("sales_monthly"), "year_month", "ca_net")[-1] == ("2024-10", 280)
+
+
+def test_the_curation_report_counts_rows_keys_and_rejects(curated):
+    assert rows_of(supervision.curation_report(curated)) == [
+        ("audit_runs", 0, 0, None), ("dim_customer_scd", 5, 3, None), ("dim_date", 64, 64, None),
+        ("dim_product", 3, 3, None), ("rejects", 14, 12, None), ("stg_customer_changes", 3, 2, 1),
+        ("stg_customers", 3, 3, 3), ("stg_order_items", 7, 7, 3), ("stg_orders", 5, 5, 2),
+        ("stg_products", 3, 3, 1), ("stg_returns", 3, 3, 4),
+    ]
+
+
+def test_the_kpi_summary_lists_the_groups_of_all_three(loaded):
+    assert rows_of(supervision.kpi_summary(loaded), "group_key", "base_value", "kpi_value") == [
+        ("2024-07", 46, None), ("2024-08", 40, -13), ("2024-10", 270, 575),
+        ("Informatique", 5, 40), ("Jardin", 9, 11.11), ("Non categorise", 1, 0),
+        ("Particulier", 1, 46), ("Premium", 1, 270), ("Pro", 2, 20),
+    ]
 
 
 def test_a_failed_gate_fails_the_run_and_undoes_nothing(spark, curated):

@@ -15,7 +15,7 @@ from tillhouse.models import queries as models
 from tillhouse.plans.quality import QualityGateError, enforce
 from tillhouse.reports import queries as reports
 from tillhouse.session import build_session
-from tillhouse.sources.csv_exports import open_csv_exports
+from tillhouse.sources.csv_exports import MalformedExportError, open_csv_exports
 from tillhouse.sources.exports import Exports
 from tillhouse.storage.scratch import materialize, scratch_scope
 from tillhouse.streaming import loads, monitors
@@ -26,6 +26,7 @@ from tillhouse.warehouse.store import Warehouse
 log = logging.getLogger(__name__)
 
 GATE_FAILED = 3
+MALFORMED_EXPORT = 4
 _PREVIEW_ROWS = 100
 
 _STREAMS = {
@@ -59,7 +60,7 @@ def _exports(warehouse: Warehouse, args: Namespace) -> Exports:
     """The six sources. CSV is first extracted into raw tables, while Parquet is read where it lies."""
     if args.parquet:
         return Exports.from_parquet(warehouse.spark, args.sources)
-    return curation.extract(warehouse, args.sources, multiline=not args.single_line)
+    return curation.extract(warehouse, args.sources)
 
 
 def _curate(warehouse: Warehouse, args: Namespace) -> None:
@@ -73,6 +74,12 @@ def _daily(warehouse: Warehouse, args: Namespace) -> None:
     runs.run_daily(warehouse, args.day, month_only=args.month_only)
 
 
+def _nightly(warehouse: Warehouse, args: Namespace) -> None:
+    """Curate the night's sources, then make the daily run for a day."""
+    options = {"free_form_dates": args.free_form_dates, "month_only": args.month_only}
+    runs.run_night(warehouse, args.sources, args.day, **options)
+
+
 def _load(warehouse: Warehouse, args: Namespace) -> None:
     """Replace one day of the fact, even if it has no orders any more."""
     _report(args, {"loaded": loading.load_day(warehouse, args.day)})
@@ -90,8 +97,7 @@ def _mart(warehouse: Warehouse, args: Namespace) -> None:
 
 def _rebuild(warehouse: Warehouse, args: Namespace) -> None:
     """Curate, load a range of days, build the mart, check the fact and report the KPIs."""
-    options = {"multiline": not args.single_line, "free_form_dates": args.free_form_dates}
-    runs.rebuild(warehouse, args.sources, args.first, args.last, **options)
+    runs.rebuild(warehouse, args.sources, args.first, args.last, free_form_dates=args.free_form_dates)
     _kpis(warehouse, args)
 
 
@@ -103,9 +109,10 @@ def _catch_up(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def _fix_orders(warehouse: Warehouse, args: Namespace) -> None:
-    """Merge order_fixes_raw.csv into the staged orders and reload the days that it touches."""
-    exports = open_csv_exports(warehouse.spark, args.sources, ["order_fixes"], multiline=not args.single_line)
-    reloaded = repairs.apply_order_fixes(warehouse, exports["order_fixes"], free_form_dates=args.free_form_dates)
+    """Merge order_fixes_raw.csv into the staged orders, over any earlier fix, and reload the days it touches."""
+    exports = open_csv_exports(warehouse.spark, args.sources, ["order_fixes"])
+    options = {"free_form_dates": args.free_form_dates, "after_earlier": True}
+    reloaded = repairs.apply_order_fixes(warehouse, exports["order_fixes"], **options)
     _report(args, {"reloaded_days": reloaded})
 
 
@@ -140,6 +147,17 @@ def _analyse(warehouse: Warehouse, args: Namespace) -> None:
         _report(args, {name: _ANALYSES[name](warehouse.spark, warehouse.root)})
 
 
+def _score_returns(warehouse: Warehouse, args: Namespace) -> None:
+    """Score the lines ordered from a day on with the saved return risk model, without fitting one."""
+    scores = models.return_risk_model(warehouse.spark, warehouse.root, args.day, args.model, train=False)
+    _report(args, {"return_risk": scores})
+
+
+def _compact(warehouse: Warehouse, args: Namespace) -> None:
+    """Fold merged customer changes into the customer dimension, keeping its keys."""
+    warehouse.dim_customer_scd.compact()
+
+
 def _sql(warehouse: Warehouse, args: Namespace) -> None:
     """Run a file of SQL statements over the published tables."""
     results = ad_hoc.run_script(warehouse, args.script)
@@ -155,11 +173,9 @@ def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("warehouse", help="the root folder of the warehouse")
     common.add_argument("--output", help="a new folder that receives the full results as Parquet")
-    common.add_argument("--monthly-folders", action="store_true", help="partition a new, small fact by month")
 
     csv = argparse.ArgumentParser(add_help=False)
     csv.add_argument("sources", help="the folder that holds <source>_raw.csv")
-    csv.add_argument("--single-line", action="store_true", help="promise that no value holds a line break")
     csv.add_argument("--free-form-dates", action="store_true", help="also accept dates such as 5 Jul 2024")
 
     parquet = argparse.ArgumentParser(add_help=False)
@@ -181,8 +197,8 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("curate", _curate, csv, parquet)
-    daily = command("daily", _daily, day)
-    daily.add_argument("--month-only", action="store_true", help="refresh and check only the month of the day")
+    for run in (command("daily", _daily, day), command("nightly", _nightly, csv, day)):
+        run.add_argument("--month-only", action="store_true", help="refresh and check only the month of the day")
     command("load", _load, day)
     backfill = command("backfill", _backfill, period)
     backfill.add_argument("--resume", action="store_true", help="skip the days that have an audit row")
@@ -197,6 +213,8 @@ def _parser() -> argparse.ArgumentParser:
     command("kpis", _kpis)
     report = command("report", _analyse)
     report.add_argument("names", nargs="+", choices=_ANALYSES, metavar="name", help="any of: %(choices)s")
+    command("score-returns", _score_returns, day).add_argument("--model", help="a model kept outside the warehouse")
+    command("compact", _compact)
     command("sql", _sql).add_argument("script", help="a file of statements separated by semicolons")
     stream = command("stream", _stream)
     stream.add_argument("job", choices=_STREAMS)
@@ -207,15 +225,18 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status, which is ``GATE_FAILED`` if the gate stopped it."""
+    """Run one command and return the exit status, which tells a failed gate from a malformed export."""
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     spark = build_session()
     try:
         with scratch_scope(spark):
-            args.run(Warehouse(spark, args.warehouse, daily_folders=not args.monthly_folders), args)
+            args.run(Warehouse(spark, args.warehouse), args)
     except QualityGateError as failure:
         log.error("%s", failure)
         return GATE_FAILED
+    except MalformedExportError as failure:
+        log.error("%s", failure)
+        return MALFORMED_EXPORT
     return 0

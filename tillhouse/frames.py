@@ -15,10 +15,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 T = TypeVar("T")
+# A function that keeps some rows of a frame, with all their columns.
+RowFilter = Callable[[DataFrame], DataFrame]
 
 _MOST_JOBS_AT_ONCE = 16
 
 
+def all_rows(rows: DataFrame) -> DataFrame:
+    """The ``RowFilter`` that keeps everything."""
+    return rows
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null there."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

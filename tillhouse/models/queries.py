@@ -5,6 +5,8 @@ Each learns only from the past or from its training rows, and shows the truth be
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,16 +16,29 @@ from tillhouse.models import catalogue, customers, demand, recommendations, retu
 from tillhouse.operators.joins import semi_join
 from tillhouse.periods import LAST_QUARTER_START, YEAR_END
 from tillhouse.reports.customers import purchase_summary
-from tillhouse.storage.scratch import materialize, scratch_folder
-from tillhouse.warehouse.star import open_star
+from tillhouse.storage.scratch import materialize
+from tillhouse.warehouse.star import open_star, results_home
+
 
+def return_risk_model(
+    spark: SparkSession,
+    folder: str,
+    scored_from: date | str = "2025-01-01",
+    model_path: str | None = None,
+    *,
+    train: bool = True,
+) -> DataFrame:
+    """The return probability of each line ordered from a day on, learned from the earlier ones.
 
-def return_risk_model(spark: SparkSession, folder: str, scored_from: str = "2025-01-01") -> DataFrame:
-    """The return probability of each line ordered from a day on, learned from the earlier ones."""
-    lines = materialize(return_risk.line_examples(open_star(spark, folder).sales))
+    The model is saved under ``model_path``, by default ``models/return_risk`` in the folder's
+    ``results_home``. With ``train=False`` nothing is fitted, and the model last saved there scores.
+    """
+    path = model_path or f"{results_home(spark, folder).root}/models/return_risk"
+    lines = return_risk.line_examples(open_star(spark, folder).sales)
     is_past = F.col("order_date") < as_day(scored_from)
-    path = f"{scratch_folder(spark, 'model')}/return_risk"
-    return_risk.train(lines.where(is_past), path)
+    if train:
+        lines = materialize(lines)
+        return_risk.train(lines.where(is_past), path)
     return return_risk.score(lines.where(~is_past), path)
 
 

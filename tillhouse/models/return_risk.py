@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+from datetime import datetime, timezone
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.frames import local_frame
 from tillhouse.models import logistic
+from tillhouse.storage.table import Table
+
+log = logging.getLogger(__name__)
 
 # Prices and quantities are rounded on a log scale, so that training rows collapse into few groups.
 _FEATURES = {
@@ -28,11 +35,20 @@ def line_examples(fact: DataFrame) -> DataFrame:
 
 
 def train(examples: DataFrame, path: str) -> None:
-    """Learn from ``line_examples`` and save the model under a new ``path``."""
-    logistic.fit(examples, list(_FEATURES), "returned").save(path)
+    """Learn from ``line_examples`` and save the model as a new version under ``path``.
+
+    Earlier versions stay, and the new one becomes the latest only once it is saved in full.
+    """
+    spark, version = examples.sparkSession, f"v{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}"
+    logistic.fit(examples, list(_FEATURES), "returned").save(f"{path}/{version}")
+    Table(spark, f"{path}/latest").replace(local_frame(spark, [(version,)], "version string"))
+    log.info("return risk model saved as %s/%s", path, version)
 
 
 def score(examples: DataFrame, path: str) -> DataFrame:
-    """Give ``line_examples`` their ``return_probability`` by the model saved under ``path``."""
-    scored = logistic.with_probability(examples, PipelineModel.load(path), "return_probability")
-    return scored.drop(*_FEATURES)
+    """Give ``line_examples`` their ``return_probability`` by the latest model under ``path``."""
+    latest = Table(examples.sparkSession, f"{path}/latest")
+    if not latest.exists():
+        raise FileNotFoundError(f"no model has been saved under {path}")
+    model = PipelineModel.load(f"{path}/{latest.read().first().version}")
+    return logistic.with_probability(examples, model, "return_probability").drop(*_FEATURES)

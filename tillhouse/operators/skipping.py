@@ -2,7 +2,9 @@
 
 A join alone scans the whole table. Here the wanted keys are first covered by a few ranges, which
 Spark pushes into the scan, so that files sorted by the key skip nearly every page. That pays when
-the keys lie close together, as the ids of one day do. Otherwise it is an ordinary semi join.
+the keys are few or lie close together, as the ids of one day do. Otherwise the key column is
+scanned. The keys are stored, so the planner knows their size and shuffles the table only if they
+are too many to broadcast.
 """
 
 from __future__ import annotations
@@ -13,15 +15,21 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import semi_join
+from tillhouse.frames import RowFilter
+from tillhouse.operators.joins import lookup
+from tillhouse.storage.scratch import materialize
 
 _MOST_RANGES = 32
 _LONGEST_PREFIX = 24
 
 
-def rows_with_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose text ``key`` occurs in ``wanted``, which is read three times."""
-    return semi_join(rows.where(covering_ranges(wanted, key)), wanted, key)
+def key_filter(wanted: DataFrame, key: str, *, match_nulls: bool = False) -> RowFilter:
+    """A filter for the rows whose text ``key`` occurs in ``wanted``. Null does so only with ``match_nulls``."""
+    keys = materialize(wanted.select(key).distinct())
+    covered = covering_ranges(keys, key)
+    if match_nulls:
+        covered |= F.col(key).isNull()
+    return lambda rows: lookup(rows.where(covered), keys, key, "left_semi", match_nulls=match_nulls)
 
 
 def covering_ranges(wanted: DataFrame, key: str) -> Column:

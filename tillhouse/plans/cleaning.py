@@ -7,7 +7,7 @@ against the clean parent, so that a rejected product takes its lines and their r
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -133,18 +133,21 @@ def check_order_items(raw: DataFrame, catalogue: DataFrame) -> DataFrame:
     return _reject(rows, "order_items", *rules).drop("_list_price")
 
 
-def check_returns(raw: DataFrame, order_items: DataFrame | None, *, free_form_dates: bool = False) -> DataFrame:
+def check_returns(
+    raw: DataFrame, order_items: DataFrame | None, *, free_form_dates: bool = False, inherit: Sequence[str] = ()
+) -> DataFrame:
     """Keep the first row of each return if it has a number, a clean line and a valid date.
 
     Pass ``None`` for ``order_items`` when the result is joined to the clean lines anyway: that join
-    drops the orphans, and the largest table is read once instead of twice.
+    drops the orphans, and the largest table is read once instead of twice. ``inherit`` names columns
+    of the line to add to its returns.
     """
     rows = _typed(raw, "returns", free_form_dates)
     if order_items is None:
         rows = rows.withColumn("_has_line", F.expr("order_item_id IS NOT NULL"))
     else:
         # Line ids compress so well that Spark would broadcast millions of them if left to choose.
-        lines = order_items.selectExpr("order_item_id", "true AS _has_line").hint("merge")
+        lines = order_items.selectExpr("order_item_id", "true AS _has_line", *inherit).hint("merge")
         rows = lookup(rows, lines, "order_item_id")
     rules = ("_repeat", "qty_returned IS NULL", "_has_line IS NOT true", "return_date IS NULL")
     return _reject(rows, "returns", *rules).drop("_has_line")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import as_day, year_month
-from tillhouse.operators.joins import lookup, replace_keys, semi_join
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import with_row_number
 from tillhouse.operators.validation import latest_per_key
 
@@ -101,22 +101,15 @@ def effective_versions(customers: DataFrame, changes: DataFrame) -> DataFrame:
     return closed.where("NOT is_orphan AND valid_from <= valid_to").select(*CUSTOMER_COLUMNS)
 
 
-def merge_history(stored: DataFrame, customers: DataFrame, changes: DataFrame, touched: DataFrame) -> DataFrame:
-    """Rebuild the versions of the ``touched`` customer ids inside a stored dimension.
+def rebuilt_history(stored: DataFrame, customers: DataFrame, changes: DataFrame, highest_key: int) -> DataFrame:
+    """The versions of some customers, to replace those of them that are ``stored``.
 
     A version that was stored keeps its key, so that loaded facts stay right. New versions get keys
-    above all stored ones.
+    above ``highest_key``.
     """
-    rebuilt = customer_dimension(
-        semi_join(customers, touched, "customer_id", match_nulls=True),
-        semi_join(changes, touched, "customer_id"),
-    )
-    highest = stored.agg(F.max("customer_sk")).first()[0] or 0
-    stale = semi_join(stored, touched, "customer_id", match_nulls=True)
-    stored_keys = stale.selectExpr(*VERSION_ORIGIN, "customer_sk AS stored_sk")
-    keyed = rebuilt.join(stored_keys, list(VERSION_ORIGIN), "left")
-    keyed = keyed.withColumn("customer_sk", F.coalesce("stored_sk", F.col("customer_sk") + highest))
-    return replace_keys(stored, keyed.drop("stored_sk"), "customer_id", stale=touched)
+    stored_keys = stored.selectExpr(*VERSION_ORIGIN, "customer_sk AS stored_sk")
+    keyed = customer_dimension(customers, changes).join(stored_keys, list(VERSION_ORIGIN), "left")
+    return keyed.withColumn("customer_sk", F.coalesce("stored_sk", F.col("customer_sk") + highest_key)).drop("stored_sk")
 
 
 def versions_on(dimension: DataFrame, day: date | str) -> DataFrame:

@@ -5,15 +5,17 @@ Those about raw values read the extracted text, which a warehouse has if it was
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.frames import union_all
+from tillhouse.functions.dates import days_in_months, on_days
 from tillhouse.functions.numbers import decimals_as_doubles
 from tillhouse.periods import YEAR_END
 from tillhouse.reports import customers, data_quality, estimates, products, raw_values, returns, sales, segments
 from tillhouse.sources.exports import SOURCES
-from tillhouse.warehouse.star import open_star
-from tillhouse.warehouse.store import Warehouse
+from tillhouse.warehouse.star import open_star, results_home
 
 
 def normalize_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -214,10 +216,18 @@ def approx_average_basket(spark: SparkSession, folder: str) -> DataFrame:
     return decimals_as_doubles(estimates.average_basket(open_star(spark, folder).segmented_sales))
 
 
-def approx_buyers_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated buyers per category and period, answered from stored monthly summaries."""
-    summaries = Warehouse.temporary(spark, folder).table("buyer_sketches")
-    summaries.replace(estimates.monthly_buyer_sketches(open_star(spark, folder).sold_lines))
+def approx_buyers_rollup(spark: SparkSession, folder: str, refresh: Collection[str] | None = None) -> DataFrame:
+    """Estimated buyers per category and period, answered from monthly summaries that are kept.
+
+    They are the table ``buyer_sketches`` of the folder's ``results_home``. Once it exists, ``refresh``
+    limits the months that are summarised anew, such as ``["2024-07"]``; with none, no sale is read.
+    """
+    summaries = results_home(spark, folder).table("buyer_sketches")
+    if refresh is None or not summaries.exists():
+        summaries.replace(estimates.monthly_buyer_sketches(open_star(spark, folder).sold_lines))
+    elif days := days_in_months(refresh):
+        fresh = estimates.monthly_buyer_sketches(open_star(spark, folder).sold_lines.where(on_days("order_date", days)))
+        summaries.replace(summaries.read().where(~on_days("month", days)).unionByName(fresh))
     return estimates.buyers_rollup(summaries.read())
 
 

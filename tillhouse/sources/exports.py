@@ -57,11 +57,10 @@ SOURCES = ("customers", "customer_changes", "products", "orders", "order_items",
 CUSTOMER_SOURCES = ("customers", "customer_changes")
 
 
-def require_columns(source: str, rows: DataFrame) -> DataFrame:
-    """Return ``rows``, or raise ``ValueError`` if they lack a column that the source must have."""
-    if absent := [name for name in LAYOUTS[source].required if name not in rows.columns]:
+def require_columns(source: str, columns: Collection[str]) -> None:
+    """Raise ``ValueError`` if a column that the source must have is not among ``columns``."""
+    if absent := [name for name in LAYOUTS[source].required if name not in columns]:
         raise ValueError(f"{source} lacks the columns {', '.join(absent)}")
-    return rows
 
 
 class Exports:
@@ -77,7 +76,8 @@ class Exports:
 
         def open_source(source: str) -> DataFrame:
             rows = spark.read.parquet(f"{folder}/{source}_raw.parquet")
-            return missing_as_null(require_columns(source, rows))
+            require_columns(source, rows.columns)
+            return missing_as_null(rows)
 
         return cls(open_source)
 

@@ -1,7 +1,7 @@
 """CSV order files from other shops, delivered as rows that each hold one whole file.
 
 Every file has its own header, so Spark's CSV reader, which takes one schema per scan, cannot read
-them. They are cut into records and fields by regular expressions that never backtrack.
+them. They are cut into records and fields by the expressions of ``csv_syntax``.
 """
 
 from __future__ import annotations
@@ -10,54 +10,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import missing_as_null
-from tillhouse.operators.joins import lookup
-from tillhouse.sources.csv_syntax import ENDS_INSIDE_QUOTES, FIELD, INSIDE_QUOTES, RECORD
+from tillhouse.sources.csv_syntax import PARTNER_FILES
 from tillhouse.sources.exports import LAYOUTS
 
 REQUIRED_COLUMNS = LAYOUTS["orders"].required
 ORDER_COLUMNS = (*REQUIRED_COLUMNS, "note")
 
 
-def _fields(record: Column) -> Column:
-    """The fields of a record, still quoted."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({FIELD})(?:,|\z(?<=[^,]))"), 1)
+def check_files(files: DataFrame) -> DataFrame:
+    """One verdict per distinct file: empty, missing_columns, malformed or ok.
 
-
-def _unquote(field: Column) -> Column:
-    parts = rf'(?s)\A"({INSIDE_QUOTES})"?(.*)'
-    inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, parts, 2))).otherwise(field)
-
-
-def split_records(files: DataFrame) -> DataFrame:
-    """One row per record of each distinct file, with its quoted ``fields``; record 0 is the header.
-
-    A file without records gives one row with a null ``record_no``. Records are spread evenly
-    before their fields are parsed, so that one large file does not occupy a single task.
+    A file is judged in its own row, so only the verdicts are shuffled to drop those listed twice.
     """
-    text = F.regexp_replace("content", "\\A\ufeff", "")
-    records = files.dropDuplicates(["file_id"]).select(
-        "file_id",
-        "file_name",
-        F.posexplode_outer(F.regexp_extract_all(text, F.lit(RECORD), 1)).alias("record_no", "record"),
-    )
-    return records.hint("rebalance").select(
+    # A generated column is computed once, however many expressions use it.
+    split = files.select("file_id", "file_name", F.explode(F.array(_records())).alias("records"))
+    measured = split.select(
         "file_id",
         "file_name",
-        F.col("record_no").cast("bigint"),
-        _fields(F.col("record")).alias("fields"),
-        F.col("record").rlike(ENDS_INSIDE_QUOTES).alias("cut_off"),
-    )
-
-
-def check_files(records: DataFrame) -> DataFrame:
-    """One verdict per file of ``split_records``: empty, missing_columns, malformed or ok."""
-    header = F.when(F.col("record_no") == 0, F.transform("fields", _unquote))
-    files = records.groupBy("file_id", "file_name").agg(
-        F.first(header, ignorenulls=True).alias("header"),
-        F.max(F.size("fields")).alias("widest"),
-        F.bool_or("cut_off").alias("cut_off"),
-        F.max("record_no").alias("records"),
+        PARTNER_FILES.fields(F.get("records", 0)).alias("header"),
+        F.array_max(F.transform("records", lambda record: F.size(PARTNER_FILES.fields(record)))).alias("widest"),
+        PARTNER_FILES.ends_inside_quotes(F.try_element_at("records", F.lit(-1))).alias("cut_off"),
+        (F.size("records") - 1).cast("bigint").alias("records"),
     )
     lacking = F.array_except(F.lit(list(REQUIRED_COLUMNS)), "header")
     verdict = (
@@ -66,7 +39,7 @@ def check_files(records: DataFrame) -> DataFrame:
         .when(F.col("cut_off") | (F.col("widest") > F.size("header")), "malformed")
         .otherwise("ok")
     )
-    return files.withColumn("verdict", verdict).select(
+    return measured.distinct().withColumn("verdict", verdict).select(
         "file_id",
         "file_name",
         "verdict",
@@ -76,11 +49,20 @@ def check_files(records: DataFrame) -> DataFrame:
     )
 
 
-def accepted_orders(records: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The records of the accepted files as raw orders, each field found by its header name."""
+def accepted_orders(files: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The records of the accepted files as raw orders, each field found by its header name.
+
+    Records are spread evenly before their fields are parsed, so one large file does not occupy a task.
+    """
     places = verdicts.where("verdict = 'ok'").select(
         "file_id", *((F.array_position("header", name).cast("int") - 1).alias(name) for name in ORDER_COLUMNS)
     )
-    rows = lookup(records.where("record_no > 0"), places, "file_id", "inner")
-    values = [_unquote(F.get("fields", F.col(name))).alias(name) for name in ORDER_COLUMNS]
-    return missing_as_null(rows.select("file_id", "record_no", *values))
+    accepted = files.select("file_id", "content").dropDuplicates(["file_id"]).join(places, "file_id")
+    records = accepted.select("file_id", *ORDER_COLUMNS, F.posexplode(_records()).alias("record_no", "record"))
+    rows = records.where("record_no > 0").hint("rebalance").withColumn("fields", PARTNER_FILES.fields(F.col("record")))
+    values = [F.get("fields", F.col(name)).alias(name) for name in ORDER_COLUMNS]
+    return missing_as_null(rows.select("file_id", F.col("record_no").cast("bigint"), *values))
+
+
+def _records() -> Column:
+    return PARTNER_FILES.records(F.regexp_replace("content", "\\A\ufeff", ""))

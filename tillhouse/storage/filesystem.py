@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -17,11 +19,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def stored_bytes(spark: SparkSession, pattern: str) -> int:
-    """The total size of the files and folders that match a glob pattern."""
-    filesystem, location = hadoop_path(spark, pattern)
-    found = filesystem.globStatus(location) or []
-    return sum(filesystem.getContentSummary(status.getPath()).getLength() for status in found)
+def read_start(spark: SparkSession, uri: str, length: int) -> bytes:
+    """The first bytes of a file that a scan has listed, decompressed if its name says that it is compressed."""
+    hadoop = spark._jvm.org.apache.hadoop
+    settings = spark._jsc.hadoopConfiguration()
+    location = hadoop.fs.Path(spark._jvm.java.net.URI(uri))
+    codec = hadoop.io.compress.CompressionCodecFactory(settings).getCodec(location)
+    with closing(location.getFileSystem(settings).open(location)) as stream:
+        return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(length))
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> set[str]:

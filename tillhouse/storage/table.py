@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -11,14 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.frames import concurrently
-from tillhouse.functions.dates import days_in_months, months_of, on_days, year_month
+from tillhouse.frames import RowFilter, all_rows, concurrently, union_all
+from tillhouse.functions.dates import months_of, on_days, year_month
+from tillhouse.operators.joins import lookup
 from tillhouse.storage.filesystem import matching_paths
 
 # The constant partition of a table that has no partition columns of its own.
 _EDITION, _CURRENT = "table_edition", "current"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _MONTH = "year_month"
+# The number of an upsert, and the flag of the rows that only name one of its keys.
+_REVISION, _IS_MARK = "table_revision", "table_mark"
 
 
 class Table:
@@ -29,7 +32,7 @@ class Table:
     A table without partition columns gets one constant partition to have the same guarantee.
     One writer at a time is assumed.
 
-    Each file is in the order of the column ``sorted_by``, so that a filter on it skips most pages.
+    Each file is in the order of the columns ``sorted_by``, so that a filter on them skips most pages.
     ``options`` go to Spark's Parquet writer.
     """
 
@@ -39,7 +42,7 @@ class Table:
         path: str,
         partitions: Mapping[str, str] | None = None,
         *,
-        sorted_by: str | None = None,
+        sorted_by: Sequence[str] = (),
         options: Mapping[str, str] | None = None,
     ):
         self.spark = spark
@@ -68,7 +71,7 @@ class Table:
         if not self.partitions:
             rows = rows.withColumn(_EDITION, F.lit(_CURRENT))
         if self._sorted_by:
-            rows = rows.sortWithinPartitions(*self._levels, self._sorted_by)
+            rows = rows.sortWithinPartitions(*self._levels, *self._sorted_by)
         before = self._files(scope)
         writer = rows.write.mode("overwrite").options(partitionOverwriteMode="dynamic", **self._options)
         writer.partitionBy(*self._levels).parquet(self.path)
@@ -108,22 +111,15 @@ class Table:
 class DailyTable(Table):
     """A table that is read and replaced by the date column ``day``.
 
-    With ``daily_folders`` each day is a partition inside its month, so replacing a day touches no
-    other. A table whose days would not fill a file is better off with one folder per month, where a
-    day is rewritten together with the rest of its month. An existing table keeps its layout.
+    Each day is a partition inside its month, so replacing a day touches no other.
 
     ``derived`` names columns that follow from the others, with their SQL. They are computed as the
     files are written, which keeps them out of the shuffle, and rows may come without them.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, day: str, *, daily_folders: bool, derived: Mapping[str, str] | None = None
-    ):
-        if matching_paths(spark, f"{path}/{_MONTH}=*"):
-            daily_folders = bool(matching_paths(spark, f"{path}/{_MONTH}=*/{day}=*"))
-        super().__init__(spark, path, {_MONTH: "string", day: "date"} if daily_folders else {_MONTH: "string"})
+    def __init__(self, spark: SparkSession, path: str, day: str, *, derived: Mapping[str, str] | None = None):
+        super().__init__(spark, path, {_MONTH: "string", day: "date"})
         self.day = day
-        self.daily_folders = daily_folders
         self._derived = dict(derived or {})
 
     def read_days(self, days: Collection[date]) -> DataFrame:
@@ -136,18 +132,60 @@ class DailyTable(Table):
         scope: dict[str, Collection[object]] = {}
         if days is not None:
             rows = rows.where(on_days(self.day, days))
-            scope[_MONTH] = months_of(days)
-            other_days = set(days_in_months(months_of(days))) - set(days)
-            if self.daily_folders:
-                scope[self.day] = days
-            elif other_days and self.exists():
-                rows = rows.unionByName(self.read_days(other_days).drop(_MONTH, *self._derived))
+            scope = {_MONTH: months_of(days), self.day: days}
         # Rebalancing gives a quiet partition one file and spreads a peak over as many tasks as it needs.
         placed = rows.withColumn(_MONTH, year_month(self.day)).hint("rebalance", *self.partitions)
         derived = (f"{formula} AS {name}" for name, formula in self._derived.items())
         self.replace(placed.sortWithinPartitions(*self.partitions).selectExpr("*", *derived), **scope)
 
 
+class UpsertTable(Table):
+    """A table in which the rows of some keys can be replaced without rewriting the others.
+
+    Each upsert is a numbered partition of a side table, and a read takes every key from the last
+    one that names it. ``replace`` and ``compact`` fold the side table away.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str):
+        super().__init__(spark, path, sorted_by=[key])
+        self._key = key
+        self._revisions = Table(spark, f"{path}_revisions", {_REVISION: "int"}, sorted_by=[key])
+
+    def read(self, keep: RowFilter = all_rows) -> DataFrame:
+        """The rows stored now. ``keep`` may choose some keys, and does so before anything is joined."""
+        base = keep(super().read())
+        if not self._revisions.exists():
+            return base
+        revised = keep(self._revisions.read())
+        marks = revised.where(_IS_MARK).select(self._key, _REVISION)
+        latest = marks.groupBy(self._key).agg(F.max(_REVISION).alias(_REVISION))
+        current = lookup(revised.where(f"NOT {_IS_MARK}"), latest, latest.columns, "left_semi", match_nulls=True)
+        untouched = lookup(base, marks.drop(_REVISION), self._key, "left_anti", match_nulls=True)
+        return untouched.unionByName(current.drop(_REVISION, _IS_MARK))
+
+    def replace(self, rows: DataFrame) -> None:
+        """Replace the whole table, upserts included."""
+        super().replace(rows)
+        self._revisions.clear()
+
+    def upsert(self, rows: DataFrame, keys: DataFrame) -> None:
+        """Replace all rows of the given keys by ``rows``. A key without a row there is left without any."""
+        last = self._revisions.read().agg(F.max(_REVISION)).first()[0] if self._revisions.exists() else None
+        revision = (last or 0) + 1
+        marks = keys.select(self._key).distinct().withColumn(_IS_MARK, F.lit(True))
+        both = union_all([rows.withColumn(_IS_MARK, F.lit(False)), marks]).hint("rebalance")
+        self._revisions.replace(both.withColumn(_REVISION, F.lit(revision)), **{_REVISION: [revision]})
+
+    def compact(self) -> None:
+        """Fold the upserts into the table, so that reading it is a plain scan again."""
+        self.replace(self.read())
+
+    def highest(self, column: str) -> object:
+        """The greatest value that a column has held since the table was last replaced."""
+        parts = [super().read(), *([self._revisions.read()] if self._revisions.exists() else [])]
+        return union_all(parts).agg(F.max(column)).first()[0]
+
+
 def _folders_of(files: set[str]) -> set[str]:
     return {file.rsplit("/", 1)[0] for file in files}
 

@@ -7,14 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.frames import concurrently, distinct_values, local_frame
-from tillhouse.functions.dates import months_of, year_month
-from tillhouse.operators.joins import semi_join
-from tillhouse.plans import dimensions, facts
+from tillhouse.functions.dates import months_of
+from tillhouse.operators.skipping import key_filter
+from tillhouse.plans import dimensions, facts, kpis
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.table import Table
 from tillhouse.streaming.batches import Inbox, start_batches
 from tillhouse.warehouse import curation, deliveries, loading
 from tillhouse.warehouse.store import Warehouse
 
+# The step of the mart that holds everything before the latest batch of returns.
+_EARLIER = "earlier"
+
 
 def start_fact_load(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     """Stage arriving orders and reload every day on which they bring a completed order.
@@ -24,8 +28,7 @@ def start_fact_load(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     """
 
     def load(raw: DataFrame, batch: str) -> None:
-        deliveries.stage_delivery(warehouse, "orders", raw, batch)
-        orders = warehouse.staging("orders").clean([batch])
+        orders = deliveries.stage_delivery(warehouse, "orders", raw, batch)
         days = distinct_values(orders.where(facts.COMPLETED), "order_date")
         concurrently(
             warehouse.spark,
@@ -53,7 +56,8 @@ def start_line_cleaning(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
 def start_customer_history(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     """Merge arriving segment changes, in whatever order, into the customer dimension.
 
-    Customers must be staged. Without a dimension, one is published with a single version each.
+    Customers must be staged. Without a dimension, one is published with a single version each. A batch
+    writes only the customers that it names; the next curation or compaction folds these in.
     """
     if not warehouse.has("dim_customer_scd"):
         schema = "src_row bigint, customer_id string, change_date date, new_segment string"
@@ -67,33 +71,54 @@ def start_customer_history(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery
 
 
 def sold_lines_table(warehouse: Warehouse) -> Table:
-    """The sales before returns, by month, from which ``start_returns_mart`` restates the mart."""
-    return warehouse.table("sold_lines", {"year_month": "string"})
+    """The sales before returns, in which ``start_returns_mart`` looks up the lines that come back."""
+    return warehouse.table("sold_lines", sorted_by=["order_item_id"])
 
 
 def prepare_returns_mart(warehouse: Warehouse) -> None:
-    """Store the sold lines and a mart of them. Run it again when orders, lines or products change."""
+    """Store the sold lines and a mart of them. Run it again, between batches, when orders, lines or products change."""
     headers = facts.order_headers(warehouse.clean("orders"))
     lines = facts.sold_lines(warehouse.clean("order_items").hint("merge"), headers, warehouse.clean("products"))
-    columns = ("order_item_id", "order_date", "quantity", "unit_price", "discount_pct", "unit_cost")
-    monthly = lines.select(*columns, year_month("order_date").alias("year_month"))
     table = sold_lines_table(warehouse)
-    table.replace(monthly.hint("rebalance", "year_month"))
-    loading.store_mart(warehouse, facts.with_amounts(facts.with_claims(table.read(), warehouse.returns())))
+    table.replace(lines.select("order_item_id", "order_date", "quantity", "unit_price", "discount_pct", "unit_cost"))
+    _mart_steps(warehouse).replace(_monthly(table.read(), warehouse.returns()).withColumn("step", F.lit(_EARLIER)))
+    publish_mart_steps(warehouse)
 
 
 def start_returns_mart(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
-    """Stage arriving returns and restate the months in which their lines were ordered."""
-    if not (sold_lines_table(warehouse).exists() and warehouse.has("sales_monthly")):
+    """Stage arriving returns and restate the months in which their lines were ordered.
+
+    A batch values only the lines that it touches, without itself and with itself, and adds the
+    difference to the mart. The latest difference is stored apart, so that a retry replaces it.
+    """
+    if not (_mart_steps(warehouse).exists() and warehouse.has("sales_monthly")):
         prepare_returns_mart(warehouse)
 
     def restate(raw: DataFrame, batch: str) -> None:
-        deliveries.stage_delivery(warehouse, "returns", raw, batch)
-        # A return that this batch displaced may have been booked on another line.
-        affected = semi_join(warehouse.staging("returns").as_delivered(), raw, "return_id", match_nulls=True)
-        lines = sold_lines_table(warehouse).read()
-        months = distinct_values(semi_join(lines, affected, "order_item_id"), "year_month")
-        claimed = facts.with_claims(lines.where(F.col("year_month").isin(months)), warehouse.clean("returns"))
-        loading.store_mart(warehouse, facts.with_amounts(claimed), months)
+        same_lines = key_filter(deliveries.stage_delivery(warehouse, "returns", raw, batch), "order_item_id")
+        lines = materialize(same_lines(sold_lines_table(warehouse).read()))
+        returns, steps = warehouse.staging("returns"), _mart_steps(warehouse)
+        before, after = (_monthly(lines, returns.clean(same_lines, before=latest)) for latest in (batch, None))
+        change = after.union(before.select("year_month", *(-F.col(name) for name in kpis.MEASURES)))
+        earlier = _summed(steps.read().where(F.col("step") != batch))
+        steps.replace(earlier.withColumn("step", F.lit(_EARLIER)).union(change.withColumn("step", F.lit(batch))))
+        publish_mart_steps(warehouse)
 
     return start_batches(warehouse, inbox, "returns_mart", inbox.read(warehouse.spark, "returns"), restate)
+
+
+def publish_mart_steps(warehouse: Warehouse) -> None:
+    """Replace the mart by the totals before the latest batch of returns plus that batch's difference."""
+    warehouse.sales_monthly.replace(_summed(_mart_steps(warehouse).read()))
+
+
+def _mart_steps(warehouse: Warehouse) -> Table:
+    return warehouse.table("sales_monthly_steps")
+
+
+def _monthly(lines: DataFrame, returns: DataFrame | None) -> DataFrame:
+    return kpis.monthly_sales(facts.with_amounts(facts.with_claims(lines, returns)))
+
+
+def _summed(steps: DataFrame) -> DataFrame:
+    return steps.groupBy("year_month").agg(*(F.sum(name).alias(name) for name in kpis.MEASURES))

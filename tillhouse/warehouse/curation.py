@@ -8,63 +8,102 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.frames import concurrently, local_frame, union_all
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.validation import REASON
 from tillhouse.plans import cleaning, dimensions
 from tillhouse.sources.csv_exports import open_csv_exports
-from tillhouse.sources.exports import CUSTOMER_SOURCES, SOURCES, Exports
+from tillhouse.sources.exports import CUSTOMER_SOURCES, LAYOUTS, SOURCES, Exports
 from tillhouse.storage.scratch import scratch_scope
-from tillhouse.warehouse.staging import DELIVERY
+from tillhouse.warehouse.staging import DELIVERY, FILED_DAY
 from tillhouse.warehouse.store import AUDIT_SCHEMA, Warehouse
 
 log = logging.getLogger(__name__)
 
-# A source is cleaned after those before it in its chain. The chains are independent.
-_CHAINS = (("products", "order_items", "returns"), ("orders",), ("customers",), ("customer_changes",))
+# These are staged after all others and in this order, because they need their parents.
+_CHILD_SOURCES = ("order_items", "returns")
 
 
-def extract(warehouse: Warehouse, source_folder: str, *, multiline: bool = True) -> Exports:
+class SourceCounts(NamedTuple):
+    """How many rows of a source were kept, and how many were rejected for each reason."""
+
+    kept: int
+    rejected: dict[str, int]
+
+
+def extract(warehouse: Warehouse, source_folder: str) -> Exports:
     """Copy the six CSV sources into raw tables and forget the rejects of the previous run.
 
-    Nothing is written if a source or a required column is absent.
+    No table changes if a source or a required column is absent, or if any file is malformed.
     """
-    exports = open_csv_exports(warehouse.spark, source_folder, multiline=multiline)
 
-    def copy(source: str) -> None:
+    def copy(exports: Exports, source: str) -> None:
         warehouse.staging(source).clear_rejects()
         warehouse.raw(source).replace(exports[source])
 
     with scratch_scope(warehouse.spark):
-        concurrently(warehouse.spark, *(partial(copy, source) for source in SOURCES))
+        parsed = open_csv_exports(warehouse.spark, source_folder)
+        concurrently(warehouse.spark, *(partial(copy, parsed, source) for source in SOURCES))
     return Exports(lambda source: warehouse.raw(source).read())
 
 
 def stage(
     warehouse: Warehouse, exports: Exports, sources: Collection[str] = SOURCES, *, free_form_dates: bool = False
 ) -> None:
-    """Check the given sources against their staged parents and replace their staging tables."""
+    """Check the given sources against their staged parents and replace their staging tables.
 
-    def open_source(source: str) -> DataFrame:
-        return cleaning.with_repeats_flagged(source, exports[source])
+    Lines and returns are filed under the days of their orders. If some are left from before their
+    parents were staged again, loads read them all until both sources have been staged too.
+    """
+    children = [source for source in _CHILD_SOURCES if source in sources]
+    filed_before = {source for source in _CHILD_SOURCES if warehouse.staging(source).exists()}
+    if filed_before and ("orders" in sources or "order_items" in sources):
+        warehouse.moved_orders.lose_track()
 
     def store(source: str, raw: DataFrame) -> None:
-        checked = cleaning.check_source(source, raw, warehouse.clean, free_form_dates=free_form_dates)
-        warehouse.staging(source).store_export(checked)
+        warehouse.staging(source).store_export(_checked_and_filed(warehouse, source, raw, free_form_dates))
 
-    def stage_chain(first: str, *later: str) -> None:
-        # Finding repeats needs no parent, so the later sources do that while they wait.
-        _, *opened = concurrently(
-            warehouse.spark, lambda: store(first, exports[first]), *(partial(open_source, source) for source in later)
-        )
-        for source, raw in zip(later, opened, strict=True):
-            store(source, raw)
+    def begin(source: str) -> DataFrame | None:
+        # Finding repeats needs no parent, so the children do that while they wait.
+        raw = exports[source]
+        return cleaning.with_repeats_flagged(source, raw) if source in children else store(source, raw)
 
-    chains = ([source for source in chain if source in sources] for chain in _CHAINS)
     with scratch_scope(warehouse.spark):
-        concurrently(warehouse.spark, *(partial(stage_chain, *chain) for chain in chains if chain))
+        begun = dict(zip(sources, concurrently(warehouse.spark, *(partial(begin, source) for source in sources))))
+        for source in children:
+            store(source, begun[source])
+    if filed_before | {"order_items"} <= set(children):
+        warehouse.moved_orders.reset()
+
+
+def _checked_and_filed(warehouse: Warehouse, source: str, raw: DataFrame, free_form_dates: bool) -> DataFrame:
+    if source == "returns":
+        lines = warehouse.staging("order_items").filed()
+        return cleaning.check_returns(raw, lines, free_form_dates=free_form_dates, inherit=[FILED_DAY])
+    checked = cleaning.check_source(source, raw, warehouse.clean, free_form_dates=free_form_dates)
+    if source != "order_items" or not warehouse.staging("orders").exists():
+        return checked
+    only_day = F.expr("IF(min(order_date) = max(order_date), min(order_date), NULL)").alias(FILED_DAY)
+    return lookup(checked, warehouse.clean("orders").groupBy("order_id").agg(only_day), "order_id")
+
+
+def staged_counts(warehouse: Warehouse) -> dict[str, SourceCounts]:
+    """Count and log the rows of each source that cleaning kept and rejected. Order fixes play no part."""
+    reasons = union_all(
+        warehouse.staging(source).as_delivered().select(F.lit(source).alias("source"), REASON) for source in SOURCES
+    )
+    found = reasons.groupBy("source", REASON).count().collect()
+    counts = {}
+    for source in SOURCES:
+        by_reason = {reason: rows for name, reason, rows in found if name == source}
+        counts[source] = SourceCounts(by_reason.pop(None, 0), dict(sorted(by_reason.items())))
+        log.info("%s: %d rows kept, rejected: %s", source, counts[source].kept, counts[source].rejected or "none")
+    return counts
 
 
 def build_customers(warehouse: Warehouse) -> DataFrame:
@@ -102,7 +141,8 @@ def publish_rejects(
     warehouse: Warehouse, sources: Collection[str] | None = None, deliveries: Collection[str] | None = None
 ) -> None:
     """Replace the quarantine by the staged rejects: all of it, or some sources and deliveries."""
-    records = union_all(warehouse.staging(source).quarantined(deliveries) for source in sources or SOURCES)
+    staged = sources or [source for source in LAYOUTS if source in SOURCES or warehouse.staging(source).exists()]
+    records = union_all(warehouse.staging(source).quarantined(deliveries) for source in staged)
     stamped = records.withColumn("rejected_at", F.date_trunc("second", F.current_timestamp()))
     scope = {name: values for name, values in (("source", sources), (DELIVERY, deliveries)) if values}
     warehouse.rejects.replace(stamped.hint("rebalance", "source"), **scope)
@@ -126,9 +166,10 @@ def publish(warehouse: Warehouse, customers: DataFrame | None = None) -> None:
     )
 
 
-def curate(warehouse: Warehouse, exports: Exports, *, free_form_dates: bool = False) -> None:
-    """Stage all six sources and then publish. Nothing is published if any source fails.
+def curate(warehouse: Warehouse, exports: Exports, *, free_form_dates: bool = False) -> dict[str, SourceCounts]:
+    """Stage all six sources, publish, and report the ``staged_counts``.
 
+    Nothing is published if any source fails. Order fixes stay in force and keep their rejects.
     The customer versions are numbered while the much larger sales sources are still being staged.
     """
     stage_some = partial(stage, warehouse, exports, free_form_dates=free_form_dates)
@@ -140,11 +181,12 @@ def curate(warehouse: Warehouse, exports: Exports, *, free_form_dates: bool = Fa
 
     with scratch_scope(warehouse.spark):
         _, customers = concurrently(warehouse.spark, partial(stage_some, sales_sources), prepare_customers)
-        publish(warehouse, customers)
+        _, counts = concurrently(
+            warehouse.spark, partial(publish, warehouse, customers), partial(staged_counts, warehouse)
+        )
+    return counts
 
 
-def curate_csv(
-    warehouse: Warehouse, source_folder: str, *, multiline: bool = True, free_form_dates: bool = False
-) -> None:
+def curate_csv(warehouse: Warehouse, source_folder: str, *, free_form_dates: bool = False) -> dict[str, SourceCounts]:
     """The whole curation job, from a folder of six CSV sources."""
-    curate(warehouse, extract(warehouse, source_folder, multiline=multiline), free_form_dates=free_form_dates)
+    return curate(warehouse, extract(warehouse, source_folder), free_form_dates=free_form_dates)

@@ -14,48 +14,57 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.frames import distinct_values, local_frame
+from tillhouse.frames import RowFilter, all_rows, distinct_values, local_frame
 from tillhouse.functions.dates import as_day, day_range, days_in_months, on_days
-from tillhouse.operators.skipping import rows_with_keys
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.skipping import key_filter
 from tillhouse.plans import facts, kpis
 from tillhouse.storage.scratch import materialize, scratch_scope
+from tillhouse.warehouse.staging import filed_under, unfiled
 from tillhouse.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
 
-_FEW_DAYS = 31
 _TOTALS_SCHEMA = "order_date date, rows bigint, qty_returned bigint, ca_net decimal(38,11)"
 
 
 def has_new_data(warehouse: Warehouse, day: date | str) -> bool:
     """Whether the day has a completed order, loaded or not."""
-    orders = warehouse.clean("orders").where(on_days("order_date", [as_day(day)]))
-    return not orders.where(facts.COMPLETED).isEmpty()
+    return not warehouse.clean("orders", filed_under([as_day(day)])).where(facts.COMPLETED).isEmpty()
 
 
 def build_fact(warehouse: Warehouse, days: Collection[date] | None = None) -> DataFrame:
     """The fact rows of the given days, or of all, from the staged tables. Returns are optional.
 
-    For a few days of a large warehouse, the lines and returns are fetched by key before any join,
-    so that the cost follows the size of those days and not that of the history.
+    Orders, lines and returns are read where those days are filed, so the cost follows the size of
+    the days and not that of the history, whatever the ids look like.
     """
-    orders, dimension = warehouse.clean("orders"), warehouse.read("dim_customer_scd")
-    if days is not None:
-        orders = orders.where(on_days("order_date", days))
+    orders = warehouse.clean("orders", all_rows if days is None else filed_under(days))
+    dimension = warehouse.read("dim_customer_scd")
     if days:
         dimension = dimension.where(f"valid_from <= DATE '{max(days)}' AND valid_to >= DATE '{min(days)}'")
-    headers = facts.order_headers(orders, dimension)
-    lines, returns = warehouse.clean("order_items"), warehouse.returns()
-    if days and len(days) <= _FEW_DAYS:
-        # Stored first, so that the planner sees how few they are and need not shuffle every line.
-        headers = materialize(headers)
-        if warehouse.fct_sales.daily_folders:
-            lines = materialize(rows_with_keys(lines, headers, "order_id"))
-            returns = None if returns is None else rows_with_keys(returns, lines, "order_item_id")
-    else:
-        # Staged lines compress so well that Spark would broadcast millions of them if left to choose.
-        lines = lines.hint("merge")
-    return facts.sales_fact(lines, headers, warehouse.clean("products"), returns)
+    lines, returns = _lines_and_returns(warehouse, orders, days)
+    # Staged lines compress so well that Spark would broadcast millions of them if left to choose.
+    return facts.sales_fact(lines.hint("merge"), facts.order_headers(orders, dimension), warehouse.clean("products"), returns)
+
+
+def _lines_and_returns(
+    warehouse: Warehouse, orders: DataFrame, days: Collection[date] | None
+) -> tuple[DataFrame, DataFrame | None]:
+    """At least the lines and returns of ``orders``, which lie on ``days``. Unfiled ones are fetched by key."""
+    filed_days = None if days is None else warehouse.moved_orders.filed_days(days)
+    if filed_days is None:
+        return warehouse.clean("order_items"), warehouse.returns()
+
+    def fetch_unfiled(source: str, wanted: RowFilter) -> DataFrame:
+        return warehouse.clean(source, lambda rows: wanted(unfiled(rows)))
+
+    loose = materialize(fetch_unfiled("order_items", key_filter(orders.where(facts.COMPLETED), "order_id")))
+    lines = warehouse.clean("order_items", filed_under(filed_days)).unionByName(loose)
+    if not warehouse.staging("returns").exists():
+        return lines, None
+    of_loose = fetch_unfiled("returns", lambda rows: lookup(rows, loose.select("order_item_id"), "order_item_id", "left_semi"))
+    return lines, warehouse.clean("returns", filed_under(filed_days)).unionByName(of_loose)
 
 
 def stored_totals(warehouse: Warehouse, days: Collection[date]) -> DataFrame:
@@ -79,7 +88,9 @@ def load_days(
     days = sorted(set(days))
     with scratch_scope(warehouse.spark):
         warehouse.fct_sales.replace_days(build_fact(warehouse, days) if fact is None else fact, days)
-    return audit_days(warehouse, days, run_id or _new_run_id())
+    totals = audit_days(warehouse, days, run_id or _new_run_id())
+    warehouse.stale_days.settle_days(days)
+    return totals
 
 
 def audit_days(warehouse: Warehouse, days: Collection[date], run_id: str) -> DataFrame:

@@ -14,15 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.frames import concurrently, distinct_values, local_frame, union_all
-from tillhouse.functions.dates import as_day, day_range, months_of
+from tillhouse.functions.dates import as_day, day_range, months_of, year_month
 from tillhouse.functions.numbers import decimals_as_doubles
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import flag_matches, lookup
 from tillhouse.periods import LAST_QUARTER_START, YEAR_END, YEAR_START
 from tillhouse.plans.dimensions import VERSION_ORIGIN
 from tillhouse.plans.facts import AMOUNT_COLUMNS
 from tillhouse.plans.quality import QualityGateError
 from tillhouse.plans.star import Star
-from tillhouse.sources import order_files
 from tillhouse.sources.exports import CUSTOMER_SOURCES, LAYOUTS, Exports
 from tillhouse.storage.scratch import materialize
 from tillhouse.warehouse import ad_hoc, curation, deliveries, loading, repairs, runs, supervision
@@ -36,7 +35,7 @@ _DAILY_RUN_SCHEMA = (
 
 def _open(spark: SparkSession, folder: str) -> tuple[Warehouse, Exports]:
     """An empty warehouse and the exports to fill it from."""
-    return Warehouse.temporary(spark, folder), Exports.from_parquet(spark, folder)
+    return Warehouse.temporary(spark), Exports.from_parquet(spark, folder)
 
 
 def _curated(spark: SparkSession, folder: str) -> Warehouse:
@@ -187,18 +186,9 @@ def daily_warehouse_run(
         except QualityGateError as failure:
             return "gate_failed", failure.check_name
 
-    def measure(table: str, aggregate: str) -> object:
-        return warehouse.read(table).selectExpr(aggregate).first()[0] if warehouse.has(table) else None
-
-    def state() -> list[object]:
-        return concurrently(
-            spark,
-            partial(measure, "fct_sales", "count(*)"),
-            partial(measure, "audit_runs", "count(*)"),
-            partial(measure, "sales_monthly", "double(sum(ca_net))"),
-        )
-
-    outcomes = [(run_no, as_day(day), *run(day), *state()) for run_no, day in enumerate(days, start=1)]
+    outcomes = [
+        (run_no, as_day(day), *run(day), *supervision.load_totals(warehouse)) for run_no, day in enumerate(days, start=1)
+    ]
     return local_frame(spark, outcomes, _DAILY_RUN_SCHEMA)
 
 
@@ -223,14 +213,14 @@ def warehouse_ad_hoc_sql(spark: SparkSession, folder: str, script: str = str(ad_
 
 def order_file_checks(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict on each delivered CSV file of partner orders."""
-    records = order_files.split_records(spark.read.parquet(f"{folder}/order_files.parquet"))
-    return deliveries.check_order_files(Warehouse.temporary(spark, folder), records).drop("header")
+    files = spark.read.parquet(f"{folder}/order_files.parquet")
+    return deliveries.check_order_files(Warehouse.temporary(spark), files).drop("header")
 
 
 def read_order_files(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the accepted partner files, whatever their column order and quoting."""
     files = spark.read.parquet(f"{folder}/order_files.parquet")
-    return deliveries.stage_order_files(Warehouse.temporary(spark, folder), files).read()
+    return deliveries.stage_order_files(Warehouse.temporary(spark), files).read()
 
 
 def upsert_order_fixes(spark: SparkSession, folder: str) -> DataFrame:
@@ -274,6 +264,29 @@ def catch_up_load(spark: SparkSession, folder: str, cutoff: str = LAST_QUARTER_S
     return decimals_as_doubles(repairs.catch_up(warehouse, exports))
 
 
+def recurate_keeping_fixes(spark: SparkSession, folder: str, cutoff: str = LAST_QUARTER_START) -> DataFrame:
+    """Per month, the orders, fact and mart after two fix exports and a catch-up that is given no fix.
+
+    ``fixed_orders`` counts the orders that still come from a fix, and ``fix_rejects`` all the invalid
+    fixes that are still in the quarantine.
+    """
+    warehouse, exports = _open(spark, folder)
+    early = exports.received_before(cutoff)
+    _curate_and_load(warehouse, early)
+    for part in (early, exports.received_since(cutoff)):
+        repairs.apply_order_fixes(warehouse, part["order_fixes"])
+    repairs.catch_up(warehouse, exports)
+
+    month = year_month("order_date").alias("year_month")
+    orders = flag_matches(warehouse.clean("orders"), warehouse.clean("order_fixes"), "order_id", "is_fixed")
+    ordered = orders.groupBy(month).agg(F.count("*").alias("order_rows"), F.count_if("is_fixed").alias("fixed_orders"))
+    sold = warehouse.fact().groupBy(month).agg(F.count("*").alias("fact_rows"))
+    mart = warehouse.read("sales_monthly").select("year_month", "ca_net", "marge")
+    months = decimals_as_doubles(ordered.join(sold, "year_month", "left").join(mart, "year_month", "left")).fillna(0)
+    rejected = warehouse.read("rejects").where("source = 'order_fixes'").count()
+    return months.withColumn("fix_rejects", F.lit(rejected).cast("bigint"))
+
+
 def rekey_stale_facts(spark: SparkSession, folder: str, cutoff: str = LAST_QUARTER_START) -> DataFrame:
     """Per month, the fact rows repaired after customers delivered since the cut-off shifted the keys."""
     warehouse, exports = _open(spark, folder)

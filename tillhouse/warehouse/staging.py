@@ -1,26 +1,37 @@
-"""The staging table of a source: its typed rows, each either kept or rejected."""
+"""The staging table of a source: its typed rows, each either kept or rejected.
+
+Orders, lines and returns are filed under the day of their order: a folder per month, and in it
+files in the order of the days. Reading some days thus opens only their months and skips the pages
+of the other days. Rows whose order is unknown, or lies on several days, stay unfiled in a folder
+of their own.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.frames import distinct_values
+from tillhouse.frames import RowFilter, all_rows, distinct_values
+from tillhouse.functions.dates import months_of, on_days, year_month
+from tillhouse.operators.joins import lookup, replace_keys
 from tillhouse.operators.validation import REASON
 from tillhouse.plans.cleaning import REPEAT_REASONS, quarantine_records
+from tillhouse.sources.exports import LAYOUTS
 from tillhouse.storage.table import Table
 
 # The column that names the delivery in which a row came.
 DELIVERY = "stage_delivery"
 # The delivery that holds a full export, as opposed to a later increment.
 FULL_EXPORT = "export"
+# The day under which a row is filed, and the sources that have one.
+FILED_DAY = "stage_day"
+FILED_SOURCES = ("orders", "order_items", "returns")
 
-_OUTCOME = "stage_outcome"
+_OUTCOME, _MONTH = "stage_outcome", "stage_month"
 _ROW_IDENTITY = [DELIVERY, "src_row"]
-# The column by which the load of a few days finds its rows in each of the large sources.
-_LOOKED_UP_BY = {"orders": "order_date", "order_items": "order_id", "returns": "order_item_id"}
 # Positions and ids count upwards. Storing their differences halves the files, and a dictionary would only overflow.
 _DELTA_ENCODED = {
     "parquet.writer.version": "v2",
@@ -28,23 +39,34 @@ _DELTA_ENCODED = {
 }
 
 
+def filed_under(days: Collection[date]) -> RowFilter:
+    """The rows that are filed under the given days."""
+    return lambda rows: rows.where(F.col(_MONTH).isin(months_of(days)) & on_days(FILED_DAY, days))
+
+
+def unfiled(rows: DataFrame) -> DataFrame:
+    """The rows that are filed under no day."""
+    return rows.where(F.col(_MONTH).isNull())
+
+
 class StagingTable:
-    """The checked rows of one source, partitioned by outcome and by delivery.
+    """The checked rows of one source, partitioned by outcome and by delivery, and sorted by key.
 
     Clean and rejected rows are written in one pass, and reading either does not scan the other.
     A row that turns out to repeat a row of another delivery is not rewritten. It is listed in a
     small side table of displaced rows, which every read applies.
 
-    ``sorted_files`` spends a sort on each write, so that the load of a few days can skip most pages.
+    Reads take a filter ``keep``, which goes to the scan before anything is joined.
     """
 
-    def __init__(self, spark: SparkSession, root: str, source: str, *, sorted_files: bool):
+    def __init__(self, spark: SparkSession, root: str, source: str):
         self.source = source
+        self._is_filed = source in FILED_SOURCES
         self._rows = Table(
             spark,
             f"{root}/stg_{source}",
-            {_OUTCOME: "string", DELIVERY: "string"},
-            sorted_by=_LOOKED_UP_BY.get(source) if sorted_files else None,
+            dict.fromkeys([_OUTCOME, DELIVERY, *[_MONTH] * self._is_filed], "string"),
+            sorted_by=[*[FILED_DAY] * self._is_filed, LAYOUTS[source].key],
             options=_DELTA_ENCODED,
         )
         self._displaced = Table(spark, f"{root}/stg_{source}_displaced", {"displaced_by": "string"})
@@ -54,30 +76,25 @@ class StagingTable:
         return self._rows.exists()
 
     def store_export(self, checked: DataFrame) -> None:
-        """Replace everything by a full export."""
-        self._rows.replace(_with_partitions(checked, FULL_EXPORT))
+        """Replace every delivery by a full export. Lines and returns without a ``FILED_DAY`` stay unfiled."""
+        self._rows.replace(self._placed(checked, FULL_EXPORT))
         self._displaced.clear()
 
     def store_delivery(self, checked: DataFrame, delivery: str) -> None:
         """Add a delivery, or replace the one of that name."""
-        self._rows.replace(_with_partitions(checked, delivery), **{DELIVERY: [delivery]})
+        self._rows.replace(self._placed(checked, delivery), **{DELIVERY: [delivery]})
 
     def store_displaced(self, rows: DataFrame, delivery: str) -> None:
         """Record the rows (delivery, ``src_row`` and key) that ``delivery`` has shown to be repeats."""
         self._displaced.replace(rows.withColumn("displaced_by", F.lit(delivery)), displaced_by=[delivery])
 
-    def replace_clean(self, rows: DataFrame) -> None:
-        """Replace the rows that passed by others, which each name their delivery. Rejects stay."""
-        passed = rows.withColumns({REASON: F.lit(None).cast("string"), _OUTCOME: F.lit("kept")})
-        self._rows.replace(passed, **{_OUTCOME: ["kept"]})
-
     def clear_rejects(self) -> None:
         """Forget the rows that failed a rule."""
         self._rows.clear(**{_OUTCOME: ["rejected"]})
 
     def as_delivered(self) -> DataFrame:
         """Every row with its delivery and the reject reason it had within that delivery alone."""
-        return self._rows.read().drop(_OUTCOME)
+        return self._rows.read().drop(_OUTCOME, _MONTH, FILED_DAY)
 
     def checked(self) -> DataFrame:
         """Every row with its delivery and its final reject reason."""
@@ -87,33 +104,83 @@ class StagingTable:
         marked = self.as_delivered().join(repeats, _ROW_IDENTITY, "left")
         return marked.withColumn(REASON, F.coalesce("_repeat", REASON)).drop("_repeat")
 
-    def clean(self, deliveries: Collection[str] | None = None) -> DataFrame:
-        """The rows that passed, of the given deliveries or of all."""
-        return _of_deliveries(self._undisplaced("kept"), deliveries).drop(_OUTCOME, DELIVERY, REASON)
+    def clean(self, keep: RowFilter = all_rows, *, before: str | None = None) -> DataFrame:
+        """The rows that passed, or those that had passed ``before`` the latest delivery, given by name."""
+        return self.filed(keep, before=before).drop(FILED_DAY)
+
+    def filed(self, keep: RowFilter = all_rows, *, before: str | None = None) -> DataFrame:
+        """The rows of ``clean`` with the day under which each is filed."""
+        return self._undisplaced("kept", keep, before).drop(_OUTCOME, DELIVERY, _MONTH, REASON)
+
+    def delivered_in(self, delivery: str) -> DataFrame:
+        """The rows that passed within one delivery, whatever has replaced them since."""
+        return self._rows.read().where((F.col(_OUTCOME) == "kept") & (F.col(DELIVERY) == delivery))
 
     def quarantined(self, deliveries: Collection[str] | None = None) -> DataFrame:
         """The rows that failed, as quarantine records with their delivery."""
         records = quarantine_records(self.source, self._undisplaced("rejected"), DELIVERY)
         if self._displaced.exists():
             records = records.union(quarantine_records(self.source, self._repeats(), DELIVERY).distinct())
-        return _of_deliveries(records, deliveries)
+        return records if deliveries is None else records.where(F.col(DELIVERY).isin(list(deliveries)))
 
     def deliveries_displaced_by(self, delivery: str) -> list[str]:
         """The deliveries that lost a row when ``delivery`` was staged."""
         return distinct_values(self._displaced.read().where(F.col("displaced_by") == delivery), DELIVERY)
 
+    def _placed(self, checked: DataFrame, delivery: str) -> DataFrame:
+        passed = F.col(REASON).isNull()
+        rows = checked.withColumns({_OUTCOME: F.when(passed, "kept").otherwise("rejected"), DELIVERY: F.lit(delivery)})
+        if not self._is_filed:
+            return rows
+        day = F.col(FILED_DAY) if FILED_DAY in rows.columns else F.lit(None).cast("date")
+        return _in_months(rows.withColumn(FILED_DAY, F.when(passed, day)))
+
     def _repeats(self) -> DataFrame:
         return self._displaced.read().withColumn(REASON, F.lit(REPEAT_REASONS[self.source]))
 
-    def _undisplaced(self, outcome: str) -> DataFrame:
-        rows = self._rows.read().where(f"{_OUTCOME} = '{outcome}'")
-        return rows.join(self._displaced.read(), _ROW_IDENTITY, "left_anti") if self._displaced.exists() else rows
+    def _undisplaced(self, outcome: str, keep: RowFilter = all_rows, before: str | None = None) -> DataFrame:
+        rows = keep(self._rows.read().where((F.col(_OUTCOME) == outcome) & ~F.col(DELIVERY).eqNullSafe(before)))
+        if not self._displaced.exists():
+            return rows
+        displaced = self._displaced.read().where(~F.col("displaced_by").eqNullSafe(before))
+        return rows.join(displaced, _ROW_IDENTITY, "left_anti")
+
+
+class OrderStaging(StagingTable):
+    """The staged orders, of which the fixes in force are a part that is stored on its own.
+
+    A fix hides every delivered row of its order, also one that comes later. So correcting an order
+    rewrites no delivered row, and staging the orders again undoes no correction.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, "orders")
+        self._fixes = Table(spark, f"{root}/stg_orders_fixed", {_MONTH: "string"}, sorted_by=[FILED_DAY, "order_id"])
+
+    def merge_fixes(self, fixes: DataFrame, days: Collection[date]) -> None:
+        """Put fixes in force. ``days`` holds their days and those of the fixes that they replace."""
+        if self._fixes.exists():
+            earlier = self._fixes.read().where(F.col(_MONTH).isin(months_of(days)))
+            fixes = replace_keys(earlier, fixes, "order_id")
+        self._fixes.replace(_in_months(fixes.withColumn(FILED_DAY, F.col("order_date"))), **{_MONTH: months_of(days)})
+
+    def checked(self) -> DataFrame:
+        if not self._fixes.exists():
+            return super().checked()
+        return super().checked().where(F.col(REASON).isNotNull()).unionByName(self.clean(), allowMissingColumns=True)
 
+    def filed(self, keep: RowFilter = all_rows, *, before: str | None = None) -> DataFrame:
+        delivered = super().filed(keep, before=before)
+        if not self._fixes.exists():
+            return delivered
+        fixes = self._fixes.read()
+        untouched = lookup(delivered, fixes.select("order_id"), "order_id", "left_anti")
+        return untouched.unionByName(keep(fixes).drop(_MONTH), allowMissingColumns=True)
 
-def _with_partitions(checked: DataFrame, delivery: str) -> DataFrame:
-    outcome = F.expr(f"IF({REASON} IS NULL, 'kept', 'rejected')")
-    return checked.withColumns({_OUTCOME: outcome, DELIVERY: F.lit(delivery)})
+    def _placed(self, checked: DataFrame, delivery: str) -> DataFrame:
+        return super()._placed(checked.withColumn(FILED_DAY, F.col("order_date")), delivery)
 
 
-def _of_deliveries(rows: DataFrame, deliveries: Collection[str] | None) -> DataFrame:
-    return rows if deliveries is None else rows.where(F.col(DELIVERY).isin(list(deliveries)))
+def _in_months(rows: DataFrame) -> DataFrame:
+    # Rebalancing gives a quiet month one file and spreads a busy one over as many tasks as it needs.
+    return rows.withColumn(_MONTH, year_month(FILED_DAY)).hint("rebalance", _MONTH)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import cached_property
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -78,6 +79,19 @@ class StoredStar(Star):
         return facts.with_amounts(facts.with_claims(lines, self._warehouse.returns()))
 
 
+def results_home(spark: SparkSession, folder: str) -> Warehouse:
+    """Where models and summaries of a folder are kept for later runs: in it, if it is a warehouse.
+
+    A folder of exports is only ever read. What is learned from it goes to a place of its own under
+    ``spark.sql.warehouse.dir``, which is the same on every run.
+    """
+    warehouse = Warehouse(spark, folder)
+    if warehouse.has("dim_product"):
+        return warehouse
+    name = sha256(warehouse.root.encode()).hexdigest()[:16]
+    return Warehouse(spark, f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/tillhouse/{name}")
+
+
 def open_star(spark: SparkSession, folder: str) -> Star:
     """The star schema of a folder that is either the root of a warehouse or holds Parquet exports."""
     warehouse = Warehouse(spark, folder)

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.frames import local_frame
+from tillhouse.frames import RowFilter, all_rows, local_frame
 from tillhouse.plans.dimensions import CUSTOMER_COLUMNS
 from tillhouse.plans.facts import AMOUNT_COLUMNS, FACT_COLUMNS, FACT_SCHEMA
 from tillhouse.sources.exports import LAYOUTS
-from tillhouse.storage.filesystem import stored_bytes
 from tillhouse.storage.scratch import scratch_folder
-from tillhouse.storage.table import DailyTable, Table
-from tillhouse.warehouse.staging import DELIVERY, StagingTable
+from tillhouse.storage.table import DailyTable, Table, UpsertTable
+from tillhouse.warehouse.day_notes import MovedOrders, StaleDays
+from tillhouse.warehouse.staging import DELIVERY, OrderStaging, StagingTable
 
 AUDIT_SCHEMA = "run_ds date, table_name string, rows_loaded bigint, status string, logged_at timestamp"
 
@@ -29,53 +29,42 @@ PUBLISHED_TABLES = {
     "audit_runs": ("run_ds", "table_name", "rows_loaded", "status", "logged_at"),
 }
 
-# From this size of the exported order lines on, a day of a two-year history fills a file.
-DAILY_FOLDERS_FROM_BYTES = 8 * 2**30
-
 
 class Warehouse:
-    """The tables under one root folder, on any file system that all executors share.
-
-    ``daily_folders`` is the layout for large data: one partition per day (see ``DailyTable``) and
-    staged files sorted for the loads. A small warehouse is faster without either.
-    """
+    """The tables under one root folder, on any file system that all executors share."""
 
-    def __init__(self, spark: SparkSession, root: str, *, daily_folders: bool = True):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._daily_folders = daily_folders
         self._tables: dict[str, Table] = {}
         self._daily_tables: dict[str, DailyTable] = {}
-        self.dim_customer_scd = self.table("dim_customer_scd")
+        self.dim_customer_scd = UpsertTable(spark, f"{self.root}/dim_customer_scd", "customer_id")
         self.dim_product = self.table("dim_product")
         self.dim_date = self.table("dim_date")
         self.fct_sales = self.daily_table("fct_sales", "order_date", AMOUNT_COLUMNS)
         self.sales_monthly = self.table("sales_monthly")
         self.rejects = self.table("rejects", {"source": "string", DELIVERY: "string"})
         self.audit_runs = self.table("audit_runs", {"run_id": "string"})
-        self._staging = {
-            source: StagingTable(spark, self.root, source, sorted_files=self.fct_sales.daily_folders)
-            for source in LAYOUTS
-        }
+        self.stale_days = StaleDays(self.table("stale_days"))
+        self.moved_orders = MovedOrders(self.table("moved_orders"))
+        self._staging = {source: StagingTable(spark, self.root, source) for source in LAYOUTS}
+        self._staging["orders"] = OrderStaging(spark, self.root)
 
     @classmethod
-    def temporary(cls, spark: SparkSession, export_folder: str) -> Warehouse:
-        """An empty warehouse in the shared scratch space, laid out for exports of this folder's size."""
-        is_large = stored_bytes(spark, f"{export_folder}/order_items_raw.*") >= DAILY_FOLDERS_FROM_BYTES
-        return cls(spark, scratch_folder(spark, "warehouse"), daily_folders=is_large)
+    def temporary(cls, spark: SparkSession) -> Warehouse:
+        """An empty warehouse in the shared scratch space."""
+        return cls(spark, scratch_folder(spark, "warehouse"))
 
-    def table(self, name: str, partitions: Mapping[str, str] | None = None) -> Table:
+    def table(self, name: str, partitions: Mapping[str, str] | None = None, sorted_by: Sequence[str] = ()) -> Table:
         """A table under the root, whether or not it exists yet."""
         if name not in self._tables:
-            self._tables[name] = Table(self.spark, f"{self.root}/{name}", partitions)
+            self._tables[name] = Table(self.spark, f"{self.root}/{name}", partitions, sorted_by=sorted_by)
         return self._tables[name]
 
     def daily_table(self, name: str, day: str, derived: Mapping[str, str] | None = None) -> DailyTable:
         """A table under the root that is replaced by the date column ``day``."""
         if name not in self._daily_tables:
-            self._daily_tables[name] = DailyTable(
-                self.spark, f"{self.root}/{name}", day, daily_folders=self._daily_folders, derived=derived
-            )
+            self._daily_tables[name] = DailyTable(self.spark, f"{self.root}/{name}", day, derived=derived)
         return self._daily_tables[name]
 
     def raw(self, source: str) -> Table:
@@ -86,9 +75,9 @@ class Warehouse:
         """The typed and checked rows of a source."""
         return self._staging[source]
 
-    def clean(self, source: str) -> DataFrame:
-        """The staged rows of a source that passed its rules."""
-        return self.staging(source).clean()
+    def clean(self, source: str, keep: RowFilter = all_rows) -> DataFrame:
+        """The staged rows of a source that passed its rules, or those of them that ``keep`` chooses."""
+        return self.staging(source).clean(keep)
 
     def returns(self) -> DataFrame | None:
         """The clean returns, or ``None`` if none were ever staged."""
