@@ -54,7 +54,8 @@ def as_table(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """Rows of id, text and perhaps source as a table of documents in several partitions."""
     frame = local_frame(spark, [(*row, "web")[:3] for row in rows], "doc_id bigint, text string, source string")
     extras = {name: F.lit("clash") for name in CLASHING}
-    return frame.withColumns({"lang": F.nullif("source", F.lit("web")), "n_chars": F.length("text"), **extras}).coalesce(3)
+    usual = {"lang": F.nullif("source", F.lit("web")), "n_chars": F.length("text")}
+    return frame.withColumns(usual | extras).coalesce(3)
 
 
 def labels_table(spark: SparkSession, labels: Iterable[tuple]) -> DataFrame:

@@ -23,13 +23,14 @@ def grouped_by_hand(texts, best):
 @pytest.mark.parametrize(("keep", "best"), [("smallest", min), ("largest", max)])
 def test_groups_that_span_batches_and_ranges_are_whole(spark, keep, best):
     random = Random(2)
-    texts = {n: "a start that all these texts share " + str(random.choice([0, random.randrange(40)])) for n in range(200)}
+    texts = {n: f"a start that all texts share {random.choice([0, random.randrange(40)])}" for n in range(200)}
     assert rows_of(exact_duplicates(as_table(spark, texts.items()), keep=keep)) == grouped_by_hand(texts, best)
 
 
 def test_texts_are_compared_after_their_normalisation(spark):
     docs = as_table(spark, enumerate([" Été\xa0 DEUX\n", "été deux", "étédeux"]))
-    assert rows_of(exact_duplicates(docs, normalise=fold_case_and_spaces), "doc_id", "keep_id") == [(0, 0), (1, 0), (2, 2)]
+    groups = exact_duplicates(docs, normalise=fold_case_and_spaces)
+    assert rows_of(groups, "doc_id", "keep_id") == [(0, 0), (1, 0), (2, 2)]
     with pytest.raises(ValueError, match="smallest"):
         exact_duplicates(docs, keep="first")
 

@@ -34,8 +34,8 @@ def test_containment_survives_shifts_and_follows_the_share_that_is_left(spark):
         (text, text, 1), (text, f"é{text}", 1), (text, other[:999] + text + other, 1), (text + other, text, 0.5),
         (text, text[9000:] + text[:9000], 1), (text, other, 0), (text, None, 0), ("", text, 0), (None, "", 1),
     ]
-    rows = local_frame(spark, cases, "text string, other string, fingerprint double").selectExpr("*", "fingerprint AS share")
-    for row in compare_texts(rows, ["other"]).collect():
+    rows = local_frame(spark, cases, "text string, other string, fingerprint double")
+    for row in compare_texts(rows.selectExpr("*", "fingerprint AS share"), ["other"]).collect():
         assert row.other_containment == pytest.approx(row.share, abs=0.03)
         assert (row.fingerprint == row.other_fingerprint) == ((row.text or "") == (row.other or ""))
     with pytest.raises(ValueError, match="chunk_bytes"):
@@ -45,7 +45,8 @@ def test_containment_survives_shifts_and_follows_the_share_that_is_left(spark):
 def test_a_text_can_be_contained_in_several_documents_together(spark):
     parts = [prose(seed, 2000) for seed in range(4)]
     corpus = fingerprint_documents(as_table(spark, enumerate([parts[0], parts[1], parts[1]])))
-    probes = fingerprint_documents(as_table(spark, enumerate([parts[1] + parts[0], parts[0] + parts[2], parts[3], None])))
+    texts = [parts[1] + parts[0], parts[0] + parts[2], parts[3], None]
+    probes = fingerprint_documents(as_table(spark, enumerate(texts)))
     found = [share for _, share in rows_of(containment_in_corpus(probes, corpus))]
     assert found == pytest.approx([1, 0.5, 0, 0], abs=0.03)
 

@@ -57,7 +57,7 @@ def test_documents_are_drawn_in_proportion_to_their_quality(spark):
 def test_odd_rows_are_measured_and_repeated_with_all_their_columns(odd_docs):
     mixed = recipe.standard_mix(odd_docs)
     rows = by_id(mixed)
-    assert {doc_id: row.size for doc_id, row in rows.items()} == {n: len(words_of(text)) for n, text in ODD_TEXTS.items()}
+    assert {n: row.size for n, row in rows.items()} == {n: len(words_of(text)) for n, text in ODD_TEXTS.items()}
     assert_follows_weights(rows.values(), {"books": 1, "livres é": 2, "web": 3, None: 1})
     repeated = repeat_documents(odd_docs, mixed)
     assert repeated.dtypes == odd_docs.dtypes

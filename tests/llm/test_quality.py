@@ -31,7 +31,8 @@ def test_each_view_learns_from_the_other_what_no_label_showed_it(spark):
 
 @pytest.mark.parametrize("labels", [[(1, 0), (2, 0), (5, 1), (5, 1), (7, 1), (4, None), (None, 0)], [(5, 1)], []])
 def test_odd_rows_get_a_score_however_few_the_labels(spark, odd_docs, labels):
-    rows = by_id(score_quality(odd_docs, labels_table(spark, labels), metadata=["source", "n_chars", "content"], exchanges=1))
+    metadata = ["source", "n_chars", "content"]
+    rows = by_id(score_quality(odd_docs, labels_table(spark, labels), metadata=metadata, exchanges=1))
     assert rows.keys() == ODD_TEXTS.keys()
     assert all(0 <= score <= 1 if labels else score == 0.5 for row in rows.values() for score in row[1:4])
 

@@ -16,7 +16,8 @@ from tillhouse.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 def model(spark):
     texts, labels = insulting_corpus(range(100, 500))
     odd_labels = [(1, 1), (2, 0), (4, None), (None, 1), (5, 0), (5, 0), (8, 0), (77, 1)]
-    return fit_toxicity(as_table(spark, [*texts.items(), *ODD_ROWS]), labels_table(spark, [*labels.items(), *odd_labels]))
+    docs = as_table(spark, [*texts.items(), *ODD_ROWS])
+    return fit_toxicity(docs, labels_table(spark, [*labels.items(), *odd_labels]))
 
 
 def test_document_labels_teach_which_sentences_offend(spark, model):
@@ -34,7 +35,8 @@ def test_document_labels_teach_which_sentences_offend(spark, model):
 def test_a_score_is_the_noisy_or_of_its_sentences(spark, model):
     unsure = model._replace(weights=model.weights * 0.7)
     texts = [*INSULTS, "w1 w2", "\n".join([*INSULTS, "w1 w2"])]
-    *parts, whole = [score for _, score in rows_of(score_toxicity(as_table(spark, enumerate(texts)), unsure), "doc_id", "score")]
+    scored = score_toxicity(as_table(spark, enumerate(texts)), unsure)
+    *parts, whole = [score for _, score in rows_of(scored, "doc_id", "score")]
     assert whole == pytest.approx(1 - np.prod([1 - part for part in parts]))
     assert max(parts) < whole < 1
 

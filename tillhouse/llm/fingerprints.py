@@ -78,7 +78,8 @@ def split_chunks(texts: Sequence[bytes], usual: int) -> Iterator[list[bytes]]:
     for reach in (1, 2, 4, 8):
         hashes[reach:] += hashes[:-reach] << reach
     limit = (1 << _HASH_BITS) // usual
-    strict, loose = ((hashes < bound).tobytes() for bound in (limit >> _NORMALISATION_BITS, limit << _NORMALISATION_BITS))
+    strict = (hashes < limit >> _NORMALISATION_BITS).tobytes()
+    loose = (hashes < limit << _NORMALISATION_BITS).tobytes()
 
     origin = 0
     for text in texts:

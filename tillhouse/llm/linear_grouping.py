@@ -50,8 +50,10 @@ def plan_packing(sizes: Histogram, capacity: int, groups: int, small: int) -> Be
     unplaced = list(leaders.values())
     stops = [*unplaced[1:], first_small]
 
-    for configuration, wanted in _best_configurations(np.array(list(leaders)), np.diff([*unplaced, first_small]), capacity):
-        count = min(wanted, *((stops[group] - unplaced[group]) // configuration.count(group) for group in configuration))
+    demand = np.diff([*unplaced, first_small])
+    for configuration, wanted in _best_configurations(np.array(list(leaders)), demand, capacity):
+        enough_for = ((stops[group] - unplaced[group]) // configuration.count(group) for group in configuration)
+        count = min(wanted, *enough_for)
         items = []
         for group in configuration:
             items.append(unplaced[group])

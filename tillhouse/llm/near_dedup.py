@@ -42,7 +42,7 @@ def near_duplicates(
 
     Sets are those of ``superminhash.shingle_sets``. No link is false. With the default bands, a pair
     at exactly 80 percent is missed less than once in 20 million times, and closer pairs far less.
-    ``small_bucket`` is the most members of a bucket that proposes its pairs; no candidate depends on it.
+    ``small_bucket`` is the most members of a bucket that proposes its pairs; no link depends on it.
 
     Returns per document: ``doc_id``, ``n_shingles``, ``component_id``, the smallest id of its group, and
     ``kept``. Null, empty and wordless texts are linked with nothing, and long texts are read whole.
@@ -57,7 +57,8 @@ def near_duplicates(
     shared = banded.groupBy("bucket").count().where("count > 1")
     shared = checkpoint(shared.select("bucket", (F.col("count") > small_bucket).alias("crowded")))
     members = checkpoint(lookup(banded, shared, "bucket", "inner"))
-    involved = checkpoint(texts.join(members.groupBy("doc_id", "size").agg(F.max("crowded").alias("crowded")), "doc_id"))
+    colliding = members.groupBy("doc_id", "size").agg(F.max("crowded").alias("crowded"))
+    involved = checkpoint(texts.join(colliding, "doc_id"))
     confirm = partial(_confirmed, involved, shingle_words, percent)
 
     prefixes = _rare_shingles(involved.where("crowded"), shingle_words, percent)
@@ -71,7 +72,8 @@ def near_duplicates(
 
     grouped = lookup(sets, groups.withColumnRenamed("node", "leader"), "leader")
     component = F.coalesce("root", "leader", "doc_id").alias("component_id")
-    return grouped.select("doc_id", F.col("size").alias("n_shingles"), component, (component == F.col("doc_id")).alias("kept"))
+    kept = (component == F.col("doc_id")).alias("kept")
+    return grouped.select("doc_id", F.col("size").alias("n_shingles"), component, kept)
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
@@ -118,7 +120,7 @@ def _rare_shingles(crowd: DataFrame, shingle_words: int, percent: int) -> DataFr
     Two sets overlap in at most their rarest common shingle and those that are more common. That
     limits the size of a partner to ``reach``. The ``hub`` of a shingle is the one that reaches furthest.
     """
-    as_set = text_function(lambda texts: [own.view(np.int64) for own in shingle_sets(texts, shingle_words)], "array<long>")
+    as_set = text_function(partial(_signed_sets, shingle_words), "array<long>")
     shingles = crowd.select("doc_id", "size", F.explode(as_set("text")).alias("shingle"))
     common = lookup(shingles, shingles.groupBy("shingle").count().where("count > 1"), "shingle", "inner")
     overlap = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "shingle"))
@@ -128,7 +130,9 @@ def _rare_shingles(crowd: DataFrame, shingle_words: int, percent: int) -> DataFr
     prefixes = checkpoint(reaching.where(f"100 * reach >= {percent} * size"))
 
     extremes = prefixes.groupBy("shingle").agg(
-        F.max(F.struct("reach", "doc_id", "size")).alias("best"), F.min("size").alias("smallest"), F.count("*").alias("count")
+        F.max(F.struct("reach", "doc_id", "size")).alias("best"),
+        F.min("size").alias("smallest"),
+        F.count("*").alias("count"),
     )
     hubs = extremes.where("count > 1").selectExpr(
         "shingle", "smallest", "best.reach AS furthest", "best.doc_id AS hub", "best.size AS hub_size"
@@ -137,6 +141,10 @@ def _rare_shingles(crowd: DataFrame, shingle_words: int, percent: int) -> DataFr
     return checkpoint(possible.drop("smallest", "furthest"))
 
 
+def _signed_sets(shingle_words: int, texts: list[bytes]) -> list[np.ndarray]:
+    return [shingles.view(np.int64) for shingles in shingle_sets(texts, shingle_words)]
+
+
 def _pairs_across_groups(prefixes: DataFrame, groups: DataFrame) -> DataFrame:
     """The pairs under a rare shingle that could still join two groups. One of each is outside the hub's group."""
     placed = prefixes

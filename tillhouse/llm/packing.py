@@ -77,7 +77,7 @@ def pack_pieces(
     # The last column tells repeated rows apart, so that they too can be spread over tasks.
     items = pieces.select(F.col("length").alias("size"), row.alias("row"), F.monotonically_increasing_id().alias("tie"))
     items = checkpoint(items)
-    sizes = histogram(items.select(F.when(F.col("size").between(1, capacity), F.col("size")).otherwise(0).alias("size")))
+    sizes = histogram(items.selectExpr(f"IF(size BETWEEN 1 AND {capacity}, size, 0) AS size"))
     if sizes and not sizes[-1][0]:
         raise ValueError(f"{sizes[-1][1]} pieces have no length from 1 to {capacity}")
     plans = (plan_packing(sizes, capacity, groups, int(capacity * share)) for share in small_shares)

@@ -125,10 +125,11 @@ def _measures(texts: list[bytes]) -> list[tuple[list[float], list[float]]]:
     words = Words(texts)
     hashes, lengths = words.hashes(), words.ends - words.starts
     phrases = run_hashes(hashes, 3)
-    return [
-        (_content(text, hashes[first:stop], phrases[first:max(stop - 2, 0)], lengths[first:stop]), _layout(text, stop - first))
-        for text, (first, stop) in zip(texts, pairwise(words.bounds.tolist()))
-    ]
+    measures = []
+    for text, (first, stop) in zip(texts, pairwise(words.bounds.tolist())):
+        content = _content(text, hashes[first:stop], phrases[first:max(stop - 2, 0)], lengths[first:stop])
+        measures.append((content, _layout(text, stop - first)))
+    return measures
 
 
 def _content(text: bytes, words: np.ndarray, phrases: np.ndarray, lengths: np.ndarray) -> list[float]:

@@ -63,14 +63,18 @@ def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
     ``law`` names what is balanced. ``grown_shard`` is null, because another shard means a new packing.
     """
     placed = assign_shards(recipe.read_documents(spark, folder), shards=40)
-    return placed.selectExpr("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    return placed.selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality by both views and by their blend, learned without the held-out fifth."""
     scored = score_quality(recipe.read_documents(spark, folder), recipe.training_labels(spark, folder, "quality"))
     kept = (_predicted() == 1).alias("kept")
-    return scored.select("doc_id", held_out().alias("held_out"), "score", _predicted(), kept, "content_score", "page_score")
+    return scored.select(
+        "doc_id", held_out().alias("held_out"), "score", _predicted(), kept, "content_score", "page_score"
+    )
 
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:

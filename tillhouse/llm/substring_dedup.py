@@ -113,7 +113,8 @@ def _anchored_spans(texts: list[bytes], min_words: int) -> tuple[np.ndarray, ...
     text, start = _window_starts(words, min_words)
     picked = (lowest[words.bounds[text] + start] & _LOW_HALF).view(np.int64)
     runs = np.flatnonzero(changes(picked))
-    return phrases[picked[runs]], text[runs], start[runs], start[runs] + np.diff(runs, append=len(picked)) + min_words - 1
+    covered = np.diff(runs, append=len(picked)) + min_words - 1
+    return phrases[picked[runs]], text[runs], start[runs], start[runs] + covered
 
 
 def _anchors(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,7 +226,8 @@ def _match_block(min_words: int, block: pa.Table) -> pa.Table:
         if in_shard:
             automaton.add(words, place)
         else:
-            found += [(doc_id, start + low, start + high) for low, high in automaton.maximal_matches(words, place, min_words)]
+            matches = automaton.maximal_matches(words, place, min_words)
+            found += [(doc_id, start + low, start + high) for low, high in matches]
     span = pa.struct({"doc_id": pa.int64(), "start": pa.int32(), "end": pa.int32()})
     return pa.Table.from_struct_array(pa.array(found, span))
 
