@@ -8,6 +8,8 @@ as empty and a long one whole, and give no row for an empty table.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm import recipe
@@ -16,6 +18,7 @@ from tillhouse.llm.exact_dedup import drop_exact_duplicates
 from tillhouse.llm.mixing import repeat_documents
 from tillhouse.llm.near_dedup import drop_near_duplicates
 from tillhouse.llm.toxicity import drop_toxic, fit_toxicity
+from tillhouse.session import build_session
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +62,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = checkpoint(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder that receives the place of every piece as Parquet")
+    args = parser.parse_args()
+    run(build_session(), args.tables).write.parquet(args.output)
