@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+import sys
 
 import pytest
 
@@ -13,12 +14,17 @@ from tillhouse.session import build_session
 from tillhouse.warehouse import curation, loading
 from tillhouse.warehouse.store import Warehouse
 
+# Thousands of tiny jobs never repay the optimising compiler, and Hadoop starts a process for each local file.
+QUICK_JVM = ["-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC"]
+QUICK_JVM += ["-Djdk.lang.Process.launchMechanism=VFORK"] if sys.platform == "linux" else []
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": " ".join(QUICK_JVM),
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }

@@ -17,7 +17,7 @@ from tillhouse.warehouse.store import Warehouse
 
 # Made-up exports with 60 days of 1,000 orders, each with one line and one return.
 SALES, DAYS = 60_000, 60
-ROWS = {"customers": 50, "customer_changes": 50, "products": 50, "orders": SALES, "order_items": SALES, "returns": SALES}
+ROWS = dict.fromkeys(LAYOUTS, 50) | dict.fromkeys(["orders", "order_items", "returns"], SALES)
 VALUES = {"order_date": f"string(DATE '2024-07-01' + int(id % {DAYS}))", "status": "'completed'", "quantity": "'5'"}
 # No staged table is small enough for this, but the keys of a small change are.
 SMALL_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "100k"}
@@ -120,6 +120,7 @@ def test_a_batch_of_one_change_moves_no_other_customer(spark, empty_warehouse, t
     exports = random_id_exports(spark, ROWS | {"customers": SALES, "customer_changes": SALES})
     curation.stage(empty_warehouse, exports, ["customers", "customer_changes"])
     curation.publish_customers(empty_warehouse)
-    feed_one_row(empty_warehouse, tmp_path, loads.start_customer_history, "customer_changes", f"{key(7)},2024-05-01,vip", SALES)
+    change = f"{key(7)},2024-05-01,vip"
+    feed_one_row(empty_warehouse, tmp_path, loads.start_customer_history, "customer_changes", change, SALES)
     versions = empty_warehouse.read("dim_customer_scd").where(f"customer_id = '{key(7)}'")
     assert rows_of(versions, "segment", "is_current") == [("1", 0), ("1", 0), ("Vip", 1)]

@@ -103,8 +103,8 @@ ON_THE_SHOP = {
     # Of the fourteen months that a customer began as a Pro, one ended in Premium.
     "segment_mix_projection": ("true", [
         (month, segment, customers)
-        for month in range(25)
-        for segment, customers in (("Particulier", 0.0), ("Pro", (13 / 14) ** month), ("Premium", 3 - (13 / 14) ** month))
+        for month, left in enumerate((13 / 14) ** month for month in range(25))
+        for segment, customers in (("Particulier", 0.0), ("Pro", left), ("Premium", 3 - left))
     ]),
     "segment_transitions": ("true", [
         ("2024-08", "Particulier", "Pro", 1, 1, None), ("2024-10", "Pro", "Premium", 1, 1, 61.0),

@@ -137,8 +137,9 @@ def test_every_damaged_file_is_named_with_its_first_bad_record(spark, tmp_path,
 
 def test_a_malformed_source_changes_no_stored_table(loaded, tmp_path):
     files = data_files(loaded.root)
+    folder = shop.write_csv(tmp_path / "csv", returns=["R9,I1,1,2024-09-15,x"], orders=['O9,"C1'])
     with pytest.raises(MalformedExportError) as failure:
-        curation.curate_csv(loaded, shop.write_csv(tmp_path / "csv", returns=["R9,I1,1,2024-09-15,x"], orders=['O9,"C1']))
+        curation.curate_csv(loaded, folder)
     assert [(damage.source, damage.record) for damage in failure.value.damages] == [("orders", 8), ("returns", 8)]
     assert data_files(loaded.root) == files
 

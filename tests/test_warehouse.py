@@ -121,7 +121,8 @@ def test_a_daily_run_can_leave_the_other_months_unread(loaded):
 
 def test_sales_are_filed_under_the_day_of_their_order_and_sorted_by_day_and_key(spark, empty_warehouse, folders):
     curation.stage(empty_warehouse, Exports.from_parquet(spark, folders["odd"]), ["products", *FILED_SOURCES])
-    only_day = "(SELECT min(order_date) FROM clean_orders o WHERE o.order_id = l.order_id HAVING count(DISTINCT order_date) = 1)"
+    only_day = """(SELECT min(order_date) FROM clean_orders o
+                   WHERE o.order_id = l.order_id HAVING count(DISTINCT order_date) = 1)"""
     expected = {
         "orders": "SELECT order_date, order_id FROM clean_orders",
         "order_items": f"SELECT {only_day}, order_item_id FROM clean_lines l",
@@ -130,7 +131,8 @@ def test_sales_are_filed_under_the_day_of_their_order_and_sorted_by_day_and_key(
     for source, statement in expected.items():
         found = []
         for file in data_files(f"{empty_warehouse.root}/stg_{source}/stage_outcome=kept"):
-            rows = [tuple(row.values()) for row in pq.read_table(file, columns=[FILED_DAY, LAYOUTS[source].key]).to_pylist()]
+            stored = pq.read_table(file, columns=[FILED_DAY, LAYOUTS[source].key])
+            rows = [tuple(row.values()) for row in stored.to_pylist()]
             assert rows == sorted(rows, key=lambda row: [(value is not None, value) for value in row])
             assert all(file.parent.name.endswith(f"{day:%Y-%m}" if day else "PARTITION__") for day, _ in rows)
             found += rows

@@ -29,7 +29,8 @@ def top_companions(members: DataFrame, top: int, min_shared: int, block_items: i
     """
     sizes = members.groupBy("basket").count().orderBy(F.desc("count"), "basket")
     largest = [row.basket for row in sizes.take(min(min_shared - 1, _MOST_SET_ASIDE))]
-    bit = sum(((F.col("basket") == basket).cast("long") * (1 << place) for place, basket in enumerate(largest)), F.lit(0))
+    bits = ((F.col("basket") == basket).cast("long") * (1 << place) for place, basket in enumerate(largest))
+    bit = sum(bits, F.lit(0))
     items = members.groupBy("item").agg(F.count("*").alias("baskets"), F.bit_or(bit).alias("in_largest"))
     common = items.where(F.col("baskets") >= min_shared).drop("baskets")
     expanded = materialize(lookup(members.where(bit == 0), common, "item", "inner"))

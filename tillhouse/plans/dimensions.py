@@ -109,7 +109,8 @@ def rebuilt_history(stored: DataFrame, customers: DataFrame, changes: DataFrame,
     """
     stored_keys = stored.selectExpr(*VERSION_ORIGIN, "customer_sk AS stored_sk")
     keyed = customer_dimension(customers, changes).join(stored_keys, list(VERSION_ORIGIN), "left")
-    return keyed.withColumn("customer_sk", F.coalesce("stored_sk", F.col("customer_sk") + highest_key)).drop("stored_sk")
+    key = F.coalesce("stored_sk", F.col("customer_sk") + highest_key)
+    return keyed.withColumn("customer_sk", key).drop("stored_sk")
 
 
 def versions_on(dimension: DataFrame, day: date | str) -> DataFrame:

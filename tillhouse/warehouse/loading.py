@@ -14,7 +14,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.frames import RowFilter, all_rows, distinct_values, local_frame
+from tillhouse.frames import all_rows, distinct_values, local_frame
 from tillhouse.functions.dates import as_day, day_range, days_in_months, on_days
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.skipping import key_filter
@@ -43,9 +43,10 @@ def build_fact(warehouse: Warehouse, days: Collection[date] | None = None) -> Da
     dimension = warehouse.read("dim_customer_scd")
     if days:
         dimension = dimension.where(f"valid_from <= DATE '{max(days)}' AND valid_to >= DATE '{min(days)}'")
+    headers = facts.order_headers(orders, dimension)
     lines, returns = _lines_and_returns(warehouse, orders, days)
     # Staged lines compress so well that Spark would broadcast millions of them if left to choose.
-    return facts.sales_fact(lines.hint("merge"), facts.order_headers(orders, dimension), warehouse.clean("products"), returns)
+    return facts.sales_fact(lines.hint("merge"), headers, warehouse.clean("products"), returns)
 
 
 def _lines_and_returns(
@@ -56,14 +57,13 @@ def _lines_and_returns(
     if filed_days is None:
         return warehouse.clean("order_items"), warehouse.returns()
 
-    def fetch_unfiled(source: str, wanted: RowFilter) -> DataFrame:
-        return warehouse.clean(source, lambda rows: wanted(unfiled(rows)))
-
-    loose = materialize(fetch_unfiled("order_items", key_filter(orders.where(facts.COMPLETED), "order_id")))
+    of_orders = key_filter(orders.where(facts.COMPLETED), "order_id")
+    loose = materialize(warehouse.clean("order_items", lambda rows: of_orders(unfiled(rows))))
     lines = warehouse.clean("order_items", filed_under(filed_days)).unionByName(loose)
     if not warehouse.staging("returns").exists():
         return lines, None
-    of_loose = fetch_unfiled("returns", lambda rows: lookup(rows, loose.select("order_item_id"), "order_item_id", "left_semi"))
+    loose_ids = loose.select("order_item_id")
+    of_loose = warehouse.clean("returns", lambda rows: lookup(unfiled(rows), loose_ids, "order_item_id", "left_semi"))
     return lines, warehouse.clean("returns", filed_under(filed_days)).unionByName(of_loose)
 
 

@@ -187,7 +187,8 @@ def daily_warehouse_run(
             return "gate_failed", failure.check_name
 
     outcomes = [
-        (run_no, as_day(day), *run(day), *supervision.load_totals(warehouse)) for run_no, day in enumerate(days, start=1)
+        (run_no, as_day(day), *run(day), *supervision.load_totals(warehouse))
+        for run_no, day in enumerate(days, start=1)
     ]
     return local_frame(spark, outcomes, _DAILY_RUN_SCHEMA)
 

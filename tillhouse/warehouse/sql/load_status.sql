@@ -15,7 +15,7 @@ ordered AS (SELECT order_date AS ds, count(*) AS done FROM fixed_orders WHERE st
 SELECT ds, coalesce(done, 0) AS completed_rows, coalesce(loaded_rows, 0) AS stored_rows,
     CASE WHEN loaded_rows IS NULL THEN 'not_loaded'
          WHEN loaded_rows > 0 AND done IS NULL THEN 'withdrawn'
-         WHEN ds IN (FROM touched) THEN 'stale'
+         WHEN touched.order_date IS NOT NULL THEN 'stale'
          ELSE 'loaded' END AS status,
     status <> 'loaded' AS needs_load
-FROM loaded FULL JOIN ordered USING (ds)
+FROM loaded FULL JOIN ordered USING (ds) LEFT JOIN touched ON order_date = ds

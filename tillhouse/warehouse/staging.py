@@ -132,8 +132,9 @@ class StagingTable:
         rows = checked.withColumns({_OUTCOME: F.when(passed, "kept").otherwise("rejected"), DELIVERY: F.lit(delivery)})
         if not self._is_filed:
             return rows
-        day = F.col(FILED_DAY) if FILED_DAY in rows.columns else F.lit(None).cast("date")
-        return _in_months(rows.withColumn(FILED_DAY, F.when(passed, day)))
+        if FILED_DAY not in rows.columns:
+            return rows.withColumns({FILED_DAY: F.lit(None).cast("date"), _MONTH: F.lit(None).cast("string")})
+        return _in_months(rows.withColumn(FILED_DAY, F.when(passed, F.col(FILED_DAY))))
 
     def _repeats(self) -> DataFrame:
         return self._displaced.read().withColumn(REASON, F.lit(REPEAT_REASONS[self.source]))
