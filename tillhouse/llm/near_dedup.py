@@ -160,11 +160,14 @@ def _pairs_across_groups(prefixes: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _confirmed(texts: DataFrame, shingle_words: int, percent: int, pairs: DataFrame) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
+    """The pairs whose full sets are similar enough.
+
+    They are stored, because uniting them in the same task would start a second Python worker per core.
+    """
     for side in "ab":
         pairs = lookup(pairs, texts.selectExpr(f"doc_id AS {side}", f"text AS text_{side}"), side, "inner")
     are_similar = text_function(partial(_are_similar, shingle_words, percent), "boolean")
-    return pairs.where(are_similar("text_a", "text_b")).select("a", "b")
+    return checkpoint(pairs.where(are_similar("text_a", "text_b")).select("a", "b"))
 
 
 def _are_similar(shingle_words: int, percent: int, left: list[bytes], right: list[bytes]) -> list[bool]:

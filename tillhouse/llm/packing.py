@@ -56,6 +56,8 @@ def cut_pieces(docs: DataFrame, tokenizer: Path | str, *, end_id: int, capacity:
                 encoded = zip(doc_ids, shared.value["encoder"].encode(texts))
                 rows = [(doc_id, *piece) for doc_id, ids in encoded for piece in _pieces(ids, end_id, capacity)]
                 yield pa.record_batch([list(column) for column in zip(*rows)], schema=arrow_schema)
+        # An idle worker would otherwise hold on to the hash tables of its last slices.
+        pa.default_memory_pool().release_unused()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, schema)
 
