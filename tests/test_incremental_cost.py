@@ -87,9 +87,10 @@ def feed_one_row(warehouse, folder, start, source, line, row):
 def test_loading_a_day_costs_that_day_and_opens_no_other_month(history):
     for source in ("orders", "order_items", "returns"):
         history.clean(source)
-    for file in data_files(history.root):
-        if file.parent.name == "stage_month=2024-08":
-            file.write_bytes(b"damaged on purpose, so that reading it would fail")
+    august = [file for file in data_files(history.root) if "stage_month=2024-08" in file.parts]
+    assert len(august) >= 3
+    for file in august:
+        file.write_bytes(b"damaged on purpose, so that reading it would fail")
     with costing_at_most(history, shuffled=8000, written=1001):
         assert rows_of(loading.load_day(history, "2024-07-03"), "rows", "qty_returned") == [(1000, 1000)]
 
