@@ -42,7 +42,7 @@ def covering_ranges(wanted: DataFrame, key: str) -> Column:
     keys = wanted.where(F.col(key).isNotNull()).select(F.col(key).cast("binary").alias("key"))
     prefixes = keys.withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(_LONGEST_PREFIX))))
     groups = prefixes.groupBy("length").agg(F.expr("approx_count_distinct(substr(key, 1, length)) AS groups"))
-    length = groups.where(F.col("groups") <= _MOST_RANGES).agg(F.max("length")).first()[0] or 0
+    length = max((row.length for row in groups.collect() if row.groups <= _MOST_RANGES), default=0)
 
     bounds = keys.groupBy(F.substring("key", 1, length)).agg(F.min("key").alias("low"), F.max("key").alias("high"))
     ranges = bounds.take(2 * _MOST_RANGES)

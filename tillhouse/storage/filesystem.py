@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and the path as an object of its API."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -21,10 +21,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def read_start(spark: SparkSession, uri: str, length: int) -> bytes:
     """The first bytes of a file that a scan has listed, decompressed if its name says that it is compressed."""
-    hadoop = spark._jvm.org.apache.hadoop
     settings = spark._jsc.hadoopConfiguration()
-    location = hadoop.fs.Path(spark._jvm.java.net.URI(uri))
-    codec = hadoop.io.compress.CompressionCodecFactory(settings).getCodec(location)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(_java_class(spark, "java.net.URI")(uri))
+    codec = _java_class(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")(settings).getCodec(location)
     with closing(location.getFileSystem(settings).open(location)) as stream:
         return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(length))
 
@@ -36,5 +35,10 @@ def matching_paths(spark: SparkSession, pattern: str) -> set[str]:
     if not found:
         return set()
     # Joined inside the JVM, because fetching paths one by one costs a call each.
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
-    return set(spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n").split("\n"))
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    return set(_java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\n").split("\n"))
+
+
+def _java_class(spark: SparkSession, name: str):
+    # Spelled as attributes, every part of the name would cost a search of the class path.
+    return getattr(spark._jvm, name)
