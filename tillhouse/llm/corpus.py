@@ -103,5 +103,5 @@ def struct_array(**fields: pa.Array | np.ndarray | list) -> pa.StructArray:
 
 
 def _as_bytes(column: pa.Array) -> pa.Array:
-    is_text = pa.types.is_string(column.type) or pa.types.is_large_string(column.type)
+    is_text = column.type in (pa.string(), pa.large_string(), pa.null())
     return column.cast(pa.large_binary()).fill_null(b"") if is_text else column
