@@ -131,7 +131,7 @@ def test_sales_are_filed_under_the_day_of_their_order_and_sorted_by_day_and_key(
     for source, statement in expected.items():
         found = []
         for file in data_files(f"{empty_warehouse.root}/stg_{source}/stage_outcome=kept"):
-            stored = pq.read_table(file, columns=[FILED_DAY, LAYOUTS[source].key])
+            stored = pq.ParquetFile(file).read([FILED_DAY, LAYOUTS[source].key])
             rows = [tuple(row.values()) for row in stored.to_pylist()]
             assert rows == sorted(rows, key=lambda row: [(value is not None, value) for value in row])
             assert all(file.parents[1].name.endswith(f"{day:%Y-%m}" if day else "PARTITION__") for day, _ in rows)
@@ -143,7 +143,7 @@ def test_delivered_lines_are_sorted_by_their_id(spark, curated):
     lines = shop.raw(spark, "order_items", [f"L{number * 37 % 100:02},O1,P1,1,1,0" for number in range(100)], 100)
     deliveries.stage_delivery(curated, "order_items", lines, "late")
     files = [file for file in data_files(f"{curated.root}/stg_order_items") if file.parent.name.endswith("=late")]
-    ids = [pq.read_table(file, columns=["order_item_id"])[0].to_pylist() for file in files]
+    ids = [pq.ParquetFile(file).read(["order_item_id"])[0].to_pylist() for file in files]
     assert ids and ids == [sorted(in_file) for in_file in ids]
 
 

@@ -71,7 +71,7 @@ class Table:
         if not self.partitions:
             rows = rows.withColumn(_EDITION, F.lit(_CURRENT))
         if self._sorted_by:
-            rows = rows.sortWithinPartitions(*self._levels, *self._sorted_by)
+            rows = _sorted_in_files(rows, [*self._levels, *self._sorted_by])
         before = self._files(scope)
         writer = rows.write.mode("overwrite").options(partitionOverwriteMode="dynamic", **self._options)
         writer.partitionBy(*self._levels).parquet(self.path)
@@ -186,6 +186,13 @@ class UpsertTable(Table):
         return union_all(parts).agg(F.max(column)).first()[0]
 
 
+def _sorted_in_files(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    # The writer can drop a sort that has a constant among its columns, and a generator hides constants.
+    regenerated = rows.withColumn("_order", F.explode(F.array(F.struct(*order))))
+    hidden = regenerated.withColumns({name: F.col("_order")[name] for name in order}).drop("_order")
+    return hidden.sortWithinPartitions(*order)
+
+
 def _folders_of(files: set[str]) -> set[str]:
     return {file.rsplit("/", 1)[0] for file in files}
 

@@ -62,7 +62,6 @@ class StagingTable:
     def __init__(self, spark: SparkSession, root: str, source: str):
         self.source = source
         self._is_filed = source in FILED_SOURCES
-        # The delivery comes last: after a constant partition column in the middle, Spark drops the sort.
         self._rows = Table(
             spark,
             f"{root}/stg_{source}",
