@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import shutil
-import sys
 
 import pytest
 
@@ -14,9 +13,8 @@ from tillhouse.session import build_session
 from tillhouse.warehouse import curation, loading
 from tillhouse.warehouse.store import Warehouse
 
-# Thousands of tiny jobs never repay the optimising compiler, and Hadoop starts a process for each local file.
+# Thousands of tiny jobs never repay the optimising compiler.
 QUICK_JVM = ["-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC"]
-QUICK_JVM += ["-Djdk.lang.Process.launchMechanism=VFORK"] if sys.platform == "linux" else []
 
 
 @pytest.fixture(scope="session")
