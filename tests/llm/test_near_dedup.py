@@ -1,5 +1,6 @@
 """Signatures against the textbook algorithm, and groups against a comparison of all pairs."""
 
+from functools import partial
 from itertools import combinations
 from random import Random
 
@@ -80,15 +81,47 @@ def test_no_link_is_lost_in_families_chains_and_boilerplate(spark, small_bucket)
     assert rows_of(found) == grouped_by_hand(numbered, 4)
 
 
-def test_a_crowd_costs_a_few_comparisons_per_document(spark, monkeypatch):
-    compared, confirmed = [], near_dedup._confirmed
-    monkeypatch.setattr(near_dedup, "_confirmed", lambda *args: compared.append(args[-1].count()) or confirmed(*args))
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of pairs in each comparison of full sets."""
+    counts, compare = [], near_dedup._compared
+
+    def counting(*arguments):
+        result = compare(*arguments)
+        counts.append(result.count())
+        return result
+
+    monkeypatch.setattr(near_dedup, "_compared", counting)
+    return counts
+
+
+def test_a_crowd_costs_a_few_comparisons_per_document(spark, compared):
     texts = [edited(prose("family", 200), Random(n), 1) for n in range(1000)]
     texts += [f"{prose('boilerplate', 100)} {prose(n, 20)}" for n in range(1000)]
     assert near_duplicates(as_table(spark, enumerate(texts))).where("kept").count() == 1001
     assert sum(compared) < 10 * len(texts)
 
 
+def test_families_that_share_their_rarest_half_are_not_paired_out(spark, compared):
+    templates = [("x", "y")] * 150 + [("x", "z")] * 150 + [("y", "v")] * 200 + [("z", "w")] * 200
+    texts = [f"{prose(head, 100)} {prose(tail, 100)} page{n}" for n, (head, tail) in enumerate(templates)]
+    found = near_duplicates(as_table(spark, enumerate(texts))).select("doc_id", "component_id")
+    assert rows_of(found) == [(n, templates.index(template)) for n, template in enumerate(templates)]
+    assert sum(compared) < 5 * len(texts)
+
+
+def test_groups_with_distant_roots_are_merged_by_the_one_link_between_their_members(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "_BLOCK_ROWS", 1)
+    # Windows that slide over one text, each linked only with the next. The roots are the two ends.
+    words, order = prose("sliding", 200).split(), [0, 2, 3, 4, 7, 6, 5, 1]
+    rows = [(doc_id, 100, " ".join(words[10 * place:][:104])) for place, doc_id in enumerate(order)]
+    crowd = local_frame(spark, rows, "doc_id bigint, size bigint, text string")
+    groups = local_frame(spark, [(node, int(node > 4)) for node in range(2, 8)], "node bigint, root bigint")
+    compare = partial(near_dedup._compared, crowd, 5, 80)
+    merged = near_dedup._merge_groups(groups, near_dedup._rare_shingles(crowd, 5, 80), compare, 80)
+    assert rows_of(merged) == [(node, 0) for node in range(1, 8)]
+
+
 def test_wordless_texts_stay_apart_and_long_ones_are_linked(odd_docs, no_docs):
     kept = drop_near_duplicates(odd_docs)
     assert kept.dtypes == odd_docs.dtypes

@@ -10,11 +10,13 @@ unrelated documents with the same boilerplate. It is neither paired out nor cut
 - Similar sets must share one of their rarest shingles (prefix and position filtering, Xiao et al.,
   2008). That rules out documents that have only the boilerplate in common.
 - Under each such shingle, all are compared with one hub, which joins a family in linear work.
-- Only documents that are then still outside their hub's group are compared with the others.
+- Groups that then still share such a shingle are compared by their roots. Jaccard distance obeys
+  the triangle inequality, so only members far enough from their roots can bridge the gap.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -28,6 +30,12 @@ from tillhouse.llm.superminhash import band_keys, shingle_sets, signatures
 from tillhouse.llm.union_find import union_find
 from tillhouse.operators.joins import lookup
 
+_WITHIN_REACH = "size_a <= reach_b AND size_b <= reach_a"
+# A row meets about this many others in one block of a join.
+_BLOCK_ROWS = 256
+# Distances are rounded, and no link may be lost to that.
+_ROUNDING = 1e-9
+
 
 def near_duplicates(
     docs: DataFrame,
@@ -59,16 +67,12 @@ def near_duplicates(
     members = checkpoint(lookup(banded, shared, "bucket", "inner"))
     colliding = members.groupBy("doc_id", "size").agg(F.max("crowded").alias("crowded"))
     involved = checkpoint(texts.join(colliding, "doc_id"))
-    confirm = partial(_confirmed, involved, shingle_words, percent)
+    compare = partial(_compared, involved, shingle_words, percent)
 
     prefixes = _rare_shingles(involved.where("crowded"), shingle_words, percent)
     spokes = prefixes.where("doc_id <> hub AND hub_size <= reach").selectExpr("doc_id AS a", "hub AS b")
-    tried = checkpoint(_distinct_pairs(_bucket_pairs(members.where("NOT crowded"), percent).unionByName(spokes)))
-    groups = union_find(confirm(tried))
-
-    untried = checkpoint(_distinct_pairs(_pairs_across_groups(prefixes, groups)).join(tried, ["a", "b"], "left_anti"))
-    if not untried.isEmpty():
-        groups = union_find(confirm(untried).union(groups))
+    candidates = _bucket_pairs(members.where("NOT crowded"), percent).unionByName(spokes)
+    groups = _merge_groups(union_find(compare(candidates).where("linked")), prefixes, compare, percent)
 
     grouped = lookup(sets, groups.withColumnRenamed("node", "leader"), "leader")
     component = F.coalesce("root", "leader", "doc_id").alias("component_id")
@@ -110,10 +114,6 @@ def _bucket_pairs(members: DataFrame, percent: int) -> DataFrame:
     return close.selectExpr("smaller.doc_id AS a", "larger.doc_id AS b")
 
 
-def _distinct_pairs(pairs: DataFrame) -> DataFrame:
-    return pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-
-
 def _rare_shingles(crowd: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """For each document, every ``shingle`` that could be the rarest it shares with a similar one.
 
@@ -145,36 +145,94 @@ def _signed_sets(shingle_words: int, texts: list[bytes]) -> list[np.ndarray]:
     return [shingles.view(np.int64) for shingles in shingle_sets(texts, shingle_words)]
 
 
-def _pairs_across_groups(prefixes: DataFrame, groups: DataFrame) -> DataFrame:
-    """The pairs under a rare shingle that could still join two groups. One of each is outside the hub's group."""
-    placed = prefixes
-    for member, group in (("doc_id", "group"), ("hub", "hub_group")):
-        found = lookup(placed, groups.withColumnRenamed("node", member), member)
-        placed = found.withColumn(group, F.coalesce("root", member)).drop("root")
-    placed = checkpoint(placed)
-    outsiders = placed.where("group <> hub_group").selectExpr(
-        "shingle", "doc_id AS b", "size AS b_size", "reach AS b_reach", "group AS b_group"
+def _merge_groups(
+    groups: DataFrame, prefixes: DataFrame, compare: Callable[[DataFrame], DataFrame], percent: int
+) -> DataFrame:
+    """Merge the groups that a link under a rare shingle joins.
+
+    Groups are paired before their members are, so a family is never compared with itself.
+    """
+    rooted = lookup(prefixes, groups.withColumnRenamed("node", "doc_id"), "doc_id")
+    members = rooted.selectExpr("shingle", "coalesce(root, doc_id) AS root", "doc_id", "size", "reach")
+    meetings = checkpoint(_meetings(members))
+    if meetings.isEmpty():
+        return groups
+
+    met = meetings.selectExpr("shingle", "explode(array(root_a, root_b)) AS root").distinct()
+    members = checkpoint(lookup(members, met, ["shingle", "root"], "left_semi"))
+    to_roots = members.where("doc_id <> root").selectExpr("root AS a", "doc_id AS b")
+    distances = compare(to_roots.union(meetings.select("root_a", "root_b")))
+    radii = distances.selectExpr("a AS root", "b AS doc_id", "distance AS radius")
+    gaps = distances.where("NOT linked").selectExpr(
+        "a AS root_a", "b AS root_b", f"distance - {1 - percent / 100 + _ROUNDING}D AS gap"
+    )
+    bridges = _possible_bridges(
+        lookup(meetings, gaps, ["root_a", "root_b"], "inner"),
+        checkpoint(lookup(members, radii, ["root", "doc_id"]).fillna(0.0, "radius")),
     )
-    possible = "group <> b_group AND size <= b_reach AND b_size <= reach AND (group = hub_group OR doc_id < b)"
-    return lookup(placed, outsiders, "shingle", "inner", condition=possible).selectExpr("doc_id AS a", "b")
+    return union_find(distances.union(compare(bridges)).where("linked").select("a", "b").union(groups))
+
+
+def _meetings(members: DataFrame) -> DataFrame:
+    """Each ``shingle`` with the pairs of groups, as ``root_a`` and ``root_b``, whose sizes allow a link under it."""
+    per_group = members.groupBy("shingle", "root")
+    extremes = checkpoint(per_group.agg(F.min("size").alias("size"), F.max("reach").alias("reach")))
+    contested = lookup(extremes, extremes.groupBy("shingle").count().where("count > 1"), "shingle", "left_semi")
+    left, right = (_as_side(contested, side) for side in "ab")
+    met = _join_in_blocks(left, right, ["shingle"], f"root_a < root_b AND {_WITHIN_REACH}")
+    return met.select("shingle", "root_a", "root_b")
+
+
+def _possible_bridges(meetings: DataFrame, members: DataFrame) -> DataFrame:
+    """The pairs of members that could link two groups whose roots are ``gap`` too far apart for a link.
+
+    A member's ``radius`` is its distance from its root, and the two radii must add up to the gap.
+    """
+    widest = members.groupBy("shingle", "root").agg(F.max("radius").alias("widest"))
+    for side in "ab":
+        meetings = lookup(meetings, _as_side(widest, side), ["shingle", f"root_{side}"], "inner")
+    pairs = checkpoint(meetings.where("widest_a + widest_b >= gap"))
+    conditions = {"a": "radius_a + widest_b >= gap", "b": f"radius_a + radius_b >= gap AND {_WITHIN_REACH}"}
+    for side, condition in conditions.items():
+        pairs = _join_in_blocks(pairs, _as_side(members, side), ["shingle", f"root_{side}"], condition)
+    return pairs.selectExpr("doc_id_a AS a", "doc_id_b AS b")
+
+
+def _as_side(rows: DataFrame, side: str) -> DataFrame:
+    return rows.withColumnsRenamed({name: f"{name}_{side}" for name in rows.columns if name != "shingle"})
+
+
+def _join_in_blocks(left: DataFrame, right: DataFrame, keys: list[str], condition: str) -> DataFrame:
+    """An inner join in which the right rows of a key are cut into blocks, and the left ones go to each.
+
+    Adaptive execution splits a key by its input, and would leave few rows with many pairs in one task.
+    """
+    counts = right.groupBy(*keys).agg(F.ceil(F.count("*") / _BLOCK_ROWS).alias("blocks"))
+    cut = lookup(right, counts, keys, "inner").withColumn("block", F.pmod(F.xxhash64(*right.columns), "blocks"))
+    sent = lookup(left, counts, keys, "inner").withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
+    return lookup(sent.drop("blocks"), cut.drop("blocks"), [*keys, "block"], "inner", condition=condition).drop("block")
 
 
-def _confirmed(texts: DataFrame, shingle_words: int, percent: int, pairs: DataFrame) -> DataFrame:
-    """The pairs whose full sets are similar enough.
+def _compared(texts: DataFrame, shingle_words: int, percent: int, pairs: DataFrame) -> DataFrame:
+    """Each pair once, smaller id first, with the Jaccard ``distance`` of its full sets and whether it is ``linked``.
 
     They are stored, because uniting them in the same task would start a second Python worker per core.
     """
+    pairs = checkpoint(pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
     for side in "ab":
         pairs = lookup(pairs, texts.selectExpr(f"doc_id AS {side}", f"text AS text_{side}"), side, "inner")
-    are_similar = text_function(partial(_are_similar, shingle_words, percent), "boolean")
-    return checkpoint(pairs.where(are_similar("text_a", "text_b")).select("a", "b"))
+    overlap = text_function(partial(_overlaps, shingle_words), "struct<shared long, either long>")
+    counted = pairs.select("a", "b", overlap("text_a", "text_b").alias("overlap")).select("a", "b", "overlap.*")
+    return checkpoint(counted.selectExpr(
+        "a", "b", "1 - shared / either AS distance", f"100 * shared >= {percent} * either AS linked"
+    ))
 
 
-def _are_similar(shingle_words: int, percent: int, left: list[bytes], right: list[bytes]) -> list[bool]:
+def _overlaps(shingle_words: int, left: list[bytes], right: list[bytes]) -> list[tuple[int, int]]:
     texts = list({*left, *right})
     sets = dict(zip(texts, shingle_sets(texts, shingle_words)))
-    verdicts = []
+    sizes = []
     for a, b in zip(map(sets.get, left), map(sets.get, right)):
         shared = len(np.intersect1d(a, b, assume_unique=True))
-        verdicts.append(100 * shared >= percent * (len(a) + len(b) - shared))
-    return verdicts
+        sizes.append((shared, len(a) + len(b) - shared))
+    return sizes
