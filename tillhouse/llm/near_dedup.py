@@ -166,20 +166,20 @@ def _merge_groups(
     gaps = distances.where("NOT linked").selectExpr(
         "a AS root_a", "b AS root_b", f"distance - {1 - percent / 100 + _ROUNDING}D AS gap"
     )
-    bridges = _possible_bridges(
-        lookup(meetings, gaps, ["root_a", "root_b"], "inner"),
-        checkpoint(lookup(members, radii, ["root", "doc_id"]).fillna(0.0, "radius")),
-    )
-    return union_find(distances.union(compare(bridges)).where("linked").select("a", "b").union(groups))
+    members = checkpoint(lookup(members, radii, ["root", "doc_id"]).fillna(0.0, "radius"))
+    bridges = checkpoint(_possible_bridges(lookup(meetings, gaps, ["root_a", "root_b"], "inner"), members))
+    links = (distances if bridges.isEmpty() else distances.union(compare(bridges))).where("linked")
+    return groups if links.isEmpty() else union_find(links.select("a", "b").union(groups))
 
 
 def _meetings(members: DataFrame) -> DataFrame:
     """Each ``shingle`` with the pairs of groups, as ``root_a`` and ``root_b``, whose sizes allow a link under it."""
     per_group = members.groupBy("shingle", "root")
     extremes = checkpoint(per_group.agg(F.min("size").alias("size"), F.max("reach").alias("reach")))
-    contested = lookup(extremes, extremes.groupBy("shingle").count().where("count > 1"), "shingle", "left_semi")
-    left, right = (_as_side(contested, side) for side in "ab")
-    met = _join_in_blocks(left, right, ["shingle"], f"root_a < root_b AND {_WITHIN_REACH}")
+    contested = lookup(extremes, extremes.groupBy("shingle").count().where("count > 1"), "shingle", "inner")
+    left = _as_side(contested, "a").withColumnRenamed("count_a", "count_b")
+    possible = f"root_a < root_b AND {_WITHIN_REACH}"
+    met = _join_in_blocks(left, _as_side(contested, "b"), ["shingle"], "count_b", possible)
     return met.select("shingle", "root_a", "root_b")
 
 
@@ -188,13 +188,15 @@ def _possible_bridges(meetings: DataFrame, members: DataFrame) -> DataFrame:
 
     A member's ``radius`` is its distance from its root, and the two radii must add up to the gap.
     """
-    widest = members.groupBy("shingle", "root").agg(F.max("radius").alias("widest"))
+    per_group = members.groupBy("shingle", "root")
+    extents = checkpoint(per_group.agg(F.max("radius").alias("widest"), F.count("*").alias("count")))
+    counted = lookup(members, extents.drop("widest"), ["shingle", "root"], "inner")
     for side in "ab":
-        meetings = lookup(meetings, _as_side(widest, side), ["shingle", f"root_{side}"], "inner")
-    pairs = checkpoint(meetings.where("widest_a + widest_b >= gap"))
+        meetings = lookup(meetings, _as_side(extents, side), ["shingle", f"root_{side}"], "inner")
+    pairs = meetings.where("widest_a + widest_b >= gap")
     conditions = {"a": "radius_a + widest_b >= gap", "b": f"radius_a + radius_b >= gap AND {_WITHIN_REACH}"}
     for side, condition in conditions.items():
-        pairs = _join_in_blocks(pairs, _as_side(members, side), ["shingle", f"root_{side}"], condition)
+        pairs = _join_in_blocks(pairs, _as_side(counted, side), ["shingle", f"root_{side}"], f"count_{side}", condition)
     return pairs.selectExpr("doc_id_a AS a", "doc_id_b AS b")
 
 
@@ -202,15 +204,16 @@ def _as_side(rows: DataFrame, side: str) -> DataFrame:
     return rows.withColumnsRenamed({name: f"{name}_{side}" for name in rows.columns if name != "shingle"})
 
 
-def _join_in_blocks(left: DataFrame, right: DataFrame, keys: list[str], condition: str) -> DataFrame:
+def _join_in_blocks(left: DataFrame, right: DataFrame, keys: list[str], count: str, condition: str) -> DataFrame:
     """An inner join in which the right rows of a key are cut into blocks, and the left ones go to each.
 
-    Adaptive execution splits a key by its input, and would leave few rows with many pairs in one task.
+    Both sides have the number of those right rows in the column ``count``. Adaptive execution splits a
+    key by its input and a broadcast not at all, so both would leave few rows with many pairs in one task.
     """
-    counts = right.groupBy(*keys).agg(F.ceil(F.count("*") / _BLOCK_ROWS).alias("blocks"))
-    cut = lookup(right, counts, keys, "inner").withColumn("block", F.pmod(F.xxhash64(*right.columns), "blocks"))
-    sent = lookup(left, counts, keys, "inner").withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
-    return lookup(sent.drop("blocks"), cut.drop("blocks"), [*keys, "block"], "inner", condition=condition).drop("block")
+    blocks = F.ceil(F.col(count) / _BLOCK_ROWS)
+    cut = right.withColumn("block", F.pmod(F.xxhash64(*right.columns), blocks)).drop(count).hint("merge")
+    sent = left.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    return lookup(sent, cut, [*keys, "block"], "inner", condition=condition).drop("block")
 
 
 def _compared(texts: DataFrame, shingle_words: int, percent: int, pairs: DataFrame) -> DataFrame:
