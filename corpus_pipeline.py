@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.llm import recipe
 from tillhouse.llm.corpus import checkpoint
 from tillhouse.llm.exact_dedup import drop_exact_duplicates
-from tillhouse.llm.mixing import repeat_documents
+from tillhouse.llm.mixing import draw_documents
 from tillhouse.llm.near_dedup import drop_near_duplicates
 from tillhouse.llm.toxicity import drop_toxic, fit_toxicity
 from tillhouse.session import build_session
@@ -39,7 +39,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document from no row to three, so that its source, null or not, meets its target."""
-    return repeat_documents(docs, recipe.standard_mix(docs))
+    return draw_documents(docs, recipe.standard_mix(docs))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

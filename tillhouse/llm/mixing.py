@@ -6,7 +6,8 @@ documents are taken in key order until the running sum of their sizes reaches wh
 is a weighted sample without replacement (Efraimidis and Spirakis, 2006).
 
 Only ids and sizes are shuffled. Running sums go through range partitions, so a source of any size
-is spread over many tasks, and the sources themselves are never collected.
+is spread over many tasks, and the sources themselves are never collected. A whole mix comes down to
+one last key per source, so the texts can be drawn where they lie.
 """
 
 from __future__ import annotations
@@ -36,8 +37,7 @@ def measure(docs: DataFrame) -> DataFrame:
     words that differ from the word before. Null and empty texts have size and quality 0. Ids and
     further columns are read as in ``corpus.documents``.
     """
-    measures = text_function(_measures, "struct<size long, quality double>")("text").alias("measures")
-    measured = documents(docs, "source").select("doc_id", "source", measures)
+    measured = documents(docs, "source").select("doc_id", "source", _text_measures().alias("measures"))
     return checkpoint(measured.select("doc_id", "source", "measures.*"))
 
 
@@ -57,19 +57,19 @@ def mix_sources(
     a ``weight`` per ``source``. The sources share ``budget``, by default the sum of all sizes. None
     gives more than ``most_epochs`` times its size, and the others share the excess by weight.
 
-    Returns ``doc_id``, ``source``, ``size``, ``source_size``, the source's ``target``, ``copies`` and
-    ``taken``, which is copies times size. Documents are never cut, so a source can miss its target
-    by half of one document. The same ids and ``seed`` give the same mix, and equal keys go by id.
+    Returns ``doc_id``, ``source``, ``size``, ``source_size``, the source's ``target``, ``copies``,
+    ``taken``, which is copies times size, and the ``key`` drawn with its ``seed``. Documents are never
+    cut, so a source can miss its target by half of one document. The same ids and ``seed`` give the
+    same mix, and equal keys go by id.
 
     The null source is a source. One without a positive weight or without words gives nothing. A null
     size is 0. A document without a positive quality is drawn last. An empty table gives no row.
     """
-    exponential = -F.log(uniform(F.lit(seed), "doc_id"))
     keyed = sized.select(
         "doc_id",
         "source",
         F.coalesce(F.col("size").cast("long"), F.lit(0)).alias("size"),
-        F.when(F.col("quality") > 0, exponential / F.col("quality")).otherwise(float("inf")).alias("key"),
+        _key(F.lit(seed), F.col("quality")).alias("key"),
     )
     targets = _targets(keyed, weights, budget, most_epochs)
     planned = lookup(_with_size_before(keyed), targets, "source", "inner", match_nulls=True)
@@ -77,14 +77,52 @@ def mix_sources(
     drawn = F.col("before") + F.col("size") / 2 < F.col("target") - epochs * F.col("source_size")
     copies = (epochs + drawn.cast("long")).alias("copies")
     taken = (copies * F.col("size")).alias("taken")
-    return planned.select("doc_id", "source", "size", "source_size", "target", copies, taken)
+    drawn_with = ("key", F.lit(seed).alias("seed"))
+    return planned.select("doc_id", "source", "size", "source_size", "target", copies, taken, *drawn_with)
 
 
 def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """The mix as rows of ``docs``: each document, with all its columns, as often as it has ``copies``."""
+    """Any mix as rows of ``docs``: each document, with all its columns, as often as it has ``copies``.
+
+    This joins by id, which shuffles a large corpus. ``draw_documents`` does not.
+    """
     rows = one_row_per_id(docs).select("doc_id", F.struct(*map(quoted, docs.columns)).alias("row"))
     taken = rows.join(checkpoint(mix.where("copies > 0").select("doc_id", "copies")), "doc_id")
-    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    return _repeated(taken)
+
+
+def draw_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
+    """The rows of ``repeat_documents`` for an unedited mix of ``measure(docs)``, without a join by id.
+
+    Within a source, the documents up to a last key have one copy more than the others. Each document
+    draws its key again and is compared with that one. The last keys are stored, so the planner knows
+    their size and moves no text unless the sources are too many to broadcast.
+
+    The null source is a source, and a null text is empty. Ids are read as in ``corpus.documents``,
+    and all columns stay as they are. An empty table gives no row.
+    """
+    last = F.max(F.struct("copies", F.struct("key", "doc_id").alias("place"))).alias("last")
+    cuts = checkpoint(mix.groupBy("source", "seed").agg(F.min("copies").alias("fewest"), last))
+    row = F.struct(*map(quoted, docs.columns)).alias("row")
+    rows = one_row_per_id(docs).select(
+        F.col("doc_id").cast("long"), "source", _text_measures()["quality"].alias("quality"), row
+    )
+    place = F.struct(_key(F.col("seed"), F.col("quality")).alias("key"), "doc_id")
+    copies = F.when(place <= F.col("last.place"), F.col("last.copies")).otherwise(F.col("fewest"))
+    return _repeated(lookup(rows, cuts, "source", match_nulls=True).withColumn("copies", copies))
+
+
+def _repeated(rows: DataFrame) -> DataFrame:
+    """The fields of each ``row``, as often as it has ``copies``."""
+    return rows.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("row.*")
+
+
+def _key(seed: Column, quality: Column) -> Column:
+    return F.when(quality > 0, -F.log(uniform(seed, "doc_id")) / quality).otherwise(float("inf"))
+
+
+def _text_measures() -> Column:
+    return text_function(_measures, "struct<size long, quality double>")("text")
 
 
 def _measures(texts: list[bytes]) -> pa.Array:
@@ -130,4 +168,4 @@ def _with_size_before(keyed: DataFrame) -> DataFrame:
     summed = ranged.repartitionById(ranges, "range").withColumn("inside", inside)
     # Only the first source of a range can continue from the range before: one row per shuffle partition.
     joined = lookup(summed, F.broadcast(carried.where("carry > 0")), ["range", "source"], match_nulls=True)
-    return joined.select("doc_id", "source", "size", F.expr("inside + coalesce(carry, 0) AS before"))
+    return joined.select("doc_id", "source", "size", "key", F.expr("inside + coalesce(carry, 0) AS before"))
