@@ -13,7 +13,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm import recipe
-from tillhouse.llm.corpus import checkpoint
+from tillhouse.llm.corpus import result_of
 from tillhouse.llm.exact_dedup import drop_exact_duplicates
 from tillhouse.llm.mixing import draw_documents
 from tillhouse.llm.near_dedup import drop_near_duplicates
@@ -57,11 +57,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is stored as Parquet and read by the next."""
-    docs = recipe.read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = checkpoint(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the folder's documents. Each result is stored as Parquet and read by the next.
+
+    A result is removed once the next one is stored, so scratch space never holds more than two of them.
+    """
+
+    def after(stages: int) -> DataFrame:
+        if not stages:
+            return recipe.read_documents(spark, sf_dir)
+        _, stage = STAGES[stages - 1]
+        return result_of(spark, lambda: stage(spark, after(stages - 1), sf_dir))
+
+    return after(len(STAGES))
 
 
 if __name__ == "__main__":

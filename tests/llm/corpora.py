@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, sample_folder
 from tillhouse.definitions import definition
 from tillhouse.frames import local_frame
+from tillhouse.storage.filesystem import matching_paths
+from tillhouse.storage.scratch import shared_folder
 
 # Further columns that every made-up table has, named like results and intermediate values.
 CLASHING = (
@@ -90,6 +92,11 @@ def by_id(result: DataFrame) -> dict:
     return {row.doc_id: row for row in rows}
 
 
+def stored_tables(spark: SparkSession) -> set[str]:
+    """The tables that lie in scratch space now."""
+    return matching_paths(spark, f"{shared_folder(spark)}/*/data")
+
+
 def assert_query_matches_its_sql(spark: SparkSession, query) -> None:
     folder, connection = sample_folder("sf0.01"), duckdb.connect()
     connection.execute(f"CREATE VIEW documents AS FROM '{folder}/documents.parquet'")

@@ -2,11 +2,12 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpora import ODD_TEXTS
-from tillhouse.llm.corpus import documents, one_row_per_id, text_slices
+from tests.llm.corpora import ODD_TEXTS, stored_tables
+from tillhouse.llm.corpus import checkpoint, documents, one_row_per_id, result_of, text_slices
 from tillhouse.llm.words import Words, run_hashes
 
 
@@ -17,6 +18,23 @@ def test_a_table_gives_one_text_per_id_and_none_without_an_id(odd_docs, no_docs)
     assert documents(no_docs, "a.b").columns == ["doc_id", "text", "a.b"]
 
 
+def test_only_the_result_and_earlier_tables_outlast_a_computation(spark):
+    given_rows = checkpoint(spark.range(5))
+    before = stored_tables(spark)
+    result = result_of(spark, lambda: checkpoint(given_rows.where("id > 1")).where("id < 4"))
+    after = stored_tables(spark)
+    assert sorted(row.id for row in result.collect()) == [2, 3]
+    assert before < after and len(after - before) == 1
+
+    def stop_halfway():
+        checkpoint(given_rows)
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        result_of(spark, stop_halfway)
+    assert stored_tables(spark) == after
+
+
 def test_slices_hold_every_row_once_and_in_order():
     texts = pa.array(["x" * 30, None, "é", "y" * 9, "", "z" * 9])
     slices = list(text_slices(texts, pa.array(range(6)), size=10))

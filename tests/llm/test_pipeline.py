@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpora import ODD_ROWS, ODD_TEXTS, as_table, insulting_corpus, labels_table, prose
+from tests.llm.corpora import ODD_ROWS, ODD_TEXTS, as_table, insulting_corpus, labels_table, prose, stored_tables
 
 
 @pytest.fixture
@@ -37,6 +37,20 @@ def test_each_stage_acts_on_what_the_one_before_has_kept(spark, folder_of):
     assert ids["packing"] == ids["source_mix"]
 
 
+def test_a_stage_finds_no_stored_result_but_its_own_input(spark, folder_of, monkeypatch):
+    before, held = stored_tables(spark), []
+
+    def drop_one(spark, docs, sf_dir):
+        held.append(len(stored_tables(spark) - before))
+        return docs.where(f"doc_id <> {len(held)}")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("drop_one", drop_one)] * 4)
+    folder = folder_of([(doc_id, "text") for doc_id in range(6)], [])
+    assert sorted(row.doc_id for row in corpus_pipeline.run(spark, folder).collect()) == [0, 5]
+    assert held == [0, 1, 1, 1] and len(stored_tables(spark) - before) == 1
+    assert spark.read.parquet(f"{folder}/documents.parquet").count() == 6
+
+
 def test_empty_tables_give_no_sequence(spark, folder_of):
     packed = corpus_pipeline.run(spark, folder_of([], []))
     assert (packed.columns[-2:], packed.collect()) == (["sequence_id", "offset"], [])

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from tillhouse.functions.text import quoted
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import materialize, scratch_folder, scratch_scope
 
 # Array work on this many bytes of text stays in the processor's cache and needs little memory.
 _SLICE_BYTES = 1 << 20
@@ -42,24 +43,29 @@ def one_row_per_id(rows: DataFrame) -> DataFrame:
     return identified.groupBy("doc_id").agg(greatest.alias("row")).select("row.*")
 
 
-def without_ids(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents of ``rows``, with all their columns, whose id is not in ``unwanted``.
+def kept_by(judge: Callable[[DataFrame], DataFrame], rows: DataFrame) -> DataFrame:
+    """The documents of ``rows``, with all their columns, that ``judge`` marks as ``kept``.
 
-    The ids are stored first. The planner then knows their size, and moves no text if they are few.
+    Only the ids of the others stay stored. The planner knows their size, and moves no text if they are few.
     """
-    others = one_row_per_id(rows).join(checkpoint(unwanted.select("doc_id")), "doc_id", "left_anti")
-    return others.select(*map(quoted, rows.columns))
+    unwanted = result_of(rows.sparkSession, lambda: judge(rows).where("NOT kept").select("doc_id"))
+    return one_row_per_id(rows).join(unwanted, "doc_id", "left_anti").select(*map(quoted, rows.columns))
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Store ``rows`` in the shared folder, and free the shuffle files that it took to compute them."""
-    settings = rows.sparkSession.conf
-    earlier = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
-    try:
+    with _freeing_shuffles(rows.sparkSession):
         return materialize(rows)
-    finally:
-        settings.set(_FREE_SHUFFLES, earlier)
+
+
+def result_of(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """A ``checkpoint`` of what ``compute`` returns. All that it stored on the way is removed, also if it fails."""
+    path = f"{scratch_folder(spark, 'result')}/data"
+    with scratch_scope(spark):
+        rows = compute()
+        with _freeing_shuffles(spark):
+            rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -102,6 +108,16 @@ def struct_array(**fields: pa.Array | np.ndarray | list) -> pa.StructArray:
     return pa.StructArray.from_arrays([pa.array(values) for values in fields.values()], list(fields))
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    earlier = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, earlier)
+
+
 def _as_bytes(column: pa.Array) -> pa.Array:
     is_text = column.type in (pa.string(), pa.large_string(), pa.null())
     return column.cast(pa.large_binary()).fill_null(b"") if is_text else column

@@ -11,6 +11,7 @@ merged in a second, much smaller step.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 from typing import Literal
 
 import numpy as np
@@ -19,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import checkpoint, documents, without_ids
+from tillhouse.llm.corpus import checkpoint, documents, kept_by
 from tillhouse.operators.joins import lookup
 
 # Splitters hold this much of a text and its digest, so that their sample stays small whatever the texts.
@@ -73,7 +74,7 @@ def exact_duplicates(
 
 def drop_exact_duplicates(docs: DataFrame, **options) -> DataFrame:
     """The documents that ``exact_duplicates`` keeps, with all their columns."""
-    return without_ids(docs, exact_duplicates(docs, **options).where("NOT kept"))
+    return kept_by(partial(exact_duplicates, **options), docs)
 
 
 def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

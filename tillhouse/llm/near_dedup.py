@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tillhouse.llm.corpus import checkpoint, documents, struct_array, text_function, without_ids
+from tillhouse.llm.corpus import checkpoint, documents, kept_by, struct_array, text_function
 from tillhouse.llm.superminhash import band_keys, shingle_sets, signatures
 from tillhouse.llm.union_find import union_find
 from tillhouse.operators.joins import lookup
@@ -82,7 +82,7 @@ def near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """The document with the smallest id of each group of ``near_duplicates``, with all its columns."""
-    return without_ids(docs, near_duplicates(docs, **options).where("NOT kept"))
+    return kept_by(partial(near_duplicates, **options), docs)
 
 
 def _distinct_sets(texts: DataFrame, shingle_words: int, bands: int, band_rows: int) -> DataFrame:
