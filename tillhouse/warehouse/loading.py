@@ -19,7 +19,9 @@ from tillhouse.functions.dates import as_day, day_range, days_in_months, on_days
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.skipping import key_filter
 from tillhouse.plans import facts, kpis
+from tillhouse.sources.exports import LAYOUTS
 from tillhouse.storage.scratch import materialize, scratch_scope
+from tillhouse.storage.table import COMPACT
 from tillhouse.warehouse.staging import filed_under, unfiled
 from tillhouse.warehouse.store import Warehouse
 
@@ -58,8 +60,9 @@ def _lines_and_returns(
         return warehouse.clean("order_items"), warehouse.returns()
 
     of_orders = key_filter(orders.where(facts.COMPLETED), "order_id")
-    loose = materialize(warehouse.clean("order_items", lambda rows: of_orders(unfiled(rows))))
-    lines = warehouse.clean("order_items", filed_under(filed_days)).unionByName(loose)
+    needed = LAYOUTS["order_items"].required
+    loose = materialize(warehouse.clean("order_items", lambda rows: of_orders(unfiled(rows))).select(*needed), COMPACT)
+    lines = warehouse.clean("order_items", filed_under(filed_days)).select(*needed).unionByName(loose)
     if not warehouse.staging("returns").exists():
         return lines, None
     loose_ids = loose.select("order_item_id")
