@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, semi_join
 from tillhouse.operators.ordering import with_row_number
 from tillhouse.storage.scratch import materialize
 
@@ -18,33 +18,25 @@ from tillhouse.storage.scratch import materialize
 _GENERAL_TASTE = 8.0
 # The name of the chart of all products. No category is empty text.
 _ALL = ""
-_PLACES_PER_ROW = 1000
 
 
 def recommend(purchases: DataFrame, top: int = 10) -> DataFrame:
-    """Rank for each customer of ``purchases`` the ``top`` products that only others have bought."""
+    """Rank for each customer of ``purchases`` the ``top`` products that only others have bought.
+
+    A product has the same ``category`` in all its rows.
+    """
     bought = materialize(purchases.select("customer_id", "product_id", "category").distinct())
     charts = _charts(bought)
-    extents = charts.groupBy("chart").agg(
-        F.min("place").alias("first_place"),
-        F.max("place").alias("last_place"),
-        F.sum("buyers").alias("chart_purchases"),
-    )
-    charted = bought.selectExpr("customer_id", f"explode(array(category, '{_ALL}')) AS chart")
-    tastes = materialize(lookup(charted.groupBy("customer_id", "chart").count(), extents, "chart", "inner"))
-
-    # A customer with n purchases in a chart finds `top` new products among its first n + top.
-    reach = tastes.withColumn("last_place", F.expr(f"least(last_place, first_place + count + {top} - 1)"))
-    offered = lookup(_each_place(reach), charts, "place", "inner").drop("place", "chart")
-    candidates = offered.distinct().join(bought, ["customer_id", "product_id"], "left_anti")
-
-    in_category = tastes.selectExpr("customer_id", "chart AS category", "count / chart_purchases AS own_share")
-    overall = tastes.where(F.col("chart") == _ALL).selectExpr("customer_id", "count AS purchases", "chart_purchases")
-    described = lookup(lookup(candidates, in_category, ["customer_id", "category"]), overall, "customer_id", "inner")
-    score = f"buyers * (coalesce(own_share, 0) + {_GENERAL_TASTE}D / chart_purchases) / (purchases + {_GENERAL_TASTE}D)"
-    order = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    ranked = described.withColumn("score", F.expr(score)).withColumn("suggestion_rank", F.row_number().over(order))
-    return ranked.where(F.col("suggestion_rank") <= top).select("customer_id", "suggestion_rank", "product_id", "score")
+    offers = materialize(_offers(bought, charts, top))
+    offered = offers.withColumn("place", F.explode("places")).drop("places")
+    # Nearly everyone is offered the heads of the charts. Once these are stored, the planner knows that they are few.
+    heads = materialize(semi_join(charts.select("place", "product_id", "buyers"), offered, "place"))
+    score = f"buyers * (own_share + try_divide({_GENERAL_TASTE}D, {bought.count()})) / (purchases + {_GENERAL_TASTE}D)"
+    scored = lookup(offered, heads, "place", "inner").selectExpr("customer_id", "product_id", f"{score} AS score")
+
+    # A product can come from two charts, and only that of its category knows the customer's taste for it.
+    leading = _best(scored, 2 * top).groupBy("customer_id", "product_id").agg(F.max("score").alias("score"))
+    return _best(leading, top).select("customer_id", "suggestion_rank", "product_id", "score")
 
 
 def _charts(bought: DataFrame) -> DataFrame:
@@ -54,8 +46,40 @@ def _charts(bought: DataFrame) -> DataFrame:
     return with_row_number(entries, ["chart", F.desc("buyers"), "product_id"], "place")
 
 
-def _each_place(spans: DataFrame) -> DataFrame:
-    """One row per customer and place in their span, in two steps so that no array grows large."""
-    starts = f"explode(sequence(first_place, last_place, {_PLACES_PER_ROW})) AS start"
-    places = f"explode(sequence(start, least(start + {_PLACES_PER_ROW - 1}, last_place))) AS place"
-    return spans.selectExpr("customer_id", "last_place", starts).selectExpr("customer_id", places)
+def _offers(bought: DataFrame, charts: DataFrame, top: int) -> DataFrame:
+    """The first ``top`` ``places`` that a customer has not bought, in each chart from which they have bought.
+
+    They are the gaps between the places bought: with n of those before it, a gap ends by place n + top.
+    """
+    extents = charts.groupBy("chart").agg(
+        F.min("place").alias("first_place"),
+        F.max("place").alias("last_place"),
+        F.sum("buyers").alias("chart_purchases"),
+    )
+    entries = lookup(charts, extents, "chart", "inner").selectExpr(
+        "product_id", "place", "first_place", "last_place", "chart_purchases", f"chart = '{_ALL}' AS is_overall"
+    )
+    owned = lookup(bought.where("customer_id IS NOT NULL"), entries, "product_id", "inner").repartition("customer_id")
+    chart = "PARTITION BY customer_id, first_place"
+    counted = owned.selectExpr(
+        "*",
+        "count_if(is_overall) OVER (PARTITION BY customer_id) AS purchases",
+        f"count(*) OVER ({chart} ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS in_chart",
+        f"row_number() OVER ({chart} ORDER BY place) AS so_far",
+        f"coalesce(lag(place) OVER ({chart} ORDER BY place) + 1, first_place) AS gap_start",
+    )
+
+    def gap(start: str, end: str, bought_before: str) -> str:
+        last = f"least({end}, first_place + {bought_before} + {top} - 1)"
+        return f"IF({start} <= {last}, sequence({start}, {last}), array())"
+
+    before = gap("gap_start", "place - 1", "so_far - 1")
+    after = gap("place + 1", "IF(so_far = in_chart, last_place, place)", "so_far")
+    own_share = "IF(is_overall, 0, in_chart / chart_purchases) AS own_share"
+    offers = counted.selectExpr("customer_id", "purchases", own_share, f"concat({before}, {after}) AS places")
+    return offers.where("size(places) > 0")
+
+
+def _best(scored: DataFrame, top: int) -> DataFrame:
+    order = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    return scored.withColumn("suggestion_rank", F.row_number().over(order)).where(F.col("suggestion_rank") <= top)
