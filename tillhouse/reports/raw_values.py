@@ -12,7 +12,9 @@ from tillhouse.frames import local_frame, union_all
 from tillhouse.functions.dates import parse_date, parse_free_form_date
 from tillhouse.functions.numbers import parse_number
 from tillhouse.functions.text import quoted, text_columns
+from tillhouse.operators.counting import count_values
 from tillhouse.operators.distribution import delay_distribution
+from tillhouse.operators.sieve import flag_possible_matches
 from tillhouse.plans.cleaning import DATE_COLUMNS, DAY_FIRST_SOURCES, LABEL_COLUMNS, NUMBER_COLUMNS
 from tillhouse.sources.exports import LAYOUTS, SOURCES, Exports
 
@@ -86,12 +88,17 @@ def recoverable_dates(exports: Exports) -> DataFrame:
 def source_profile(exports: Exports) -> DataFrame:
     """Rows, missing values, distinct values and characters of every text column of the six sources."""
     columns = {source: text_columns(exports[source]) for source in SOURCES}
-    profile = _value_counts(exports, columns).groupBy("source", "column_name").agg(
-        F.expr("sum(row_count) AS row_count"),
-        F.expr("sum(IF(raw_value IS NULL, row_count, 0)) AS missing_count"),
-        F.expr("count(raw_value) AS distinct_count"),
-        F.expr("sum(length(raw_value) * row_count) AS total_chars"),
-    )
+
+    def profiled(source: str) -> DataFrame:
+        counts = count_values(exports[source].select(*map(quoted, columns[source])))
+        return counts.groupBy(F.lit(source).alias("source"), "column_name").agg(
+            F.expr("sum(row_count) AS row_count"),
+            F.expr("sum(IF(raw_value IS NULL, row_count, 0)) AS missing_count"),
+            F.expr("count(raw_value) AS distinct_count"),
+            F.expr("sum(length(raw_value) * row_count) AS total_chars"),
+        )
+
+    profile = union_all(map(profiled, SOURCES))
     names = [(source, name) for source, names in columns.items() for name in names]
     expected = local_frame(profile.sparkSession, names, "source string, column_name string")
     return expected.join(profile, ["source", "column_name"], "left").fillna(0)
