@@ -34,7 +34,7 @@ def return_risk_model(
     ``results_home``. With ``train=False`` nothing is fitted, and the model last saved there scores.
     """
     path = model_path or f"{results_home(spark, folder).root}/models/return_risk"
-    lines = return_risk.line_examples(open_star(spark, folder).sales)
+    lines = return_risk.line_examples(open_star(spark, folder).first_sales)
     is_past = F.col("order_date") < as_day(scored_from)
     if train:
         lines = materialize(lines)

@@ -25,11 +25,9 @@ _FEATURES = {
 }
 
 
-def line_examples(fact: DataFrame) -> DataFrame:
-    """One row per line id, as first ordered, with its features and whether it was ``returned``."""
-    details = ["order_item_id", "category", "quantity", "unit_price", "discount_pct", "qty_returned"]
-    first_order = F.min(F.struct("order_date", "channel")).alias("ordered")
-    lines = fact.where("order_item_id IS NOT NULL").groupBy(*details).agg(first_order).select(*details, "ordered.*")
+def line_examples(first_sales: DataFrame) -> DataFrame:
+    """One row per line id of a star's ``first_sales``, with its features and whether it was ``returned``."""
+    lines = first_sales.where("order_item_id IS NOT NULL")
     features = (f"{formula} AS {name}" for name, formula in _FEATURES.items())
     return lines.selectExpr("order_item_id", "order_date", "qty_returned > 0 AS returned", *features)
 
