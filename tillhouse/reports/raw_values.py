@@ -107,7 +107,8 @@ def source_profile(exports: Exports) -> DataFrame:
 def repeated_keys(exports: Exports) -> DataFrame:
     """Business keys held by several raw rows. One variant means plain resends, more a conflict.
 
-    A segment change is identified by its customer and day.
+    A segment change is identified by its customer and day. The keys are counted on their own first,
+    so that whole rows are compared only where a key may repeat.
     """
 
     def repeats(source: str) -> DataFrame:
@@ -119,7 +120,10 @@ def repeated_keys(exports: Exports) -> DataFrame:
             "src_row",
             F.struct(*map(quoted, text_columns(raw))).alias("content"),
         ).dropna(subset=["business_key", "key_date"] if is_change else ["business_key"])
-        keys = rows.groupBy(F.lit(source).alias("source"), "business_key", "key_date").agg(
+        counts = count_values(raw.select(LAYOUTS[source].key))
+        repeated = counts.where("row_count > 1").selectExpr("raw_value AS business_key")
+        suspects = flag_possible_matches(rows, repeated, "business_key", "may_repeat").where("may_repeat")
+        keys = suspects.groupBy(F.lit(source).alias("source"), "business_key", "key_date").agg(
             F.count("*").alias("row_count"),
             F.count_distinct("content").alias("variant_count"),
             F.min("src_row").alias("first_src_row"),
