@@ -18,3 +18,9 @@ def test_a_load_fetches_only_the_columns_that_the_fact_needs(spark, curated):
     fact = loading.build_fact(curated, days)
     assert rows_of(fact) == expected
     assert LAYOUTS["order_items"].required in {tuple(pq.read_schema(file).names) for file in fact.inputFiles()}
+
+
+def test_the_ids_of_many_orders_are_not_gathered_to_look_for_a_few_unfiled_lines(spark, curated, monkeypatch):
+    monkeypatch.delattr(loading, "key_filter")
+    fact = loading.build_fact(curated, day_range(shop.FIRST_DAY, shop.LAST_DAY))
+    assert rows_of(fact) == rows_of(Star(shop.exports(spark)).fact)

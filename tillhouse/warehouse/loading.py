@@ -59,9 +59,8 @@ def _lines_and_returns(
     if filed_days is None:
         return warehouse.clean("order_items"), warehouse.returns()
 
-    of_orders = key_filter(orders.where(facts.COMPLETED), "order_id")
     needed = LAYOUTS["order_items"].required
-    loose = materialize(warehouse.clean("order_items", lambda rows: of_orders(unfiled(rows))).select(*needed), COMPACT)
+    loose = materialize(_unfiled_lines(warehouse, orders.where(facts.COMPLETED)).select(*needed), COMPACT)
     lines = warehouse.clean("order_items", filed_under(filed_days)).select(*needed).unionByName(loose)
     if not warehouse.staging("returns").exists():
         return lines, None
@@ -70,6 +69,14 @@ def _lines_and_returns(
     return lines, warehouse.clean("returns", filed_under(filed_days)).unionByName(of_loose)
 
 
+def _unfiled_lines(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
+    """At least the unfiled lines of ``orders``: all of them, if they are fewer than the ids to look for."""
+    if warehouse.staging("order_items").unfiled_rows() <= orders.count():
+        return warehouse.clean("order_items", unfiled)
+    of_orders = key_filter(orders, "order_id")
+    return warehouse.clean("order_items", lambda rows: of_orders(unfiled(rows)))
+
+
 def stored_totals(warehouse: Warehouse, days: Collection[date]) -> DataFrame:
     """Rows, returned units and net revenue of each day as stored now, 0 for a day without rows.
 
