@@ -65,29 +65,33 @@ def stage(
     if filed_before and ("orders" in sources or "order_items" in sources):
         warehouse.moved_orders.lose_track()
 
-    def store(source: str, raw: DataFrame) -> None:
-        warehouse.staging(source).store_export(_checked_and_filed(warehouse, source, raw, free_form_dates))
+    def store(source: str, raw: DataFrame, repeated: DataFrame | None = None) -> None:
+        warehouse.staging(source).store_export(_checked_and_filed(warehouse, source, raw, repeated, free_form_dates))
 
-    def begin(source: str) -> DataFrame | None:
+    def begin(source: str) -> tuple[DataFrame, ...] | None:
         # Finding repeats needs no parent, so the children do that while they wait.
         raw = exports[source]
-        return cleaning.with_repeats_flagged(source, raw) if source in children else store(source, raw)
+        if source == "order_items":
+            return raw, cleaning.repeated_line_ids(raw)
+        return (cleaning.with_repeats_flagged(source, raw),) if source in children else store(source, raw)
 
     with scratch_scope(warehouse.spark):
         begun = dict(zip(sources, concurrently(warehouse.spark, *(partial(begin, source) for source in sources))))
         for source in children:
-            store(source, begun[source])
+            store(source, *begun[source])
     if filed_before | {"order_items"} <= set(children):
         warehouse.moved_orders.reset()
 
 
-def _checked_and_filed(warehouse: Warehouse, source: str, raw: DataFrame, free_form_dates: bool) -> DataFrame:
+def _checked_and_filed(
+    warehouse: Warehouse, source: str, raw: DataFrame, repeated: DataFrame | None, free_form_dates: bool
+) -> DataFrame:
     if source == "returns":
         lines = warehouse.staging("order_items").filed()
         return cleaning.check_returns(raw, lines, free_form_dates=free_form_dates, inherit=[FILED_DAY])
     if source != "order_items":
         return cleaning.check_source(source, raw, warehouse.clean, free_form_dates=free_form_dates)
-    checked = cleaning.check_exported_order_items(raw, warehouse.clean("products"))
+    checked = cleaning.check_exported_order_items(raw, warehouse.clean("products"), repeated)
     if not warehouse.staging("orders").exists():
         return checked
     only_day = F.expr("IF(min(order_date) = max(order_date), min(order_date), NULL)").alias(FILED_DAY)
