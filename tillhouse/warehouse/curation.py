@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.frames import concurrently, local_frame, union_all
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.sieve import possible_matches
 from tillhouse.operators.validation import REASON
 from tillhouse.plans import cleaning, dimensions
 from tillhouse.sources.csv_exports import open_csv_exports
@@ -87,7 +88,7 @@ def _checked_and_filed(
     warehouse: Warehouse, source: str, raw: DataFrame, repeated: DataFrame | None, free_form_dates: bool
 ) -> DataFrame:
     if source == "returns":
-        lines = warehouse.staging("order_items").filed()
+        lines = possible_matches(warehouse.staging("order_items").filed(), raw, "order_item_id")
         return cleaning.check_returns(raw, lines, free_form_dates=free_form_dates, inherit=[FILED_DAY])
     if source != "order_items":
         return cleaning.check_source(source, raw, warehouse.clean, free_form_dates=free_form_dates)
