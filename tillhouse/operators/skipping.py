@@ -3,8 +3,8 @@
 A join alone scans the whole table. Here the wanted keys are first covered by a few ranges, which
 Spark pushes into the scan, so that files sorted by the key skip nearly every page. That pays when
 the keys are few or lie close together, as the ids of one day do. Otherwise the key column is
-scanned. The keys are stored, so the planner knows their size and shuffles the table only if they
-are too many to broadcast.
+scanned. The keys are stored, so the planner knows their size. If they are too many to broadcast, only
+the rows that pass their Bloom filter are shuffled.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.frames import RowFilter
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.sieve import possible_matches
 from tillhouse.storage.scratch import materialize
 
 _MOST_RANGES = 32
@@ -29,7 +30,11 @@ def key_filter(wanted: DataFrame, key: str, *, match_nulls: bool = False) -> Row
     covered = covering_ranges(keys, key)
     if match_nulls:
         covered |= F.col(key).isNull()
-    return lambda rows: lookup(rows.where(covered), keys, key, "left_semi", match_nulls=match_nulls)
+
+    def keep(rows: DataFrame) -> DataFrame:
+        return lookup(possible_matches(rows.where(covered), keys, key), keys, key, "left_semi", match_nulls=match_nulls)
+
+    return keep
 
 
 def covering_ranges(wanted: DataFrame, key: str) -> Column:
